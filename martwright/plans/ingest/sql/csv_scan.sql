@@ -1,0 +1,4 @@
+SELECT row_seq, texts[1] AS order_id, texts[2]::BIGINT AS order_item_id, texts[3] AS product_id,
+    texts[4] AS seller_id, texts[5]::TIMESTAMP AS shipping_limit_date,
+    texts[6]::DECIMAL(18, 2) AS price, texts[7]::DECIMAL(18, 2) AS freight_value
+FROM checked_records WHERE source_name = 'raw_order_items' AND reason IS NULL
