@@ -9,7 +9,7 @@ import inspect
 from collections.abc import Callable
 from pathlib import Path
 
-_ALL_JOBS = Path(__file__).parent / "plans" / "sql"
+SHARED_TERMS = Path(__file__).parent / "plans" / "sql" / "terms.sql"
 
 
 def plain_sql(job: Callable) -> str | None:
@@ -23,7 +23,7 @@ def plain_sql(job: Callable) -> str | None:
     if not path.exists():
         return None
     statement = path.read_text(encoding="utf-8")
-    for terms in (folder / "terms.sql", _ALL_JOBS / "terms.sql"):
+    for terms in (folder / "terms.sql", SHARED_TERMS):
         if terms.exists():
             statement = with_terms(terms, statement)
     return statement

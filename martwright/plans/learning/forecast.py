@@ -15,9 +15,9 @@ from martwright.workspace import checkpointed
 FORECAST_FROM = date(2018, 8, 4)
 HORIZON_DAYS = 28
 
-# How many weeks before the forecast the trend is fitted to.
+# How many whole weeks before the forecast give the trend and the shares of the weekdays.
 TREND_WEEKS = 26
-# After this many days an order counts half towards the shares of the states and weekdays.
+# After this many days an order counts half towards its state's share.
 HALF_LIFE_DAYS = 365
 
 
@@ -36,16 +36,15 @@ def forecast_daily_orders(
 
     offset = F.datediff("purchase_date", F.lit(start))
     calendar = {"week": F.floor(offset / 7), "weekday": F.weekday("purchase_date")}
-    history = daily.where(offset < 0).withColumns(
-        {**calendar, "weight": F.col("n_orders") * F.pow(F.lit(2.0), offset / HALF_LIFE_DAYS)}
-    )
-    share = F.try_divide(F.sum("weight"), history.agg(F.sum("weight")).scalar())
-    states = summarize(history, ["customer_state"], state_share=share)
-    weekdays = summarize(history, ["weekday"], weekday_share=share)
+    history = daily.where(offset < 0).withColumns(calendar)
+    recent = history.where(F.col("week") >= -TREND_WEEKS)
+    faded = F.col("n_orders") * F.pow(F.lit(2.0), offset / HALF_LIFE_DAYS)
+    states = _shares(history, "customer_state", faded, "state_share")
+    weekdays = _shares(recent, "weekday", F.col("n_orders"), "weekday_share")
 
     horizon = F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))
     grid = states.withColumn("purchase_date", F.explode(horizon)).withColumns(calendar)
-    forecast = _weekly_trend(history) * F.col("weekday_share") * F.col("state_share")
+    forecast = _weekly_trend(recent) * F.col("weekday_share") * F.col("state_share")
     return (
         grid.join(weekdays, "weekday", "left")
         .join(daily, grid_keys, "left")
@@ -57,11 +56,15 @@ def forecast_daily_orders(
     )
 
 
-def _weekly_trend(history: DataFrame) -> Column:
+def _shares(days: DataFrame, key: str, weight: Column, name: str) -> DataFrame:
+    whole = days.agg(F.sum(weight)).scalar()
+    return summarize(days, [key], **{name: F.try_divide(F.sum(weight), whole)})
+
+
+def _weekly_trend(recent: DataFrame) -> Column:
     """The orders expected in ``week``, by least squares over the last weeks, empty ones included."""
     weeks = range(-TREND_WEEKS, 0)
     middle = sum(weeks) / TREND_WEEKS
-    recent = history.where(F.col("week") >= weeks.start)
     total, moment = recent.agg(
         F.zeroifnull(F.sum("n_orders")),
         F.zeroifnull(F.sum(F.col("n_orders") * (F.col("week") - middle))),

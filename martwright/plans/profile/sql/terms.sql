@@ -15,7 +15,8 @@ frequencies AS (
 ),
 numeric_statistics AS (
     SELECT table_name, column_name, count(number) AS count, avg(number) AS mean,
-        stddev_samp(number) AS std, min(number) AS min, quantile_cont(number, 0.25) AS p25,
+        if(isfinite(mean), stddev_samp(number), NULL) AS std, min(number) AS min,
+        quantile_cont(number, 0.25) AS p25,
         quantile_cont(number, 0.5) AS p50, quantile_cont(number, 0.75) AS p75, max(number) AS max
     FROM source_columns c LEFT JOIN source_cells USING (table_name, column_name)
     WHERE c.data_type NOT IN ('string', 'timestamp_ntz') GROUP BY ALL

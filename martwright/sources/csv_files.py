@@ -1,6 +1,6 @@
 """Reading and writing CSV files without losing their order or changing their values."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -63,9 +63,10 @@ def read_csv(
     else:
         texts = _fields_from_lines(_in_source_order(spark.read.text(path), files), header, path)
 
-    schema = schema or _inferred_schema(texts, header)
-    texts = texts.withColumns({name: token_as_null(name) for name in schema.names})
-    return texts.select(ROW_SEQ, *[_typed(field, path) for field in schema])
+    columns = dict(zip(header, _positional_names(header), strict=True))
+    schema = schema or _inferred_schema(texts, columns)
+    texts = texts.withColumns({columns[name]: token_as_null(columns[name]) for name in schema.names})
+    return texts.select(ROW_SEQ, *[_typed(columns[field.name], field, path) for field in schema])
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -74,12 +75,18 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.orderBy(ROW_SEQ).select(*columns).write.options(**DIALECT).csv(path)
 
 
+def _positional_names(header: Sequence[str]) -> list[str]:
+    """What the fields are called until they are typed; a header may hold any text at all."""
+    return [f"_field_{index}" for index in range(len(header))]
+
+
 def _read_fields(
     spark: SparkSession, path: str, header: Sequence[str], multiline: bool
 ) -> DataFrame:
     all_text = StructType([StructField(name, TEXT) for name in header])
     reader = spark.read.schema(all_text).options(**DIALECT)
-    return reader.csv(path, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
+    fields = reader.csv(path, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
+    return fields.toDF(*_positional_names(header))
 
 
 def _in_source_order(scanned: DataFrame, files: Sequence[Entry]) -> DataFrame:
@@ -142,22 +149,24 @@ def _fields_from_lines(lines: DataFrame, header: Sequence[str], path: str) -> Da
     return (
         records.withColumn("_fields", split_record("value"))
         .withColumn("_fields", F.when(F.size(fields) == len(header), fields).otherwise(malformed))
-        .select(ROW_SEQ, *[fields[index].alias(name) for index, name in enumerate(header)])
+        .select(ROW_SEQ, *[fields[index] for index in range(len(header))])
+        .toDF(ROW_SEQ, *_positional_names(header))
     )
 
 
-def _inferred_schema(texts: DataFrame, header: Sequence[str]) -> StructType:
-    verdicts = infer_types(stack_columns(texts, header), ["column_name"], "value")
+def _inferred_schema(texts: DataFrame, columns: Mapping[str, str]) -> StructType:
+    verdicts = infer_types(stack_columns(texts, list(columns.values())), ["column_name"], "value")
     types = dict(verdicts.select("column_name", "inferred_type").collect())
-    return StructType(
-        [StructField(name, DataType.fromDDL(types.get(name, "double"))) for name in header]
-    )
+    schema = StructType()
+    for name, column in columns.items():
+        schema.add(name, DataType.fromDDL(types.get(column, "double")))
+    return schema
 
 
-def _typed(field: StructField, path: str) -> Column:
-    text = F.col(field.name)
+def _typed(column: str, field: StructField, path: str) -> Column:
+    text = F.col(column)
     if field.dataType == TEXT:
-        return text
+        return text.alias(field.name)
     complaint = f"{path}: column {field.name} holds no valid {field.dataType.simpleString()}: "
     value = F.coalesce(
         text.try_cast(field.dataType), F.raise_error(F.concat(F.lit(complaint), text))

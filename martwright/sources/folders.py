@@ -17,8 +17,8 @@ class Folder:
     """A folder behind Hadoop's file system API. Nothing here replaces or deletes a file."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self.path = path
+        self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 

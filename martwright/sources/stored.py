@@ -35,6 +35,8 @@ class Version:
 
     number: int
     schema: dict
+    # The arguments that a subclass needs to read the table: its keys or its partition column.
+    layout: dict
     # Relative to the table's data folder, oldest first.
     folders: list[str]
     # The last micro-batch of a stream that the table holds.
@@ -89,6 +91,10 @@ class StoredTable:
         written = Folder(self.spark, f"{self.path}/data").entries()
         return [self._locate(entry.name) for entry in written if entry.name not in used]
 
+    @property
+    def _layout(self) -> dict:
+        return {}
+
     @property
     def _folders(self) -> list[str]:
         return self.version.folders if self.version else []
@@ -99,7 +105,7 @@ class StoredTable:
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's column order and types."""
-        return rows.to(self._schema) if self.version else rows
+        return rows.select(*self._schema.names).to(self._schema) if self.version else rows
 
     def _locate(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
@@ -113,10 +119,11 @@ class StoredTable:
         return [folder]
 
     def _publish(self, schema: StructType, folders: list[str], batch: int | None = None) -> None:
-        before = self.version or Version(0, {}, [], None)
+        before = self.version or Version(number=0, schema={}, layout={}, folders=[], batch=None)
         version = Version(
             number=before.number + 1,
             schema=schema.toNullable().jsonValue(),
+            layout=self._layout,
             folders=folders,
             batch=before.batch if batch is None else batch,
         )
@@ -151,6 +158,10 @@ class KeyedTable(StoredTable):
         """The current rows of the distinct ``keys``. A few keys cost a scan but no large shuffle."""
         return having_match(self.read(), keys.select(*self.keys), self.keys, match_nulls=True)
 
+    @property
+    def _layout(self) -> dict:
+        return {"keys": self.keys}
+
     def _size(self, folder: str) -> int:
         return Folder(self.spark, self._locate(folder)).size()
 
@@ -192,6 +203,10 @@ class PartitionedTable(StoredTable):
         rows = self._conformed(rows)
         self._publish(rows.schema, [*kept, *self._write(rows)])
 
+    @property
+    def _layout(self) -> dict:
+        return {"column": self.column}
+
     def _folders_of(self, values: Collection[date | None]) -> list[str]:
         names = {f"{self.column}={value or _NULL_PARTITION}" for value in values}
         return [folder for folder in self._folders if folder.partition("/")[2] in names]
@@ -217,6 +232,17 @@ class PartitionedTable(StoredTable):
         return [f"{write}/{partition.name}" for partition in partitions]
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the table that any job has stored at ``path``, whatever its kind."""
+    table = StoredTable(spark, path)
+    layout = table.version.layout if table.version else {}
+    if "keys" in layout:
+        table = KeyedTable(spark, path, **layout)
+    elif "column" in layout:
+        table = PartitionedTable(spark, path, **layout)
+    return table.read()
+
+
 def store_tables(
     spark: SparkSession, output_dir: str, tables: Mapping[str, DataFrame]
 ) -> dict[str, DataFrame]:

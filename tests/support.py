@@ -2,8 +2,10 @@
 
 import math
 import os
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from martwright.plain_sql import SHARED_TERMS, with_terms
+from martwright.sources.folders import Folder
 from martwright.sources.raw_tables import table_path
 from martwright.sources.schemas import ROW_SEQ, TABLE_SCHEMAS
 
@@ -89,10 +93,17 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in TABLE_SCHEMAS:
         path = Path(table_path(data_dir, name))
         files = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        if path.exists():
+            connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
     return connection
 
 
+def ask(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB ``statement``, which may use the terms that all jobs share."""
+    with connect(data_dir) as connection:
+        return connection.sql(with_terms(SHARED_TERMS, statement)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """Check that ``result`` has the columns, types and rows that ``statement`` gives in DuckDB."""
     with connect(data_dir) as connection:
@@ -103,9 +114,29 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         assert_same_rows(rows_of(result), expected.fetchall())
 
 
-def name_of(job: Callable) -> str:
+def name_of(parameter: object) -> str | None:
     """A job's name, to label its test."""
-    return job.__name__
+    return getattr(parameter, "__name__", None)
+
+
+class Stop(Exception):
+    """Stands for the loss of the whole application."""
+
+
+@contextmanager
+def stopping_at(table: str, version: int, published: bool = False) -> Iterator[None]:
+    """Raise ``Stop`` once the data of a ``version`` of ``table`` is written, or also ``published``."""
+    publish_text = Folder.publish_text
+
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+        stops = Path(folder.path).parent.name == table and int(Path(name).stem) == version
+        if published or not stops:
+            publish_text(folder, name, text)
+        if stops:
+            raise Stop
+
+    with mock.patch.object(Folder, "publish_text", publish_or_stop):
+        yield
 
 
 def _close(got: object, wanted: object) -> bool:
