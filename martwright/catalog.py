@@ -28,7 +28,7 @@ STREAMING_JOBS: dict[str, Job] = {
 
 
 def batch_jobs() -> dict[str, Job]:
-    """Every public function under ``martwright.plans`` that needs only ``spark`` and ``data_dir``."""
+    """Every public function in ``martwright.plans`` that needs only ``spark`` and ``data_dir``."""
     jobs = {}
     for found in walk_packages(plans.__path__, f"{plans.__name__}."):
         for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):

@@ -51,7 +51,9 @@ def split_record(record: ColumnOrName) -> Column:
     """The fields of ``record`` with their quoting removed, or null if the quoting is broken."""
     record = as_column(record)
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.rlike(_RECORD), F.transform(fields, _unquote))
+    unquoted = F.when(record.rlike(_RECORD), F.transform(fields, _unquote))
+    needs_care = record.contains('"') | record.contains("\r") | record.contains("\n")
+    return F.when(needs_care, unquoted).otherwise(F.split(record, ","))
 
 
 def is_null_token(text: ColumnOrName) -> Column:

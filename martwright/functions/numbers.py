@@ -25,6 +25,11 @@ def share_true(condition: ColumnOrName) -> Column:
     return F.avg(as_column(condition).cast("int"))
 
 
+def most_frequent(value: str, count: str) -> Column:
+    """Aggregate: the ``value`` with the highest ``count``, ties to the smallest value."""
+    return F.min_by(value, F.struct(-F.col(count), value))
+
+
 def nan_as_null(value: ColumnOrName) -> Column:
     """Null in place of NaN, which Spark would otherwise spread through means and maxima."""
     return F.when(~F.isnan(value), as_column(value))
@@ -41,6 +46,6 @@ def volume(length: ColumnOrName, height: ColumnOrName, width: ColumnOrName) -> C
 
 
 def distinct_sketch(value: ColumnOrName) -> Column:
-    """Aggregate: a mergeable HyperLogLog sketch of the non-null values, which may be of any type."""
+    """Aggregate: a mergeable HyperLogLog sketch of the non-null values, of any type."""
     hashed = F.when(as_column(value).isNotNull(), F.xxhash64(value))
     return F.hll_sketch_agg(hashed, SKETCH_BITS)

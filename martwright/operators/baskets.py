@@ -4,7 +4,7 @@ Listing the pairs in a basket is quadratic in its size, so only baskets of at mo
 items are read that way. Among the larger ones, two items that share two baskets form a cycle of
 length four. Those cycles are found from their best-connected corner, after Wang et al., "Vertex
 Priority Based Butterfly Counting for Large-scale Bipartite Networks" (2019). Each membership is
-then expanded from its smaller end only, so neither a giant basket nor a best seller is ever squared.
+then expanded from its smaller end only, so neither a giant basket nor a best seller is squared.
 
 The input everywhere is distinct, non-null ``basket, item`` rows. It is read several times.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.grouping import summarize, with_group_measures
-from martwright.operators.joins import having_match, lacking_match, lookup, pair_up
+from martwright.operators.joins import having_match, lacking_match, pair_up
 from martwright.operators.reshape import union_all
 from martwright.workspace import materialized
 
@@ -48,7 +48,7 @@ def repeated_links(members: DataFrame, small_basket: int = SMALL_BASKET) -> Data
 def _split_by_size(members: DataFrame, small_basket: int) -> tuple[DataFrame, DataFrame | None]:
     """The pair counts of the small baskets, and the members of the large ones if there are any.
 
-    The latter carry their basket's ``size`` and their item's ``reach``, its number of large baskets.
+    Those carry their basket's ``size`` and their item's ``reach``, its number of large baskets.
     """
     sizes = summarize(members, ["basket"], size=F.count("*"))
     large_sizes = sizes.where(F.col("size") > small_basket)

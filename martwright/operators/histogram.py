@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.numbers import is_finite
 from martwright.operators.grouping import summarize
-from martwright.operators.reshape import stack_columns
+from martwright.operators.reshape import stack_columns, union_all
 
 
 def histograms(rows: DataFrame, bins: Mapping[str, int]) -> DataFrame:
@@ -26,23 +26,21 @@ def histograms(rows: DataFrame, bins: Mapping[str, int]) -> DataFrame:
 
     # There is one range per column, so they may be broadcast.
     values = stack_columns(doubles, list(bins)).join(F.broadcast(ranges), "column_name")
-    counts = summarize(
-        _with_bin(values, max(bins.values())), ["column_name", "bin"], n_values=F.count("*")
-    )
-
     number, last = F.col("bin"), F.col("n_bins") - 1
+    # A row without a value for every bin keeps the empty ones.
     all_bins = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), last)))
-    return all_bins.join(counts, ["column_name", "bin"], "left").select(
+    binned = union_all([_with_bin(values, max(bins.values())), all_bins])
+    return summarize(binned, all_bins.columns, n_values=F.count("value")).select(
         "column_name",
         "bin",
         _lower_edge(number).alias("bin_lo"),
         F.when(number < last, _lower_edge(number + 1)).otherwise(F.col("hi")).alias("bin_hi"),
-        F.zeroifnull("n_values").alias("n_values"),
+        "n_values",
     )
 
 
 def _ranges(doubles: DataFrame, bins: Mapping[str, int]) -> DataFrame:
-    """``column_name, n_bins, lo, hi`` for each column."""
+    """``column_name, n_bins, lo, hi, width`` for each column."""
     extremes = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -57,6 +55,7 @@ def _ranges(doubles: DataFrame, bins: Mapping[str, int]) -> DataFrame:
         doubles.agg(F.array(*extremes).alias("extremes"))
         .select(F.inline("extremes"))
         .withColumns({"lo": F.col("lo") - margin, "hi": F.col("hi") + margin})
+        .withColumn("width", (F.col("hi") - F.col("lo")) / F.col("n_bins"))
     )
 
 
@@ -65,13 +64,14 @@ def _with_bin(values: DataFrame, most_bins: int) -> DataFrame:
 
     Dividing by the width instead would put some values that lie on an edge on its wrong side.
     """
+    number, n_bins, value = F.col("bin"), F.col("n_bins"), F.col("value")
     values = values.withColumn("bin", F.lit(0))
     for power in reversed(range((most_bins - 1).bit_length())):
-        further = F.col("bin") + 2**power
-        reached = (further < F.col("n_bins")) & (_lower_edge(further) <= F.col("value"))
-        values = values.withColumn("bin", F.when(reached, further).otherwise(F.col("bin")))
+        further = number + 2**power
+        reached = (further < n_bins) & (_lower_edge(further) <= value)
+        values = values.withColumn("bin", F.when(reached, further).otherwise(number))
     return values
 
 
 def _lower_edge(number: Column) -> Column:
-    return number * ((F.col("hi") - F.col("lo")) / F.col("n_bins")) + F.col("lo")
+    return number * F.col("width") + F.col("lo")

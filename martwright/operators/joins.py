@@ -25,7 +25,8 @@ def lookup(
 ) -> DataFrame:
     """Every row with the other columns of its match in ``table``, or nulls if there is none.
 
-    ``table`` must have at most one row per key. A null key matches nothing unless ``match_nulls``.
+    Only ``rows`` may have hot keys; a key that ``table`` repeats also repeats the rows it matches.
+    A null key matches nothing unless ``match_nulls``.
     """
     return _join(rows, table, on, "left", match_nulls)
 

@@ -6,22 +6,23 @@ cube's sites is no farther away than a site it has already seen. Only crowded cu
 so a dense city costs a few more levels and never a long list of candidates.
 """
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.geo import great_circle_km, unit_vector
-from martwright.operators.grouping import summarize, with_group_measures
-from martwright.operators.joins import lookup, pair_up
-from martwright.workspace import materialized
+from martwright.operators.grouping import summarize
+from martwright.operators.joins import having_match, lookup, pair_up
+from martwright.workspace import checkpointed, materialized
 
 # A cube with more sites than this is subdivided.
 SITES_PER_CUBE = 64
 
 _AXES = ("x", "y", "z")
-# Positions are cut to 46 bits per axis, under a micrometre. Cubes share all but their last bits:
-# the eight octants all but 45, and each level below them three fewer.
-_GRID_BITS = 46
-_BITS_PER_LEVEL = 3
+# Level 0 is the eight octants. Each further level cuts a cube into eight along every axis, and the
+# cubes of the last one are less than a micrometre wide.
+_LAST_LEVEL = 15
 # Covers floating-point error when distances on the unit sphere are compared.
 _TOLERANCE = 1e-12
 
@@ -34,26 +35,27 @@ def with_nearest(
     Both frames have finite ``lat`` and ``lng``. Ties go to the smallest id, and both columns are
     null if there is no site. Points or sites at one location are searched only once.
     """
-    sites = summarize(sites, ["lat", "lng"], id=F.min(site_id))
-    sites = _in_space(sites).select(F.struct("id", "lat", "lng", *_AXES).alias("site"))
-    octants = [_cube(*(F.lit(octant >> axis & 1) for axis in range(3))) for octant in range(8)]
-    searching = _in_space(points.select("lat", "lng").distinct())
-    searching = searching.withColumn("cube", F.explode(F.array(*octants)))
-
-    found = None
-    for shift in range(_GRID_BITS - 1, -1, -_BITS_PER_LEVEL):
-        sites = materialized(_with_cubes(sites, shift, sites_per_cube))
-        candidates = materialized(_promising(searching, _contents(sites)))
-        reached = candidates.where(F.col("cube").isNull())
-        found = reached if found is None else found.union(reached)
-        searching = candidates.where(F.col("cube").isNotNull()).drop("site")
-        sites = sites.where(F.col("inner_cube").isNotNull()).select("site")
-        if searching.isEmpty():
-            break
-
-    distance = great_circle_km("lat", "lng", "site.lat", "site.lng").alias("distance_km")
-    best = F.min(F.struct(distance, F.col("site.id").alias(site_id)))
-    nearest = summarize(found, ["lat", "lng"], best=best)
+    sites = _in_space(summarize(sites, ["lat", "lng"], id=F.min(site_id)))
+    sites = checkpointed(sites.select(F.struct("id", "lat", "lng", *_AXES).alias("site")))
+    contents = materialized(_contents(sites, sites_per_cube))
+    deepest_level = contents.agg(F.zeroifnull(F.max("level"))).first()[0]
+
+    def at_level(level: int, name: str) -> DataFrame:
+        return contents.where(F.col("level") == level).select("cube", F.col("entry").alias(name))
+
+    corners = [list(corner) for corner in product((-1, 0), repeat=3)]
+    every_octant = F.explode(F.lit(corners).cast("array<array<long>>"))
+    starts = _in_space(points.select("lat", "lng").distinct()).withColumn("cube", every_octant)
+    candidates = _promising(pair_up(starts, at_level(0, "entry"), "cube"))
+    for level in range(1, deepest_level + 1):
+        # A single site has no inner cube, so it matches nothing here and stays a candidate.
+        opened = lookup(candidates, at_level(level, "inner"), {"entry.inner_cube": "cube"})
+        candidates = _promising(opened.withColumn("entry", F.coalesce("inner", "entry")))
+
+    site = F.col("entry.site")
+    distance = great_circle_km("lat", "lng", site["lat"], site["lng"]).alias("distance_km")
+    best = F.min(F.struct(distance, site["id"].alias(site_id)))
+    nearest = summarize(candidates, ["lat", "lng"], best=best)
     nearest = nearest.select("lat", "lng", f"best.{site_id}", "best.distance_km")
     return lookup(points, nearest, ["lat", "lng"])
 
@@ -62,54 +64,48 @@ def _in_space(rows: DataFrame) -> DataFrame:
     return rows.withColumns(dict(zip(_AXES, unit_vector("lat", "lng"), strict=True)))
 
 
-def _cube(*indices: Column) -> Column:
-    return F.struct(*[i.cast("long").alias(axis) for i, axis in zip(indices, _AXES, strict=True)])
-
+def _cube_of_site(level: Column) -> Column:
+    # Halving keeps a coordinate of exactly 1 inside the octants.
+    return F.array(*[F.floor(F.col(f"site.{axis}") / 2 * F.pow(8.0, level)) for axis in _AXES])
 
-def _cube_of_site(shift: int) -> Column:
-    on_grid = (F.floor((F.col(f"site.{axis}") + 1) / 2 * (2**_GRID_BITS - 1)) for axis in _AXES)
-    return _cube(*(F.shiftright(position, shift) for position in on_grid))
 
+def _contents(sites: DataFrame, sites_per_cube: int) -> DataFrame:
+    """``level, cube, entry`` for whatever a cube holds: inner cubes if crowded, else single sites.
 
-def _with_cubes(sites: DataFrame, shift: int, sites_per_cube: int) -> DataFrame:
-    """Each ``site`` with its ``cube`` and, if that is crowded and divisible, its ``inner_cube``."""
-    sites = sites.withColumn("cube", _cube_of_site(shift))
-    sites = with_group_measures(sites, ["cube"], n_sites=F.count("*"))
-    divide = (F.col("n_sites") > sites_per_cube) & F.lit(shift > 0)
-    inner_cube = F.when(divide, _cube_of_site(max(shift - _BITS_PER_LEVEL, 0)))
-    return sites.select("site", "cube", inner_cube.alias("inner_cube"))
+    An entry has the box around its sites, one ``site`` among them, and any ``inner_cube``.
+    """
+    level, address = F.col("level"), ["level", "cube"]
+    filed = sites.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_LAST_LEVEL - 1))))
+    filed = filed.withColumn("cube", _cube_of_site(level))
+    crowded = summarize(filed, address, n=F.count("*")).where(F.col("n") > sites_per_cube)
 
+    deeper = having_match(filed, crowded, address).select("site", level + 1)
+    listed = sites.withColumn("level", F.lit(0)).union(deeper)
+    listed = lookup(listed.withColumn("cube", _cube_of_site(level)), crowded, address)
+    inner_cube = F.when(F.isnotnull("n"), _cube_of_site(level + 1)).alias("inner_cube")
+    single_site = F.when(F.isnull("n"), F.col("site"))
 
-def _contents(sites: DataFrame) -> DataFrame:
-    """What each ``cube`` holds, inner cubes or single sites, each with a box and one ``site`` in it."""
-    single_site = F.when(F.col("inner_cube").isNull(), F.col("site"))
     box = {f"low_{axis}": F.min(f"site.{axis}") for axis in _AXES}
     box |= {f"high_{axis}": F.max(f"site.{axis}") for axis in _AXES}
-    return summarize(sites, ["cube", "inner_cube", single_site], site=F.min("site"), **box)
+    entries = summarize(listed, [*address, inner_cube, single_site], site=F.min("site"), **box)
+    return entries.select(*address, F.struct("inner_cube", "site", *box).alias("entry"))
 
 
-def _promising(searching: DataFrame, contents: DataFrame) -> DataFrame:
-    """Open each point's cubes and keep the contents that may hold its nearest site.
-
-    ``cube`` becomes the inner cube to open next, or null where a single ``site`` has been reached.
-    """
+def _promising(candidates: DataFrame) -> DataFrame:
+    """Keep for each point the entries that may hold its nearest site."""
+    entry = F.col("entry")
 
     def length(offsets: list[Column]) -> Column:
         return F.sqrt(sum(offset * offset for offset in offsets))
 
     def outside_box(axis: str) -> Column:
-        below, above = F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")
+        below, above = entry[f"low_{axis}"] - F.col(axis), F.col(axis) - entry[f"high_{axis}"]
         return F.greatest(below, above, F.lit(0.0))
 
     to_box = length([outside_box(axis) for axis in _AXES])
-    to_site = length([F.col(f"site.{axis}") - F.col(axis) for axis in _AXES])
-    opened = pair_up(searching, contents, "cube").select(
-        "lat",
-        "lng",
-        *_AXES,
-        "site",
-        F.col("inner_cube").alias("cube"),
-        to_box.alias("to_box"),
-        F.min(to_site).over(Window.partitionBy("lat", "lng")).alias("to_best"),
+    to_site = length([entry["site"][axis] - F.col(axis) for axis in _AXES])
+    return (
+        candidates.withColumn("to_best", F.min(to_site).over(Window.partitionBy("lat", "lng")))
+        .where(to_box <= F.col("to_best") + _TOLERANCE)
+        .select("lat", "lng", *_AXES, "entry")
     )
-    return opened.where(F.col("to_box") <= F.col("to_best") + _TOLERANCE).drop("to_box", "to_best")

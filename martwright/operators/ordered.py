@@ -54,9 +54,9 @@ def group_sum(value: ColumnOrName) -> Measure:
     """The sum of ``value`` over the row's whole group, nulls counting as 0."""
     return Measure(
         within=lambda rows: F.sum(value).over(_up_to(rows, Window.unboundedFollowing)),
-        summary=lambda order: F.zeroifnull(F.sum(value)),
-        carry=lambda own, slices: F.sum(own).over(_up_to(slices, Window.unboundedFollowing)) - own,
-        combine=_add,
+        summary=lambda order: F.sum(value),
+        carry=lambda total, slices: F.sum(total).over(_up_to(slices, Window.unboundedFollowing)),
+        combine=lambda within, carry: F.coalesce(carry, within, F.lit(0)),
     )
 
 
@@ -97,11 +97,12 @@ def scan(
         rows, group = rows.withColumn(_WHOLE_TABLE, F.lit(True)), [_WHOLE_TABLE]
     sliced = rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
     sliced = checkpointed(sliced)
-    n_slices = max(sliced.rdd.getNumPartitions(), 1)
+    n_slices = sliced.rdd.getNumPartitions()
 
-    # Each slice moves whole to a task of its own, which is far cheaper than a hash shuffle.
-    result = sliced.repartitionById(n_slices, _SLICE)
+    result = sliced
     if n_slices > 1:
+        # Each slice moves whole to a task of its own, which is far cheaper than a hash shuffle.
+        result = sliced.repartitionById(n_slices, _SLICE)
         carries = _carries(sliced, group, order, measures)
         result = lookup(result, F.broadcast(carries), [_SLICE, *group], match_nulls=True)
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, TimestampNTZType
 
 from martwright.functions import ColumnOrName, as_column
+from martwright.functions.numbers import most_frequent
 from martwright.functions.times import format_time
 from martwright.operators.grouping import summarize
-from martwright.operators.ordered import running_count, scan
-from martwright.operators.quantiles import QUARTILES, exact_quantiles
-from martwright.operators.reshape import literal_table, stack_columns, without_nan
+from martwright.operators.ordered import group_sum, running_count, scan
+from martwright.operators.quantiles import GROUP_SIZE, QUARTILES, ranked_quantile, with_ranks
+from martwright.operators.reshape import literal_table, stack_columns, union_all, without_nan
 
 PREVIEW_ROWS = 5
 
@@ -46,11 +47,7 @@ def table_shape(rows: DataFrame) -> DataFrame:
 
 def column_types(rows: DataFrame) -> DataFrame:
     """``column_name, position, data_type`` for every column. No data is read."""
-    names, types = zip(*rows.dtypes, strict=True)
-    declared = literal_table(
-        rows.sparkSession, column_name=names, position=range(1, len(names) + 1), data_type=types
-    )
-    return declared.withColumn("position", F.col("position").cast("int")).coalesce(1)
+    return per_column(rows.limit(0), rows.columns, **_declaration(rows))
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
@@ -61,9 +58,22 @@ def null_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def null_patterns(rows: DataFrame) -> DataFrame:
+    """``n_rows`` for each combination of ``null_columns``, joined by commas and empty for none."""
+    names = F.concat_ws(",", *[F.when(F.isnull(name), name) for name in rows.columns])
+    return summarize(without_nan(rows), [names.alias("null_columns")], n_rows=F.count("*"))
+
+
 def schema_info(rows: DataFrame) -> DataFrame:
     """``column_name, position, data_type, non_null`` for every column."""
-    return column_types(rows).join(null_counts(rows).drop("nulls"), "column_name")
+    return per_column(rows, rows.columns, **_declaration(rows), non_null=F.count)
+
+
+def _declaration(rows: DataFrame) -> dict[str, Callable[[str], Column]]:
+    return {
+        "position": lambda name: F.lit(rows.columns.index(name) + 1),
+        "data_type": lambda name: F.lit(rows.schema[name].dataType.simpleString()),
+    }
 
 
 def describe(rows: DataFrame) -> DataFrame:
@@ -74,17 +84,28 @@ def describe(rows: DataFrame) -> DataFrame:
 def describe_numeric(rows: DataFrame) -> DataFrame:
     """``column_name, count, mean, std, min, p25, p50, p75, max`` for every numeric column.
 
-    Nulls and NaN are skipped. The deviation is the sample one and the quartiles are exact.
+    Nulls and NaN are skipped. The deviation is the sample one and the quartiles are exact. The
+    table is read once, to count equal values, and every figure follows from those counts.
     """
     columns = numeric_columns(rows)
-    doubles = without_nan(rows).select(*[F.col(name).cast("double") for name in columns])
-    moments = per_column(
-        doubles, columns, count=F.count, mean=F.avg, std=F.stddev_samp, min=F.min, max=F.max
-    )
-    values = stack_columns(doubles, columns)
-    quartiles = exact_quantiles(values, ["column_name"], "value", **QUARTILES)
-    return moments.join(quartiles, "column_name", "left").select(
-        "column_name", "count", "mean", "std", "min", *QUARTILES, "max"
+    values = stack_columns(without_nan(rows), columns, as_type="double")
+    # A null for every column gives a row also to those without values.
+    values = union_all([values, literal_table(rows.sparkSession, column_name=columns)])
+    counts = summarize(values, ["column_name", "value"], n=F.count("value"))
+
+    value, n = F.col("value"), F.col("n")
+    ranked = with_ranks(counts, ["column_name"], "value", "n", value_sum=group_sum(value * n))
+    # A column's only value is its mean, with no floating-point error to show up as deviation.
+    mean = F.when(n == F.col(GROUP_SIZE), value).otherwise(F.col("value_sum") / F.col(GROUP_SIZE))
+    return summarize(
+        ranked,
+        ["column_name"],
+        count=F.sum(n),
+        mean=F.max_by(mean, n),
+        std=F.sqrt(F.try_divide(F.sum(n * F.pow(value - mean, 2)), F.sum(n) - 1)),
+        min=F.min(value),
+        **{name: ranked_quantile("value", fraction) for name, fraction in QUARTILES.items()},
+        max=F.max(value),
     )
 
 
@@ -96,16 +117,18 @@ def describe_categorical(rows: DataFrame) -> DataFrame:
     frequencies = summarize(
         value_counts(rows, rows.columns),
         ["column_name"],
+        count=F.sum("n_rows"),
         n_unique=F.count("*"),
-        top=F.min_by("value", F.struct(-F.col("n_rows"), "value")),
+        top=most_frequent("value", "n_rows"),
         freq=F.max("n_rows"),
     )
     times = [field.name for field in rows.schema if isinstance(field.dataType, TimestampNTZType)]
     top = F.when(F.col("column_name").isin(times), format_time("top")).otherwise(F.col("top"))
     return (
-        per_column(rows, rows.columns, count=F.count)
+        literal_table(rows.sparkSession, column_name=rows.columns)
         .join(frequencies, "column_name", "left")
-        .withColumns({"n_unique": F.zeroifnull("n_unique"), "top": top})
+        .fillna(0, ["count", "n_unique"])
+        .withColumn("top", top)
     )
 
 
@@ -184,19 +207,17 @@ def as_cells(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     according to its type; the other two are null.
     """
     slots = {"value_text": "string", "value_num": "double", "value_ts": "timestamp_ntz"}
+    blanks = {slot: F.lit(None).cast(data_type).alias(slot) for slot, data_type in slots.items()}
 
     def cell(field: StructField) -> Column:
         if isinstance(field.dataType, NumericType):
-            filled = "value_num"
+            slot = "value_num"
         elif isinstance(field.dataType, TimestampNTZType):
-            filled = "value_ts"
+            slot = "value_ts"
         else:
-            filled = "value_text"
-        values = [
-            (F.col(field.name) if slot == filled else F.lit(None)).cast(data_type).alias(slot)
-            for slot, data_type in slots.items()
-        ]
-        return F.struct(F.lit(field.name).alias("column_name"), *values)
+            slot = "value_text"
+        values = blanks | {slot: F.col(field.name).cast(slots[slot]).alias(slot)}
+        return F.struct(F.lit(field.name).alias("column_name"), *values.values())
 
     cells = [cell(field) for field in rows.schema if field.name not in keep]
     return without_nan(rows).select(*keep, F.inline(F.array(*cells)))

@@ -7,11 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.grouping import summarize
-from martwright.operators.ordered import group_sum, running_sum, scan
+from martwright.operators.ordered import Measure, group_sum, running_sum, scan
 from martwright.operators.reshape import drop_nulls
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# The columns that ``with_ranks`` adds: the values in the group, and those up to the row's own.
+GROUP_SIZE = "_group_size"
+_THROUGH = "_through"
+
 
 def exact_quantiles(
     rows: DataFrame, group: Sequence[str], value: str, **fractions: float
@@ -29,15 +33,22 @@ def exact_quantiles(
     return summarize(with_ranks(counts, group, value, "_n"), group, **quantiles)
 
 
-def with_ranks(counts: DataFrame, group: Sequence[str], value: str, count: str) -> DataFrame:
-    """Prepare a table with the ``count`` of each group and ``value`` for ``ranked_quantile``."""
-    return scan(counts, group, [value], _through=running_sum(count), _total=group_sum(count))
+def with_ranks(
+    counts: DataFrame, group: Sequence[str], value: str, count: str, **measures: Measure
+) -> DataFrame:
+    """Prepare a table with the ``count`` of each group and ``value`` for ``ranked_quantile``.
+
+    Further ``measures`` are computed in the same scan.
+    """
+    ranks = {_THROUGH: running_sum(count), GROUP_SIZE: group_sum(count)}
+    return scan(counts, group, [value], **ranks, **measures)
 
 
 def ranked_quantile(value: str, fraction: float) -> Column:
     """Aggregate: the exact quantile of ``value`` in a group that went through ``with_ranks``."""
-    rank = (F.col("_total") - 1) * F.lit(Decimal(str(fraction)))
-    below = F.min(F.when(F.col("_through") > F.floor(rank), F.col(value)))
-    above = F.min(F.when(F.col("_through") > F.ceil(rank), F.col(value)))
+    value, through = F.col(value), F.col(_THROUGH)
+    rank = (F.col(GROUP_SIZE) - 1) * F.lit(Decimal(str(fraction)))
+    below = F.min(F.when(through > F.floor(rank), value))
+    above = F.min(F.when(through > F.ceil(rank), value))
     # Equal neighbours are not interpolated, because infinity minus infinity is not a number.
     return F.when(below == above, below).otherwise(below + (above - below) * (F.max(rank) % 1))

@@ -1,4 +1,4 @@
-"""Values that change over time: validity ranges and point-in-time lookups."""
+"""Calendars, validity ranges and point-in-time lookups."""
 
 from collections.abc import Sequence
 
@@ -16,6 +16,12 @@ from martwright.operators.ordered import (
 from martwright.operators.reshape import drop_nulls, union_all
 
 
+def calendar(rows: DataFrame, day: str) -> DataFrame:
+    """One row for every date from the earliest ``day`` of ``rows`` to the latest."""
+    span = rows.agg(F.sequence(F.min(day), F.max(day)).alias("span"))
+    return span.select(F.explode("span").alias(day))
+
+
 def versions(
     entries: DataFrame, key: str, time: str, attributes: Sequence[str], ties: Sequence[str] = ()
 ) -> DataFrame:
@@ -63,7 +69,7 @@ def lookup_as_of(
     there is no such change, or the event's key or time is null.
 
     Events and changes are merged into one timeline per key, along which the last change is carried
-    forward. The work is a sort, where a join on time ranges would pair each event with every change.
+    forward. That is a sort, where a join on time ranges would pair each event with every change.
     """
     timeline = union_all(
         rows.select(

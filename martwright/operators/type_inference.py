@@ -17,7 +17,7 @@ def infer_types(cells: DataFrame, column_keys: Sequence[str], text: str) -> Data
 
     Returns the keys, ``n_null``, ``n_integer``, ``n_fraction``, ``n_text`` and ``inferred_type``.
     One value that is no number makes a ``string``, so times stay text. Integers alone make a
-    ``bigint`` however many nulls lie between them. Anything else, even no value, makes a ``double``.
+    ``bigint`` however many nulls lie between them. Anything else, even no value, is a ``double``.
     """
     kind = (
         F.when(F.col(text).isNull() | is_null_token(text), "null")

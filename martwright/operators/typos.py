@@ -13,8 +13,8 @@ def one_edit_links(rows: DataFrame, block: Sequence[str], text: str, node: str)
     """Links that connect the nodes of a ``block`` whose texts are equal or one edit apart.
 
     An edit inserts, deletes or replaces one code point. Each text is filed under every place in it
-    together with what is left around that place. Two texts share a file exactly if they are equal or
-    differ only there, so linking a file's nodes to its smallest connects them all. The links have
+    together with what is left around that place. Two texts share a file only if they are equal or
+    differ just there, so linking a file's nodes to its smallest connects them all. The links have
     the connected components of the full relation, and grow only with the length of the texts.
     """
     place = F.col("_place")

@@ -1,4 +1,4 @@
-"""Business reports on sales, sellers, customers, deliveries and baskets.
+"""Business reports on sales, sellers, customers, deliveries, reviews and baskets.
 
 Every item, payment and review row counts, repeats included, whatever the status of its order.
 """

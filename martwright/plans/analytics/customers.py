@@ -117,13 +117,16 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _paid_orders(raw: RawTables) -> DataFrame:
-    orders = entities.person_orders(raw).join(payment_totals(raw.order_payments), "order_id", "left")
+    totals = payment_totals(raw.order_payments)
+    orders = entities.person_orders(raw).join(totals, "order_id", "left")
     return orders.select(PERSON, "order_id", PURCHASED_AT, "total_payment_value")
 
 
 def _grades(values: DataFrame) -> DataFrame:
-    """The ``grade`` of each distinct ``column_name`` and ``value``, by the share of smaller values."""
+    """The ``grade`` of each ``column_name`` and ``value``, by the share of smaller values."""
     counts = summarize(values, ["column_name", "value"], n=F.count("*"))
-    ranked = scan(counts, ["column_name"], ["value"], so_far=running_sum("n"), in_all=group_sum("n"))
+    ranked = scan(
+        counts, ["column_name"], ["value"], so_far=running_sum("n"), in_all=group_sum("n")
+    )
     grade = 1 + F.expr(f"{RFM_GRADES} * (so_far - n) div in_all")
     return ranked.withColumn("grade", grade.cast("int"))

@@ -1,10 +1,10 @@
-"""How orders reach their customers: stages, backlog, routes, distances and the effect on reviews."""
+"""How orders reach their customers: stages, backlog, routes and distances."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.geo import is_located
-from martwright.functions.numbers import money_sum, ratio, share_true
+from martwright.functions.numbers import money_sum, ratio
 from martwright.functions.times import (
     calendar_days_between,
     day_of,
@@ -18,9 +18,9 @@ from martwright.operators.nearest import with_nearest
 from martwright.operators.ordered import running_sum, scan
 from martwright.operators.quantiles import exact_quantiles, ranked_quantile, with_ranks
 from martwright.operators.reshape import drop_nulls, stack_columns, unstack_columns
+from martwright.operators.temporal import calendar
 from martwright.plans import entities
-from martwright.plans.entities import LOW_SCORE
-from martwright.plans.model.tables import location_lookup, review_scores, with_coordinates
+from martwright.plans.model.tables import location_lookup, with_coordinates
 from martwright.sources.raw_tables import RawTables
 from martwright.sources.schemas import (
     APPROVED_AT,
@@ -93,11 +93,9 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = {name: F.count_if(F.col("column_name") == name) for name in events}
     busy_days = checkpointed(summarize(dated, [F.col("value").alias("backlog_date")], **counts))
 
-    span = F.sequence(F.min("backlog_date"), F.max("backlog_date")).alias("span")
-    calendar = busy_days.where(F.col("n_opened") + F.col("n_closed") > 0).agg(span)
-    calendar = calendar.select(F.explode("span").alias("backlog_date"))
+    all_days = calendar(busy_days.where(F.col("n_opened") + F.col("n_closed") > 0), "backlog_date")
     return scan(
-        calendar.join(busy_days, "backlog_date", "left").fillna(0),
+        all_days.join(busy_days, "backlog_date", "left").fillna(0),
         [],
         ["backlog_date"],
         n_open=running_sum(F.col("n_opened") - F.col("n_closed")),
@@ -141,7 +139,7 @@ def delivery_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def freight_by_distance(spark: SparkSession, data_dir: str, band_km: int = 100) -> DataFrame:
-    """Freight and prices by the distance from seller to customer; unlocated items share a null band."""
+    """Freight and prices by the distance from seller to customer, null where it is unknown."""
     items = entities.items_with_route(RawTables.at(spark, data_dir))
     band = (F.floor(F.col("distance_km") / band_km) * band_km).cast("int")
     return summarize(
@@ -163,18 +161,3 @@ def nearest_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     sellers = with_coordinates(entities.sellers(raw), SELLER_ADDRESS, locations)
     nearest = with_nearest(drop_nulls(customers, "lat"), drop_nulls(sellers, "lat"), "seller_id")
     return nearest.select("customer_id", "seller_id", "distance_km")
-
-
-def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and their review scores by the days their delivery missed the promised day."""
-    raw = RawTables.at(spark, data_dir)
-    orders = entities.orders(raw).join(review_scores(raw.order_reviews), "order_id", "left")
-    score = F.col("average_review_score")
-    return summarize(
-        orders,
-        [calendar_days_between(PROMISED_AT, DELIVERED_AT).alias("days_late")],
-        n_orders=F.count("*"),
-        n_scored=F.count(score),
-        mean_score=F.avg(score),
-        low_share=share_true(score <= LOW_SCORE),
-    )

@@ -7,7 +7,8 @@ from martwright.functions.numbers import MONEY_TOTAL, money_sum, ratio
 from martwright.functions.times import day_of, month_of
 from martwright.operators.allocation import allocate
 from martwright.operators.grouping import summarize, summarize_known, top_per_group
-from martwright.operators.joins import lookup, pair_up
+from martwright.operators.joins import lookup
+from martwright.operators.ordered import group_sum, scan
 from martwright.operators.reshape import drop_nulls
 from martwright.plans import entities
 from martwright.plans.model.tables import payment_totals
@@ -21,13 +22,13 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     ``rollup_level`` adds 4, 2 and 1 where month, state and category are rolled up, which tells a
     subtotal's null from a missing value.
 
-    An order has one month and one state, so order counts add up along those two. Counting each order
-    once per category and once overall thus avoids a distinct count over eight copies of the items.
+    An order has one month and one state, so order counts add up along those two. Counting it once
+    per category and once overall thus avoids a distinct count over eight copies of the items.
     """
     raw = RawTables.at(spark, data_dir)
     items = lookup(raw.order_items, entities.product_categories(raw), "product_id")
-    order_parts = items.groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
-    order_parts = order_parts.agg(
+    part = ["order_id", "category"]
+    order_parts = items.groupingSets([part, ["order_id"]], *part).agg(
         F.grouping("category").alias("all_categories"),
         F.count("*").alias("n_items"),
         F.sum("price").alias("revenue"),
@@ -66,10 +67,11 @@ def daily_sales_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = drop_nulls(entities.orders_with_customer(raw), PURCHASED_AT).select(
         "order_id", "customer_state", day_of(PURCHASED_AT).alias("purchase_date")
     )
+    baskets = summarize(raw.order_items, ["order_id"], n_items=F.count("*"), price=F.sum("price"))
     days = summarize(
-        pair_up(raw.order_items, orders, "order_id"),
+        baskets.join(orders, "order_id"),
         ["customer_state", "purchase_date"],
-        n_items=F.count("*"),
+        n_items=F.sum("n_items"),
         revenue=money_sum("price"),
     )
     # A state has one row per day here, so the calendar bounds each window.
@@ -106,7 +108,7 @@ def top_products_per_category(spark: SparkSession, data_dir: str, n: int = 10) -
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The use of each payment type in each purchase month, and its share of that month's takings."""
+    """The use of each payment type in each purchase month, and its share of the month's takings."""
     raw = RawTables.at(spark, data_dir)
     months = entities.orders(raw).select("order_id", month_of(PURCHASED_AT).alias("purchase_month"))
     mix = summarize(
@@ -117,9 +119,8 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         paid_total=money_sum("payment_value"),
         mean_installments=F.avg("payment_installments"),
     )
-    # A month has one row per payment type here.
-    month_total = F.sum("paid_total").over(Window.partitionBy("purchase_month"))
-    return mix.withColumn("paid_share", ratio("paid_total", month_total))
+    mix = scan(mix, ["purchase_month"], ["payment_type"], month_total=group_sum("paid_total"))
+    return mix.withColumn("paid_share", ratio("paid_total", "month_total")).drop("month_total")
 
 
 def allocate_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ WITH marked AS (
 ),
 numbered AS (
     SELECT *, count(*) FILTER (moved)
-        OVER (PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp, order_id) AS version
+        OVER (PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp, order_id)
+        AS version
     FROM marked
 )
 SELECT customer_unique_id, version, customer_zip_code_prefix, customer_city, customer_state,

@@ -6,7 +6,7 @@ WITH persons AS (
     FROM person_orders LEFT JOIN payment_totals USING (order_id) GROUP BY customer_unique_id
 )
 SELECT *,
-    (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INTEGER AS r_score,
+    (1 + 5 * (rank() OVER (ORDER BY -recency_days) - 1) // count(*) OVER ())::INTEGER AS r_score,
     (1 + 5 * (rank() OVER (ORDER BY n_orders) - 1) // count(*) OVER ())::INTEGER AS f_score,
     (1 + 5 * (rank() OVER (ORDER BY total_paid) - 1) // count(*) OVER ())::INTEGER AS m_score
 FROM persons

@@ -4,7 +4,8 @@ WITH sales AS (
     FROM sold_items WHERE product_id IS NOT NULL GROUP BY ALL
 )
 SELECT category,
-    row_number() OVER (PARTITION BY category ORDER BY revenue DESC, product_id)::INTEGER AS position,
+    row_number() OVER (PARTITION BY category ORDER BY revenue DESC, product_id)::INTEGER
+        AS position,
     product_id, n_items, revenue,
     revenue::DOUBLE / nullif(sum(revenue) OVER (PARTITION BY category), 0) AS revenue_share
 FROM sales QUALIFY position <= 10

@@ -70,7 +70,7 @@ def person_orders(raw: RawTables) -> DataFrame:
 
 
 def items_with_route(raw: RawTables) -> DataFrame:
-    """Every item with its order, both addresses, and the ``distance_km`` from seller to customer."""
+    """Every item with its order, both addresses, and the ``distance_km`` between them."""
     locations = location_lookup(raw.geolocation)
     origins = with_coordinates(sellers(raw), SELLER_ADDRESS, locations, prefix="seller_")
     destinations = with_coordinates(customers(raw), CUSTOMER_ADDRESS, locations, prefix="customer_")

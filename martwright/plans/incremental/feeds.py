@@ -13,7 +13,7 @@ BATCHES = 2
 
 
 def in_batches(rows: DataFrame, sequence: str, n_batches: int) -> list[DataFrame]:
-    """``rows`` cut into at most ``n_batches`` consecutive ranges of ``sequence`` of similar size."""
+    """``rows`` in at most ``n_batches`` consecutive ranges of ``sequence``, of similar size."""
     fractions = [(number + 1) / n_batches for number in range(n_batches)]
     ends = rows.agg(F.percentile_approx(sequence, fractions)).first()[0]
     if ends is None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martwright.functions.numbers import money_sum
 from martwright.functions.times import month_of
 from martwright.operators.grouping import summarize
-from martwright.operators.joins import lookup, pair_up
+from martwright.operators.joins import having_match, lookup, pair_up
 from martwright.plans import entities
 from martwright.plans.incremental.feeds import (
     BATCHES,
@@ -29,7 +29,7 @@ def merge_orders(
 ) -> DataFrame:
     """Merge the order feed into the stored table ``current_orders``, and return that table.
 
-    ``outcome`` compares each order with its first raw row: ``inserted``, ``changed`` or ``unchanged``.
+    ``outcome`` is ``inserted``, ``changed`` or ``unchanged``, against the order's first raw row.
     """
     raw = RawTables.at(spark, data_dir)
     folder = output_folder(spark, output_dir, "merged-orders")
@@ -50,7 +50,7 @@ def starting_orders(orders: DataFrame) -> DataFrame:
 
 
 def merge_order_updates(table: KeyedTable, updates: DataFrame) -> None:
-    """Store the ``updates`` that are newer than their stored order; batches may come in any order."""
+    """Store the ``updates`` that are newer than their stored row. Batches may come in any order."""
     winners = winning_updates(updates, "order_id")
     order = F.struct(*ORDER_COLUMNS)
     stored = table.rows_for(winners).select(
@@ -106,7 +106,9 @@ def refresh_months(table: PartitionedTable, updates: DataFrame) -> None:
     winners = checkpointed(winners.select("order_id", update))
     applies = F.col("update.revision") > revision()
 
-    changed = pair_up(table.read(), winners, "order_id").where(applies)
+    # Spark applies the semi-join first if the batch is small, and otherwise thins out hot orders.
+    stored = table.read().select("order_id", MONTH, UPDATED_AT, UPDATE_SEQ).distinct()
+    changed = pair_up(having_match(stored, winners, "order_id"), winners, "order_id").where(applies)
     # The calendar bounds the number of months, so they may be collected.
     touched = changed.select(F.explode(F.array(MONTH, f"update.{MONTH}"))).distinct()
     months = [month for (month,) in touched.collect()]

@@ -1,4 +1,4 @@
-"""Sellers as a slowly changing dimension: the current address, every address, and that of a sale."""
+"""Sellers as a slowly changing dimension: the current address, all addresses, and a sale's."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ def merge_dim_sellers(
 
 
 def merge_seller_updates(table: KeyedTable, updates: DataFrame, locations: DataFrame) -> None:
-    """Store the new sellers in ``updates`` and the addresses that are newer than the stored ones."""
+    """Store the new sellers in ``updates``, and the addresses newer than the stored ones."""
     arrivals = summarize_known(updates, ["seller_id"], first_seq=F.min(UPDATE_SEQ))
     winners = checkpointed(winning_updates(updates, "seller_id").join(arrivals, "seller_id"))
 

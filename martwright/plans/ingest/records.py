@@ -25,7 +25,7 @@ def csv_scan(spark: SparkSession, data_dir: str, source: str = ORDER_ITEMS) -> D
 
 
 def csv_scan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid review records as typed rows, with commas, quotes and line breaks in comments kept."""
+    """The valid review records as typed rows; comments keep commas, quotes and line breaks."""
     return csv_scan(spark, data_dir, ORDER_REVIEWS)
 
 
@@ -38,7 +38,7 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store valid records in one typed table per source, and return the quarantine of the others."""
+    """Store valid records in one typed table per source; return the quarantine of the others."""
     tables = RecordTables(spark, output_folder(spark, output_dir, "checked-records"))
     tables.replace(RawTables.at(spark, data_dir).csv_records)
     return tables.quarantine.read()
@@ -49,8 +49,8 @@ def parse_timestamps(
 ) -> DataFrame:
     """Every time field of one source's well-formed records, the reviews by default, parsed.
 
-    Returns ``row_seq, column_name, raw_text, parsed, status``. The status is ``ok``, ``missing`` for
-    a null token, or ``invalid``. With ``strict``, invalid text fails the job instead.
+    Returns ``row_seq, column_name, raw_text, parsed, status``. The status is ``ok``, ``missing``
+    for a null token, or ``invalid``. With ``strict``, invalid text fails the job instead.
     """
     time_fields = [
         F.struct(F.lit(field.name).alias("column_name"), F.get("fields", index).alias("raw_text"))

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.geo import is_located
-from martwright.functions.numbers import money_sum, ratio
-from martwright.functions.times import day_of
+from martwright.functions.numbers import money_sum, most_frequent, ratio
+from martwright.functions.times import calendar_days_between
 from martwright.operators.grouping import summarize, summarize_known
 from martwright.operators.joins import pair_up
 from martwright.plans import entities
@@ -90,25 +90,7 @@ def customer_segments(spark: SparkSession, data_dir: str, n_segments: int = 6) -
     Persons are compared by recency, orders, spend and instalments, each standardized, and by how
     their payments and items divide among the leading payment types and categories.
     """
-    raw = RawTables.at(spark, data_dir)
-    orders = materialized(entities.person_orders(raw).select(PERSON, "order_id", PURCHASED_AT))
-    payments = pair_up(raw.order_payments, orders, "order_id")
-    items = pair_up(pair_up(raw.order_items, entities.products(raw), "product_id"), orders, "order_id")
-
-    today = day_of(orders.agg(F.max(PURCHASED_AT)).scalar())
-    activity = summarize(orders, [PERSON], last_day=day_of(F.max(PURCHASED_AT)), n_orders=F.count("*"))
-    spending = summarize(
-        payments,
-        [PERSON],
-        total_paid=money_sum("payment_value"),
-        mean_installments=F.avg("payment_installments"),
-    )
-    habits, habit_shares = _preferences(payments, "payment_type", HABIT_PAYMENT_TYPES)
-    tastes, taste_shares = _preferences(items, CATEGORY, TASTE_CATEGORIES)
-    persons = activity.withColumn("recency_days", F.datediff(today, "last_day"))
-    for traits in (spending, habits, tastes):
-        persons = persons.join(traits, PERSON, "left")
-
+    persons, share_columns = _person_traits(RawTables.at(spark, data_dir))
     scales = {
         "recency": F.col("recency_days"),
         "frequency": log_scale("n_orders"),
@@ -118,7 +100,7 @@ def customer_segments(spark: SparkSession, data_dir: str, n_segments: int = 6) -
     persons = materialized(persons.withColumns(scales))
     inputs = fitting.standardized(fitting.measure_spreads(persons, list(scales)))
     # Doubled, a share spans about as much as a standardized column typically does.
-    inputs += [2 * F.zeroifnull(name) for name in (*habit_shares, *taste_shares)]
+    inputs += [2 * F.zeroifnull(name) for name in share_columns]
 
     segmented = persons.withColumn("prediction", F.lit(0))
     if inputs:
@@ -136,6 +118,32 @@ def customer_segments(spark: SparkSession, data_dir: str, n_segments: int = 6) -
     )
 
 
+def _person_traits(raw: RawTables) -> tuple[DataFrame, list[str]]:
+    """One row per person, and the names of its columns that hold shares."""
+    orders = materialized(entities.person_orders(raw).select(PERSON, "order_id", PURCHASED_AT))
+    payments = pair_up(raw.order_payments, orders, "order_id")
+    payments = materialized(
+        payments.select(PERSON, "payment_type", "payment_value", "payment_installments")
+    )
+    items = pair_up(raw.order_items, entities.products(raw), "product_id")
+    items = pair_up(items, orders, "order_id")
+
+    today = orders.agg(F.max(PURCHASED_AT)).scalar()
+    recency = calendar_days_between(F.max(PURCHASED_AT), today)
+    persons = summarize(orders, [PERSON], recency_days=recency, n_orders=F.count("*"))
+    spending = summarize(
+        payments,
+        [PERSON],
+        total_paid=money_sum("payment_value"),
+        mean_installments=F.avg("payment_installments"),
+    )
+    habits, habit_shares = _preferences(payments, "payment_type", HABIT_PAYMENT_TYPES)
+    tastes, taste_shares = _preferences(items, CATEGORY, TASTE_CATEGORIES)
+    for traits in (spending, habits, tastes):
+        persons = persons.join(traits, PERSON, "left")
+    return persons, [*habit_shares, *taste_shares]
+
+
 def _preferences(rows: DataFrame, column: str, n_leading: int) -> tuple[DataFrame, list[str]]:
     """Each person's most used value of ``column`` and their shares of its leading values.
 
@@ -144,9 +152,10 @@ def _preferences(rows: DataFrame, column: str, n_leading: int) -> tuple[DataFram
     uses = checkpointed(summarize_known(rows, [PERSON, column], n=F.count("*")))
     overall = summarize(uses, [column], n=F.sum("n"))
     leading = [row[column] for row in overall.orderBy(F.desc("n"), column).take(n_leading)]
-    shares = {
-        f"{column}_share_{number}": ratio(F.sum(F.when(F.col(column) == value, F.col("n"))), F.sum("n"))
-        for number, value in enumerate(leading)
-    }
-    favourite = F.min_by(column, F.struct(-F.col("n"), column))
+
+    def share_of(value: str) -> Column:
+        return ratio(F.sum(F.when(F.col(column) == value, F.col("n"))), F.sum("n"))
+
+    shares = {f"{column}_share_{number}": share_of(value) for number, value in enumerate(leading)}
+    favourite = most_frequent(column, "n")
     return summarize(uses, [PERSON], **{column: favourite}, **shares), list(shares)

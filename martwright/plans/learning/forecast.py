@@ -62,7 +62,7 @@ def _shares(days: DataFrame, key: str, weight: Column, name: str) -> DataFrame:
 
 
 def _weekly_trend(recent: DataFrame) -> Column:
-    """The orders expected in ``week``, by least squares over the last weeks, empty ones included."""
+    """The orders expected in ``week``, by least squares over the recent weeks, even empty ones."""
     weeks = range(-TREND_WEEKS, 0)
     middle = sum(weeks) / TREND_WEEKS
     total, moment = recent.agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions.times import day_of
 from martwright.operators.baskets import repeated_pairs
 from martwright.operators.grouping import summarize, top_per_group
-from martwright.operators.joins import lacking_match, pair_up
+from martwright.operators.joins import pair_up
 from martwright.operators.ordered import running_count, scan
 from martwright.operators.reshape import drop_nulls, union_all
 from martwright.plans import entities
@@ -16,7 +16,7 @@ from martwright.plans.entities import PERSON
 from martwright.plans.learning.fitting import TEST_FROM
 from martwright.sources.raw_tables import RawTables
 from martwright.sources.schemas import PURCHASED_AT
-from martwright.workspace import checkpointed, materialized
+from martwright.workspace import materialized
 
 # The k of the nearest-neighbour model: for how many products a purchase votes.
 NEIGHBOURS = 30
@@ -27,7 +27,7 @@ PRIOR_BUYERS = 10
 def recommend_products(
     spark: SparkSession, data_dir: str, as_of: date = TEST_FROM, n: int = 10
 ) -> DataFrame:
-    """The ``n`` products to offer each person that they had not bought before ``as_of``, best first.
+    """The ``n`` best products to offer each person that they had not bought before ``as_of``.
 
     This is the item-based nearest-neighbour model of Deshpande and Karypis (2004). Each purchase
     votes for the products that the largest shares of its buyers also bought. Products with equal
@@ -38,40 +38,44 @@ def recommend_products(
     purchases = pair_up(drop_nulls(raw.order_items, "product_id"), orders, "order_id")
     purchases = materialized(purchases.select(PERSON, "product_id").distinct())
 
+    # From here on a product goes by its rank in the charts, which is short and breaks ties.
     buyers = summarize(purchases, ["product_id"], n_buyers=F.count("*"))
-    charts = checkpointed(scan(buyers, [], [-F.col("n_buyers"), "product_id"], rank=running_count()))
+    charts = scan(buyers, [], [-F.col("n_buyers"), "product_id"], rank=running_count())
+    charts = materialized(charts)
+    bought = materialized(pair_up(purchases, charts, "product_id").select(PERSON, "rank"))
 
-    votes = pair_up(purchases, _neighbours(purchases, charts), "product_id").select(
-        PERSON, F.col("offer").alias("product_id"), "rank", "vote"
+    votes = pair_up(bought, _neighbours(bought, charts), "rank").select(PERSON, "offer", "vote")
+    owned = bought.toDF(PERSON, "offer").withColumn("is_owned", F.lit(True))
+    scored = summarize(
+        union_all([votes, _best_sellers_to_offer(bought, n), owned]),
+        [PERSON, "offer"],
+        score=F.sum("vote"),
+        is_new=F.count("is_owned") == 0,
     )
-    candidates = union_all([votes, _best_sellers_to_offer(purchases, charts, n)])
-    scored = summarize(candidates, [PERSON, "product_id"], score=F.sum("vote"), rank=F.min("rank"))
-    new = lacking_match(scored, purchases, [PERSON, "product_id"])
-    best = top_per_group(new, [PERSON], [F.desc_nulls_last("score"), "rank"], n)
-    return best.select(PERSON, "position", "product_id")
+    best = top_per_group(scored.where("is_new"), [PERSON], [F.desc_nulls_last("score"), "offer"], n)
+    return pair_up(best, charts, {"offer": "rank"}).select(PERSON, "position", "product_id")
 
 
-def _neighbours(purchases: DataFrame, charts: DataFrame) -> DataFrame:
-    """For each ``product_id`` its nearest products as ``offer``, with their ``vote`` and ``rank``."""
-    pairs = repeated_pairs(purchases.toDF("basket", "item"))
+def _neighbours(bought: DataFrame, charts: DataFrame) -> DataFrame:
+    """For each product's ``rank``, its nearest products as ``offer`` and their ``vote``."""
+    pairs = repeated_pairs(bought.toDF("basket", "item"))
     both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a")
-    pairs = pairs.select(both_ways.alias("product_id", "offer"), "n_both")
-    pairs = pair_up(pairs, charts.select("product_id", "rank"), {"offer": "product_id"})
-    nearest = top_per_group(pairs, ["product_id"], [F.desc("n_both"), "rank"], NEIGHBOURS)
-    vote = F.col("n_both") / (F.col("n_buyers") + PRIOR_BUYERS)
-    return pair_up(nearest, charts.drop("rank"), "product_id").withColumn("vote", vote)
+    pairs = pairs.select(both_ways.alias("rank", "offer"), "n_both")
+    nearest = top_per_group(pairs, ["rank"], [F.desc("n_both"), "offer"], NEIGHBOURS)
+    # Whole millionths add up alike in any order, so that ties do not depend on partitioning.
+    vote = F.ceil(1e6 * F.col("n_both") / (F.col("n_buyers") + PRIOR_BUYERS)).alias("vote")
+    return materialized(nearest.join(charts, "rank").select("rank", "offer", vote))
 
 
-def _best_sellers_to_offer(purchases: DataFrame, charts: DataFrame, n: int) -> DataFrame:
-    """For each person, products among which are the ``n`` best sellers that they have not bought.
+def _best_sellers_to_offer(bought: DataFrame, n: int) -> DataFrame:
+    """For each person, ranks to ``offer`` among which are the first ``n`` they have not bought.
 
     Each of those lies at most ``n`` places below the top of the charts or below a product that the
-    person did buy. So even a person who bought everything adds only a few rows per purchase.
+    person did buy. So even a person who bought everything adds only a few rows per purchase. Ranks
+    beyond the end of the charts sort last and name no product.
     """
-    persons = summarize(purchases, [PERSON], n_bought=F.count("*"))
-    bought = pair_up(pair_up(purchases, charts, "product_id"), persons, PERSON)
-    in_the_way = bought.where(F.col("rank") < F.col("n_bought") + n).select(PERSON, "rank")
-    starts = in_the_way.union(persons.select(PERSON, F.lit(0)))
-    next_ranks = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + n)).alias("rank")
-    offers = pair_up(starts.select(PERSON, next_ranks), charts, "rank")
-    return offers.select(PERSON, "product_id", "rank")
+    persons = summarize(bought, [PERSON], n_bought=F.count("*"))
+    in_the_way = pair_up(bought, persons, PERSON).where(F.col("rank") < F.col("n_bought") + n)
+    starts = in_the_way.select(PERSON, "rank").union(persons.select(PERSON, F.lit(0)))
+    next_ranks = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + n))
+    return starts.select(PERSON, next_ranks.alias("offer"))

@@ -1 +1 @@
-"""The star schema: a location lookup, three dimensions, two order roll-ups and the facts."""
+"""The star schema: a location lookup, the dimensions, two order roll-ups and the facts."""

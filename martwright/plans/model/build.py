@@ -77,7 +77,8 @@ def control_totals(star: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _totals(rows: DataFrame) -> DataFrame:
-    keys = [F.col(name).cast("decimal(28,0)") for name in tables.SURROGATE_KEYS if name in rows.columns]
+    key_names = [name for name in tables.SURROGATE_KEYS if name in rows.columns]
+    keys = [F.col(name).cast("decimal(28,0)") for name in key_names]
     return summarize(
         rows,
         [],

@@ -77,8 +77,10 @@ def join_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category translations in force: the last entry for each name."""
-    return tables.category_names(RawTables.at(spark, data_dir).translation)
+    """The translations in force, each name's last entry, with the product rows each covers."""
+    raw = RawTables.at(spark, data_dir)
+    uses = summarize_known(raw.products, [CATEGORY], n_products=F.count("*"))
+    return tables.category_names(raw.translation).join(uses, CATEGORY, "left").fillna(0)
 
 
 def translate_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +127,7 @@ def join_parent(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item with its seller's surrogate key, null for an unknown seller."""
     raw = RawTables.at(spark, data_dir)
-    return tables.with_key(raw.order_items, tables.members(raw.sellers, "seller"), "seller")
+    return tables.with_key(raw.order_items, tables.key_map(raw.sellers, "seller"), "seller")
 
 
 def join_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,14 @@ from martwright.functions.numbers import money_sum
 from martwright.operators.grouping import keep_first, keep_last, summarize_known, summarize_latest
 from martwright.operators.joins import lookup, pair_up, translate, with_placeholders
 from martwright.operators.numbering import with_position
-from martwright.operators.reshape import without_nan
+from martwright.operators.reshape import stack_columns, without_nan
+from martwright.operators.temporal import calendar
 from martwright.sources.schemas import (
     ANSWERED_AT,
     CATEGORY,
     CUSTOMER_ADDRESS,
     ORDER_ITEMS,
+    ORDER_TIMES,
     ORDERS,
     ROW_SEQ,
     SELLER_ADDRESS,
@@ -75,6 +77,11 @@ def members(source: DataFrame, entity: str) -> DataFrame:
     return first.select(key, *[name for name in source.columns if name != ROW_SEQ])
 
 
+def key_map(source: DataFrame, entity: str) -> DataFrame:
+    """Only the id and key of the ``members``, which is all that a fact needs of a dimension."""
+    return members(source.select(ROW_SEQ, f"{entity}_id"), entity)
+
+
 def customer_dimension(customers: DataFrame, locations: DataFrame) -> DataFrame:
     """One keyed and located row per customer id. The ids of one person are not merged."""
     return with_coordinates(members(customers, "customer"), CUSTOMER_ADDRESS, locations)
@@ -96,6 +103,22 @@ def product_dimension(products: DataFrame, translation: DataFrame) -> DataFrame:
     return translate(corrected, CATEGORY, category_names(translation))
 
 
+def date_dimension(orders: DataFrame) -> DataFrame:
+    """One row for every day from the first time of any order row to the last, keyed as yyyyMMdd."""
+    days = calendar(stack_columns(orders, ORDER_TIMES, as_type="date"), "value").toDF("date")
+    year, month, weekday = F.year("date"), F.month("date"), F.weekday("date") + 1
+    return days.select(
+        (year * 10_000 + month * 100 + F.day("date")).alias("date_key"),
+        "date",
+        year.alias("year"),
+        F.quarter("date").alias("quarter"),
+        month.alias("month"),
+        F.date_sub("date", weekday - 1).alias("week_start"),
+        weekday.alias("iso_weekday"),
+        (weekday >= 6).alias("is_weekend"),
+    )
+
+
 def payment_measures() -> dict[str, Column]:
     """The aggregates of an order's payments: their total, and the largest instalment count."""
     return {

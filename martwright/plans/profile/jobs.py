@@ -50,7 +50,7 @@ def column_overview(rows: DataFrame, table_name: str) -> DataFrame:
 def profile_source(
     spark: SparkSession, data_dir: str, source: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the report, column types and first rows of the raw table ``source``; return the report."""
+    """Store the report, column types and first rows of one raw table, and return the report."""
     profile = profile_table(RawTables.at(spark, data_dir)[source], SPECS[source])
     folder = output_folder(spark, output_dir, "profile")
     return store_tables(spark, f"{folder}/{source}", profile)["report"]
@@ -104,5 +104,5 @@ def profile_customers(
 def profile_geolocation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Profile the location points: nulls, coordinate statistics, exact copies, cities and states."""
+    """Profile the location points: nulls, coordinate statistics, copies, cities and states."""
     return profile_source(spark, data_dir, schemas.GEOLOCATION, output_dir)

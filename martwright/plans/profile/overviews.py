@@ -39,3 +39,12 @@ def source_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(
         spec_histograms(raw[source], spec) for source, spec in SPECS.items() if spec.histograms
     )
+
+
+def null_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of each source are missing together, to tell one cause from several."""
+    raw = RawTables.at(spark, data_dir)
+    return union_all(
+        labelled(profiling.null_patterns(raw.source_rows(source)), table_name=source)
+        for source in SPECS
+    )

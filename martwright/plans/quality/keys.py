@@ -6,8 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martwright.concurrency import map_concurrently
 from martwright.operators.grouping import summarize
-from martwright.operators.joins import pair_up
+from martwright.operators.joins import having_match, pair_up
 from martwright.operators.profiling import key_counts
 from martwright.operators.reshape import labelled, literal_table, union_all
 from martwright.sources.raw_tables import RawTables
@@ -24,6 +25,7 @@ from martwright.sources.schemas import (
     SELLERS,
     TRANSLATION,
 )
+from martwright.workspace import materialized
 
 
 class Relationship(NamedTuple):
@@ -71,7 +73,7 @@ NEAR_KEY_PERCENT = 99
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each relationship, the child rows without a parent and the parents without a child.
 
-    Both sides are tallied per value in one aggregation, so there is no join for a hot value to skew.
+    Both sides are tallied per value in one aggregation, so a hot value has no join to skew.
     """
     raw = RawTables.at(spark, data_dir)
     uses = union_all(
@@ -108,7 +110,8 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         child_table=[link.child for link in RELATIONSHIPS],
         parent_table=[link.parent for link in RELATIONSHIPS],
     )
-    return listed.join(summarize(values, ["relationship"], **counts), "relationship", "left").select(
+    tallies = summarize(values, ["relationship"], **counts)
+    return listed.join(tallies, "relationship", "left").select(
         "child_table", "parent_table", *[F.zeroifnull(name).alias(name) for name in counts]
     )
 
@@ -119,19 +122,27 @@ def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     ``differing_columns`` is empty for a harmless copy.
     """
     raw = RawTables.at(spark, data_dir)
-    return union_all(
-        labelled(_later_rows(raw[table], key), table_name=table)
-        for table, key in INTENDED_KEYS.items()
-    )
+
+    def conflicts(table: str) -> DataFrame:
+        key = INTENDED_KEYS[table]
+        return labelled(_later_rows(_suspects(raw[table], key), key), table_name=table)
+
+    return union_all(map_concurrently(spark, conflicts, INTENDED_KEYS))
+
+
+def _suspects(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """The rows whose key has a repeated hash. Finding them shuffles eight bytes of each row."""
+    hashed = rows.withColumn("key_hash", F.xxhash64(*key))
+    repeated = summarize(hashed, ["key_hash"], n=F.count("*")).where(F.col("n") > 1)
+    return having_match(hashed, materialized(repeated), "key_hash").drop("key_hash")
 
 
 def _later_rows(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     others = [name for name in rows.columns if name not in (ROW_SEQ, *key)]
-    first_row = F.min(F.struct(ROW_SEQ, *others))
-    repeated = summarize(rows, key, first=first_row, n=F.count("*")).where(F.col("n") > 1)
+    firsts = summarize(rows, key, first=F.min(F.struct(ROW_SEQ, *others)))
     differences = [F.when(~F.col(name).eqNullSafe(F.col("first")[name]), name) for name in others]
     return (
-        pair_up(rows, repeated, key, match_nulls=True)
+        pair_up(rows, firsts, key, match_nulls=True)
         .withColumn("first_row_seq", F.col("first")[ROW_SEQ])
         .where(F.col(ROW_SEQ) != F.col("first_row_seq"))
         .select(ROW_SEQ, "first_row_seq", F.concat_ws(",", *differences).alias("differing_columns"))

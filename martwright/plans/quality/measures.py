@@ -86,7 +86,7 @@ def monthly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson's correlation of each pair of item and product measures, over the items that have both.
+    """Pearson's correlation of each pair of item and product measures, where an item has both.
 
     It is null where either measure is constant.
     """

@@ -33,7 +33,8 @@ def with_broken_rules(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Every order row with ``rules``, the names of the rules that it breaks."""
     ids = summarize_known(orders, ["order_id"], first_row=F.min(ROW_SEQ), n_rows=F.count("*"))
     known = customers.select("customer_id").distinct().withColumn("is_known", F.lit(True))
-    joined = lookup(lookup(orders, ids.where(F.col("n_rows") > 1), "order_id"), known, "customer_id")
+    joined = lookup(orders, ids.where(F.col("n_rows") > 1), "order_id")
+    joined = lookup(joined, known, "customer_id")
     rules = {
         "null_id": F.isnull("order_id"),
         "repeated_id": F.col("first_row") < F.col(ROW_SEQ),
@@ -52,7 +53,7 @@ def _out_of_order(*times: str) -> Column:
 
 
 def fact_grain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row on whether the item fact keeps its grain, and how far summing its payments overcounts.
+    """One row on whether the item fact keeps its grain, and how far its payments overcount.
 
     The fact is never built: its size follows from the number of items and order rows of each id.
     """

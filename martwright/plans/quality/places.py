@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.geo import great_circle_km, is_located
+from martwright.functions.numbers import most_frequent
 from martwright.functions.text import collapse_spacing, fold_letters, remove_spacing
 from martwright.operators.components import with_component
 from martwright.operators.grouping import summarize, summarize_known, with_group_measures
@@ -49,10 +50,10 @@ def geocode_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geolocation_outliers(spark: SparkSession, data_dir: str, limit_km: float = 50.0) -> DataFrame:
-    """The distinct points that lie more than ``limit_km`` from the median point of their zip prefix."""
+    """The distinct points more than ``limit_km`` from the median point of their zip prefix."""
     points = location_points(RawTables.at(spark, data_dir).geolocation).where(is_located())
-    points = summarize_known(points, ["zip_code_prefix", "lat", "lng"], first_row_seq=F.min(ROW_SEQ))
-    points = checkpointed(points)
+    point = ["zip_code_prefix", "lat", "lng"]
+    points = checkpointed(summarize_known(points, point, first_row_seq=F.min(ROW_SEQ)))
 
     coordinates = stack_columns(points, ["lat", "lng"], keep=["zip_code_prefix"])
     medians = exact_quantiles(coordinates, ["zip_code_prefix", "column_name"], "value", median=0.5)
@@ -67,6 +68,22 @@ def geolocation_outliers(spark: SparkSession, data_dir: str, limit_km: float = 5
     )
 
 
+def zip_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The states that some location points give a zip prefix although most name another.
+
+    ``usual_state`` is the prefix's most reported state, ties to the smallest.
+    """
+    points = location_points(RawTables.at(spark, data_dir).geolocation)
+    claims = summarize_known(points, ["zip_code_prefix", "state"], n_rows=F.count("*"))
+    compared = with_group_measures(
+        claims,
+        ["zip_code_prefix"],
+        usual_state=most_frequent("state", "n_rows"),
+        usual_rows=F.max("n_rows"),
+    )
+    return compared.where(F.col("state") != F.col("usual_state"))
+
+
 def city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city spelling with the most used one that differs only in case, accents or spacing."""
     raw = RawTables.at(spark, data_dir)
@@ -101,7 +118,5 @@ def city_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_preferred(spellings: DataFrame, group: list[str], size_name: str) -> DataFrame:
     """Add the group's size and its ``preferred_city``: the most used, ties to the smallest."""
-    most_used = F.min_by("city", F.struct(-F.col("n_rows"), "city"))
-    return with_group_measures(
-        spellings, group, **{size_name: F.count("*")}, preferred_city=most_used
-    )
+    measures = {size_name: F.count("*"), "preferred_city": most_frequent("city", "n_rows")}
+    return with_group_measures(spellings, group, **measures)

@@ -38,9 +38,10 @@ translations AS (
 ),
 translated_products AS (
     SELECT p.* REPLACE (
-        if(t.product_category_name IS NULL, p.product_category_name, t.product_category_name_english)
+        if(t.product_category_name IS NULL, p.product_category_name, product_category_name_english)
         AS product_category_name)
-    FROM raw_products p LEFT JOIN translations t ON p.product_category_name = t.product_category_name
+    FROM raw_products p
+    LEFT JOIN translations t ON p.product_category_name = t.product_category_name
 ),
 customer_dimension AS (
     SELECT c.* EXCLUDE (row_seq), lat, lng

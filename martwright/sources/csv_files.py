@@ -65,12 +65,12 @@ def read_csv(
 
     columns = dict(zip(header, _positional_names(header), strict=True))
     schema = schema or _inferred_schema(texts, columns)
-    texts = texts.withColumns({columns[name]: token_as_null(columns[name]) for name in schema.names})
+    texts = texts.withColumns({column: token_as_null(column) for column in columns.values()})
     return texts.select(ROW_SEQ, *[_typed(columns[field.name], field, path) for field in schema])
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` to the new folder ``path`` as CSV files that follow ``row_seq`` and omit it."""
+    """Write ``rows`` to the new folder ``path`` as CSV, ordered by and without ``row_seq``."""
     columns = [F.col(name).cast("string") for name in rows.columns if name != ROW_SEQ]
     rows.orderBy(ROW_SEQ).select(*columns).write.options(**DIALECT).csv(path)
 

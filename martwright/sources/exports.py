@@ -48,7 +48,7 @@ def land_sources(
 def export_sources(
     spark: SparkSession, raw: RawTables, output_dir: str, names: Sequence[str] = ALL_SOURCES
 ) -> None:
-    """Write raw tables to ``output_dir`` as new exports, in the form that ``load_sources`` reads."""
+    """Write raw tables to ``output_dir`` as new exports that ``load_sources`` can read."""
     map_concurrently(spark, lambda name: write_csv(raw[name], f"{output_dir}/{name}.csv"), names)
 
 

@@ -19,7 +19,7 @@ def _table(name: str) -> property:
 class RawTables:
     """The raw tables by name, as in ``raw["raw_orders"]``, or by attribute, as in ``raw.orders``.
 
-    ``read`` turns a table name into its rows, so tables in a catalog are ``RawTables(spark.table)``.
+    ``read`` turns a table name into its rows; for tables in a catalog, pass ``spark.table``.
     """
 
     def __init__(self, read: Callable[[str], DataFrame]):

@@ -135,7 +135,7 @@ class KeyedTable(StoredTable):
     """A table in which new rows supersede all stored rows of the same key.
 
     An upsert writes only the changed rows, and reading lays them over the base. Once there are
-    ``max_changes`` such layers they are folded into one, and into the base when they rival its size.
+    ``max_changes`` such layers they are folded into one, or into the base if they rival its size.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16):
@@ -155,7 +155,7 @@ class KeyedTable(StoredTable):
             self._publish(self._schema, [base, *self._write(self._read(changes))])
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the distinct ``keys``. A few keys cost a scan but no large shuffle."""
+        """The current rows of the distinct ``keys``. A few cost a scan but no large shuffle."""
         return having_match(self.read(), keys.select(*self.keys), self.keys, match_nulls=True)
 
     @property

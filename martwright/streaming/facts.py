@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from martwright.concurrency import map_concurrently
 from martwright.functions.times import SECONDS_PER_DAY, hours_between, seconds_between
 from martwright.operators.joins import having_match, pair_up, with_placeholders
-from martwright.operators.reshape import drop_nulls, empty_table, union_all
-from martwright.plans.model.tables import SURROGATE_KEYS, members, with_key
+from martwright.operators.reshape import drop_nulls, union_all
+from martwright.plans.model.tables import SURROGATE_KEYS, key_map, with_key
 from martwright.sources.raw_tables import RawTables
 from martwright.sources.schemas import (
     ANSWERED_AT,
@@ -21,6 +21,7 @@ from martwright.sources.schemas import (
 )
 from martwright.sources.stored import StoredTable, store_tables
 from martwright.streaming.runner import DEFAULT_OPTIONS, StreamOptions, arrivals, run_stream
+from martwright.workspace import checkpointed
 
 # A review is feedback on a purchase if it is answered within this many days of it.
 FEEDBACK_DAYS = 30
@@ -40,33 +41,31 @@ def append_item_facts(
     """
     raw = RawTables.at(spark, data_dir)
     sources = {"customer": raw.customers, "seller": raw.sellers, "product": raw.products}
-    key_maps = {
-        entity: members(source, entity).select(f"{entity}_id", f"{entity}_key")
-        for entity, source in sources.items()
-    }
+    key_maps = {entity: key_map(source, entity) for entity, source in sources.items()}
     key_maps = store_tables(spark, f"{output_dir}/key_maps", key_maps)
-    orders = raw.orders
+    orders = raw.orders.withColumnRenamed(ROW_SEQ, "order_row_seq")
+    orders = orders.select("order_row_seq", "order_id", "customer_id", "order_status", PURCHASED_AT)
 
     items = arrivals(spark, inbox, ORDER_ITEMS, options)
     table = StoredTable(spark, f"{output_dir}/fact_items")
-    table.declare(_item_facts(empty_table(spark, items.schema), orders, key_maps).schema)
+    table.declare(_item_facts(items, orders, key_maps).schema)
 
-    def store_batch(batch_items: DataFrame, batch: int) -> None:
-        table.append(_item_facts(batch_items, orders, key_maps), batch)
+    def store_batch(new_items: DataFrame, batch: int) -> None:
+        their_orders = checkpointed(_needed_by(new_items, orders, "order_id"))
+        their_orders = with_placeholders(their_orders, new_items, "order_id")
+        users = {"customer": their_orders, "seller": new_items, "product": new_items}
+        their_keys = {name: _needed_by(users[name], key_maps[name], f"{name}_id") for name in users}
+        table.append(_item_facts(new_items, their_orders, their_keys), batch)
 
     run_stream(items, store_batch, f"{table.path}/progress", options)
     return table.read()
 
 
-def _item_facts(items: DataFrame, orders: DataFrame, key_maps: Mapping[str, DataFrame]) -> DataFrame:
-    orders = _needed_by(items, orders, "order_id").withColumnRenamed(ROW_SEQ, "order_row_seq")
-    orders = with_placeholders(orders, items, "order_id")
-    customers = _needed_by(orders, key_maps["customer"], "customer_id")
-    sellers = _needed_by(items, key_maps["seller"], "seller_id")
-    products = _needed_by(items, key_maps["product"], "product_id")
-
-    orders = with_key(orders, customers, "customer")
-    items = with_key(with_key(items, sellers, "seller"), products, "product")
+def _item_facts(
+    items: DataFrame, orders: DataFrame, key_maps: Mapping[str, DataFrame]
+) -> DataFrame:
+    orders = with_key(orders, key_maps["customer"], "customer")
+    items = with_key(with_key(items, key_maps["seller"], "seller"), key_maps["product"], "product")
     return pair_up(items, orders, "order_id", match_nulls=True).select(
         F.col(ROW_SEQ).alias("item_row_seq"),
         "order_row_seq",

@@ -66,7 +66,7 @@ def maintain_locations(
 def maintain_order_state(
     spark: SparkSession, inbox: str, output_dir: str, options: StreamOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """Keep each order's latest update, and how many different ones it has had, in ``order_state``."""
+    """Keep each order's latest update, and its number of different ones, in ``order_state``."""
     updates = drop_nulls(arrivals(spark, inbox, ORDER_UPDATES, options), "order_id")
     whole_row = F.struct(*SOURCE_SCHEMAS[ORDERS].names, UPDATED_AT, UPDATE_SEQ)
     orders = summarize(
@@ -82,7 +82,7 @@ def maintain_order_state(
 def maintain_hourly_orders(
     spark: SparkSession, inbox: str, output_dir: str, options: StreamOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """Keep the order rows and distinct orders of each wall-clock purchase hour in ``hourly_orders``."""
+    """Keep the rows and distinct orders of each wall-clock purchase hour in ``hourly_orders``."""
     orders = drop_nulls(arrivals(spark, inbox, ORDERS, options), "order_id", PURCHASED_AT)
     orders = orders.select(F.window(PURCHASED_AT, "1 hour").alias("hour"), "order_id")
     orders = orders.select("hour.start", "order_id").toDF("window_start", "order_id")
@@ -133,7 +133,7 @@ def _latest_tallies(reviews: DataFrame) -> DataFrame:
 
 
 def _merge_tallies(arrived: DataFrame, table: KeyedTable) -> DataFrame:
-    """The tallies that ``arrived`` and are not outdated, plus the stored ones that they tie with."""
+    """The tallies that ``arrived`` and are not outdated, plus the stored ones they tie with."""
     stored = table.rows_for(arrived).select("order_id", F.struct("*").alias("stored"))
     answered, stored_answered = F.col("answered_at"), F.col("stored.answered_at")
     totals = {

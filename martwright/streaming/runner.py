@@ -28,7 +28,7 @@ class StreamOptions:
 
     # The most files that one micro-batch takes from an inbox.
     files_per_batch: int = 1_000
-    # How often to look for files, such as "1 minute". If None, the job drains the inbox and returns.
+    # How often to look for files, such as "1 minute". If None, the job drains the inbox and ends.
     interval: str | None = None
     # Into how many parts keyed state is split, for good. If None, the session's shuffle partitions.
     state_partitions: int | None = None
@@ -83,7 +83,7 @@ def run_stream(
 
 
 def keep_current(aggregate: DataFrame, table: KeyedTable, options: StreamOptions) -> DataFrame:
-    """Upsert into ``table`` the rows of a streaming ``aggregate`` as they change; return the table."""
+    """Upsert the rows of a streaming ``aggregate`` as they change, and return the ``table``."""
 
     def store_batch(changed: DataFrame, batch: int) -> None:
         if table.holds_batch(batch):

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -49,7 +50,7 @@ def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[Sequence
 
 
 def raw_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
-    """The raw table ``name``. Columns left out are null, and ``row_seq`` follows the given order."""
+    """The raw table ``name``. Columns left out are null; ``row_seq`` follows the given order."""
     numbered = [{ROW_SEQ: 100 * number, **row} for number, row in enumerate(rows, start=1)]
     return pa.Table.from_pylist(numbered, to_arrow_schema(TABLE_SCHEMAS[name]))
 
@@ -69,7 +70,7 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
-    """``rows`` sorted with nulls first. Floats come last in the key, as they may differ slightly."""
+    """``rows`` sorted with nulls first. Floats count last, as they may differ slightly."""
 
     def key(row: tuple) -> tuple:
         exact = [(0,) if cell is None or isinstance(cell, float) else (1, cell) for cell in row]
@@ -114,6 +115,20 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         assert_same_rows(rows_of(result), expected.fetchall())
 
 
+def final_plan(result: DataFrame) -> str:
+    """The physical plan of ``result``, as adapted if it has run."""
+    plan = result._jdf.queryExecution().executedPlan()
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.executedPlan()
+    return plan.toString()
+
+
+def assert_scalable_plan(result: DataFrame) -> None:
+    """Check for cross joins, row-wise Python and windows that one task runs over a whole table."""
+    hazard = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window .*\n.*\n.*\n.*SinglePartition"
+    assert not re.findall(hazard, final_plan(result))
+
+
 def name_of(parameter: object) -> str | None:
     """A job's name, to label its test."""
     return getattr(parameter, "__name__", None)
@@ -125,7 +140,7 @@ class Stop(Exception):
 
 @contextmanager
 def stopping_at(table: str, version: int, published: bool = False) -> Iterator[None]:
-    """Raise ``Stop`` once the data of a ``version`` of ``table`` is written, or also ``published``."""
+    """Raise ``Stop`` once a ``version`` of ``table`` is written, or also ``published``."""
     publish_text = Folder.publish_text
 
     def publish_or_stop(folder: Folder, name: str, text: str) -> None:

@@ -87,7 +87,7 @@ def test_every_odd_product_gets_a_training_category(spark, odd_dir):
 
 
 def small_marketplace(held_out_shift: int) -> dict[str, list[dict]]:
-    """Forty orders of one item each; ``held_out_shift`` alters only what the held-out half reveals."""
+    """Forty orders of one item each; ``held_out_shift`` alters the held-out half's outcomes."""
     tables = defaultdict(list)
     for number in range(40):
         held_out = number >= 20
@@ -254,8 +254,9 @@ def test_segments_separate_unlike_persons(spark, tmp_path):
     tables = defaultdict(list)
     for kind, (bought, paid, installments) in kinds.items():
         for number in range(20):
-            ids = dict.fromkeys(["order_id", "customer_id", "customer_unique_id"], f"{kind}{number}")
-            payment = {"payment_value": Decimal(paid + number), "payment_installments": installments}
+            name, amount = f"{kind}{number}", Decimal(paid + number)
+            ids = {"order_id": name, "customer_id": name, "customer_unique_id": name}
+            payment = {"payment_value": amount, "payment_installments": installments}
             tables["raw_customers"].append(ids)
             tables["raw_orders"].append(ids | {"order_purchase_timestamp": bought})
             tables["raw_order_payments"].append(ids | payment | {"payment_type": kind})

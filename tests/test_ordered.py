@@ -93,7 +93,8 @@ def test_moving_back_opens_a_new_version(session):
     days = [None, *(datetime(2018, 1, number) for number in range(1, 6))]
     cities = ["x", "x", None, None, "x", "x"]
     entries = [("s", time, city) for time, city in zip(days, cities, strict=True)]
-    history = versions(frame(session, "k string, t timestamp_ntz, c string", entries), "k", "t", "c")
+    entries = frame(session, "k string, t timestamp_ntz, city string", entries)
+    history = versions(entries, "k", "t", ["city"])
     assert rows_of(history) == [
         ("s", 1, "x", None, days[2], 2, False),
         ("s", 2, None, days[2], days[4], 2, False),
@@ -102,7 +103,7 @@ def test_moving_back_opens_a_new_version(session):
 
 
 def test_as_of_takes_the_last_change_not_after_the_event(session):
-    changes = [("a", 10, 1, "old"), ("a", 20, 3, "tie won"), ("a", 20, 2, "tie"), (None, 0, 4, "no")]
+    changes = [("a", 10, 1, "old"), ("a", 20, 3, "tie won"), ("a", 20, 2, "tie"), (None, 0, 4, "")]
     events = [("a", 9, 1), ("a", 10, 2), ("a", 25, 3), ("a", None, 4), ("b", 25, 5), (None, 25, 6)]
     found = lookup_as_of(
         frame(session, "k string, at int, id int", events),

@@ -1,4 +1,4 @@
-"""Every job that SQL can state gives what its statement gives in DuckDB."""
+"""Every job that SQL can state gives what its statement gives in DuckDB, by a sound plan."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -6,14 +6,14 @@ import pytest
 
 from martwright.catalog import batch_jobs
 from martwright.plain_sql import plain_sql
-from tests.support import assert_matches_sql, supplied_data
+from tests.support import assert_matches_sql, assert_scalable_plan, supplied_data
 
 STATED_JOBS = {name: job for name, job in batch_jobs().items() if plain_sql(job)}
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, large_spark, awkward_dir, empty_dir):
-    """The selected comparisons, started a few at a time because one alone leaves most cores idle."""
+    """The selected comparisons, run a few at a time because one alone leaves most cores idle."""
     inputs = {
         "supplied": (spark, supplied_data("sf0.01")),
         "awkward": (large_spark, awkward_dir),
@@ -22,7 +22,9 @@ def comparisons(request, spark, large_spark, awkward_dir, empty_dir):
 
     def compare(name: str, data: str) -> None:
         job, (session, data_dir) = STATED_JOBS[name], inputs[data]
-        assert_matches_sql(job(session, data_dir), plain_sql(job), data_dir)
+        result = job(session, data_dir)
+        assert_matches_sql(result, plain_sql(job), data_dir)
+        assert_scalable_plan(result)
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["data"])

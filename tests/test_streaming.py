@@ -64,7 +64,12 @@ def test_newer_reviews_replace_tied_ones_join_and_older_ones_are_ignored(stream)
         schemas.ORDER_REVIEWS,
         "order_id review_score review_answer_timestamp",
         [("newer", 1, day(5)), ("tied", 1, day(5)), ("older", 1, day(5)), ("untimed", 1, None)],
-        [("newer", None, day(6)), ("tied", 4, day(5)), ("tied", None, day(5)), ("older", 5, day(4))],
+        [
+            ("newer", None, day(6)),
+            ("tied", 4, day(5)),
+            ("tied", None, day(5)),
+            ("older", 5, day(4)),
+        ],
     )
     assert rows_of(scores) == [
         ("newer", day(6), 1, None),
