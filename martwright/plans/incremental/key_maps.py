@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from martwright.concurrency import map_concurrently
 from martwright.operators.grouping import keep_first, summarize_known
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, pair_up
 from martwright.operators.numbering import with_position
 from martwright.operators.reshape import drop_nulls, union_all
 from martwright.operators.surrogate_keys import issue_keys
 from martwright.plans.entities import PERSON
 from martwright.plans.incremental.feeds import BATCHES, in_batches
-from martwright.plans.model.tables import members
+from martwright.plans.model.tables import key_map
 from martwright.sources.raw_tables import RawTables
 from martwright.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, ROW_SEQ, SELLERS
 from martwright.sources.stored import StoredTable
-from martwright.workspace import output_folder
+from martwright.workspace import checkpointed, output_folder
 
 # For each dimension, its own source and the table that refers to it.
 DIMENSION_TABLES = {
@@ -51,14 +51,14 @@ def register_customers(customers: StoredTable, persons: StoredTable, load: DataF
     map_concurrently(load.sparkSession, lambda extension: extend_key_map(*extension), extensions)
 
 
-def extend_key_map(key_map: StoredTable, rows: DataFrame, natural: str, key: str) -> None:
+def extend_key_map(stored: StoredTable, rows: DataFrame, natural: str, key: str) -> None:
     """Append the first row of each non-null ``natural`` id that has no ``key`` yet, with one."""
     candidates = keep_first(drop_nulls(rows, natural), [natural], ROW_SEQ)
-    if key_map.exists():
-        keyed = issue_keys(candidates, key_map.read(), natural, key, ROW_SEQ)
+    if stored.exists():
+        keyed = issue_keys(candidates, stored.read(), natural, key, ROW_SEQ)
     else:
         keyed = with_position(candidates, ROW_SEQ, key)
-    key_map.append(keyed.drop(ROW_SEQ))
+    stored.append(keyed.drop(ROW_SEQ))
 
 
 def inferred_members(
@@ -67,30 +67,31 @@ def inferred_members(
     """Give placeholder keys to the ids that orders and items use but the dimensions lack.
 
     The placeholders are appended, marked ``is_inferred``, to the stored ``<dimension>_key_map``.
-    Returns all placeholders, each with the number of rows that used it when it was added.
+    Returns those whose dimension row has not arrived yet, with the number of rows that use each.
+    When it does arrive, the id keeps its key.
     """
     raw = RawTables.at(spark, data_dir)
     folder = output_folder(spark, output_dir, "key-maps")
 
-    def complete(dimension: str) -> DataFrame:
-        source, user = DIMENSION_TABLES[dimension]
-        natural, key = f"{dimension}_id", f"{dimension}_key"
-        key_map = StoredTable(spark, f"{folder}/{dimension}_key_map")
-        if not key_map.exists():
-            unmarked = {"is_inferred": F.lit(False), "n_references": F.lit(None).cast("long")}
-            known = members(raw[source], dimension).select(natural, key)
-            key_map.replace(known.withColumns(unmarked))
-
-        used = summarize_known(
-            raw[user], [natural], first_use=F.min(ROW_SEQ), n_references=F.count("*")
-        )
-        placeholders = issue_keys(used, key_map.read(), natural, key, "first_use")
-        key_map.append(placeholders.withColumn("is_inferred", F.lit(True)))
-        return key_map.read().where("is_inferred").select(
+    def placeholders(dimension: str) -> DataFrame:
+        source, user = (raw[name] for name in DIMENSION_TABLES[dimension])
+        natural = f"{dimension}_id"
+        stored = StoredTable(spark, f"{folder}/{dimension}_key_map")
+        if not stored.exists():
+            stored.replace(key_map(source, dimension).withColumn("is_inferred", F.lit(False)))
+        else:
+            members = source.select(ROW_SEQ, natural, F.lit(False).alias("is_inferred"))
+            extend_key_map(stored, members, natural, f"{dimension}_key")
+
+        used = summarize_known(user, [natural], row_seq=F.min(ROW_SEQ), n_references=F.count("*"))
+        missing = checkpointed(used.join(source.select(natural).distinct(), natural, "left_anti"))
+        keyed = issue_keys(missing, stored.read(), natural, f"{dimension}_key", ROW_SEQ)
+        stored.append(keyed.withColumn("is_inferred", F.lit(True)))
+        return pair_up(missing, stored.read().where("is_inferred"), natural).select(
             F.lit(dimension).alias("dimension"),
             F.col(natural).alias("natural_id"),
-            F.col(key).alias("surrogate_key"),
+            F.col(f"{dimension}_key").alias("surrogate_key"),
             "n_references",
         )
 
-    return union_all(map_concurrently(spark, complete, DIMENSION_TABLES))
+    return union_all(map_concurrently(spark, placeholders, DIMENSION_TABLES))

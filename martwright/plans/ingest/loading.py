@@ -4,11 +4,12 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, TimestampNTZType
+from pyspark.sql.types import IntegralType, NumericType, StringType, TimestampNTZType
 
 from martwright.operators.profiling import per_column
 from martwright.operators.reshape import labelled, union_all
 from martwright.sources.exports import ALL_SOURCES, land_sources
+from martwright.sources.schemas import ROW_SEQ
 
 
 def land_exports(spark: SparkSession, input_dir: str, data_dir: str) -> DataFrame:
@@ -24,7 +25,7 @@ def load_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     LF, which a load may normalize), ``num_sum`` or ``max_ts``.
     """
     return union_all(
-        labelled(_column_totals(rows.drop("row_seq")), table_name=name)
+        labelled(_column_totals(rows.drop(ROW_SEQ)), table_name=name)
         for name, rows in tables.items()
     )
 
@@ -40,12 +41,17 @@ def _column_totals(rows: DataFrame) -> DataFrame:
     def characters(name: str) -> Column:
         return F.sum(F.length(F.translate(name, "\r\n", "")))
 
+    def number_sum(name: str) -> Column:
+        # A sum of large integers would overflow their type.
+        is_integer = isinstance(rows.schema[name].dataType, IntegralType)
+        return F.sum(F.col(name).cast("decimal(20,0)") if is_integer else name)
+
     return per_column(
         rows,
         rows.columns,
         n_rows=lambda name: F.count("*"),
         nulls=lambda name: F.count("*") - F.count(name),
         text_chars=only_for(StringType, "bigint", characters),
-        num_sum=only_for(NumericType, "double", F.sum),
+        num_sum=only_for(NumericType, "double", number_sum),
         max_ts=only_for(TimestampNTZType, "timestamp_ntz", F.max),
     )

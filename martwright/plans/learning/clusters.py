@@ -1,11 +1,13 @@
 """Grouping customers by where they live and by how they buy."""
 
+import logging
 import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.concurrency import map_concurrently
 from martwright.functions.geo import is_located
 from martwright.functions.numbers import money_sum, most_frequent, ratio
 from martwright.functions.times import calendar_days_between
@@ -22,12 +24,17 @@ from martwright.workspace import checkpointed, materialized
 
 Position = tuple[float, float]
 
+# A random start may spend hubs on stray points, so the best of several is kept.
+HUB_ATTEMPTS = 3
 # Hubs have settled once each is within this many degrees of its customers' mean.
 SETTLED_DEGREES = 0.01
+MAX_SETTLING_STEPS = 200
 # How many of the leading categories, and of the payment types, get a share column of their own.
 TASTE_CATEGORIES = 8
 HABIT_PAYMENT_TYPES = 4
 
+logger = logging.getLogger(__name__)
+
 
 def delivery_hubs(spark: SparkSession, data_dir: str, n_hubs: int = 12) -> DataFrame:
     """Every located customer with the nearest of ``n_hubs`` k-means centres, in degrees.
@@ -51,14 +58,21 @@ def _place_hubs(points: DataFrame, n_hubs: int) -> list[Position]:
         return sorted(map(tuple, few))
 
     vectors = points.select(fitting.as_vector([F.col("lat"), F.col("lng")]), "weight")
-    model = KMeans(k=n_hubs, weightCol="weight", seed=SEED, tol=SETTLED_DEGREES / 2).fit(vectors)
-    hubs = sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
+    attempts = [
+        KMeans(k=n_hubs, weightCol="weight", seed=SEED + attempt, tol=SETTLED_DEGREES / 2)
+        for attempt in range(HUB_ATTEMPTS)
+    ]
+    models = map_concurrently(points.sparkSession, lambda kmeans: kmeans.fit(vectors), attempts)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    hubs = sorted(tuple(centre.tolist()) for centre in best.clusterCenters())
     # Spark's k-means may stop early or leave a centre without points; further steps mend both.
-    while True:
+    for _ in range(MAX_SETTLING_STEPS):
         means, farthest = _assign(points, hubs)
         if len(means) == n_hubs and max(map(math.dist, hubs, means)) <= SETTLED_DEGREES:
             return hubs
         hubs = means if len(means) == n_hubs else [*means, farthest]
+    logger.warning("The hubs were still moving after %d steps.", MAX_SETTLING_STEPS)
+    return hubs
 
 
 def _assign(points: DataFrame, hubs: list[Position]) -> tuple[list[Position], Position]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from martwright.functions.csv_text import split_record, token_as_null
-from martwright.operators.grouping import summarize
+from martwright.operators.grouping import summarize, with_group_measures
 from martwright.operators.ordered import running_count, running_sum, scan
 from martwright.operators.reshape import literal_table, stack_columns
 from martwright.operators.type_inference import infer_types
@@ -26,6 +26,8 @@ DIALECT = {
 
 # The largest file that a single task may read from start to end.
 WHOLE_FILE_BYTES = 256 * 2**20
+# A longer record is taken for a stray quote, and fails the read before it can fill a task.
+MAX_RECORD_LINES = 1_000_000
 
 # A row's sequence number is where its piece of file starts, followed by its number in the task.
 _START_BITS = 30
@@ -50,6 +52,8 @@ def read_csv(
     files = Folder(spark, path).entries()
     if not files:
         raise FileNotFoundError(f"There is no CSV file at {path}.")
+    if any(entry.is_folder for entry in files):
+        raise ValueError(f"{path} has sub-folders, so the order of its rows is not defined.")
     header = spark.read.options(**DIALECT).csv(path).columns
     missing = [field.name for field in schema or [] if field.name not in header]
     if missing:
@@ -134,15 +138,8 @@ def _fields_from_lines(lines: DataFrame, header: Sequence[str], path: str) -> Da
         _turns=running_sum(F.col("_unpaired").cast("int")),
     ).where(F.col("_line") > 1)
     is_fragment = F.col("_unpaired") | (F.col("_turns") % 2 == 1)
-    fragments = F.sort_array(F.collect_list(F.struct(ROW_SEQ, "value")))
-    rejoined = summarize(
-        lines.where(is_fragment),
-        ["_file", F.ceil(F.col("_turns") / 2)],
-        row_seq=F.min(ROW_SEQ),
-        value=F.array_join(fragments["value"], "\n"),
-    )
-    whole = lines.where(~is_fragment & (F.col("value") != ""))
-    records = whole.select(ROW_SEQ, "value").union(rejoined.select(ROW_SEQ, "value"))
+    whole = lines.where(~is_fragment & (F.col("value") != "")).select(ROW_SEQ, "value")
+    records = whole.union(_rejoined(lines.where(is_fragment), path))
 
     fields = F.col("_fields")
     malformed = F.raise_error(F.concat(F.lit(f"{path} has a malformed record: "), "value"))
@@ -154,6 +151,21 @@ def _fields_from_lines(lines: DataFrame, header: Sequence[str], path: str) -> Da
     )
 
 
+def _rejoined(fragments: DataFrame, path: str) -> DataFrame:
+    """``row_seq`` and the whole ``value`` of each record that spans lines."""
+    record = ["_file", "_record"]
+    fragments = fragments.withColumn("_record", F.ceil(F.col("_turns") / 2))
+    fragments = with_group_measures(fragments, record, _n_lines=F.count("*"))
+    closes = F.assert_true(F.col("_n_lines") <= MAX_RECORD_LINES, f"{path} has an unclosed quote.")
+    lines = F.sort_array(F.collect_list(F.struct(ROW_SEQ, "value")))["value"]
+    return summarize(
+        fragments.where(closes.isNull()),
+        record,
+        row_seq=F.min(ROW_SEQ),
+        value=F.array_join(lines, "\n"),
+    ).drop(*record)
+
+
 def _inferred_schema(texts: DataFrame, columns: Mapping[str, str]) -> StructType:
     verdicts = infer_types(stack_columns(texts, list(columns.values())), ["column_name"], "value")
     types = dict(verdicts.select("column_name", "inferred_type").collect())

@@ -11,6 +11,7 @@ class Entry(NamedTuple):
 
     name: str
     size: int
+    is_folder: bool
 
 
 class Folder:
@@ -30,7 +31,7 @@ class Folder:
         if not self._system.exists(self._path):
             return []
         listed = (
-            Entry(status.getPath().getName(), status.getLen())
+            Entry(status.getPath().getName(), status.getLen(), status.isDirectory())
             for status in self._system.listStatus(self._path)
         )
         return sorted(entry for entry in listed if not entry.name.startswith(("_", ".")))

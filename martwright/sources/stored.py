@@ -9,6 +9,7 @@ A table has one writer at a time. A second one fails instead of undoing the firs
 """
 
 import json
+import math
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
@@ -37,7 +38,7 @@ class Version:
     schema: dict
     # The arguments that a subclass needs to read the table: its keys or its partition column.
     layout: dict
-    # Relative to the table's data folder, oldest first.
+    # Relative to the table's data folder. In a keyed table, later ones take precedence.
     folders: list[str]
     # The last micro-batch of a stream that the table holds.
     batch: int | None
@@ -46,6 +47,9 @@ class Version:
 class StoredTable:
     """A table that is replaced whole or appended to."""
 
+    # Once appends have left more folders than this, some are merged.
+    max_folders = 16
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -84,6 +88,8 @@ class StoredTable:
         if not self.holds_batch(batch):
             rows = self._conformed(rows)
             self._publish(rows.schema, [*self._folders, *self._write(rows)], batch)
+            if len(self._folders) > self.max_folders:
+                self._compact()
 
     def unused_folders(self) -> list[str]:
         """The data folders that only earlier versions, or unfinished writes, use."""
@@ -107,6 +113,18 @@ class StoredTable:
         """``rows`` with the table's column order and types."""
         return rows.select(*self._schema.names).to(self._schema) if self.version else rows
 
+    def _compact(self) -> None:
+        """Merge the smaller half of the folders, so that large ones are seldom written again."""
+        by_size = sorted(self._folders, key=self._size)
+        small, large = by_size[: len(by_size) // 2 + 1], by_size[len(by_size) // 2 + 1 :]
+        self._publish(self._schema, [*large, *self._rewrite(small)])
+
+    def _rewrite(self, folders: Sequence[str]) -> list[str]:
+        return self._write(self._read(folders).hint("rebalance"))
+
+    def _size(self, folder: str) -> int:
+        return Folder(self.spark, self._locate(folder)).size()
+
     def _locate(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
 
@@ -134,25 +152,16 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table in which new rows supersede all stored rows of the same key.
 
-    An upsert writes only the changed rows, and reading lays them over the base. Once there are
-    ``max_changes`` such layers they are folded into one, or into the base if they rival its size.
+    An upsert writes only the changed rows, and reading lays them over the base.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         super().__init__(spark, path)
         self.keys = list(keys)
-        self.max_changes = max_changes
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Let ``rows`` replace the stored rows of their keys; a held micro-batch is skipped."""
         self.append(rows, batch)
-        base, *changes = self._folders
-        if len(changes) < self.max_changes:
-            return
-        if 2 * sum(map(self._size, changes)) >= self._size(base):
-            self.replace(self.read())
-        else:
-            self._publish(self._schema, [base, *self._write(self._read(changes))])
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The current rows of the distinct ``keys``. A few cost a scan but no large shuffle."""
@@ -162,8 +171,13 @@ class KeyedTable(StoredTable):
     def _layout(self) -> dict:
         return {"keys": self.keys}
 
-    def _size(self, folder: str) -> int:
-        return Folder(self.spark, self._locate(folder)).size()
+    def _compact(self) -> None:
+        """Fold the layers of changes into one, or into the base once they rival its size."""
+        base, *changes = self._folders
+        if 2 * sum(map(self._size, changes)) >= self._size(base):
+            self._publish(self._schema, self._rewrite(self._folders))
+        else:
+            self._publish(self._schema, [base, *self._rewrite(changes)])
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         read_plain = super()._read
@@ -184,6 +198,9 @@ class KeyedTable(StoredTable):
 class PartitionedTable(StoredTable):
     """A table with one folder per value of a date column, null included."""
 
+    # Its folders are partitions, which are not to be merged.
+    max_folders = math.inf
+
     def __init__(self, spark: SparkSession, path: str, column: str):
         super().__init__(spark, path)
         self.column = column

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from martwright.functions.csv_text import NULL_TOKENS
 from martwright.plans.ingest import records
-from martwright.sources.csv_files import read_csv, write_csv
+from martwright.sources.csv_files import MAX_RECORD_LINES, read_csv, write_csv
 from martwright.sources.csv_records import RecordTables
 from martwright.sources.exports import load_sources
 from martwright.sources.raw_tables import RawTables
@@ -63,6 +63,13 @@ def test_split_files_keep_their_order_and_records(splitting_spark, tmp_path, lin
     assert read(splitting_spark, tmp_path, "n bigint, note string", whole_file_bytes=0) == rows
 
 
+def test_a_stray_quote_fails_before_it_swallows_a_split_file(spark, tmp_path):
+    path = tmp_path / "stray.csv"
+    path.write_text('note\n5" nail\n' + "x\n" * MAX_RECORD_LINES)
+    with pytest.raises(Exception, match="has an unclosed quote"):
+        read(spark, path, "note string", whole_file_bytes=0)
+
+
 def test_written_files_read_back_unchanged(large_spark, tmp_path):
     texts = [" x ", "\\", '\\"', '""', "#x", "a,b", "\t", "a\rb", "a\nb", "é😀", "x" * 50_000]
     moment = datetime(2017, 10, 15, 0, 30, 0, 250)
@@ -112,6 +119,13 @@ def test_bad_files_fail_clearly(spark, tmp_path, content, complaint):
         read_csv(spark, str(path), StructType.fromDDL("n bigint, at timestamp_ntz")).collect()
 
 
+def test_sub_folders_are_refused_instead_of_skipped(spark, tmp_path):
+    (tmp_path / "year=2018").mkdir()
+    (tmp_path / "year=2018" / "part.csv").write_text("n\n1\n")
+    with pytest.raises(ValueError, match="has sub-folders"):
+        read_csv(spark, str(tmp_path))
+
+
 def test_exports_are_found_by_the_end_of_their_name(spark, tmp_path):
     sellers = "seller_id,seller_zip_code_prefix,seller_city,seller_state\ns1,7,x,AA\n"
     (tmp_path / "shop_sellers_dataset.csv.gz").write_bytes(gzip.compress(sellers.encode()))

@@ -135,6 +135,22 @@ def test_placeholders_are_added_once(spark, awkward_dir, tmp_path):
     assert {seller_id for (seller_id,) in used} <= set(ids)
 
 
+def test_a_placeholder_keeps_its_key_when_its_dimension_row_arrives(spark, tmp_path):
+    def load(sellers_known: str) -> list[tuple]:
+        data_dir = write_tables(
+            tmp_path / sellers_known,
+            raw_sellers=[{"seller_id": key} for key in sellers_known],
+            raw_order_items=[{"seller_id": key} for key in "axy"],
+        )
+        waiting = key_maps.inferred_members(spark, data_dir, f"{tmp_path}/out")
+        return rows_of(waiting, "natural_id", "surrogate_key")
+
+    assert load("a") == [("x", 2), ("y", 3)]
+    assert load("abx") == [("y", 3)]
+    stored = read_table(spark, f"{tmp_path}/out/seller_key_map")
+    assert rows_of(stored, "seller_id", "seller_key") == [("a", 1), ("b", 4), ("x", 2), ("y", 3)]
+
+
 def test_every_order_row_is_either_accepted_or_quarantined(spark, awkward_dir, tmp_path):
     for _ in range(2):
         validate_orders(spark, awkward_dir, str(tmp_path))

@@ -34,6 +34,15 @@ def test_a_repeated_batch_is_skipped(spark, tmp_path):
     assert rows_of(read_table(spark, str(tmp_path))) == [(0,), (1,)]
 
 
+def test_many_appends_keep_their_rows_in_few_folders(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.max_folders = 3
+    for batch in [*range(8), 7]:
+        table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert rows_of(table.read()) == rows_of(spark.range(8))
+    assert len(table.version.folders) <= 3
+
+
 def test_a_second_writer_fails(spark, tmp_path):
     one, other = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
     one.append(spark.range(1))
@@ -56,7 +65,8 @@ def test_rows_that_lack_a_column_are_refused(spark, tmp_path):
 
 @pytest.mark.parametrize("base_rows", [3, 50_000], ids=["into the base", "among themselves"])
 def test_upserts_replace_whole_keys_and_get_folded(spark, tmp_path, base_rows):
-    table = KeyedTable(spark, str(tmp_path), ["k"], max_changes=3)
+    table = KeyedTable(spark, str(tmp_path), ["k"])
+    table.max_folders = 3
     table.replace(spark.range(base_rows).select(F.col("id").alias("k"), F.lit("base").alias("v")))
     for change in ([(1, "a"), (1, "b"), (None, "a")], [(2, "c"), (None, "d")], [(1, "e")], []):
         table.upsert(frame(spark, "k long, v string", change).coalesce(1))
