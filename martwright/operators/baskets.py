@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.grouping import summarize, with_group_measures
-from martwright.operators.joins import having_match, lacking_match, pair_up
+from martwright.operators.joins import having_match, lacking_match, lookup, pair_up
 from martwright.operators.reshape import union_all
 from martwright.workspace import materialized
 
@@ -25,11 +25,11 @@ _OVERLAP = ["basket", "larger_basket"]
 
 def repeated_pairs(members: DataFrame, small_basket: int = SMALL_BASKET) -> DataFrame:
     """``item_a < item_b`` and ``n_both``, the baskets they share, wherever that is two or more."""
-    counted, large = _split_by_size(members, small_basket)
-    if large is not None:
-        found = _pairs_led_by_item(large).union(_pairs_within(_overlaps(large), small_basket))
-        counted = _add_large_baskets(_total(union_all([counted, found])), large)
-    return counted.where(F.col("n_both") >= 2)
+    small, large = _split_by_size(members, small_basket)
+    if large is None:
+        return _repeated(_total(_pairs_in(small)))
+    candidates = _pairs_led_by_item(large).union(_pairs_within(_overlaps(large), small_basket))
+    return _repeated(_add_large_baskets(_total(union_all([_pairs_in(small), candidates])), large))
 
 
 def repeated_links(members: DataFrame, small_basket: int = SMALL_BASKET) -> DataFrame:
@@ -37,34 +37,39 @@ def repeated_links(members: DataFrame, small_basket: int = SMALL_BASKET) -> Data
 
     The items that two large baskets have in common are linked to one of them instead of in pairs.
     """
-    counted, large = _split_by_size(members, small_basket)
+    small, large = _split_by_size(members, small_basket)
+    counted = _total(_pairs_in(small))
     if large is None:
-        return counted.where(F.col("n_both") >= 2).select(*_PAIR)
-    confirmed = _add_large_baskets(counted, large).where(F.col("n_both") >= 2)
+        return _repeated(counted).select(*_PAIR)
+    confirmed = _repeated(_add_large_baskets(counted, large)).select(*_PAIR)
     stars = _overlaps(large).select("first_item", "item").toDF(*_PAIR)
-    return union_all([confirmed.select(*_PAIR), _pairs_led_by_item(large), stars])
+    return union_all([confirmed, _pairs_led_by_item(large), stars])
 
 
 def _split_by_size(members: DataFrame, small_basket: int) -> tuple[DataFrame, DataFrame | None]:
-    """The pair counts of the small baskets, and the members of the large ones if there are any.
+    """The members of the small baskets, and those of the large ones if there are any.
 
     Those carry their basket's ``size`` and their item's ``reach``, its number of large baskets.
     """
     sizes = summarize(members, ["basket"], size=F.count("*"))
-    large_sizes = sizes.where(F.col("size") > small_basket)
+    large_sizes = materialized(sizes.where(F.col("size") > small_basket))
     if large_sizes.isEmpty():
-        return _count_in_small_baskets(members), None
+        return members, None
     large = pair_up(members, large_sizes, "basket")
     large = materialized(with_group_measures(large, ["item"], reach=F.count("*")))
-    return _count_in_small_baskets(lacking_match(members, large_sizes, "basket")), large
+    return lacking_match(members, large_sizes, "basket"), large
 
 
-def _count_in_small_baskets(members: DataFrame) -> DataFrame:
-    baskets = summarize(members, ["basket"], items=F.sort_array(F.collect_list("item")))
+def _pairs_in(small: DataFrame) -> DataFrame:
+    """One row per small basket and pair in it, with an ``n_both`` of 1."""
+    baskets = summarize(small, ["basket"], items=F.sort_array(F.collect_list("item")))
     firsts = baskets.select("items", F.posexplode("items").alias("index", "item_a"))
     later_items = F.slice("items", F.col("index") + 2, F.size("items"))
-    pairs = firsts.select("item_a", F.explode(later_items).alias("item_b"))
-    return summarize(pairs, _PAIR, n_both=F.count("*"))
+    return firsts.select("item_a", F.explode(later_items).alias("item_b"), F.lit(1).alias("n_both"))
+
+
+def _repeated(counted: DataFrame) -> DataFrame:
+    return counted.where(F.col("n_both") >= 2)
 
 
 def _total(counts: DataFrame) -> DataFrame:
@@ -86,7 +91,9 @@ def _add_large_baskets(counted: DataFrame, large: DataFrame) -> DataFrame:
     members = large.select("basket", "item")
     visits = pair_up(pairs, members, "item")
     shared = having_match(visits, members, {"basket": "basket", "partner": "item"})
-    return _total(counted.union(shared.select(*_PAIR, F.lit(1))))
+    in_large = materialized(summarize(shared, _PAIR, n_large=F.count("*")))
+    n_both = F.col("n_both") + F.zeroifnull("n_large")
+    return lookup(counted, in_large, _PAIR).select(*_PAIR, n_both.alias("n_both"))
 
 
 def _pairs_led_by_item(large: DataFrame) -> DataFrame:
@@ -127,9 +134,13 @@ def _pairs_within(overlaps: DataFrame, tile_size: int) -> DataFrame:
     listed = materialized(listed)
 
     # Each item meets the others one tile at a time, which spreads a long list over many tasks.
+    # Their number is fixed, because Spark would size them by the few rows that go in.
+    n_tasks = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
-    visitors = listed.select("list", F.col("item").alias("item_a"), every_tile.alias("tile"))
+    visitors = listed.repartition(n_tasks, "item").select(
+        "list", F.col("item").alias("item_a"), every_tile.alias("tile")
+    )
     own_tile = F.pmod(F.xxhash64("item"), "n_tiles")
     residents = listed.select("list", F.col("item").alias("item_b"), own_tile.alias("tile"))
-    pairs = pair_up(visitors.hint("rebalance"), residents, ["list", "tile"])
+    pairs = pair_up(visitors, residents, ["list", "tile"])
     return pairs.where(F.col("item_a") < F.col("item_b")).select(*_PAIR)

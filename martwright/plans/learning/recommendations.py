@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.times import day_of
 from martwright.operators.baskets import repeated_pairs
-from martwright.operators.grouping import summarize, top_per_group
+from martwright.operators.grouping import summarize, summarize_known, top_per_group
 from martwright.operators.joins import pair_up
-from martwright.operators.ordered import running_count, scan
-from martwright.operators.reshape import drop_nulls, union_all
+from martwright.operators.ordered import group_sum, running_count, scan
+from martwright.operators.reshape import union_all
 from martwright.plans import entities
 from martwright.plans.entities import PERSON
 from martwright.plans.learning.fitting import TEST_FROM
@@ -18,10 +18,15 @@ from martwright.sources.raw_tables import RawTables
 from martwright.sources.schemas import PURCHASED_AT
 from martwright.workspace import materialized
 
+# Two products are related if a person bought them in one stretch of this many purchases. In a
+# wholesaler's whole history every product would meet every other, which says nothing about either.
+STRETCH = 64
 # The k of the nearest-neighbour model: for how many products a purchase votes.
 NEIGHBOURS = 30
 # Added to a product's buyers, so that a coincidence among a few of them carries little weight.
 PRIOR_BUYERS = 10
+# A product's share of all buyers counts as much as the votes of this many purchases.
+POPULARITY_VOTES = 5
 
 
 def recommend_products(
@@ -31,25 +36,30 @@ def recommend_products(
 
     This is the item-based nearest-neighbour model of Deshpande and Karypis (2004). Each purchase
     votes for the products that the largest shares of its buyers also bought. Products with equal
-    votes, or none, go by their number of buyers, so every person gets a full list.
+    scores, or no votes, go by their number of buyers, so every person gets a full list.
     """
     raw = RawTables.at(spark, data_dir)
     orders = entities.person_orders(raw).where(day_of(PURCHASED_AT) < as_of)
-    purchases = pair_up(drop_nulls(raw.order_items, "product_id"), orders, "order_id")
-    purchases = materialized(purchases.select(PERSON, "product_id").distinct())
+    items = pair_up(raw.order_items, orders, "order_id")
+    purchases = summarize_known(items, [PERSON, "product_id"], since=F.min(PURCHASED_AT))
+    purchases = materialized(purchases)
 
     # From here on a product goes by its rank in the charts, which is short and breaks ties.
     buyers = summarize(purchases, ["product_id"], n_buyers=F.count("*"))
     charts = scan(buyers, [], [-F.col("n_buyers"), "product_id"], rank=running_count())
     charts = materialized(charts)
-    bought = materialized(pair_up(purchases, charts, "product_id").select(PERSON, "rank"))
+    bought = pair_up(purchases, charts, "product_id").select(PERSON, "rank", "since")
+    bought = scan(
+        bought, [PERSON], ["since", "rank"], number=running_count(), n_bought=group_sum(F.lit(1))
+    )
+    bought = materialized(bought)
 
-    votes = pair_up(bought, _neighbours(bought, charts), "rank").select(PERSON, "offer", "vote")
-    owned = bought.toDF(PERSON, "offer").withColumn("is_owned", F.lit(True))
+    votes = pair_up(bought, _neighbours(bought, charts), "rank")
+    owned = bought.withColumns({"offer": F.col("rank"), "is_owned": F.lit(True)})
     scored = summarize(
         union_all([votes, _best_sellers_to_offer(bought, n), owned]),
         [PERSON, "offer"],
-        score=F.sum("vote"),
+        score=F.sum("vote") + F.max("popularity"),
         is_new=F.count("is_owned") == 0,
     )
     best = top_per_group(scored.where("is_new"), [PERSON], [F.desc_nulls_last("score"), "offer"], n)
@@ -57,14 +67,24 @@ def recommend_products(
 
 
 def _neighbours(bought: DataFrame, charts: DataFrame) -> DataFrame:
-    """For each product's ``rank``, its nearest products as ``offer`` and their ``vote``."""
-    pairs = repeated_pairs(bought.toDF("basket", "item"))
+    """For each product's ``rank``, those nearest to ``offer``, with ``vote`` and ``popularity``."""
+    stretch = F.struct(PERSON, F.ceil(F.col("number") / STRETCH))
+    pairs = repeated_pairs(bought.select(stretch, "rank").toDF("basket", "item"), STRETCH)
     both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a")
     pairs = pairs.select(both_ways.alias("rank", "offer"), "n_both")
     nearest = top_per_group(pairs, ["rank"], [F.desc("n_both"), "offer"], NEIGHBOURS)
-    # Whole millionths add up alike in any order, so that ties do not depend on partitioning.
-    vote = F.ceil(1e6 * F.col("n_both") / (F.col("n_buyers") + PRIOR_BUYERS)).alias("vote")
-    return materialized(nearest.join(charts, "rank").select("rank", "offer", vote))
+    vote = _millionths(F.col("n_both") / (F.col("n_buyers") + PRIOR_BUYERS))
+    voted = nearest.join(charts, "rank").select("rank", "offer", vote.alias("vote"))
+
+    n_persons = bought.agg(F.count_if(F.col("number") == 1)).scalar()
+    popularity = _millionths(POPULARITY_VOTES * F.col("n_buyers") / n_persons)
+    offers = charts.select("rank", popularity).toDF("offer", "popularity")
+    return materialized(pair_up(voted, offers, "offer"))
+
+
+def _millionths(share: Column) -> Column:
+    """Whole numbers add up alike in any order, so that ties do not depend on partitioning."""
+    return F.ceil(1e6 * share)
 
 
 def _best_sellers_to_offer(bought: DataFrame, n: int) -> DataFrame:
@@ -74,8 +94,7 @@ def _best_sellers_to_offer(bought: DataFrame, n: int) -> DataFrame:
     person did buy. So even a person who bought everything adds only a few rows per purchase. Ranks
     beyond the end of the charts sort last and name no product.
     """
-    persons = summarize(bought, [PERSON], n_bought=F.count("*"))
-    in_the_way = pair_up(bought, persons, PERSON).where(F.col("rank") < F.col("n_bought") + n)
-    starts = in_the_way.select(PERSON, "rank").union(persons.select(PERSON, F.lit(0)))
+    in_the_way = bought.where(F.col("rank") < F.col("n_bought") + n).select(PERSON, "rank")
+    starts = in_the_way.union(bought.where(F.col("number") == 1).select(PERSON, F.lit(0)))
     next_ranks = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + n))
     return starts.select(PERSON, next_ranks.alias("offer"))

@@ -1,10 +1,9 @@
 """The profile of any one table."""
 
-from collections.abc import Iterator, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.concurrency import map_concurrently
 from martwright.functions.times import format_time
 from martwright.operators import profiling
 from martwright.operators.histogram import histograms
@@ -32,7 +31,17 @@ def table_report(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
     Every table gets the sections ``info`` and ``describe``. The ``spec`` adds ``unique``,
     ``duplicates``, ``counts``, ``range`` and ``histogram``. Each reads only its own columns.
     """
-    return union_all(_sections(rows, spec))
+    wanted = {
+        _info: True,
+        _description: True,
+        _key_checks: spec.unique or spec.composite_key,
+        _counts: spec.counts,
+        _range: spec.date_range,
+        _histograms: spec.histograms,
+    }
+    sections = [section for section in wanted if wanted[section]]
+    # Quartiles start a job of their own, during which the other sections are put together.
+    return union_all(map_concurrently(rows.sparkSession, lambda make: make(rows, spec), sections))
 
 
 def spec_histograms(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
@@ -41,18 +50,38 @@ def spec_histograms(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
     return histograms(rows.withColumns(derived), spec.histograms)
 
 
-def _sections(rows: DataFrame, spec: ProfileSpec) -> Iterator[DataFrame]:
-    yield _metrics("info", profiling.null_counts(rows))
-    yield _metrics("describe", profiling.describe(rows))
-    if spec.unique or spec.composite_key:
-        yield _key_checks(rows, spec.unique, spec.composite_key)
-    if spec.counts:
-        yield _tally("counts", profiling.value_counts(rows, spec.counts), "value", "n_rows")
-    if spec.date_range:
-        ends = profiling.date_range(rows, spec.date_range).toDF("min", "max")
-        yield _metrics("range", labelled(ends, column_name=",".join(spec.date_range)))
-    if spec.histograms:
-        yield _tally("histogram", spec_histograms(rows, spec), "bin", "n_values")
+def _info(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
+    return _metrics("info", profiling.null_counts(rows))
+
+
+def _description(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
+    return _metrics("describe", profiling.describe(rows))
+
+
+def _key_checks(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
+    """The sections ``unique`` and ``duplicates``, which share one scan."""
+    keys = [[name] for name in spec.unique] + ([spec.composite_key] if spec.composite_key else [])
+    is_single = F.col("key_columns").isin(list(spec.unique))
+    figure = F.when(is_single, F.col("is_unique").cast("long")).otherwise(F.col("extra_rows"))
+    return profiling.key_counts(rows, keys).select(
+        F.when(is_single, "unique").otherwise("duplicates").alias("section"),
+        F.col("key_columns").alias("column_name"),
+        F.when(is_single, "is_unique").otherwise("extra_rows").alias("metric"),
+        figure.cast("double").alias("value_num"),
+    )
+
+
+def _counts(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
+    return _tally("counts", profiling.value_counts(rows, spec.counts), "value", "n_rows")
+
+
+def _range(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
+    ends = profiling.date_range(rows, spec.date_range).toDF("min", "max")
+    return _metrics("range", labelled(ends, column_name=",".join(spec.date_range)))
+
+
+def _histograms(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
+    return _tally("histogram", spec_histograms(rows, spec), "bin", "n_values")
 
 
 def _metrics(section: str, summary: DataFrame) -> DataFrame:
@@ -75,16 +104,3 @@ def _tally(section: str, counts: DataFrame, metric: str, figure: str) -> DataFra
         F.col(metric).cast("string").alias("metric"),
         F.col(figure).cast("double").alias("value_num"),
     )
-
-
-def _key_checks(rows: DataFrame, unique: Sequence[str], composite_key: Sequence[str]) -> DataFrame:
-    """The sections ``unique`` and ``duplicates``, which share one scan."""
-    keys = [[name] for name in unique] + ([composite_key] if composite_key else [])
-    is_single = F.col("key_columns").isin(list(unique))
-    figure = F.when(is_single, F.col("is_unique").cast("long")).otherwise(F.col("extra_rows"))
-    return profiling.key_counts(rows, keys).select(
-        F.when(is_single, "unique").otherwise("duplicates").alias("section"),
-        F.col("key_columns").alias("column_name"),
-        F.when(is_single, "is_unique").otherwise("extra_rows").alias("metric"),
-        figure.cast("double").alias("value_num"),
-    )

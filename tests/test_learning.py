@@ -206,21 +206,21 @@ def test_odd_recommendations_are_eligible(spark, odd_dir):
     checked_offers(spark, odd_dir)
 
 
-def test_a_person_who_bought_nearly_everything_is_offered_the_rest(spark, tmp_path):
-    purchases = {"hoarder": range(97), "one": range(50), "other": range(95, 100)}
+def test_persons_who_bought_nearly_everything_are_offered_the_rest(spark, tmp_path):
+    purchases = {"hoarder": range(49_997), "rival": range(40_000), "other": range(49_995, 50_000)}
     timed = {"order_purchase_timestamp": datetime(2018, 1, 1)}
     data_dir = write_tables(
         tmp_path,
         raw_customers=[{"customer_id": name, "customer_unique_id": name} for name in purchases],
         raw_orders=[{"order_id": name, "customer_id": name, **timed} for name in purchases],
         raw_order_items=[
-            {"order_id": name, "product_id": f"p{number:02}"}
+            {"order_id": name, "product_id": f"p{number:05}"}
             for name, numbers in purchases.items()
             for number in numbers
         ],
     )
     offers, _, _ = checked_offers(spark, data_dir)
-    assert offers["hoarder"] == ["p97", "p98", "p99"]
+    assert offers["hoarder"] == ["p49997", "p49998", "p49999"]
 
 
 def checked_hubs(spark, data_dir: str) -> float:

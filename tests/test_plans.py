@@ -27,6 +27,7 @@ def skew_spark(spark):
         "adaptive.coalescePartitions.enabled": "false",
         "adaptive.forceOptimizeSkewedJoin": "false",
         "adaptive.advisoryPartitionSizeInBytes": "10k",
+        "adaptive.skewJoin.skewedPartitionFactor": "5",
         "adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     }.items():
         session.conf.set(f"spark.sql.{name}", value)
