@@ -1 +1,5 @@
-"""General DataFrame-to-DataFrame steps. They take column names and know nothing about commerce."""
+"""General DataFrame-to-DataFrame steps. They take column names and know nothing about commerce.
+
+Names are read as Spark reads them, so a dot means a nested field. Names that start with an
+underscore are reserved for the operators' own working columns.
+"""

@@ -1,4 +1,4 @@
-"""Summaries of a table's columns. Each returns a DataFrame; none prints or collects."""
+"""Summaries of a table's columns. Each returns a DataFrame and prints nothing."""
 
 from collections.abc import Callable, Collection, Sequence
 
@@ -13,6 +13,7 @@ from martwright.operators.grouping import summarize
 from martwright.operators.ordered import group_sum, running_count, scan
 from martwright.operators.quantiles import GROUP_SIZE, QUARTILES, ranked_quantile, with_ranks
 from martwright.operators.reshape import literal_table, stack_columns, union_all, without_nan
+from martwright.workspace import checkpointed
 
 PREVIEW_ROWS = 5
 
@@ -69,6 +70,27 @@ def schema_info(rows: DataFrame) -> DataFrame:
     return per_column(rows, rows.columns, **_declaration(rows), non_null=F.count)
 
 
+def column_overview(rows: DataFrame) -> DataFrame:
+    """``schema_info`` with the table's shape, and each column's ``nulls`` and ``is_unique``.
+
+    Two nulls already repeat, so only the columns with fewer have their values compared.
+    """
+    n_rows = F.count("*")
+    columns = per_column(
+        rows,
+        rows.columns,
+        **_declaration(rows),
+        n_rows=lambda name: n_rows,
+        n_columns=lambda name: F.lit(len(rows.columns)),
+        non_null=F.count,
+    )
+    columns = checkpointed(columns.withColumn("nulls", F.col("n_rows") - F.col("non_null")))
+    undecided = [[column.column_name] for column in columns.collect() if column.nulls < 2]
+    unique = key_counts(rows, undecided).where("is_unique").collect() if undecided else []
+    is_unique = F.col("column_name").isin([key.key_columns for key in unique])
+    return columns.withColumn("is_unique", is_unique)
+
+
 def _declaration(rows: DataFrame) -> dict[str, Callable[[str], Column]]:
     return {
         "position": lambda name: F.lit(rows.columns.index(name) + 1),

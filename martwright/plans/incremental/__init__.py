@@ -1,5 +1,6 @@
 """Keeping stored tables current from loads and change feeds.
 
 Each job creates its tables on the first run and merges into them from then on. A batch is stored in
-one step and replaying it changes nothing, so after a stop the job is simply run again.
+one step and replaying it changes nothing, so after a stop the job is simply run again. A feed may
+be given whole or only from where the last run ended; the work grows with what is given.
 """

@@ -5,11 +5,10 @@ A profile is three tables under ``<output_dir>/<source>/``: ``report``, ``column
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martwright.concurrency import map_concurrently
-from martwright.operators import profiling
-from martwright.operators.reshape import union_all
+from martwright.operators.profiling import column_overview
+from martwright.operators.reshape import labelled, union_all
 from martwright.plans.profile.report import profile_table
 from martwright.plans.profile.specs import SPECS
 from martwright.sources import schemas
@@ -25,28 +24,11 @@ def profile_all_sources(spark: SparkSession, input_dir: str, output_dir: str) ->
 
     def profile(source: str) -> DataFrame:
         store_tables(spark, f"{output_dir}/{source}", profile_table(raw[source], SPECS[source]))
-        return column_overview(raw.source_rows(source), source)
+        return labelled(column_overview(raw.source_rows(source)), table_name=source)
 
     return union_all(map_concurrently(spark, profile, SPECS))
 
 
-def column_overview(rows: DataFrame, table_name: str) -> DataFrame:
-    """Each column's position, type, missing values and uniqueness, beside the table's shape."""
-    keys = profiling.key_counts(rows, [[name] for name in rows.columns])
-    columns = profiling.schema_info(rows).join(keys, F.col("column_name") == F.col("key_columns"))
-    return columns.select(
-        F.lit(table_name).alias("table_name"),
-        "column_name",
-        "position",
-        "data_type",
-        "n_rows",
-        F.lit(len(rows.columns)).alias("n_columns"),
-        "non_null",
-        (F.col("n_rows") - F.col("non_null")).alias("nulls"),
-        "is_unique",
-    )
-
-
 def profile_source(
     spark: SparkSession, data_dir: str, source: str, output_dir: str | None = None
 ) -> DataFrame:

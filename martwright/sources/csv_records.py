@@ -3,8 +3,6 @@
 Everything here works row by row, without a shuffle, and so serves batches and streams alike.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +17,9 @@ from martwright.sources.schemas import (
     TEXT,
 )
 from martwright.sources.stored import StoredTable
+from martwright.workspace import materialized
+
+QUARANTINE = "quarantine"
 
 
 def well_formed(records: DataFrame) -> DataFrame:
@@ -31,6 +32,7 @@ def check_records(records: DataFrame, sources: tuple[str, ...] = RECORD_SOURCES)
 
     The reason is the first that applies of ``unknown_source``, ``bad_quoting``, ``field_count`` and
     ``bad_value``. For the last, ``column_name`` is the leftmost column whose value is invalid.
+    ``destination`` names the table that the record belongs in.
     """
     source, fields = F.col("source_name"), F.col("fields")
     fits = F.size(fields) == _declared_width()
@@ -45,6 +47,7 @@ def check_records(records: DataFrame, sources: tuple[str, ...] = RECORD_SOURCES)
         _with_fields(records, null_tokens=True)
         .withColumn("column_name", F.when(fits, bad_column))
         .withColumn("reason", reason)
+        .withColumn("destination", F.when(F.isnull("reason"), source).otherwise(QUARANTINE))
     )
 
 
@@ -54,13 +57,12 @@ def accepted_rows(checked: DataFrame, source: str) -> DataFrame:
         parse_value(F.col("fields")[index], field.dataType).alias(field.name)
         for index, field in enumerate(SOURCE_SCHEMAS[source])
     ]
-    passed = checked.where((F.col("source_name") == source) & F.col("reason").isNull())
-    return passed.select(ROW_SEQ, *columns)
+    return checked.where(F.col("destination") == source).select(ROW_SEQ, *columns)
 
 
 def rejected_records(checked: DataFrame) -> DataFrame:
     """The ``checked`` records that failed, with their unchanged text and the reason."""
-    return checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.names)
+    return checked.where(F.col("destination") == QUARANTINE).select(*QUARANTINE_SCHEMA.names)
 
 
 class RecordTables:
@@ -69,7 +71,7 @@ class RecordTables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.typed = {source: StoredTable(spark, f"{folder}/{source}") for source in RECORD_SOURCES}
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine")
+        self.quarantine = StoredTable(spark, f"{folder}/{QUARANTINE}")
 
     def declare(self) -> None:
         """Create, empty, those of the tables that do not exist yet."""
@@ -78,25 +80,29 @@ class RecordTables:
         self.quarantine.declare(QUARANTINE_SCHEMA)
 
     def replace(self, records: DataFrame) -> None:
-        """Make ``records`` the whole content of the tables."""
-        self._distribute(records, lambda table, rows: table.replace(rows))
+        """Make ``records`` the whole content of the tables.
+
+        They are parsed once into a scratch table, of which each write then reads only its part.
+        """
+        text_if_rejected = F.when(F.isnotnull("reason"), F.col("record_text"))
+        checked = check_records(records).withColumn("record_text", text_if_rejected)
+        rows = self._contents(materialized(checked, partition_by="destination"))
+        map_concurrently(self.spark, lambda table: table.replace(rows[table]), rows)
 
     def append(self, records: DataFrame, batch: int) -> None:
         """Add the ``records`` of a stream's micro-batch to the tables that do not hold it yet."""
-        self._distribute(records, lambda table, rows: table.append(rows, batch))
-
-    def _distribute(
-        self, records: DataFrame, write: Callable[[StoredTable, DataFrame], None]
-    ) -> None:
         # Cached so that nine writes share one parse; a lost executor's part is simply parsed again.
         checked = check_records(records).persist()
         try:
-            parts = {table: accepted_rows(checked, source) for source, table in self.typed.items()}
-            parts[self.quarantine] = rejected_records(checked)
-            map_concurrently(self.spark, lambda table: write(table, parts[table]), parts)
+            rows = self._contents(checked)
+            map_concurrently(self.spark, lambda table: table.append(rows[table], batch), rows)
         finally:
             checked.unpersist()
 
+    def _contents(self, checked: DataFrame) -> dict[StoredTable, DataFrame]:
+        accepted = {table: accepted_rows(checked, source) for source, table in self.typed.items()}
+        return accepted | {self.quarantine: rejected_records(checked)}
+
 
 def _with_fields(records: DataFrame, null_tokens: bool = False) -> DataFrame:
     fields = split_record("record_text")

@@ -46,7 +46,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialized(rows: DataFrame) -> DataFrame:
+def materialized(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to a scratch table and read them back.
 
     Unlike a checkpoint, a table can be read column by column and tells the optimizer its true
@@ -54,5 +54,5 @@ def materialized(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)

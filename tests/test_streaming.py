@@ -1,5 +1,8 @@
 """Each stream gets late and repeated rows, is stopped at its worst moment, and is resumed."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -23,7 +26,8 @@ def day(number: int) -> datetime:
 def deliver(inbox: Path, table: str, columns: str, rows: list[tuple]) -> None:
     inbox.mkdir(exist_ok=True)
     records = [dict(zip(columns.split(), row, strict=True)) for row in rows]
-    pq.write_table(raw_table(table, records), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    pq.write_table(raw_table(table, records), inbox / ".unfinished")
+    (inbox / ".unfinished").rename(inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
 
 @pytest.fixture
@@ -176,6 +180,26 @@ def test_reviews_and_orders_match_whichever_comes_first(large_spark, tmp_path, s
     assert matches == [(1, 1, 0.0), (1, 3, 720.0), (3, 2, 720.0)]
 
 
+def test_with_an_interval_a_stream_takes_new_files_until_it_is_stopped(spark, tmp_path):
+    def deliver_payment() -> None:
+        deliver(tmp_path / "in", schemas.ORDER_PAYMENTS, "order_id", [("o1",)])
+
+    deliver_payment()
+    arguments = (f"{tmp_path}/in", f"{tmp_path}/out", replace(OPTIONS, interval="1 second"))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(rollups.maintain_payment_totals, spark, *arguments)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver_payment()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result(), "order_id", "n_payments") == [("o1", 2)]
+
+
 def test_an_empty_inbox_gives_an_empty_table_and_leaves_the_session_alone(spark, tmp_path):
     names = [*STATE_SETTINGS, "spark.sql.shuffle.partitions"]
     before = [spark.conf.get(name, None) for name in names]
