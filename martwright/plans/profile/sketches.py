@@ -1,91 +1,46 @@
 """Estimates from one pass and fixed memory, for a first look at very large tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from martwright.functions.numbers import distinct_sketch
-from martwright.operators.profiling import numeric_columns, per_column
+from martwright.operators.profiling import numeric_columns
 from martwright.operators.quantiles import QUARTILES
 from martwright.operators.reshape import labelled, union_all
+from martwright.operators.sketches import estimate_distinct, estimate_quantiles, heavy_values
 from martwright.sources.raw_tables import RawTables
 from martwright.sources.schemas import CUSTOMERS, GEOLOCATION, ORDER_ITEMS, RECORD_SOURCES
 
-# A quantile's rank is off by at most the number of values divided by this.
-QUANTILE_ACCURACY = 10_000
-
 # The columns that joins and groups are keyed on, and in which a dominant value would hurt.
 WATCHED_KEYS = {
     ORDER_ITEMS: ("seller_id", "product_id"),
     CUSTOMERS: ("customer_unique_id",),
     GEOLOCATION: ("geolocation_zip_code_prefix",),
 }
-# The estimated share of a column's values from which a key is reported.
 HEAVY_SHARE = 0.003
-# With this many counters, a frequency is off by less than 0.03% of the column's values.
-TRACKED_KEYS = 12_000
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact extremes and approximate quartiles of every numeric source column.
-
-    Each quartile is a value of the column, within 0.01% of its rows of the true rank.
-    """
+    """Exact extremes and approximate quartiles of every numeric source column."""
     raw = RawTables.at(spark, data_dir)
-
-    def quartiles(name: str) -> Column:
-        return F.percentile_approx(name, list(QUARTILES.values()), QUANTILE_ACCURACY)
-
-    summaries = []
-    for source in RECORD_SOURCES:
-        rows = raw.source_rows(source)
-        if columns := numeric_columns(rows):
-            doubles = rows.select(*[F.col(name).cast("double") for name in columns])
-            summary = per_column(
-                doubles, columns, n_values=F.count, low=F.min, middle=quartiles, high=F.max
-            )
-            summaries.append(labelled(summary, table_name=source))
-    return union_all(summaries).select(
-        "table_name",
-        "column_name",
-        "n_values",
-        F.col("low").alias("min_value"),
-        *[F.col("middle")[index].alias(name) for index, name in enumerate(QUARTILES)],
-        F.col("high").alias("max_value"),
+    sources = {name: raw.source_rows(name) for name in RECORD_SOURCES}
+    return union_all(
+        labelled(estimate_quantiles(rows, **QUARTILES), table_name=name)
+        for name, rows in sources.items()
+        if numeric_columns(rows)
     )
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct values in every source column, to screen for keys."""
     raw = RawTables.at(spark, data_dir)
-
-    def estimate(name: str) -> Column:
-        return F.hll_sketch_estimate(distinct_sketch(name))
-
-    def summarize_source(source: str) -> DataFrame:
-        rows = raw.source_rows(source)
-        summary = per_column(rows, rows.columns, non_null=F.count, approx_distinct=estimate)
-        return labelled(summary, table_name=source)
-
-    estimates = union_all(map(summarize_source, RECORD_SOURCES))
-    return estimates.withColumn("approx_distinct", F.least("approx_distinct", "non_null"))
+    return union_all(
+        labelled(estimate_distinct(raw.source_rows(name)), table_name=name)
+        for name in RECORD_SOURCES
+    )
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sellers, products, persons and zip prefixes that hold about 0.3% of a table or more."""
     raw = RawTables.at(spark, data_dir)
-    # Overestimates cannot double the number of keys that reach the share, so none is cut off.
-    most_heavy_keys = int(2 / HEAVY_SHARE)
-
-    def frequent(name: str) -> Column:
-        text = F.col(name).cast("string")
-        return F.call_function("approx_top_k", text, F.lit(most_heavy_keys), F.lit(TRACKED_KEYS))
-
-    sketches = union_all(
-        per_column(raw[source], columns, n_values=F.count, frequent=frequent)
-        for source, columns in WATCHED_KEYS.items()
-    )
-    keys = sketches.select(
-        "column_name", F.inline("frequent").alias("value", "approx_rows"), "n_values"
+    return union_all(
+        heavy_values(raw[name].select(*keys), HEAVY_SHARE) for name, keys in WATCHED_KEYS.items()
     )
-    is_heavy = F.col("approx_rows") >= HEAVY_SHARE * F.col("n_values")
-    return keys.where(F.col("value").isNotNull() & is_heavy)

@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from martwright.operators.sketches import estimate_distinct, estimate_quantiles, heavy_values
 from martwright.plans.analytics.customers import approx_active_customers
 from martwright.plans.profile import sketches
 from martwright.plans.profile.sampling import sample_orders
@@ -77,6 +78,19 @@ def test_heavy_keys_are_all_found_and_light_ones_left_out(spark, data_dir):
             assert n_rows < 0.004 * n_values
 
 
+def test_sketches_of_many_tasks_merge_without_loss(large_spark, monkeypatch):
+    monkeypatch.setattr("martwright.operators.sketches.MERGE_GROUPS", 4)
+    n_rows = 600_000
+    rows = large_spark.range(n_rows, numPartitions=24).selectExpr("if(id % 3 = 0, -1, id) AS x")
+
+    ((_, n_values, low, median, high),) = rows_of(estimate_quantiles(rows, median=0.5))
+    assert (n_values, low, high) == (n_rows, -1, n_rows - 1)
+    assert abs(median - n_rows / 4) <= 0.001 * n_rows
+    assert close_enough(estimate_distinct(rows).first().approx_distinct, n_rows * 2 // 3)
+    ((_, value, approx_rows, _),) = rows_of(heavy_values(rows, 0.003))
+    assert value == "-1" and abs(approx_rows - n_rows / 3) <= 0.001 * n_rows
+
+
 def test_active_persons_are_close(spark, data_dir):
     exact = ask(
         data_dir,
