@@ -1,5 +1,7 @@
 """Splitting an amount of money so that the parts add up to the cent."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,5 +44,5 @@ def allocate(
     order = [-F.col("_lost"), row_id]
     ranked = scan(shares, [key], order, _rank=running_count(), _given=group_sum("_share"))
     spare_cent = (F.col("_rank") <= F.col("_cents") - F.col("_given")).cast("int")
-    share = ((F.col("_share") + spare_cent) / 100).cast(MONEY_TOTAL)
+    share = ((F.col("_share") + spare_cent) * Decimal("0.01")).cast(MONEY_TOTAL)
     return ranked.select(row_id, key, share.alias(name))

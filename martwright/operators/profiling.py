@@ -1,5 +1,6 @@
 """Summaries of a table's columns. Each returns a DataFrame and prints nothing."""
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,6 @@ from martwright.operators.grouping import summarize
 from martwright.operators.ordered import group_sum, running_count, scan
 from martwright.operators.quantiles import GROUP_SIZE, QUARTILES, ranked_quantile, with_ranks
 from martwright.operators.reshape import literal_table, stack_columns, union_all, without_nan
-from martwright.workspace import checkpointed
 
 PREVIEW_ROWS = 5
 
@@ -71,24 +71,18 @@ def schema_info(rows: DataFrame) -> DataFrame:
 
 
 def column_overview(rows: DataFrame) -> DataFrame:
-    """``schema_info`` with the table's shape, and each column's ``nulls`` and ``is_unique``.
-
-    Two nulls already repeat, so only the columns with fewer have their values compared.
-    """
-    n_rows = F.count("*")
+    """``schema_info`` with the table's shape, and each column's ``nulls`` and ``is_unique``."""
+    n_rows, n_columns = F.count("*"), F.lit(len(rows.columns))
     columns = per_column(
         rows,
         rows.columns,
         **_declaration(rows),
         n_rows=lambda name: n_rows,
-        n_columns=lambda name: F.lit(len(rows.columns)),
+        n_columns=lambda name: n_columns,
         non_null=F.count,
     )
-    columns = checkpointed(columns.withColumn("nulls", F.col("n_rows") - F.col("non_null")))
-    undecided = [[column.column_name] for column in columns.collect() if column.nulls < 2]
-    unique = key_counts(rows, undecided).where("is_unique").collect() if undecided else []
-    is_unique = F.col("column_name").isin([key.key_columns for key in unique])
-    return columns.withColumn("is_unique", is_unique)
+    columns = columns.withColumn("nulls", F.col("n_rows") - F.col("non_null"))
+    return columns.join(uniqueness(rows, rows.columns), "column_name")
 
 
 def _declaration(rows: DataFrame) -> dict[str, Callable[[str], Column]]:
@@ -185,10 +179,31 @@ def key_counts(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     )
 
 
+def uniqueness(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_name`` and ``is_unique``, whether no value occurs twice, for each of ``columns``.
+
+    Null is a value, so two nulls already repeat. They are counted first, which needs no shuffle,
+    and only the columns with fewer have their values compared.
+    """
+    counts = null_counts(rows.select(*columns)).collect()
+    undecided = [[column.column_name] for column in counts if column.nulls < 2]
+    unique = key_counts(rows, undecided).where("is_unique").collect() if undecided else []
+    names = {key.key_columns for key in unique}
+    verdicts = [name in names for name in columns]
+    return literal_table(rows.sparkSession, column_name=columns, is_unique=verdicts)
+
+
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``column_name, value, n_rows`` for every distinct non-null value, as text, of ``columns``."""
-    values = stack_columns(without_nan(rows), columns, as_type="string")
-    return summarize(values, ["column_name", "value"], n_rows=F.count("*"))
+    """``column_name, value, n_rows`` for every distinct non-null value, as text, of ``columns``.
+
+    Values are counted in their own type, so that only the distinct ones are printed.
+    """
+    by_type = defaultdict(list)
+    for name in columns:
+        by_type[rows.schema[name].dataType].append(name)
+    stacks = (stack_columns(without_nan(rows), names) for names in by_type.values())
+    counts = (summarize(values, ["column_name", "value"], n_rows=F.count("*")) for values in stacks)
+    return union_all(part.withColumn("value", F.col("value").cast("string")) for part in counts)
 
 
 def rank_frequencies(counts: DataFrame, by_value: Collection[str] = ()) -> DataFrame:
@@ -222,6 +237,16 @@ def head(rows: DataFrame, order: Sequence[ColumnOrName], n: int = PREVIEW_ROWS)
     )
 
 
+def preview(table: DataFrame, sequence: str, n: int = PREVIEW_ROWS) -> DataFrame:
+    """The ``head`` of a stored table by its non-null ``sequence`` column, which is dropped.
+
+    Only that column is read in full. Its ``n``-th value then becomes a filter on the scan, with
+    which Parquet skips nearly all of the other columns.
+    """
+    last = table.select(sequence).orderBy(sequence).limit(n).agg(F.max(sequence)).scalar()
+    return head(table.where(F.col(sequence) <= last), [sequence], n).drop(sequence)
+
+
 def as_cells(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per row and column other than ``keep``, so that unlike tables fit in one result.
 

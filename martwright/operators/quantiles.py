@@ -23,7 +23,7 @@ def exact_quantiles(
     """One row per group that has a non-null ``value``, with one column per named fraction.
 
     Quantiles interpolate linearly, so the quartiles of 1, 2, 3, 4 are 1.75, 2.5 and 3.25. They are
-    doubles for doubles, and exact decimals for integers and decimals.
+    doubles for doubles, and exact decimals for integers and decimals. A fraction has six decimals.
 
     Spark's ``percentile`` holds all of a group's distinct values in one task's memory. Here equal
     values are counted, and a distributed running count finds those at the wanted ranks.
@@ -47,8 +47,12 @@ def with_ranks(
 def ranked_quantile(value: str, fraction: float) -> Column:
     """Aggregate: the exact quantile of ``value`` in a group that went through ``with_ranks``."""
     value, through = F.col(value), F.col(_THROUGH)
-    rank = (F.col(GROUP_SIZE) - 1) * F.lit(Decimal(str(fraction)))
-    below = F.min(F.when(through > F.floor(rank), value))
-    above = F.min(F.when(through > F.ceil(rank), value))
+    # Ranks count from 0 in parts of a row, so that every row needs only integer arithmetic.
+    share = Decimal(f"{fraction:.6f}")
+    numerator, parts = share.as_integer_ratio()
+    rank = (F.col(GROUP_SIZE) - 1) * numerator
+    below = F.min(F.when(through * parts > rank, value))
+    above = F.min(F.when((through - 1) * parts >= rank, value))
+    weight = (F.max(GROUP_SIZE) - 1) * F.lit(share) % 1
     # Equal neighbours are not interpolated, because infinity minus infinity is not a number.
-    return F.when(below == above, below).otherwise(below + (above - below) * (F.max(rank) % 1))
+    return F.when(below == above, below).otherwise(below + (above - below) * weight)

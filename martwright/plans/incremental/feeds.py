@@ -13,16 +13,13 @@ BATCHES = 2
 
 
 def in_batches(rows: DataFrame, sequence: str, n_batches: int) -> list[DataFrame]:
-    """``rows`` in at most ``n_batches`` consecutive ranges of ``sequence``, of similar size."""
-    fractions = [(number + 1) / n_batches for number in range(n_batches)]
-    ends = rows.agg(F.percentile_approx(sequence, fractions)).first()[0]
-    if ends is None:
+    """``rows`` in at most ``n_batches`` consecutive, equally wide ranges of ``sequence``."""
+    first, last = rows.agg(F.min(sequence), F.max(sequence)).first()
+    if first is None:
         return []
-    batches = []
-    for low, high in pairwise([None, *sorted(set(ends))[:-1], None]):
-        batch = rows if low is None else rows.where(F.col(sequence) > low)
-        batches.append(batch if high is None else batch.where(F.col(sequence) <= high))
-    return batches
+    cuts = {first + (last + 1 - first) * number // n_batches for number in range(n_batches + 1)}
+    ranges = pairwise(sorted(cuts))
+    return [rows.where(F.col(sequence).between(start, end - 1)) for start, end in ranges]
 
 
 def winning_updates(updates: DataFrame, key: str) -> DataFrame:

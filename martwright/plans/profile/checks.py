@@ -57,14 +57,13 @@ def head_rows(
     spark: SparkSession, data_dir: str, table: str = ORDERS, n: int = profiling.PREVIEW_ROWS
 ) -> DataFrame:
     """The first rows of a table in source order."""
-    return profiling.head(RawTables.at(spark, data_dir)[table], [ROW_SEQ], n).drop(ROW_SEQ)
+    return profiling.preview(RawTables.at(spark, data_dir)[table], ROW_SEQ, n)
 
 
 def is_unique(spark: SparkSession, data_dir: str, table: str = CUSTOMERS) -> DataFrame:
     """For each column, whether no value occurs twice; null is a value."""
     rows = _rows(spark, data_dir, table)
-    counts = profiling.key_counts(rows, [[name] for name in rows.columns])
-    return counts.select(F.col("key_columns").alias("column_name"), "is_unique")
+    return profiling.uniqueness(rows, rows.columns)
 
 
 def duplicate_key_count(

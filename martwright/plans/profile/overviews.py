@@ -15,7 +15,7 @@ def preview_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables.at(spark, data_dir)
 
     def preview(source: str) -> DataFrame:
-        first_rows = profiling.head(raw[source], [ROW_SEQ]).drop(ROW_SEQ)
+        first_rows = profiling.preview(raw[source], ROW_SEQ)
         return labelled(profiling.as_cells(first_rows, ["position"]), table_name=source)
 
     return union_all(map(preview, SPECS))

@@ -21,7 +21,7 @@ def profile_table(table: DataFrame, spec: ProfileSpec) -> dict[str, DataFrame]:
     return {
         "report": table_report(rows, spec),
         "column_types": profiling.column_types(rows),
-        "first_rows": profiling.head(table, [ROW_SEQ]).drop(ROW_SEQ),
+        "first_rows": profiling.preview(table, ROW_SEQ),
     }
 
 
@@ -34,13 +34,14 @@ def table_report(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
     wanted = {
         _info: True,
         _description: True,
-        _key_checks: spec.unique or spec.composite_key,
+        _unique: spec.unique,
+        _duplicates: spec.composite_key,
         _counts: spec.counts,
         _range: spec.date_range,
         _histograms: spec.histograms,
     }
     sections = [section for section in wanted if wanted[section]]
-    # Quartiles start a job of their own, during which the other sections are put together.
+    # Quartiles and uniqueness start jobs of their own, which need not wait for each other.
     return union_all(map_concurrently(rows.sparkSession, lambda make: make(rows, spec), sections))
 
 
@@ -58,17 +59,14 @@ def _description(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
     return _metrics("describe", profiling.describe(rows))
 
 
-def _key_checks(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
-    """The sections ``unique`` and ``duplicates``, which share one scan."""
-    keys = [[name] for name in spec.unique] + ([spec.composite_key] if spec.composite_key else [])
-    is_single = F.col("key_columns").isin(list(spec.unique))
-    figure = F.when(is_single, F.col("is_unique").cast("long")).otherwise(F.col("extra_rows"))
-    return profiling.key_counts(rows, keys).select(
-        F.when(is_single, "unique").otherwise("duplicates").alias("section"),
-        F.col("key_columns").alias("column_name"),
-        F.when(is_single, "is_unique").otherwise("extra_rows").alias("metric"),
-        figure.cast("double").alias("value_num"),
-    )
+def _unique(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
+    verdicts = profiling.uniqueness(rows, spec.unique)
+    return _metrics("unique", verdicts.withColumn("is_unique", F.col("is_unique").cast("int")))
+
+
+def _duplicates(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
+    counts = profiling.key_counts(rows, [spec.composite_key]).select("key_columns", "extra_rows")
+    return _metrics("duplicates", counts.withColumnRenamed("key_columns", "column_name"))
 
 
 def _counts(rows: DataFrame, spec: ProfileSpec) -> DataFrame:

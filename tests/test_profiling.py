@@ -34,10 +34,13 @@ def test_a_table_without_numbers_is_described_by_its_values(spark):
     assert rows_of(described) == [("x", 5, 3, "a", 2)]
 
 
-@pytest.mark.parametrize(("values", "unique"), [([1, None], True), ([1, None, None], False)])
+@pytest.mark.parametrize(
+    ("values", "unique"), [([1, None], True), ([1, None, None], False), ([1, 1, None], False)]
+)
 def test_null_is_a_value_for_uniqueness(spark, values, unique):
-    counts = profiling.key_counts(column(spark, "int", values), [["x"]])
-    assert rows_of(counts, "is_unique") == [(unique,)]
+    rows = column(spark, "int", values)
+    assert rows_of(profiling.key_counts(rows, [["x"]]), "is_unique") == [(unique,)]
+    assert rows_of(profiling.uniqueness(rows, ["x"])) == [("x", unique)]
 
 
 def test_composite_keys_repeat_with_nulls(spark):
