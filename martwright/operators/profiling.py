@@ -5,9 +5,8 @@ from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, TimestampNTZType
+from pyspark.sql.types import NumericType, TimestampNTZType
 
-from martwright.functions import ColumnOrName, as_column
 from martwright.functions.numbers import most_frequent
 from martwright.functions.times import format_time
 from martwright.operators.grouping import summarize
@@ -15,8 +14,6 @@ from martwright.operators.ordered import group_sum, running_count, scan
 from martwright.operators.quantiles import GROUP_SIZE, QUARTILES, ranked_quantile, with_ranks
 from martwright.operators.reshape import literal_table, stack_columns, union_all, without_nan
 
-PREVIEW_ROWS = 5
-
 
 def numeric_columns(rows: DataFrame) -> list[str]:
     """The names of the columns that hold numbers; times do not."""
@@ -104,6 +101,8 @@ def describe_numeric(rows: DataFrame) -> DataFrame:
     table is read once, to count equal values, and every figure follows from those counts.
     """
     columns = numeric_columns(rows)
+    if not columns:
+        raise ValueError(f"None of the columns {rows.columns} is numeric.")
     values = stack_columns(without_nan(rows), columns, as_type="double")
     # A null for every column gives a row also to those without values.
     values = union_all([values, literal_table(rows.sparkSession, column_name=columns)])
@@ -186,10 +185,11 @@ def uniqueness(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     and only the columns with fewer have their values compared.
     """
     counts = null_counts(rows.select(*columns)).collect()
-    undecided = [[column.column_name] for column in counts if column.nulls < 2]
-    unique = key_counts(rows, undecided).where("is_unique").collect() if undecided else []
-    names = {key.key_columns for key in unique}
-    verdicts = [name in names for name in columns]
+    unique = {column.column_name for column in counts if column.nulls < 2}
+    if unique:
+        repeated = value_counts(rows, sorted(unique)).where(F.col("n_rows") > 1)
+        unique -= {name for (name,) in repeated.select("column_name").distinct().collect()}
+    verdicts = [name in unique for name in columns]
     return literal_table(rows.sparkSession, column_name=columns, is_unique=verdicts)
 
 
@@ -220,51 +220,3 @@ def rank_frequencies(counts: DataFrame, by_value: Collection[str] = ()) -> DataF
 def date_range(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row: ``min_ts`` and ``max_ts``, over the non-null times of all ``columns`` together."""
     return summarize(stack_columns(rows, columns), [], min_ts=F.min("value"), max_ts=F.max("value"))
-
-
-def head(rows: DataFrame, order: Sequence[ColumnOrName], n: int = PREVIEW_ROWS) -> DataFrame:
-    """The first ``n`` rows in ascending ``order``, behind their ``position`` from 1.
-
-    Each task keeps only its own first ``n``, so the table is never sorted.
-    """
-    keys = [as_column(key).alias(f"key_{index}") for index, key in enumerate(order)]
-    first = rows.orderBy(*order).limit(n)
-    ordered = F.sort_array(F.collect_list(F.struct(*keys, F.struct(*rows.columns).alias("row"))))
-    return (
-        first.agg(ordered.alias("ordered"))
-        .select(F.posexplode("ordered.row").alias("index", "row"))
-        .select((F.col("index") + 1).alias("position"), "row.*")
-    )
-
-
-def preview(table: DataFrame, sequence: str, n: int = PREVIEW_ROWS) -> DataFrame:
-    """The ``head`` of a stored table by its non-null ``sequence`` column, which is dropped.
-
-    Only that column is read in full. Its ``n``-th value then becomes a filter on the scan, with
-    which Parquet skips nearly all of the other columns.
-    """
-    last = table.select(sequence).orderBy(sequence).limit(n).agg(F.max(sequence)).scalar()
-    return head(table.where(F.col(sequence) <= last), [sequence], n).drop(sequence)
-
-
-def as_cells(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per row and column other than ``keep``, so that unlike tables fit in one result.
-
-    Returns ``keep``, ``column_name`` and the value in ``value_text``, ``value_num`` or ``value_ts``
-    according to its type; the other two are null.
-    """
-    slots = {"value_text": "string", "value_num": "double", "value_ts": "timestamp_ntz"}
-    blanks = {slot: F.lit(None).cast(data_type).alias(slot) for slot, data_type in slots.items()}
-
-    def cell(field: StructField) -> Column:
-        if isinstance(field.dataType, NumericType):
-            slot = "value_num"
-        elif isinstance(field.dataType, TimestampNTZType):
-            slot = "value_ts"
-        else:
-            slot = "value_text"
-        values = blanks | {slot: F.col(field.name).cast(slots[slot]).alias(slot)}
-        return F.struct(F.lit(field.name).alias("column_name"), *values.values())
-
-    cells = [cell(field) for field in rows.schema if field.name not in keep]
-    return without_nan(rows).select(*keep, F.inline(F.array(*cells)))

@@ -3,14 +3,15 @@
 from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import volume
 from martwright.functions.times import calendar_days_between, day_of, days_between
 from martwright.operators.grouping import summarize, summarize_known
 from martwright.operators.joins import lookup, pair_up
-from martwright.operators.profiling import head, numeric_columns
+from martwright.operators.previews import head
+from martwright.operators.profiling import numeric_columns
 from martwright.operators.reshape import drop_nulls
 from martwright.plans import entities
 from martwright.plans.learning import fitting
@@ -168,6 +169,6 @@ def impute_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("product_id", "split", CATEGORY, "predicted_category")
 
 
-def _examples(rows: DataFrame, keep: list[str], **columns) -> DataFrame:
+def _examples(rows: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
     """The ``keep`` columns and the computed ones, stored because a fit reads them several times."""
     return materialized(rows.select(*keep, *[value.alias(name) for name, value in columns.items()]))

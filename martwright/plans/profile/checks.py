@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martwright.functions.numbers import volume
 from martwright.operators import profiling, reshape
 from martwright.operators.histogram import histograms
+from martwright.operators.previews import PREVIEW_ROWS, preview
 from martwright.plans.profile.specs import SPECS
 from martwright.sources.raw_tables import RawTables
 from martwright.sources.schemas import (
@@ -54,10 +55,10 @@ def describe_categorical(spark: SparkSession, data_dir: str, table: str = ORDERS
 
 
 def head_rows(
-    spark: SparkSession, data_dir: str, table: str = ORDERS, n: int = profiling.PREVIEW_ROWS
+    spark: SparkSession, data_dir: str, table: str = ORDERS, n: int = PREVIEW_ROWS
 ) -> DataFrame:
     """The first rows of a table in source order."""
-    return profiling.preview(RawTables.at(spark, data_dir)[table], ROW_SEQ, n)
+    return preview(RawTables.at(spark, data_dir)[table], ROW_SEQ, n)
 
 
 def is_unique(spark: SparkSession, data_dir: str, table: str = CUSTOMERS) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators import profiling
+from martwright.operators.previews import as_cells, preview
 from martwright.operators.reshape import labelled, union_all
 from martwright.plans.profile.report import spec_histograms
 from martwright.plans.profile.specs import SPECS
@@ -13,12 +14,10 @@ from martwright.sources.schemas import ROW_SEQ
 def preview_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of each source in source order, one row per cell."""
     raw = RawTables.at(spark, data_dir)
-
-    def preview(source: str) -> DataFrame:
-        first_rows = profiling.preview(raw[source], ROW_SEQ)
-        return labelled(profiling.as_cells(first_rows, ["position"]), table_name=source)
-
-    return union_all(map(preview, SPECS))
+    return union_all(
+        labelled(as_cells(preview(raw[source], ROW_SEQ), ["position"]), table_name=source)
+        for source in SPECS
+    )
 
 
 def ranked_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

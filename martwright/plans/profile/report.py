@@ -7,6 +7,7 @@ from martwright.concurrency import map_concurrently
 from martwright.functions.times import format_time
 from martwright.operators import profiling
 from martwright.operators.histogram import histograms
+from martwright.operators.previews import as_cells, preview
 from martwright.operators.reshape import labelled, union_all
 from martwright.plans.profile.specs import ProfileSpec
 from martwright.sources.schemas import ROW_SEQ
@@ -21,7 +22,7 @@ def profile_table(table: DataFrame, spec: ProfileSpec) -> dict[str, DataFrame]:
     return {
         "report": table_report(rows, spec),
         "column_types": profiling.column_types(rows),
-        "first_rows": profiling.preview(table, ROW_SEQ),
+        "first_rows": preview(table, ROW_SEQ),
     }
 
 
@@ -84,7 +85,7 @@ def _histograms(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
 
 def _metrics(section: str, summary: DataFrame) -> DataFrame:
     """Report rows from a ``summary`` that has a ``column_name`` and one column per metric."""
-    cells = profiling.as_cells(summary.withColumnRenamed("column_name", "subject"), ["subject"])
+    cells = as_cells(summary.withColumnRenamed("column_name", "subject"), ["subject"])
     return cells.select(
         F.lit(section).alias("section"),
         F.col("subject").alias("column_name"),

@@ -132,7 +132,8 @@ def match_reviews_to_orders(
 
 def _feedback(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     in_time = seconds_between(PURCHASED_AT, ANSWERED_AT).between(0, FEEDBACK_DAYS * SECONDS_PER_DAY)
-    return pair_up(orders, reviews, "order_id").where(in_time).select(
+    pairs = pair_up(orders, reviews, "order_id").where(in_time)
+    return pairs.select(
         "order_row_seq",
         "review_row_seq",
         "order_id",

@@ -8,6 +8,7 @@ import pytest
 
 from martwright.operators import profiling
 from martwright.operators.histogram import histograms
+from martwright.operators.previews import head
 from martwright.plans.profile import jobs
 from martwright.plans.profile.report import table_report
 from martwright.plans.profile.specs import ProfileSpec
@@ -58,7 +59,7 @@ def test_date_range_spans_columns_and_skips_nulls(spark):
 
 def test_head_follows_the_order_and_not_the_partitions(spark):
     rows = spark.range(100).repartition(7)
-    assert rows_of(profiling.head(rows, [-rows.id], 3)) == [(1, 99), (2, 98), (3, 97)]
+    assert rows_of(head(rows, [-rows.id], 3)) == [(1, 99), (2, 98), (3, 97)]
 
 
 def test_scores_rank_by_number_and_not_by_text(spark):
