@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from martwright.operators import joins
 from martwright.operators.grouping import keep_first
+from martwright.plain_sql import plain_sql
+from martwright.plans.analytics.sales import allocate_payments
 from martwright.plans.model import jobs, tables
 from martwright.sources.schemas import TABLE_SCHEMAS
 from martwright.workspace import CHECKPOINT_SETTING, materialized, shared_folder
-from tests.support import final_plan, rows_of, supplied_data
+from tests.support import assert_matches_sql, final_plan, name_of, rows_of, supplied_data
 
 N_ROWS = 60_000
 
@@ -98,6 +100,15 @@ def test_the_fact_reads_no_comments_or_addresses_and_pushes_its_filters_down(spa
     assert "IsNotNull(order_id), IsNotNull(review_answer_timestamp)" in plan
 
 
+@pytest.mark.parametrize("job", [jobs.fact_order_items, allocate_payments], ids=name_of)
+def test_a_result_is_rebuilt_alike_after_its_shuffle_output_is_lost(large_spark, awkward_dir, job):
+    result = job(large_spark, awkward_dir)
+    result.toArrow()
+    runtime = large_spark._jvm.org.apache.spark.SparkEnv.get()
+    runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+    assert_matches_sql(result, plain_sql(job), awkward_dir)
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     (file,) = materialized(spark.range(1, numPartitions=1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file
