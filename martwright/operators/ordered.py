@@ -97,7 +97,7 @@ def scan(
         rows, group = rows.withColumn(_WHOLE_TABLE, F.lit(True)), [_WHOLE_TABLE]
     sliced = rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
     sliced = checkpointed(sliced)
-    n_slices = sliced.rdd.getNumPartitions()
+    n_slices = 1 + (sliced.select(_SLICE).orderBy(F.desc(_SLICE)).first() or [0])[0]
 
     result = sliced
     if n_slices > 1:
