@@ -9,3 +9,9 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column that ``value`` is or names."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def column_named(name: str) -> Column:
+    """The column called exactly ``name``, in which Spark would otherwise read dots as nesting."""
+    escaped = name.replace("`", "``")
+    return F.col(f"`{escaped}`")

@@ -40,6 +40,12 @@ def is_finite(value: ColumnOrName) -> Column:
     return F.abs(value) < float("inf")
 
 
+def finite_double(value: ColumnOrName) -> Column:
+    """``value`` as a double, and null for NaN and the infinities."""
+    value = as_column(value).cast("double")
+    return F.when(is_finite(value), value)
+
+
 def volume(length: ColumnOrName, height: ColumnOrName, width: ColumnOrName) -> Column:
     """The volume of a box, null if a side is. It is a double, so large sides cannot overflow."""
     return as_column(length).cast("double") * as_column(height) * as_column(width)

@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.numbers import is_finite
+from martwright.functions import column_named
+from martwright.functions.numbers import finite_double, is_finite
 from martwright.operators.grouping import summarize
 from martwright.operators.reshape import stack_columns, union_all
 
@@ -19,18 +20,40 @@ def histograms(rows: DataFrame, bins: Mapping[str, int]) -> DataFrame:
 
     This takes two passes, for the ranges and for the counts, and shuffles only their totals.
     """
-    doubles = rows.select(
-        *[F.when(is_finite(name), F.col(name).cast("double")).alias(name) for name in bins]
-    )
-    ranges = _ranges(doubles, bins)
-
+    finite = {name: finite_double(column_named(name)) for name in bins}
+    extremes = [
+        F.struct(F.lit(name).alias("column_name"), F.min(x).alias("lo"), F.max(x).alias("hi"))
+        for name, x in finite.items()
+    ]
+    ranges = rows.agg(F.array(*extremes).alias("extremes")).select(F.inline("extremes"))
+    values = stack_columns(rows, list(bins), as_type="double").withColumn("n", F.lit(1))
     # There is one range per column, so they may be broadcast.
-    values = stack_columns(doubles, list(bins)).join(F.broadcast(ranges), "column_name")
+    values = values.join(F.broadcast(ranges), "column_name")
+    return histograms_of_counts(union_all([values, ranges]), bins)
+
+
+def histograms_of_counts(counts: DataFrame, bins: Mapping[str, int]) -> DataFrame:
+    """``histograms`` from how often, ``n``, each ``column_name`` holds each ``value``.
+
+    Every row also has its column's finite extremes as ``lo`` and ``hi``. Each column needs a row
+    with a null value, which is sent to all bins and so keeps the empty ones.
+    """
+    sizes = F.create_map(*[F.lit(part) for entry in bins.items() for part in entry])
+    margin = F.when(F.col("lo") == F.col("hi"), 0.5).otherwise(0.0)
+    layout = {
+        "n_bins": F.try_element_at(sizes, "column_name"),
+        "lo": F.coalesce(F.col("lo") - margin, F.lit(0.0)),
+        "hi": F.coalesce(F.col("hi") + margin, F.lit(1.0)),
+    }
+    wanted = F.col("column_name").isin(list(bins)) & (F.isnull("value") | is_finite("value"))
+    values = counts.where(wanted).withColumns(layout)
+    values = values.withColumn("width", (F.col("hi") - F.col("lo")) / F.col("n_bins"))
+
     number, last = F.col("bin"), F.col("n_bins") - 1
-    # A row without a value for every bin keeps the empty ones.
-    all_bins = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), last)))
-    binned = union_all([_with_bin(values, max(bins.values())), all_bins])
-    return summarize(binned, all_bins.columns, n_values=F.count("value")).select(
+    targets = F.when(F.isnull("value"), F.sequence(F.lit(0), last)).otherwise(F.array(number))
+    binned = _with_bin(values, max(bins.values())).withColumn("bin", F.explode(targets))
+    n_values = F.zeroifnull(F.sum("n"))
+    return summarize(binned, ["column_name", *layout, "width", "bin"], n_values=n_values).select(
         "column_name",
         "bin",
         _lower_edge(number).alias("bin_lo"),
@@ -39,26 +62,6 @@ def histograms(rows: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     )
 
 
-def _ranges(doubles: DataFrame, bins: Mapping[str, int]) -> DataFrame:
-    """``column_name, n_bins, lo, hi, width`` for each column."""
-    extremes = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(n_bins).alias("n_bins"),
-            F.coalesce(F.min(name), F.lit(0.0)).alias("lo"),
-            F.coalesce(F.max(name), F.lit(1.0)).alias("hi"),
-        )
-        for name, n_bins in bins.items()
-    ]
-    margin = F.when(F.col("lo") == F.col("hi"), 0.5).otherwise(0.0)
-    return (
-        doubles.agg(F.array(*extremes).alias("extremes"))
-        .select(F.inline("extremes"))
-        .withColumns({"lo": F.col("lo") - margin, "hi": F.col("hi") + margin})
-        .withColumn("width", (F.col("hi") - F.col("lo")) / F.col("n_bins"))
-    )
-
-
 def _with_bin(values: DataFrame, most_bins: int) -> DataFrame:
     """Add ``bin``, the last bin whose lower edge is not above the value, by bisection.
 

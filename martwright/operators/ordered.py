@@ -60,6 +60,16 @@ def group_sum(value: ColumnOrName) -> Measure:
     )
 
 
+def group_extreme(extreme: Callable[[ColumnOrName], Column], value: ColumnOrName) -> Measure:
+    """``F.min`` or ``F.max`` of ``value`` over the row's whole group."""
+    return Measure(
+        within=lambda rows: extreme(value).over(_up_to(rows, Window.unboundedFollowing)),
+        summary=lambda order: extreme(value),
+        carry=lambda ends, slices: extreme(ends).over(_up_to(slices, Window.unboundedFollowing)),
+        combine=lambda within, carry: F.coalesce(carry, within),
+    )
+
+
 def previous(value: ColumnOrName) -> Measure:
     """The ``value`` of the row before, null for the first row of a group."""
     return _neighbour(value, F.lag, F.max_by)
@@ -97,7 +107,7 @@ def scan(
         rows, group = rows.withColumn(_WHOLE_TABLE, F.lit(True)), [_WHOLE_TABLE]
     sliced = rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
     sliced = checkpointed(sliced)
-    n_slices = 1 + (sliced.select(_SLICE).orderBy(F.desc(_SLICE)).first() or [0])[0]
+    n_slices = sliced.rdd.getNumPartitions()
 
     result = sliced
     if n_slices > 1:

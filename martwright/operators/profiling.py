@@ -1,16 +1,16 @@
 """Summaries of a table's columns. Each returns a DataFrame and prints nothing."""
 
-from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampNTZType
 
-from martwright.functions.numbers import most_frequent
+from martwright.functions import column_named
+from martwright.functions.numbers import finite_double
 from martwright.functions.times import format_time
 from martwright.operators.grouping import summarize
-from martwright.operators.ordered import group_sum, running_count, scan
+from martwright.operators.ordered import group_extreme, group_sum, running_count, scan
 from martwright.operators.quantiles import GROUP_SIZE, QUARTILES, ranked_quantile, with_ranks
 from martwright.operators.reshape import literal_table, stack_columns, union_all, without_nan
 
@@ -50,21 +50,20 @@ def column_types(rows: DataFrame) -> DataFrame:
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """``column_name, non_null, nulls`` for every column."""
-    n_rows = F.count("*")
     return per_column(
-        rows, rows.columns, non_null=F.count, nulls=lambda name: n_rows - F.count(name)
+        rows, rows.columns, non_null=_non_null, nulls=lambda name: F.count("*") - _non_null(name)
     )
 
 
 def null_patterns(rows: DataFrame) -> DataFrame:
     """``n_rows`` for each combination of ``null_columns``, joined by commas and empty for none."""
-    names = F.concat_ws(",", *[F.when(F.isnull(name), name) for name in rows.columns])
+    names = F.concat_ws(",", *[F.when(column_named(name).isNull(), name) for name in rows.columns])
     return summarize(without_nan(rows), [names.alias("null_columns")], n_rows=F.count("*"))
 
 
 def schema_info(rows: DataFrame) -> DataFrame:
     """``column_name, position, data_type, non_null`` for every column."""
-    return per_column(rows, rows.columns, **_declaration(rows), non_null=F.count)
+    return per_column(rows, rows.columns, **_declaration(rows), non_null=_non_null)
 
 
 def column_overview(rows: DataFrame) -> DataFrame:
@@ -76,12 +75,16 @@ def column_overview(rows: DataFrame) -> DataFrame:
         **_declaration(rows),
         n_rows=lambda name: n_rows,
         n_columns=lambda name: n_columns,
-        non_null=F.count,
+        non_null=_non_null,
     )
     columns = columns.withColumn("nulls", F.col("n_rows") - F.col("non_null"))
     return columns.join(uniqueness(rows, rows.columns), "column_name")
 
 
+def _non_null(name: str) -> Column:
+    return F.count(column_named(name))
+
+
 def _declaration(rows: DataFrame) -> dict[str, Callable[[str], Column]]:
     return {
         "position": lambda name: F.lit(rows.columns.index(name) + 1),
@@ -103,13 +106,28 @@ def describe_numeric(rows: DataFrame) -> DataFrame:
     columns = numeric_columns(rows)
     if not columns:
         raise ValueError(f"None of the columns {rows.columns} is numeric.")
+    return describe_ranked(ranked_numbers(rows, columns))
+
+
+def ranked_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each distinct ``value`` of numeric ``columns``, ready for statistics and histograms."""
     values = stack_columns(without_nan(rows), columns, as_type="double")
     # A null for every column gives a row also to those without values.
     values = union_all([values, literal_table(rows.sparkSession, column_name=columns)])
-    counts = summarize(values, ["column_name", "value"], n=F.count("value"))
+    return with_ranks(
+        summarize(values, ["column_name", "value"], n=F.count("value")),
+        ["column_name"],
+        "value",
+        "n",
+        value_sum=group_sum(F.col("value") * F.col("n")),
+        lo=group_extreme(F.min, finite_double("value")),
+        hi=group_extreme(F.max, finite_double("value")),
+    )
 
+
+def describe_ranked(ranked: DataFrame) -> DataFrame:
+    """The result of ``describe_numeric``, from that of ``ranked_numbers``."""
     value, n = F.col("value"), F.col("n")
-    ranked = with_ranks(counts, ["column_name"], "value", "n", value_sum=group_sum(value * n))
     # A column's only value is its mean, with no floating-point error to show up as deviation.
     mean = F.when(n == F.col(GROUP_SIZE), value).otherwise(F.col("value_sum") / F.col(GROUP_SIZE))
     return summarize(
@@ -129,21 +147,45 @@ def describe_categorical(rows: DataFrame) -> DataFrame:
 
     ``top`` is the most frequent value as text, ties to the smallest, and ``freq`` is its count.
     """
-    frequencies = summarize(
-        value_counts(rows, rows.columns),
-        ["column_name"],
-        count=F.sum("n_rows"),
-        n_unique=F.count("*"),
-        top=most_frequent("value", "n_rows"),
-        freq=F.max("n_rows"),
-    )
+    return summarize(tally_values(rows, rows.columns), ["column_name"], **frequency_measures(rows))
+
+
+def frequency_measures(rows: DataFrame) -> dict[str, Column]:
+    """The aggregates of ``describe_categorical``, over a ``tally_values`` of ``rows``."""
+    n = F.when(F.col("has_value"), F.col("n_rows"))
+    top = F.min_by("text", F.when(F.col("has_value"), F.struct(-n, "typed")))
     times = [field.name for field in rows.schema if isinstance(field.dataType, TimestampNTZType)]
-    top = F.when(F.col("column_name").isin(times), format_time("top")).otherwise(F.col("top"))
-    return (
-        literal_table(rows.sparkSession, column_name=rows.columns)
-        .join(frequencies, "column_name", "left")
-        .fillna(0, ["count", "n_unique"])
-        .withColumn("top", top)
+    return {
+        "count": F.zeroifnull(F.sum(n)),
+        "n_unique": F.count(n),
+        "top": F.when(F.col("column_name").isin(times), format_time(top)).otherwise(top),
+        "freq": F.max(n),
+    }
+
+
+def tally_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``n_rows`` for every ``column_name`` and distinct value, from one scan and one shuffle.
+
+    Each column has a row for null and NaN, even if it counts none; only that one lacks
+    ``has_value``. ``typed`` sorts a column's values as their own type does, and ``text`` prints
+    them.
+    """
+    types = {name: rows.schema[name].dataType for name in columns}
+    slots = {kind: f"slot_{number}" for number, kind in enumerate(dict.fromkeys(types.values()))}
+    blanks = {kind: F.lit(None).cast(kind).alias(slot) for kind, slot in slots.items()}
+
+    def cell(name: str) -> Column:
+        own = {types[name]: column_named(name).alias(slots[types[name]])}
+        return F.struct(F.lit(name).alias("column_name"), *(blanks | own).values())
+
+    cells = without_nan(rows).select(F.inline(F.array(*map(cell, types))), F.lit(1).alias("seen"))
+    cells = union_all([cells, literal_table(rows.sparkSession, column_name=types)])
+    return summarize(cells, ["column_name", *slots.values()], n_rows=F.count("seen")).select(
+        "column_name",
+        F.struct(*slots.values()).alias("typed"),
+        F.coalesce(*[F.col(slot).cast("string") for slot in slots.values()]).alias("text"),
+        F.greatest(F.lit(False), *map(F.isnotnull, slots.values())).alias("has_value"),
+        "n_rows",
     )
 
 
@@ -157,7 +199,7 @@ def key_counts(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     columns = list(dict.fromkeys(name for key in keys for name in key))
     occurrences = (
         without_nan(rows)
-        .groupingSets([list(key) for key in keys], *columns)
+        .groupingSets([list(map(column_named, key)) for key in keys], *map(column_named, columns))
         .agg(F.grouping_id().alias("_left_out"), F.count("*").alias("_n"))
     )
 
@@ -181,40 +223,32 @@ def key_counts(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
 def uniqueness(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name`` and ``is_unique``, whether no value occurs twice, for each of ``columns``.
 
-    Null is a value, so two nulls already repeat. They are counted first, which needs no shuffle,
-    and only the columns with fewer have their values compared.
+    Null is a value, so two nulls already repeat.
     """
-    counts = null_counts(rows.select(*columns)).collect()
-    unique = {column.column_name for column in counts if column.nulls < 2}
-    if unique:
-        repeated = value_counts(rows, sorted(unique)).where(F.col("n_rows") > 1)
-        unique -= {name for (name,) in repeated.select("column_name").distinct().collect()}
-    verdicts = [name in unique for name in columns]
-    return literal_table(rows.sparkSession, column_name=columns, is_unique=verdicts)
+    return summarize(tally_values(rows, columns), ["column_name"], is_unique=F.max("n_rows") < 2)
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``column_name, value, n_rows`` for every distinct non-null value, as text, of ``columns``.
-
-    Values are counted in their own type, so that only the distinct ones are printed.
-    """
-    by_type = defaultdict(list)
-    for name in columns:
-        by_type[rows.schema[name].dataType].append(name)
-    stacks = (stack_columns(without_nan(rows), names) for names in by_type.values())
-    counts = (summarize(values, ["column_name", "value"], n_rows=F.count("*")) for values in stacks)
-    return union_all(part.withColumn("value", F.col("value").cast("string")) for part in counts)
+    """``column_name, value, n_rows`` for every distinct non-null value, as text, of ``columns``."""
+    return _known_values(rows, columns).select("column_name", "value", "n_rows")
 
 
-def rank_frequencies(counts: DataFrame, by_value: Collection[str] = ()) -> DataFrame:
-    """Add to ``value_counts`` each value's ``position`` when its column is displayed.
+def rank_frequencies(
+    rows: DataFrame, columns: Sequence[str], by_value: Collection[str] = ()
+) -> DataFrame:
+    """``value_counts`` with each value's ``position`` when its column is displayed.
 
-    Values go by falling count, ties to the smaller. The whole-number columns named in ``by_value``
-    go by rising value instead.
+    Values go by falling count, ties to the smaller in the column's own type. The columns named in
+    ``by_value`` go by rising value alone.
     """
-    by_number = F.when(F.col("column_name").isin(list(by_value)), F.col("value").try_cast("long"))
-    order = [by_number.otherwise(-F.col("n_rows")), "value"]
-    return scan(counts, ["column_name"], order, position=running_count())
+    frequency = F.when(~F.col("column_name").isin(list(by_value)), -F.col("n_rows"))
+    counts = _known_values(rows, columns)
+    ranked = scan(counts, ["column_name"], [frequency, "typed"], position=running_count())
+    return ranked.select("column_name", "value", "n_rows", "position")
+
+
+def _known_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return tally_values(rows, columns).where("has_value").withColumnRenamed("text", "value")
 
 
 def date_range(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
+from martwright.functions import column_named
 from martwright.functions.numbers import nan_as_null
 
 
@@ -26,6 +27,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, with as many leading underscores as keep it apart from the columns of ``rows``."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     """``rows`` behind one constant text column per label, to tell them apart in a union."""
     return rows.select(*[F.lit(text).alias(name) for name, text in labels.items()], "*")
@@ -39,8 +48,8 @@ def stack_columns(
     Columns of different types need ``as_type``, the type to which their values are cast.
     """
     if as_type:
-        rows = rows.withColumns({name: F.col(name).cast(as_type) for name in columns})
-    stacked = rows.unpivot(list(keep), list(columns), "column_name", "value")
+        rows = rows.withColumns({name: column_named(name).cast(as_type) for name in columns})
+    stacked = rows.unpivot(list(keep), list(map(column_named, columns)), "column_name", "value")
     return stacked.where(F.col("value").isNotNull())
 
 
@@ -55,7 +64,7 @@ def unstack_columns(
 def without_nan(rows: DataFrame) -> DataFrame:
     """``rows`` with null in place of NaN in every floating-point column."""
     floating = [f.name for f in rows.schema if isinstance(f.dataType, DoubleType | FloatType)]
-    return rows.withColumns({name: nan_as_null(name) for name in floating})
+    return rows.withColumns({name: nan_as_null(column_named(name)) for name in floating})
 
 
 def drop_nulls(rows: DataFrame, *columns: str) -> DataFrame:

@@ -89,14 +89,14 @@ def sort_by_frequency(
     spark: SparkSession, data_dir: str, table: str = CUSTOMERS, column: str = "customer_city"
 ) -> DataFrame:
     """A column's values with their position by falling count, ties to the smaller value."""
-    return profiling.rank_frequencies(value_counts(spark, data_dir, table, column))
+    return profiling.rank_frequencies(_rows(spark, data_dir, table), [column])
 
 
 def sort_by_value(
     spark: SparkSession, data_dir: str, table: str = ORDER_REVIEWS, column: str = "review_score"
 ) -> DataFrame:
-    """A whole-number column's values and counts, with their position by rising value."""
-    return profiling.rank_frequencies(value_counts(spark, data_dir, table, column), [column])
+    """A column's values and counts, with their position by rising value."""
+    return profiling.rank_frequencies(_rows(spark, data_dir, table), [column], by_value=[column])
 
 
 def global_min_max(

@@ -23,13 +23,12 @@ def preview_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles' ten frequency tables in full, with each value's display position."""
     raw = RawTables.at(spark, data_dir)
-    counts = union_all(
-        profiling.value_counts(raw[source], spec.counts)
-        for source, spec in SPECS.items()
-        if spec.counts
+    rows = union_all(
+        raw[source].select(*spec.counts) for source, spec in SPECS.items() if spec.counts
     )
+    columns = [name for spec in SPECS.values() for name in spec.counts]
     by_value = [name for spec in SPECS.values() for name in spec.counts_by_value]
-    return profiling.rank_frequencies(counts, by_value)
+    return profiling.rank_frequencies(rows, columns, by_value)
 
 
 def source_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,17 @@
 """The profile of any one table."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.concurrency import map_concurrently
+from martwright.functions import ColumnOrName, as_column, column_named
 from martwright.functions.times import format_time
 from martwright.operators import profiling
-from martwright.operators.histogram import histograms
-from martwright.operators.previews import as_cells, preview
-from martwright.operators.reshape import labelled, union_all
+from martwright.operators.grouping import summarize
+from martwright.operators.histogram import histograms, histograms_of_counts
+from martwright.operators.previews import preview
+from martwright.operators.reshape import union_all, without_nan
 from martwright.plans.profile.specs import ProfileSpec
 from martwright.sources.schemas import ROW_SEQ
 
@@ -26,80 +29,119 @@ def profile_table(table: DataFrame, spec: ProfileSpec) -> dict[str, DataFrame]:
     }
 
 
+def chart_tables(rows: DataFrame, spec: ProfileSpec) -> dict[str, DataFrame]:
+    """``histograms`` with their bin edges and ``frequencies`` in order, where ``spec`` has any."""
+    charts = {}
+    if spec.histograms:
+        charts["histograms"] = spec_histograms(rows, spec)
+    if spec.counts:
+        charts["frequencies"] = profiling.rank_frequencies(rows, spec.counts, spec.counts_by_value)
+    return charts
+
+
 def table_report(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
     """All figures about ``rows`` as ``section, column_name, metric, value_num, value_text``.
 
     Every table gets the sections ``info`` and ``describe``. The ``spec`` adds ``unique``,
-    ``duplicates``, ``counts``, ``range`` and ``histogram``. Each reads only its own columns.
+    ``duplicates``, ``counts``, ``range`` and ``histogram``. However many it asks for, the table is
+    read three times at most: for totals, to count equal values, and to sort its numbers.
     """
-    wanted = {
-        _info: True,
-        _description: True,
-        _unique: spec.unique,
-        _duplicates: spec.composite_key,
-        _counts: spec.counts,
-        _range: spec.date_range,
-        _histograms: spec.histograms,
-    }
-    sections = [section for section in wanted if wanted[section]]
-    # Quartiles and uniqueness start jobs of their own, which need not wait for each other.
-    return union_all(map_concurrently(rows.sparkSession, lambda make: make(rows, spec), sections))
+    rows = without_nan(rows)
+    numbers = profiling.numeric_columns(rows)
+    parts = [_totals(rows, spec)]
+    if spec.unique or spec.counts or spec.composite_key or not numbers:
+        parts.append(_frequencies(rows, spec, described=[] if numbers else rows.columns))
+    if numbers or spec.histograms:
+        parts.extend(_distributions(rows, spec, numbers))
+    return union_all(parts)
 
 
 def spec_histograms(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
     """The histograms that ``spec`` asks for, with their bin edges."""
-    derived = {name: expression() for name, expression in spec.derived.items()}
-    return histograms(rows.withColumns(derived), spec.histograms)
-
-
-def _info(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
-    return _metrics("info", profiling.null_counts(rows))
-
-
-def _description(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
-    return _metrics("describe", profiling.describe(rows))
-
-
-def _unique(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
-    verdicts = profiling.uniqueness(rows, spec.unique)
-    return _metrics("unique", verdicts.withColumn("is_unique", F.col("is_unique").cast("int")))
-
-
-def _duplicates(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
-    counts = profiling.key_counts(rows, [spec.composite_key]).select("key_columns", "extra_rows")
-    return _metrics("duplicates", counts.withColumnRenamed("key_columns", "column_name"))
-
-
-def _counts(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
-    return _tally("counts", profiling.value_counts(rows, spec.counts), "value", "n_rows")
-
-
-def _range(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
-    ends = profiling.date_range(rows, spec.date_range).toDF("min", "max")
-    return _metrics("range", labelled(ends, column_name=",".join(spec.date_range)))
-
-
-def _histograms(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
-    return _tally("histogram", spec_histograms(rows, spec), "bin", "n_values")
-
-
-def _metrics(section: str, summary: DataFrame) -> DataFrame:
-    """Report rows from a ``summary`` that has a ``column_name`` and one column per metric."""
-    cells = as_cells(summary.withColumnRenamed("column_name", "subject"), ["subject"])
-    return cells.select(
-        F.lit(section).alias("section"),
-        F.col("subject").alias("column_name"),
-        F.col("column_name").alias("metric"),
-        "value_num",
-        F.coalesce("value_text", format_time("value_ts")).alias("value_text"),
+    return histograms(_with_derived(rows, spec), spec.histograms)
+
+
+def _with_derived(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
+    return rows.withColumns({name: expression() for name, expression in spec.derived.items()})
+
+
+def _totals(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
+    """The sections ``info`` and ``range``."""
+    figures = []
+    for name in rows.columns:
+        non_null = F.count(column_named(name))
+        figures.append(_figure("info", F.lit(name), "non_null", non_null))
+        figures.append(_figure("info", F.lit(name), "nulls", F.count("*") - non_null))
+    if spec.date_range:
+        subject = F.lit(",".join(spec.date_range))
+        for metric, own, overall in (("min", F.min, F.array_min), ("max", F.max, F.array_max)):
+            end = overall(F.array(*[own(column_named(name)) for name in spec.date_range]))
+            figures.append(_figure("range", subject, metric, text=format_time(end)))
+    return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+
+
+def _frequencies(rows: DataFrame, spec: ProfileSpec, described: Sequence[str]) -> DataFrame:
+    """The sections ``unique``, ``duplicates`` and ``counts``, and ``describe`` for non-numbers."""
+    columns, key = [*described, *spec.unique, *spec.counts], ",".join(spec.composite_key)
+    if len(spec.composite_key) > 1:
+        rows = rows.withColumn(key, F.struct(*map(column_named, spec.composite_key)))
+    counts = profiling.tally_values(rows, [*columns, key] if key else columns)
+
+    # Every value counts towards its column, and a listed one also forms a group of its own.
+    subject, listed = F.col("column_name"), F.col("listed")
+    is_listed = subject.isin(list(spec.counts)) & F.isnotnull("text")
+    groups = F.when(is_listed, F.array(F.lit(None), "text")).otherwise(F.array(F.lit(None)))
+    measures = profiling.frequency_measures(rows)
+    summaries = summarize(
+        counts.withColumn("listed", F.explode(groups)),
+        ["column_name", "listed"],
+        **measures,
+        extra_rows=F.sum(F.greatest(F.col("n_rows") - 1, F.lit(0))),
     )
 
-
-def _tally(section: str, counts: DataFrame, metric: str, figure: str) -> DataFrame:
-    """Report rows from ``counts``, whose rows each name a ``metric`` and hold its ``figure``."""
-    return counts.select(
+    def about(names: Sequence[str], section: str, metric: str, **value: ColumnOrName) -> Column:
+        applies = listed.isNull() & subject.isin(list(names))
+        return F.when(applies, _figure(section, subject, metric, **value))
+
+    figures = [
+        F.when(listed.isNotNull(), _figure("counts", subject, listed, "count")),
+        about(spec.unique, "unique", "is_unique", number=F.col("extra_rows") == 0),
+        about([key] if key else [], "duplicates", "extra_rows", number="extra_rows"),
+    ]
+    if described:
+        figures.append(about(described, "describe", "top", text="top"))
+        figures += [about(described, "describe", m, number=m) for m in measures if m != "top"]
+    return summaries.select(F.inline(F.array(*figures))).where(F.isnotnull("section"))
+
+
+def _distributions(rows: DataFrame, spec: ProfileSpec, numbers: Sequence[str]) -> list[DataFrame]:
+    """The sections ``describe``, for ``numbers``, and ``histogram``."""
+    columns = list(dict.fromkeys([*numbers, *spec.histograms]))
+    ranked = profiling.ranked_numbers(_with_derived(rows, spec), columns)
+    subject = F.col("column_name")
+    statistics = profiling.describe_ranked(ranked).where(subject.isin(list(numbers)))
+    figures = [_figure("describe", subject, name, name) for name in statistics.columns[1:]]
+    parts = [statistics.select(F.inline(F.array(*figures)))]
+    if spec.histograms:
+        figure = _figure("histogram", subject, F.col("bin").cast("string"), "n_values")
+        parts.append(
+            histograms_of_counts(ranked, spec.histograms).select(F.inline(F.array(figure)))
+        )
+    return parts
+
+
+def _figure(
+    section: str,
+    subject: Column,
+    metric: Column | str,
+    number: ColumnOrName | None = None,
+    text: ColumnOrName | None = None,
+) -> Column:
+    """One row of the report, as a struct."""
+    return F.struct(
         F.lit(section).alias("section"),
-        "column_name",
-        F.col(metric).cast("string").alias("metric"),
-        F.col(figure).cast("double").alias("value_num"),
+        subject.alias("column_name"),
+        F.lit(metric).alias("metric"),
+        F.lit(as_column(number)).cast("double").alias("value_num"),
+        F.lit(as_column(text)).cast("string").alias("value_text"),
     )

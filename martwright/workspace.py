@@ -65,7 +65,8 @@ def materialized(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have each action of ``spark`` free its shuffle files as it ends.
 
-    Spark otherwise keeps them until a garbage collection, so the steps of a long job add up on disk.
+    Spark otherwise keeps them until a garbage collection, so the steps of a long job add up on
+    disk.
     """
     before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")

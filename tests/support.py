@@ -39,6 +39,8 @@ _SPARK_TYPE_NAMES = {
 
 def supplied_data(scale: str) -> str:
     """The folder of the supplied tables at ``scale``, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -123,6 +125,20 @@ def final_plan(result: DataFrame) -> str:
     return plan.toString()
 
 
+def plan_metric(result: DataFrame, node_name: str, metric: str) -> int:
+    """The sum of ``metric`` over the nodes, named so at the start, of a ``result`` that has run."""
+
+    def total(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(node_name) else 0
+        return own + sum(total(node.children().apply(n)) for n in range(node.children().size()))
+
+    return total(result._jdf.queryExecution().executedPlan())
+
+
 def assert_scalable_plan(result: DataFrame) -> None:
     """Check for cross joins, row-wise Python and windows that one task runs over a whole table."""
     hazard = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window .*\n.*\n.*\n.*SinglePartition"
