@@ -1,7 +1,7 @@
 """Grouping customers by where they live and by how they buy."""
 
-import logging
 import math
+from collections.abc import Mapping
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +11,9 @@ from martwright.concurrency import map_concurrently
 from martwright.functions.geo import is_located
 from martwright.functions.numbers import money_sum, most_frequent, ratio
 from martwright.functions.times import calendar_days_between
-from martwright.operators.grouping import summarize, summarize_known
+from martwright.operators.grouping import summarize, summarize_known, with_group_measures
 from martwright.operators.joins import pair_up
+from martwright.operators.reshape import union_all
 from martwright.plans import entities
 from martwright.plans.entities import PERSON
 from martwright.plans.learning import fitting
@@ -28,12 +29,8 @@ Position = tuple[float, float]
 HUB_ATTEMPTS = 3
 # Hubs have settled once each is within this many degrees of its customers' mean.
 SETTLED_DEGREES = 0.01
-MAX_SETTLING_STEPS = 200
-# How many of the leading categories, and of the payment types, get a share column of their own.
-TASTE_CATEGORIES = 8
-HABIT_PAYMENT_TYPES = 4
-
-logger = logging.getLogger(__name__)
+# Every payment type and category is hashed to one of this many places in a sparse vector.
+SHARE_DIMENSIONS = 2**14
 
 
 def delivery_hubs(spark: SparkSession, data_dir: str, n_hubs: int = 12) -> DataFrame:
@@ -66,13 +63,15 @@ def _place_hubs(points: DataFrame, n_hubs: int) -> list[Position]:
     best = min(models, key=lambda model: model.summary.trainingCost)
     hubs = sorted(tuple(centre.tolist()) for centre in best.clusterCenters())
     # Spark's k-means may stop early or leave a centre without points; further steps mend both.
-    for _ in range(MAX_SETTLING_STEPS):
+    # Each step lowers the summed squared distance, so only rounding can lead back to earlier hubs.
+    visited = []
+    while hubs not in visited:
+        visited.append(hubs)
         means, farthest = _assign(points, hubs)
         if len(means) == n_hubs and max(map(math.dist, hubs, means)) <= SETTLED_DEGREES:
             return hubs
         hubs = means if len(means) == n_hubs else [*means, farthest]
-    logger.warning("The hubs were still moving after %d steps.", MAX_SETTLING_STEPS)
-    return hubs
+    raise ArithmeticError("The hubs cannot settle: their coordinates are too large to average.")
 
 
 def _assign(points: DataFrame, hubs: list[Position]) -> tuple[list[Position], Position]:
@@ -102,9 +101,9 @@ def customer_segments(spark: SparkSession, data_dir: str, n_segments: int = 6) -
     """Every person with a k-means ``segment``, from 1, and the traits that describe it.
 
     Persons are compared by recency, orders, spend and instalments, each standardized, and by how
-    their payments and items divide among the leading payment types and categories.
+    their payments and items divide among all payment types and categories.
     """
-    persons, share_columns = _person_traits(RawTables.at(spark, data_dir))
+    persons = _person_traits(RawTables.at(spark, data_dir))
     scales = {
         "recency": F.col("recency_days"),
         "frequency": log_scale("n_orders"),
@@ -113,12 +112,16 @@ def customer_segments(spark: SparkSession, data_dir: str, n_segments: int = 6) -
     }
     persons = materialized(persons.withColumns(scales))
     inputs = fitting.standardized(fitting.measure_spreads(persons, list(scales)))
-    # Doubled, a share spans about as much as a standardized column typically does.
-    inputs += [2 * F.zeroifnull(name) for name in share_columns]
+    scaled = [
+        F.struct(F.lit(SHARE_DIMENSIONS + number).alias("place"), value.alias("value"))
+        for number, value in enumerate(inputs)
+    ]
+    entries = F.flatten(F.array_compact(F.array("shares", *map(F.array, scaled))))
 
     segmented = persons.withColumn("prediction", F.lit(0))
-    if inputs:
-        vectors = persons.select("*", fitting.as_vector(inputs))
+    if not persons.isEmpty():
+        features = fitting.as_sparse_vector(entries, SHARE_DIMENSIONS + len(inputs))
+        vectors = materialized(persons.select("*", features))
         segmented = KMeans(k=n_segments, seed=SEED, tol=0.01).fit(vectors).transform(vectors)
     return segmented.select(
         PERSON,
@@ -132,8 +135,8 @@ def customer_segments(spark: SparkSession, data_dir: str, n_segments: int = 6) -
     )
 
 
-def _person_traits(raw: RawTables) -> tuple[DataFrame, list[str]]:
-    """One row per person, and the names of its columns that hold shares."""
+def _person_traits(raw: RawTables) -> DataFrame:
+    """One row per person, with their ``shares`` as the entries of a sparse vector."""
     orders = materialized(entities.person_orders(raw).select(PERSON, "order_id", PURCHASED_AT))
     payments = pair_up(raw.order_payments, orders, "order_id")
     payments = materialized(
@@ -151,25 +154,31 @@ def _person_traits(raw: RawTables) -> tuple[DataFrame, list[str]]:
         total_paid=money_sum("payment_value"),
         mean_installments=F.avg("payment_installments"),
     )
-    habits, habit_shares = _preferences(payments, "payment_type", HABIT_PAYMENT_TYPES)
-    tastes, taste_shares = _preferences(items, CATEGORY, TASTE_CATEGORIES)
-    for traits in (spending, habits, tastes):
+    uses = {"payment_type": payments, CATEGORY: items}
+    uses = {
+        column: materialized(summarize_known(rows, [PERSON, column], n=F.count("*")))
+        for column, rows in uses.items()
+    }
+    favourites = [
+        summarize(counts, [PERSON], **{column: most_frequent(column, "n")})
+        for column, counts in uses.items()
+    ]
+    for traits in (spending, *favourites, _shares(uses)):
         persons = persons.join(traits, PERSON, "left")
-    return persons, [*habit_shares, *taste_shares]
+    return persons
 
 
-def _preferences(rows: DataFrame, column: str, n_leading: int) -> tuple[DataFrame, list[str]]:
-    """Each person's most used value of ``column`` and their shares of its leading values.
+def _shares(uses: Mapping[str, DataFrame]) -> DataFrame:
+    """Each person's shares of all values of some columns, given their ``n`` uses of each."""
 
-    Returns that table and the names of its share columns.
-    """
-    uses = checkpointed(summarize_known(rows, [PERSON, column], n=F.count("*")))
-    overall = summarize(uses, [column], n=F.sum("n"))
-    leading = [row[column] for row in overall.orderBy(F.desc("n"), column).take(n_leading)]
-
-    def share_of(value: str) -> Column:
-        return ratio(F.sum(F.when(F.col(column) == value, F.col("n"))), F.sum("n"))
+    def shares_of(column: str) -> DataFrame:
+        place = F.pmod(F.hash(F.lit(column), column), F.lit(SHARE_DIMENSIONS)).alias("place")
+        counts = with_group_measures(uses[column], [PERSON], total=F.sum("n"))
+        return counts.select(PERSON, place, ratio("n", "total").alias("share"))
 
-    shares = {f"{column}_share_{number}": share_of(value) for number, value in enumerate(leading)}
-    favourite = most_frequent(column, "n")
-    return summarize(uses, [PERSON], **{column: favourite}, **shares), list(shares)
+    # Doubled, a share spans about as much as a standardized column typically does.
+    entries = summarize(
+        union_all(map(shares_of, uses)), [PERSON, "place"], value=2 * F.sum("share")
+    )
+    shares = F.sort_array(F.collect_list(F.struct("place", "value")))
+    return summarize(entries, [PERSON], shares=shares)

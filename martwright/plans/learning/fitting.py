@@ -6,9 +6,11 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martwright.functions import ColumnOrName, as_column
 from martwright.functions.times import day_of
@@ -88,6 +90,20 @@ def as_vector(inputs: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*inputs)).alias("features")
 
 
+def as_sparse_vector(entries: Column, size: int) -> Column:
+    """An array of ``(place, value)``, by rising place, as ``features`` with ``size`` places."""
+    # Spark has no function that builds a sparse vector, but it can parse the stored form of one.
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        entries["place"].alias("indices"),
+        entries["value"].alias("values"),
+    )
+    schema = StructType().add("features", VectorUDT())
+    parsed = F.from_json(F.to_json(F.struct(stored.alias("features"))), schema)
+    return parsed["features"].alias("features")
+
+
 def fit_linear(rows: DataFrame, features: Sequence[str], label: str) -> Column:
     """A least-squares prediction of ``label``, as an expression that is finite for every row.
 

@@ -1,8 +1,10 @@
 """Forecasting daily demand."""
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.times import day_of
@@ -15,8 +17,8 @@ from martwright.workspace import checkpointed
 FORECAST_FROM = date(2018, 8, 4)
 HORIZON_DAYS = 28
 
-# How many whole weeks before the forecast give the trend and the shares of the weekdays.
-TREND_WEEKS = 26
+# After this many days, a day counts half towards the trend and the weekly rhythm.
+TREND_HALF_LIFE_DAYS = 56
 # After this many days an order counts half towards its state's share.
 HALF_LIFE_DAYS = 365
 
@@ -27,7 +29,8 @@ def forecast_daily_orders(
     """Each customer state's orders on the ``days`` from ``start``, forecast from the days before.
 
     A state's daily counts are too noisy to extrapolate. The forecast is therefore the straight-line
-    trend of the whole marketplace's weeks, shared out among the weekdays and the states.
+    trend of the whole marketplace, times its weekly rhythm, shared out among the states. Every day
+    since the first order counts, and recent ones count most.
     """
     orders = entities.orders_with_customer(RawTables.at(spark, data_dir))
     orders = orders.withColumn("purchase_date", day_of(PURCHASED_AT))
@@ -35,18 +38,17 @@ def forecast_daily_orders(
     daily = checkpointed(summarize_known(orders, grid_keys, n_orders=F.count("*")))
 
     offset = F.datediff("purchase_date", F.lit(start))
-    calendar = {"week": F.floor(offset / 7), "weekday": F.weekday("purchase_date")}
-    history = daily.where(offset < 0).withColumns(calendar)
-    recent = history.where(F.col("week") >= -TREND_WEEKS)
-    faded = F.col("n_orders") * F.pow(F.lit(2.0), offset / HALF_LIFE_DAYS)
-    states = _shares(history, "customer_state", faded, "state_share")
-    weekdays = _shares(recent, "weekday", F.col("n_orders"), "weekday_share")
+    history = daily.where(offset < 0)
+    faded = F.sum(F.col("n_orders") * F.pow(F.lit(2.0), offset / HALF_LIFE_DAYS))
+    share = F.try_divide(faded, history.agg(faded).scalar())
+    states = summarize(history, ["customer_state"], state_share=share)
+    # The calendar bounds the number of days, so they may be collected.
+    totals = dict(summarize(history, [offset.alias("offset")], n=F.sum("n_orders")).collect())
 
     horizon = F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))
-    grid = states.withColumn("purchase_date", F.explode(horizon)).withColumns(calendar)
-    forecast = _weekly_trend(recent) * F.col("weekday_share") * F.col("state_share")
+    forecast = F.lit(_marketplace_forecast(totals, days))[offset] * F.col("state_share")
     return (
-        grid.join(weekdays, "weekday", "left")
+        states.withColumn("purchase_date", F.explode(horizon))
         .join(daily, grid_keys, "left")
         .select(
             *grid_keys,
@@ -56,18 +58,26 @@ def forecast_daily_orders(
     )
 
 
-def _shares(days: DataFrame, key: str, weight: Column, name: str) -> DataFrame:
-    whole = days.agg(F.sum(weight)).scalar()
-    return summarize(days, [key], **{name: F.try_divide(F.sum(weight), whole)})
+def _marketplace_forecast(totals: Mapping[int, int], days: int) -> np.ndarray:
+    """The orders expected on days 0, 1, ..., from the ``totals`` of days -1, -2, ...
 
+    This is weighted least squares, in which a day without orders counts as zero. Less than two
+    weeks cannot tell a trend from a rhythm, and give their mean.
+    """
+    past = np.arange(min(totals, default=-1), 0)
+    orders = np.array([totals.get(day, 0) for day in past.tolist()], float)
+    weights = 2.0 ** (past / TREND_HALF_LIFE_DAYS)
+    future = np.arange(days)
+    if len(past) < 14 or not weights @ orders:
+        return np.full(days, np.average(orders, weights=weights))
+
+    def trend(rhythm: np.ndarray, when: np.ndarray) -> np.ndarray:
+        terms = np.column_stack([np.ones(len(past)), past]) * rhythm[past % 7, None]
+        roots = np.sqrt(weights)
+        level, slope = np.linalg.lstsq(terms * roots[:, None], orders * roots, rcond=None)[0]
+        return np.maximum(level + slope * when, 0)
 
-def _weekly_trend(recent: DataFrame) -> Column:
-    """The orders expected in ``week``, by least squares over the recent weeks, even empty ones."""
-    weeks = range(-TREND_WEEKS, 0)
-    middle = sum(weeks) / TREND_WEEKS
-    total, moment = recent.agg(
-        F.zeroifnull(F.sum("n_orders")),
-        F.zeroifnull(F.sum(F.col("n_orders") * (F.col("week") - middle))),
-    ).first()
-    slope = moment / sum((week - middle) ** 2 for week in weeks)
-    return total / TREND_WEEKS + slope * (F.col("week") - middle)
+    actual = np.bincount(past % 7, weights * orders)
+    expected = np.bincount(past % 7, weights * trend(np.ones(7), past))
+    rhythm = np.divide(actual, expected, out=np.ones(7), where=expected > 0)
+    return trend(rhythm, future) * rhythm[future % 7]

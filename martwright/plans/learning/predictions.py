@@ -10,7 +10,7 @@ from martwright.functions.numbers import volume
 from martwright.functions.times import calendar_days_between, day_of, days_between
 from martwright.operators.grouping import summarize, summarize_known
 from martwright.operators.joins import lookup, pair_up
-from martwright.operators.previews import head
+from martwright.operators.ordered import running_count, scan
 from martwright.operators.profiling import numeric_columns
 from martwright.operators.reshape import drop_nulls
 from martwright.plans import entities
@@ -31,8 +31,6 @@ from martwright.workspace import checkpointed, materialized
 
 # The products held out when categories are learned: those whose id ends in one of these.
 TEST_ID_ENDINGS = ("0", "1", "2")
-# The size of the category model: it chooses among this many of the most common categories.
-MODEL_CATEGORIES = 10_000
 
 
 def predict_delivery_days(
@@ -141,7 +139,7 @@ def predict_freight(spark: SparkSession, data_dir: str, test_from: date = TEST_F
 def impute_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's most likely category given its seven measures, to fill the missing ones.
 
-    The model is Gaussian naive Bayes on the logarithms of the measures.
+    The model is Gaussian naive Bayes on the logarithms of the measures, over all categories.
     """
     products = entities.products(RawTables.at(spark, data_dir))
     features = {name: log_scale(name) for name in numeric_columns(products)}
@@ -154,7 +152,7 @@ def impute_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     training = fitting.training_rows(examples, CATEGORY)
 
     sizes = summarize(training, [CATEGORY], n=F.count("*"))
-    classes = head(sizes, [-F.col("n"), CATEGORY], MODEL_CATEGORIES)
+    classes = scan(sizes, [], [-F.col("n"), CATEGORY], position=running_count())
     classes = checkpointed(classes.select((F.col("position") - 1.0).alias("label"), CATEGORY))
 
     # With no measure to go by, the most common category is the best guess.

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.times import day_of
-from martwright.operators.baskets import repeated_pairs
-from martwright.operators.grouping import summarize, summarize_known, top_per_group
+from martwright.operators.grouping import summarize, top_per_group, with_group_measures
 from martwright.operators.joins import pair_up
-from martwright.operators.ordered import group_sum, running_count, scan
-from martwright.operators.reshape import union_all
+from martwright.operators.ordered import running_count, scan
+from martwright.operators.reshape import drop_nulls, union_all
 from martwright.plans import entities
 from martwright.plans.entities import PERSON
 from martwright.plans.learning.fitting import TEST_FROM
@@ -18,15 +17,10 @@ from martwright.sources.raw_tables import RawTables
 from martwright.sources.schemas import PURCHASED_AT
 from martwright.workspace import materialized
 
-# Two products are related if a person bought them in one stretch of this many purchases. In a
-# wholesaler's whole history every product would meet every other, which says nothing about either.
-STRETCH = 64
-# The k of the nearest-neighbour model: for how many products a purchase votes.
-NEIGHBOURS = 30
 # Added to a product's buyers, so that a coincidence among a few of them carries little weight.
 PRIOR_BUYERS = 10
-# A product's share of all buyers counts as much as the votes of this many purchases.
-POPULARITY_VOTES = 5
+# How much a product's share of all buyers counts, against its share of a related product's buyers.
+POPULARITY_WEIGHT = 5
 
 
 def recommend_products(
@@ -34,57 +28,75 @@ def recommend_products(
 ) -> DataFrame:
     """The ``n`` best products to offer each person that they had not bought before ``as_of``.
 
-    This is the item-based nearest-neighbour model of Deshpande and Karypis (2004). Each purchase
-    votes for the products that the largest shares of its buyers also bought. Products with equal
-    scores, or no votes, go by their number of buyers, so every person gets a full list.
+    Every purchase is related to its person's lead product, the most widely bought one they own.
+    Shares of buyers are best known for such products, and a history of any length adds just one
+    relation per purchase. An offer scores by its popularity and by the strongest relation to it
+    from anything the person owns. Ties go by the number of buyers, so every person gets a full
+    list.
     """
     raw = RawTables.at(spark, data_dir)
     orders = entities.person_orders(raw).where(day_of(PURCHASED_AT) < as_of)
     items = pair_up(raw.order_items, orders, "order_id")
-    purchases = summarize_known(items, [PERSON, "product_id"], since=F.min(PURCHASED_AT))
-    purchases = materialized(purchases)
+    purchases = materialized(
+        drop_nulls(items, "product_id").select(PERSON, "product_id").distinct()
+    )
 
     # From here on a product goes by its rank in the charts, which is short and breaks ties.
     buyers = summarize(purchases, ["product_id"], n_buyers=F.count("*"))
     charts = scan(buyers, [], [-F.col("n_buyers"), "product_id"], rank=running_count())
     charts = materialized(charts)
-    bought = pair_up(purchases, charts, "product_id").select(PERSON, "rank", "since")
-    bought = scan(
-        bought, [PERSON], ["since", "rank"], number=running_count(), n_bought=group_sum(F.lit(1))
-    )
+    bought = pair_up(purchases, charts, "product_id").select(PERSON, "rank")
+    bought = with_group_measures(bought, [PERSON], lead=F.min("rank"), n_bought=F.count("*"))
     bought = materialized(bought)
 
-    votes = pair_up(bought, _neighbours(bought, charts), "rank")
+    n_persons = bought.agg(F.count_if(F.col("rank") == F.col("lead"))).scalar()
+    popularity = POPULARITY_WEIGHT * F.col("n_buyers") / n_persons
+    offers = charts.select("rank", "product_id", popularity).toDF(
+        "offer", "product_id", "popularity"
+    )
+    related = _within_reach(bought, _relations(bought, charts, offers), n)
     owned = bought.withColumns({"offer": F.col("rank"), "is_owned": F.lit(True)})
-    scored = summarize(
-        union_all([votes, _best_sellers_to_offer(bought, n), owned]),
+    candidates = summarize(
+        union_all([related, _best_sellers_to_offer(bought, n), owned]),
         [PERSON, "offer"],
-        score=F.sum("vote") + F.max("popularity"),
+        strength=F.zeroifnull(F.max("strength")),
         is_new=F.count("is_owned") == 0,
     )
-    best = top_per_group(scored.where("is_new"), [PERSON], [F.desc_nulls_last("score"), "offer"], n)
-    return pair_up(best, charts, {"offer": "rank"}).select(PERSON, "position", "product_id")
+    scored = pair_up(candidates.where("is_new"), offers, "offer")
+    return top_per_group(
+        scored, [PERSON], _best_first(), n
+    ).select(PERSON, "position", "product_id")
+
 
+def _best_first() -> list[Column]:
+    return [-(F.col("strength") + F.col("popularity")), F.col("offer")]
 
-def _neighbours(bought: DataFrame, charts: DataFrame) -> DataFrame:
-    """For each product's ``rank``, those nearest to ``offer``, with ``vote`` and ``popularity``."""
-    stretch = F.struct(PERSON, F.ceil(F.col("number") / STRETCH))
-    pairs = repeated_pairs(bought.select(stretch, "rank").toDF("basket", "item"), STRETCH)
-    both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a")
-    pairs = pairs.select(both_ways.alias("rank", "offer"), "n_both")
-    nearest = top_per_group(pairs, ["rank"], [F.desc("n_both"), "offer"], NEIGHBOURS)
-    vote = _millionths(F.col("n_both") / (F.col("n_buyers") + PRIOR_BUYERS))
-    voted = nearest.join(charts, "rank").select("rank", "offer", vote.alias("vote"))
 
-    n_persons = bought.agg(F.count_if(F.col("number") == 1)).scalar()
-    popularity = _millionths(POPULARITY_VOTES * F.col("n_buyers") / n_persons)
-    offers = charts.select("rank", popularity).toDF("offer", "popularity")
-    return materialized(pair_up(voted, offers, "offer"))
+def _relations(bought: DataFrame, charts: DataFrame, offers: DataFrame) -> DataFrame:
+    """For each product's ``rank``, every related ``offer`` with its ``strength`` and ``place``."""
+    both_ways = F.stack(F.lit(2), "rank", "lead", "lead", "rank").alias("rank", "offer")
+    pairs = bought.where(F.col("rank") != F.col("lead")).select(both_ways)
+    pairs = pair_up(summarize(pairs, ["rank", "offer"], n_both=F.count("*")), charts, "rank")
+    strength = (F.col("n_both") / (F.col("n_buyers") + PRIOR_BUYERS)).alias("strength")
+    scored = pair_up(pairs.select("rank", "offer", strength), offers.drop("product_id"), "offer")
+    return materialized(scan(scored, ["rank"], _best_first(), place=running_count()))
+
+
+def _within_reach(bought: DataFrame, relations: DataFrame, n: int) -> DataFrame:
+    """Each purchase with those of its ``relations`` that could be among its person's ``n`` best.
+
+    Beyond place ``n_bought + n`` there are always ``n`` better ones that the person does not own.
+    Places are joined in tiers of growing size, so a best seller's buyers never meet all its
+    relations.
+    """
 
+    def tier(place: Column) -> Column:
+        return F.floor(F.log2(F.floor(place / (2 * n)) + 1))
 
-def _millionths(share: Column) -> Column:
-    """Whole numbers add up alike in any order, so that ties do not depend on partitioning."""
-    return F.ceil(1e6 * share)
+    reach = F.col("n_bought") + n
+    asking = bought.withColumn("tier", F.explode(F.sequence(F.lit(0), tier(reach))))
+    pairs = pair_up(asking, relations.withColumn("tier", tier(F.col("place"))), ["rank", "tier"])
+    return pairs.where(F.col("place") <= reach)
 
 
 def _best_sellers_to_offer(bought: DataFrame, n: int) -> DataFrame:
@@ -92,9 +104,10 @@ def _best_sellers_to_offer(bought: DataFrame, n: int) -> DataFrame:
 
     Each of those lies at most ``n`` places below the top of the charts or below a product that the
     person did buy. So even a person who bought everything adds only a few rows per purchase. Ranks
-    beyond the end of the charts sort last and name no product.
+    beyond the end of the charts name no product.
     """
     in_the_way = bought.where(F.col("rank") < F.col("n_bought") + n).select(PERSON, "rank")
-    starts = in_the_way.union(bought.where(F.col("number") == 1).select(PERSON, F.lit(0)))
+    persons = bought.where(F.col("rank") == F.col("lead"))
+    starts = in_the_way.union(persons.select(PERSON, F.lit(0)))
     next_ranks = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + n))
     return starts.select(PERSON, next_ranks.alias("offer"))

@@ -3,6 +3,8 @@
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import cycle
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -10,7 +12,11 @@ import pytest
 
 from martwright.plans.learning import clusters, predictions
 from martwright.plans.learning.forecast import forecast_daily_orders
-from martwright.plans.learning.recommendations import recommend_products
+from martwright.plans.learning.recommendations import (
+    POPULARITY_WEIGHT,
+    PRIOR_BUYERS,
+    recommend_products,
+)
 from tests.support import ask, assert_same_rows, name_of, rows_of, supplied_data, write_tables
 
 PURCHASES = """
@@ -86,6 +92,18 @@ def test_every_odd_product_gets_a_training_category(spark, odd_dir):
     assert {row[3] for row in rows} <= {row[2] for row in rows if row[1] == "train"}
 
 
+def test_the_rarest_of_very_many_categories_can_be_predicted(spark, tmp_path):
+    kinds = [(f"c{number // 2}", 1 + number % 5) for number in range(20_100)] + [("rare", 10**6)]
+    products = [
+        {"product_id": f"p{number}9", "product_category_name": category, "product_weight_g": weight}
+        for number, (category, weight) in enumerate([*kinds, (None, 10**6)])
+    ]
+    imputed = predictions.impute_product_category(
+        spark, write_tables(tmp_path, raw_products=products)
+    )
+    assert rows_of(imputed.where("split = 'unlabelled'"), "predicted_category") == [("rare",)]
+
+
 def small_marketplace(held_out_shift: int) -> dict[str, list[dict]]:
     """Forty orders of one item each; ``held_out_shift`` alters the held-out half's outcomes."""
     tables = defaultdict(list)
@@ -168,6 +186,21 @@ def test_the_forecast_ignores_its_own_days(spark, tmp_path):
         assert_same_rows(forecast(n_later), [(1.0,)] * 28)
 
 
+@pytest.mark.parametrize("n_days", [3, 4 * 7, 45, 16 * 7, 100 * 7])
+def test_flat_demand_is_forecast_flat_from_any_length_of_history(spark, tmp_path, n_days):
+    times = [datetime(2018, 8, 3) - timedelta(n // 10) for n in range(10 * n_days)]
+    data_dir = write_tables(
+        tmp_path,
+        raw_customers=[{"customer_id": "c", "customer_state": "AA"}],
+        raw_orders=[
+            {"order_id": str(number), "customer_id": "c", "order_purchase_timestamp": time}
+            for number, time in enumerate(times)
+        ],
+    )
+    forecast = rows_of(forecast_daily_orders(spark, data_dir), "forecast_orders")
+    assert_same_rows(forecast, [(10.0,)] * 28)
+
+
 def test_odd_forecasts_are_finite(spark, odd_dir):
     assert all(0 <= row[3] < 1e6 for row in rows_of(forecast_daily_orders(spark, odd_dir)))
 
@@ -202,6 +235,22 @@ def test_recommendations_hit_more_often_than_best_sellers(spark):
     assert ours > popular
 
 
+def test_offers_equal_those_from_scoring_every_product(spark):
+    offers, earlier, _ = checked_offers(spark, supplied_data("sf0.01"))
+    buyers = Counter(product for bought in earlier.values() for product in bought)
+    charts = sorted(buyers, key=lambda product: (-buyers[product], product))
+    rank = {product: number for number, product in enumerate(charts)}
+    n_buyers, both = np.array([buyers[product] for product in charts]), np.zeros((len(rank),) * 2)
+    owned = {person: sorted(map(rank.get, bought)) for person, bought in earlier.items()}
+    for lead, *others in owned.values():
+        both[lead, others] += 1
+    strengths = (both + both.T) / (n_buyers[:, None] + PRIOR_BUYERS)
+    for person, ranks in owned.items():
+        scores = strengths[ranks].max(axis=0) + POPULARITY_WEIGHT * n_buyers / len(owned)
+        scores[ranks] = -1
+        assert offers[person] == [charts[at] for at in np.argsort(-scores, kind="stable")[:10]]
+
+
 def test_odd_recommendations_are_eligible(spark, odd_dir):
     checked_offers(spark, odd_dir)
 
@@ -245,6 +294,12 @@ def test_hubs_explain_most_of_the_spread(spark, scale):
     assert checked_hubs(spark, supplied_data(scale)) <= 0.15
 
 
+def test_hubs_that_cannot_settle_are_not_returned(spark):
+    swings = cycle([([(0.0, 0.0), (1.0, far)], None) for far in (1.0, 9.0)])
+    with mock.patch.object(clusters, "_assign", side_effect=swings), pytest.raises(ArithmeticError):
+        clusters.delivery_hubs(spark, supplied_data("sf0.001"), n_hubs=2)
+
+
 def test_odd_hubs_are_still_a_solution(spark, odd_dir):
     checked_hubs(spark, odd_dir)
 
@@ -266,6 +321,24 @@ def test_segments_separate_unlike_persons(spark, tmp_path):
     assert sorted(found.values()) == [20, 20] and {segment for _, segment in found} == {1, 2}
 
 
+def test_segments_separate_persons_who_differ_only_in_rare_categories(spark, tmp_path):
+    common = [f"common{number}" for number in range(12)]
+    tables = defaultdict(list)
+    for name in [*common, "rare0", "rare1"]:
+        tables["raw_products"].append({"product_id": name, "product_category_name": name})
+    for number in range(20):
+        ids = dict.fromkeys(["order_id", "customer_id", "customer_unique_id"], f"{number:02}")
+        tables["raw_customers"].append(ids)
+        tables["raw_orders"].append(ids | {"order_purchase_timestamp": datetime(2018, 1, 1)})
+        tables["raw_order_items"] += [
+            ids | {"product_id": p} for p in [*common, f"rare{number % 2}"]
+        ]
+
+    segments = clusters.customer_segments(spark, write_tables(tmp_path, **tables), n_segments=2)
+    found = [segment for _, segment in rows_of(segments, "customer_unique_id", "segment")]
+    assert found in ([1, 2] * 10, [2, 1] * 10)
+
+
 def test_every_odd_person_gets_a_segment(spark, odd_dir):
     segments = rows_of(clusters.customer_segments(spark, odd_dir), "customer_unique_id", "segment")
     persons = ask(odd_dir, "SELECT DISTINCT customer_unique_id FROM person_orders ORDER BY ALL")
