@@ -2,29 +2,62 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.operators.grouping import summarize
-from martwright.operators.joins import pair_up
+from martwright.operators.grouping import summarize, summarize_known
+from martwright.operators.joins import having_match, pair_up
+from martwright.workspace import materialized
 
 
 def one_edit_links(rows: DataFrame, block: Sequence[str], text: str, node: str) -> DataFrame:
     """Links that connect the nodes of a ``block`` whose texts are equal or one edit apart.
 
-    An edit inserts, deletes or replaces one code point. Each text is filed under every place in it
-    together with what is left around that place. Two texts share a file only if they are equal or
-    differ just there, so linking a file's nodes to its smallest connects them all. The links have
-    the connected components of the full relation, and grow only with the length of the texts.
+    An edit inserts, deletes or replaces one code point. Each text is filed under every place in it,
+    by a hash of what is left around that place. Two texts share a file only if they differ just
+    there, so linking a file's texts to its smallest connects them all. The links have the connected
+    components of the full relation, and the work grows in proportion to the length of the texts.
     """
-    place = F.col("_place")
-    without_letter = F.overlay(text, F.lit(""), place, 1)
-    filed = (
-        rows.withColumn("_place", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
-        .withColumn("_rest", F.explode(F.array(F.col(text), without_letter)))
-        .select(*block, "_place", "_rest", node)
+    texts = summarize_known(rows, [*block, text], _node=F.min(node))
+    equal = pair_up(rows, texts, [*block, text]).select(node, "_node")
+
+    varied = summarize(texts, block, _n_texts=F.count("*")).where(F.col("_n_texts") > 1)
+    texts = having_match(texts, varied, block).select(
+        F.unhex(F.md5(F.to_json(F.struct(*block, text)))).alias("id"),
+        F.xxhash64(*block).alias("block"),
+        F.col(text).alias("text"),
+        F.col("_node").alias("node"),
+    )
+    texts = materialized(texts)
+    filed = _files(texts)
+    ends = summarize(filed, ["file"], smallest=F.min("id"), largest=F.max("id"))
+    shared = ends.where(F.col("smallest") != F.col("largest"))
+    candidates = pair_up(filed, shared, "file").select("id", "smallest").distinct()
+
+    others = texts.select("id", "text", "node").toDF("smallest", "other_text", "other_node")
+    compared = pair_up(pair_up(candidates, texts, "id"), others, "smallest")
+    confirmed = compared.where(F.levenshtein("text", "other_text", threshold=1) == 1)
+    return equal.union(confirmed.select("node", "other_node"))
+
+
+def _files(texts: DataFrame) -> DataFrame:
+    """Each text's ``id`` under a ``file`` per letter that may go and per gap that may be filled.
+
+    Letters before the place are hashed with their distance from the start, and those after it with
+    their distance from the end. An edit at the place changes neither.
+    """
+    length, place = F.col("length"), F.col("place")
+    letters = texts.select("id", "block", "text", F.length("text").alias("length")).select(
+        "id",
+        "block",
+        "length",
+        F.posexplode(F.split(F.concat("text", F.lit("$")), "")).alias("place", "letter"),
     )
-    file = [*block, "_place", "_rest"]
-    ends = summarize(filed, file, _smallest=F.min(node), _largest=F.max(node))
-    shared = ends.where(F.col("_smallest") != F.col("_largest"))
-    return pair_up(filed, shared, file).select(node, "_smallest")
+    forwards = Window.partitionBy("id").orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
+    backwards = forwards.orderBy(place.desc())
+    from_end = F.xxhash64("letter", length - place)
+    before = F.zeroifnull(F.bit_xor(F.xxhash64("letter", place)).over(forwards))
+    after = F.zeroifnull(F.bit_xor(from_end).over(backwards))
+    files = [F.xxhash64("block", before, rest) for rest in (after, after.bitwiseXOR(from_end))]
+    hashed = letters.select("id", F.array(*files).alias("files"))
+    return hashed.select("id", F.explode("files").alias("file"))

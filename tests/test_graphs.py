@@ -13,7 +13,7 @@ from martwright.operators.components import with_component
 from martwright.operators.nearest import with_nearest
 from martwright.operators.typos import one_edit_links
 from martwright.plans.quality import places
-from tests.support import assert_same_rows, frame, rows_of, write_tables
+from tests.support import assert_same_rows, frame, plan_metric, rows_of, write_tables
 
 
 def components(nodes, links) -> dict:
@@ -96,6 +96,16 @@ def test_typo_links_connect_texts_one_edit_apart(spark):
     assert components(range(len(texts)), links) == components(range(len(texts)), close)
 
 
+def test_very_long_texts_are_linked_by_an_edit_at_their_end(spark):
+    text = "".join(random.Random(4).choices("abcé", k=25_000))
+    texts = [(1, 0, text + "x"), (2, 0, text + "y"), (3, 0, text + "zz")]
+    links = one_edit_links(
+        frame(spark, "id int, block int, text string", texts), ["block"], "text", "id"
+    )
+    assert {frozenset(link) for link in rows_of(links) if len(set(link)) > 1} == {frozenset([1, 2])}
+    assert plan_metric(links, "Exchange", "dataSize") < 50 << 20
+
+
 def test_cities_fold_beyond_latin_letters(spark, tmp_path):
     folded = {
         "İZMİR": "izmir",
