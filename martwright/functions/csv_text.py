@@ -41,6 +41,12 @@ VALUE_PATTERNS = {
     "double": r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?",
     "timestamp_ntz": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3])(:[0-5][0-9]){2}",
 }
+# Typed tables can hold more than that: 19 digits, infinities and fractions of a second.
+_EXPORTED_PATTERNS = VALUE_PATTERNS | {
+    **dict.fromkeys(["tinyint", "smallint", "int", "bigint"], r"-?[0-9]{1,19}"),
+    **dict.fromkeys(["float", "double"], rf"{VALUE_PATTERNS['double']}|-?Infinity"),
+    "timestamp_ntz": rf"{VALUE_PATTERNS['timestamp_ntz']}(\.[0-9]{{1,6}})?",
+}
 
 # The quantifiers are possessive, so a field of any length matches without deep recursion.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+'
@@ -82,6 +88,19 @@ def parse_value(text: ColumnOrName, data_type: DataType) -> Column:
     return F.when(looks_like(text, data_type), text.try_cast(data_type))
 
 
+def parse_exported(text: ColumnOrName, data_type: DataType) -> Column:
+    """Like ``parse_value``, but also for every value that an export of a typed table can hold.
+
+    A type that the dialect does not describe must be written just as Spark would write it.
+    """
+    text = as_column(text)
+    if isinstance(data_type, StringType):
+        return text
+    value, pattern = text.try_cast(data_type), _EXPORTED_PATTERNS.get(data_type.simpleString())
+    is_valid = text.rlike(rf"\A(?:{pattern})\z") if pattern else value.cast("string") == text
+    return F.when(is_valid, value)
+
+
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

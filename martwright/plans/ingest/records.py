@@ -7,26 +7,14 @@ from martwright.functions.csv_text import is_null_token, parse_value
 from martwright.operators.type_inference import infer_types
 from martwright.sources.csv_records import RecordTables, accepted_rows, check_records, well_formed
 from martwright.sources.raw_tables import RawTables
-from martwright.sources.schemas import (
-    ORDER_ITEMS,
-    ORDER_REVIEWS,
-    ORDERS,
-    ROW_SEQ,
-    SOURCE_SCHEMAS,
-    TIME,
-)
+from martwright.sources.schemas import ORDER_REVIEWS, ORDERS, ROW_SEQ, SOURCE_SCHEMAS, TIME
 from martwright.workspace import output_folder
 
 
-def csv_scan(spark: SparkSession, data_dir: str, source: str = ORDER_ITEMS) -> DataFrame:
-    """The valid records of one source, the order items by default, as typed rows."""
-    checked = check_records(_records_of(spark, data_dir, source), (source,))
-    return accepted_rows(checked, source)
-
-
 def csv_scan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid review records as typed rows; comments keep commas, quotes and line breaks."""
-    return csv_scan(spark, data_dir, ORDER_REVIEWS)
+    checked = check_records(_records_of(spark, data_dir, ORDER_REVIEWS), (ORDER_REVIEWS,))
+    return accepted_rows(checked, ORDER_REVIEWS)
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,27 @@
-"""Reading and writing CSV files without losing their order or changing their values."""
+"""Reading and writing CSV files without losing their order or changing their values.
+
+Spark's own reader can split a file or accept quoted line breaks, but not both, and it silently
+repairs broken quoting. Here files are read as lines, in as many pieces as Spark likes. A line with
+an unpaired quote opens or closes a record that spans lines, so the number of such turns before a
+line says whether it lies inside one. Only those lines are shuffled.
+"""
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from itertools import groupby
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from martwright.functions.csv_text import split_record, token_as_null
-from martwright.operators.grouping import summarize, with_group_measures
-from martwright.operators.ordered import running_count, running_sum, scan
+from martwright.functions import column_named
+from martwright.functions.csv_text import parse_exported, split_record, token_as_null
+from martwright.operators.grouping import summarize
 from martwright.operators.reshape import literal_table, stack_columns
 from martwright.operators.type_inference import infer_types
-from martwright.sources.folders import Entry, Folder
-from martwright.sources.schemas import ROW_SEQ, TEXT
+from martwright.sources.folders import Folder
+from martwright.sources.schemas import ROW_SEQ
+from martwright.workspace import materialized
 
 # A header line, doubled quotes instead of backslash escapes, and no trimming.
 DIALECT = {
@@ -24,146 +31,162 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# The largest file that a single task may read from start to end.
-WHOLE_FILE_BYTES = 256 * 2**20
-# A longer record is taken for a stray quote, and fails the read before it can fill a task.
-MAX_RECORD_LINES = 1_000_000
-
-# A row's sequence number is where its piece of file starts, followed by its number in the task.
-_START_BITS = 30
-_ROW_BITS = 33
+_PIECE = ["file", "piece"]
+_IDS_PER_TASK = 2**33
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The rows of a CSV file, or of a folder of them in name order, typed and behind ``row_seq``.
 
     Columns are found by their header name. Without a ``schema``, all are read and their types are
-    inferred from all values. Null tokens become null. Byte-order marks, CRLF and quoted line breaks
-    are accepted; a line break inside a field may become LF.
-
-    A missing file or column raises at once. A record with the wrong number of fields, or a value
-    that does not fit its type, fails the job that reads it.
+    inferred from all values. Null tokens become null and blank lines are skipped. Byte-order marks,
+    CRLF and quoted line breaks are accepted. ``row_seq`` is the line on which the record starts,
+    counting on from one file to the next.
+
+    A missing file or column, differing headers and an unclosed quote raise at once. A stray quote
+    or a wrong number of fields fails any job that reads the rows, and a value that does not fit its
+    type any job that reads the column. None of this depends on the size of the files or of their
+    pieces.
     """
-    files = Folder(spark, path).entries()
-    if not files:
+    folder = Folder(spark, path)
+    lines = _lines(spark, path) if folder.exists() else None
+    pieces = _pieces(lines) if lines else []
+    if not pieces:
         raise FileNotFoundError(f"There is no CSV file at {path}.")
-    if any(entry.is_folder for entry in files):
+    if not folder.holds_directly(piece.file for piece in pieces):
         raise ValueError(f"{path} has sub-folders, so the order of its rows is not defined.")
-    header = spark.read.options(**DIALECT).csv(path).columns
+    header = _header(pieces, path)
     missing = [field.name for field in schema or [] if field.name not in header]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}; its header is {header}.")
 
-    # Spark's reader can split a file or accept quoted line breaks, but not both.
-    if all(file.size <= whole_file_bytes for file in files):
-        texts = _in_source_order(_read_fields(spark, path, header, multiline=True), files)
-    elif spark.read.text(path).where(_has_unpaired_quote("value")).isEmpty():
-        texts = _in_source_order(_read_fields(spark, path, header, multiline=False), files)
-    else:
-        texts = _fields_from_lines(_in_source_order(spark.read.text(path), files), header, path)
-
-    columns = dict(zip(header, _positional_names(header), strict=True))
+    # A header may hold any text at all, so the fields go by their position until they are typed.
+    columns = {name: f"_field_{index}" for index, name in enumerate(header)}
+    records = _records(lines, pieces, path)
+    texts = _fields(records, len(header), path).toDF(ROW_SEQ, *columns.values())
     schema = schema or _inferred_schema(texts, columns)
-    texts = texts.withColumns({column: token_as_null(column) for column in columns.values()})
     return texts.select(ROW_SEQ, *[_typed(columns[field.name], field, path) for field in schema])
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write ``rows`` to the new folder ``path`` as CSV, ordered by and without ``row_seq``."""
-    columns = [F.col(name).cast("string") for name in rows.columns if name != ROW_SEQ]
+    names = [name for name in rows.columns if name != ROW_SEQ]
+    columns = [column_named(name).cast("string").alias(name) for name in names]
     rows.orderBy(ROW_SEQ).select(*columns).write.options(**DIALECT).csv(path)
 
 
-def _positional_names(header: Sequence[str]) -> list[str]:
-    """What the fields are called until they are typed; a header may hold any text at all."""
-    return [f"_field_{index}" for index in range(len(header))]
-
-
-def _read_fields(
-    spark: SparkSession, path: str, header: Sequence[str], multiline: bool
-) -> DataFrame:
-    all_text = StructType([StructField(name, TEXT) for name in header])
-    reader = spark.read.schema(all_text).options(**DIALECT)
-    fields = reader.csv(path, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
-    return fields.toDF(*_positional_names(header))
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its ``file`` and ``piece``, and the rows and turns its task read before it.
 
-
-def _in_source_order(scanned: DataFrame, files: Sequence[Entry]) -> DataFrame:
-    """Add ``_file`` and ``row_seq`` to a file scan, without a shuffle or a second pass.
-
-    Spark hands pieces of files to tasks in no particular order, but each piece is read front to
-    back. The files are therefore laid end to end and a piece is ranked by where it starts.
+    They are stored, because another scan might cut the files elsewhere.
     """
-    unit = sum(file.size for file in files) // 2 ** (_START_BITS - 1) + 1
-    ends = list(accumulate(file.size // unit + 1 for file in files))
-    in_urls = (url.rpartition("/")[2] for url in scanned.inputFiles())
-    escaped = {unquote(name): name for name in in_urls}
-    starts = literal_table(
-        scanned.sparkSession,
-        _file=[escaped.get(file.name, file.name) for file in files],
-        _file_start=[0, *ends[:-1]],
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    lines = lines.select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("piece"),
+        (n_quotes % 2).alias("turn"),
+        F.monotonically_increasing_id().alias("rows_before"),
     )
-    located = scanned.withColumns(
-        {
-            "_file": F.col("_metadata.file_name"),
-            "_piece_start": F.expr(f"_metadata.file_block_start div {unit}"),
-            "_row": F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1),
-        }
+    # An id advances only when it is evaluated, so each branch counts its own kind of line.
+    turns_before = F.when(F.col("turn") == 1, F.monotonically_increasing_id() % _IDS_PER_TASK)
+    turns_before = turns_before.otherwise(F.col("rows_before") - F.monotonically_increasing_id())
+    return materialized(lines.withColumn("turns_before", turns_before))
+
+
+def _pieces(lines: DataFrame) -> list[Row]:
+    """A summary of each piece, in source order. There are no more than the splits Spark planned."""
+    pieces = summarize(
+        lines,
+        _PIECE,
+        first_row=F.min("rows_before"),
+        first_turn=F.min("turns_before"),
+        n_lines=F.count("*"),
+        n_turns=F.sum("turn"),
+    )
+    pieces = materialized(pieces)
+    openings = F.broadcast(pieces.where(F.col("piece") == 0).select("first_row"))
+    first_lines = lines.join(openings, F.col("rows_before") == F.col("first_row"))
+    header = split_record(_without_line_end(F.regexp_replace("value", "^\ufeff", "")))
+    headers = first_lines.select("first_row", header.alias("header"))
+    found = pieces.join(headers, "first_row", "left").collect()
+    return sorted(found, key=lambda piece: (unquote(piece.file), piece.piece))
+
+
+def _header(pieces: Sequence[Row], path: str) -> list[str]:
+    header = pieces[0].header
+    if header is None or len({name.lower() for name in [ROW_SEQ, *header]}) <= len(header):
+        raise ValueError(f"The header of {path} is malformed, repeats a name or uses {ROW_SEQ}.")
+    for piece in pieces:
+        if piece.piece == 0 and piece.header != header:
+            raise ValueError(f"{unquote(piece.file)} has the header {piece.header}, not {header}.")
+    return header
+
+
+def _records(lines: DataFrame, pieces: Sequence[Row], path: str) -> DataFrame:
+    """``row_seq`` and the whole text of every record but the headers."""
+    placements, n_lines, n_turns = [], 0, 0
+    for file, its_pieces in groupby(pieces, key=lambda piece: piece.file):
+        for piece in its_pieces:
+            shifts = (n_lines + 1 - piece.first_row, n_turns - piece.first_turn)
+            placements.append((file, piece.piece, piece.first_row + (piece.piece == 0), *shifts))
+            n_lines, n_turns = n_lines + piece.n_lines, n_turns + piece.n_turns
+        if n_turns % 2:
+            raise ValueError(f"{unquote(file)} has an unclosed quote.")
+    names = [*_PIECE, "first_record", "row_shift", "turn_shift"]
+    placed = literal_table(lines.sparkSession, **dict(zip(names, zip(*placements))))
+    lines = lines.join(F.broadcast(placed), _PIECE).where("rows_before >= first_record")
+    lines = lines.select(
+        (F.col("rows_before") + F.col("row_shift")).alias(ROW_SEQ),
+        (F.col("turns_before") + F.col("turn_shift")).alias("turns_before"),
+        "turn",
+        "value",
     )
-    row_seq = F.shiftleft(F.col("_file_start") + F.col("_piece_start"), _ROW_BITS) + F.col("_row")
-    located = located.join(starts, "_file")
-    return located.withColumn(ROW_SEQ, row_seq).drop("_file_start", "_piece_start", "_row")
-
 
-def _has_unpaired_quote(line: str) -> Column:
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    is_fragment = (F.col("turn") == 1) | (F.col("turns_before") % 2 == 1)
+    records = lines.where(~is_fragment).select(ROW_SEQ, "value")
+    if n_turns:
+        records = records.union(_rejoined(lines.where(is_fragment), path))
+    return records.withColumn("value", _without_line_end(F.col("value"))).where("value != ''")
 
 
-def _fields_from_lines(lines: DataFrame, header: Sequence[str], path: str) -> DataFrame:
-    """Parse files that are too large for one task although their records span lines.
+def _rejoined(fragments: DataFrame, path: str) -> DataFrame:
+    """``row_seq`` and the whole ``value`` of each record that spans lines.
 
-    A line with an unpaired quote either opens such a record or closes it, in turn. Counting those
-    lines through the file thus tells which lines belong together.
+    Each line must be well formed once its open quotes are closed. Two stray quotes therefore fail
+    before the lines between them are gathered.
     """
-    lines = scan(
-        lines.withColumn("_unpaired", _has_unpaired_quote("value")),
-        ["_file"],
-        [ROW_SEQ],
-        _line=running_count(),
-        _turns=running_sum(F.col("_unpaired").cast("int")),
-    ).where(F.col("_line") > 1)
-    is_fragment = F.col("_unpaired") | (F.col("_turns") % 2 == 1)
-    whole = lines.where(~is_fragment & (F.col("value") != "")).select(ROW_SEQ, "value")
-    records = whole.union(_rejoined(lines.where(is_fragment), path))
-
-    fields = F.col("_fields")
-    malformed = F.raise_error(F.concat(F.lit(f"{path} has a malformed record: "), "value"))
-    return (
-        records.withColumn("_fields", split_record("value"))
-        .withColumn("_fields", F.when(F.size(fields) == len(header), fields).otherwise(malformed))
-        .select(ROW_SEQ, *[fields[index] for index in range(len(header))])
-        .toDF(ROW_SEQ, *_positional_names(header))
-    )
-
-
-def _rejoined(fragments: DataFrame, path: str) -> DataFrame:
-    """``row_seq`` and the whole ``value`` of each record that spans lines."""
-    record = ["_file", "_record"]
-    fragments = fragments.withColumn("_record", F.ceil(F.col("_turns") / 2))
-    fragments = with_group_measures(fragments, record, _n_lines=F.count("*"))
-    closes = F.assert_true(F.col("_n_lines") <= MAX_RECORD_LINES, f"{path} has an unclosed quote.")
+    opening = F.repeat(F.lit('"'), (F.col("turns_before") % 2).cast("int"))
+    closing = F.repeat(F.lit('"'), ((F.col("turns_before") + F.col("turn")) % 2).cast("int"))
+    is_sound = split_record(_without_line_end(F.concat(opening, "value", closing))).isNotNull()
     lines = F.sort_array(F.collect_list(F.struct(ROW_SEQ, "value")))["value"]
     return summarize(
-        fragments.where(closes.isNull()),
-        record,
+        fragments.where(_or_malformed(is_sound, path)),
+        [F.shiftright("turns_before", 1).alias("record")],
         row_seq=F.min(ROW_SEQ),
         value=F.array_join(lines, "\n"),
-    ).drop(*record)
+    ).drop("record")
+
+
+def _fields(records: DataFrame, width: int, path: str) -> DataFrame:
+    """``row_seq`` and one column of text per field, with null tokens as null."""
+    # Filters cannot be pushed through a generator, so the check reuses the split.
+    split = records.withColumn("fields", F.explode(F.array(split_record("value"))))
+    checked = split.where(_or_malformed(F.size("fields") == width, path))
+    return checked.select(ROW_SEQ, *[token_as_null(F.get("fields", at)) for at in range(width)])
+
+
+def _or_malformed(is_sound: Column, path: str) -> Column:
+    """A condition that holds or raises. As a filter it applies whichever columns are then used."""
+    complaint = F.format_string(
+        "%s has a malformed record in line %d: %.200s", F.lit(path), ROW_SEQ, "value"
+    )
+    return F.assert_true(is_sound, complaint).isNull()
+
+
+def _without_line_end(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def _inferred_schema(texts: DataFrame, columns: Mapping[str, str]) -> StructType:
@@ -176,11 +199,9 @@ def _inferred_schema(texts: DataFrame, columns: Mapping[str, str]) -> StructType
 
 
 def _typed(column: str, field: StructField, path: str) -> Column:
-    text = F.col(column)
-    if field.dataType == TEXT:
-        return text.alias(field.name)
     complaint = f"{path}: column {field.name} holds no valid {field.dataType.simpleString()}: "
-    value = F.coalesce(
-        text.try_cast(field.dataType), F.raise_error(F.concat(F.lit(complaint), text))
+    invalid = F.raise_error(
+        F.format_string("%s%.200s in line %d", F.lit(complaint), column, ROW_SEQ)
     )
-    return F.when(text.isNotNull(), value).alias(field.name)
+    value = F.coalesce(parse_exported(column, field.dataType), invalid)
+    return F.when(F.isnotnull(column), value).alias(field.name)

@@ -23,7 +23,7 @@ def load_sources(
     ``orders.csv``, ``raw_orders``, ``orders.csv.gz`` and ``shop_orders_dataset.csv`` all supply
     ``raw_orders``. A missing or ambiguous export raises before anything is read.
     """
-    entries = [entry.name for entry in Folder(spark, input_dir).entries()]
+    entries = Folder(spark, input_dir).names()
     paths = {name: _find_export(input_dir, entries, name) for name in names}
     tables = map_concurrently(
         spark, lambda name: read_csv(spark, paths[name], SOURCE_SCHEMAS[name]), names

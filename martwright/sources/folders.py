@@ -1,19 +1,12 @@
 """Listings and small text files on whichever file system Spark is configured to reach."""
 
 import uuid
-from typing import NamedTuple
+from collections.abc import Iterable
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    """A file or sub-folder."""
-
-    name: str
-    size: int
-    is_folder: bool
-
-
 class Folder:
     """A folder behind Hadoop's file system API. Nothing here replaces or deletes a file."""
 
@@ -23,18 +16,23 @@ class Folder:
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def entries(self) -> list[Entry]:
-        """What the folder holds, by name, without the hidden entries that Spark also skips.
+    def exists(self) -> bool:
+        """Whether there is a folder or a file at the path."""
+        return self._system.exists(self._path)
+
+    def names(self) -> list[str]:
+        """What the folder holds, sorted, without the hidden entries that Spark also skips.
 
-        A missing folder holds nothing, and a file holds itself.
+        A missing folder holds nothing.
         """
-        if not self._system.exists(self._path):
-            return []
-        listed = (
-            Entry(status.getPath().getName(), status.getLen(), status.isDirectory())
-            for status in self._system.listStatus(self._path)
-        )
-        return sorted(entry for entry in listed if not entry.name.startswith(("_", ".")))
+        listed = self._system.listStatus(self._path) if self.exists() else []
+        names = (status.getPath().getName() for status in listed)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def holds_directly(self, urls: Iterable[str]) -> bool:
+        """Whether none of the files at ``urls``, all at or below the path, lies in a sub-folder."""
+        depth = self._system.makeQualified(self._path).depth()
+        return all(urlsplit(url).path.count("/") <= depth + 1 for url in urls)
 
     def size(self) -> int:
         """The bytes in the folder and all its sub-folders."""

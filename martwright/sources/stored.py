@@ -16,7 +16,7 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,7 @@ from martwright.sources.folders import Folder
 
 # How Spark names the folder of the rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_KEY_HASH = "_key_hash"
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class Version:
 
     number: int
     schema: dict
-    # The arguments that a subclass needs to read the table: its keys or its partition column.
+    # What a subclass needs to read the table: its keys or its partition column.
     layout: dict
     # Relative to the table's data folder. In a keyed table, later ones take precedence.
     folders: list[str]
@@ -54,10 +55,10 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self._versions = Folder(spark, f"{path}/versions")
-        published = self._versions.entries()
+        published = self._versions.names()
         self.version: Version | None = None
         if published:
-            self.version = Version(**json.loads(self._versions.read_text(published[-1].name)))
+            self.version = Version(**json.loads(self._versions.read_text(published[-1])))
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -94,8 +95,8 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """The data folders that only earlier versions, or unfinished writes, use."""
         used = {folder.partition("/")[0] for folder in self._folders}
-        written = Folder(self.spark, f"{self.path}/data").entries()
-        return [self._locate(entry.name) for entry in written if entry.name not in used]
+        written = Folder(self.spark, f"{self.path}/data").names()
+        return [self._locate(name) for name in written if name not in used]
 
     @property
     def _layout(self) -> dict:
@@ -149,27 +150,71 @@ class StoredTable:
         self.version = version
 
 
-class KeyedTable(StoredTable):
-    """A table in which new rows supersede all stored rows of the same key.
+class IndexedTable(StoredTable):
+    """A table from which the rows of a few keys can be read without reading the rest.
 
-    An upsert writes only the changed rows, and reading lays them over the base.
+    Rows are stored in the order of a hash of their keys. Parquet's statistics and dictionaries then
+    rule out every row group that holds none of the hashes asked for.
     """
 
+    hash_bits = 16
+    row_group_bytes = 8 << 20
+
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         super().__init__(spark, path)
         self.keys = list(keys)
+        if self.version and self.version.layout != self._layout:
+            raise ValueError(f"{path} is laid out as {self.version.layout}, not as {self._layout}.")
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted``, null being a key like any other."""
+        if not self._folders:
+            return self.read()
+        keys = wanted.select(*[F.col(key).cast(self._schema[key].dataType) for key in self.keys])
+        # There are only 2 ** hash_bits hashes, so they may be collected.
+        hashes = keys.select(self._key_hash()).distinct().toArrow()[0].to_pylist()
+        near = F.expr(f"{_KEY_HASH} IN ({', '.join(map(str, hashes or [-1]))})")
+        # Where most row groups would pass anyway, the filter costs more than it saves.
+        rows = self._read(self._folders, near if 16 * len(hashes) < 2**self.hash_bits else None)
+        return having_match(rows, keys.distinct(), self.keys, match_nulls=True)
+
+    @property
+    def _layout(self) -> dict:
+        return {"hashed": self.keys}
+
+    def _key_hash(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(2**self.hash_bits)).cast("int")
+
+    def _read(self, folders: Sequence[str], hash_filter: Column | None = None) -> DataFrame:
+        reader = self.spark.read.schema(self._schema.add(_KEY_HASH, "integer"))
+        rows = reader.parquet(*map(self._locate, folders))
+        return (rows if hash_filter is None else rows.where(hash_filter)).drop(_KEY_HASH)
+
+    def _rewrite(self, folders: Sequence[str]) -> list[str]:
+        return self._write(self._read(folders))
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        folder = uuid.uuid4().hex
+        # Rebalancing gathers each hash in one file, but spreads that of a hot key over several.
+        hashed = rows.withColumn(_KEY_HASH, self._key_hash()).hint("rebalance", _KEY_HASH)
+        writer = hashed.sortWithinPartitions(_KEY_HASH).write
+        writer.option("parquet.block.size", self.row_group_bytes).parquet(self._locate(folder))
+        return [folder]
+
+
+class KeyedTable(IndexedTable):
+    """A table in which new rows supersede all stored rows of the same key.
+
+    An upsert writes only the changed rows, and reading lays them over the base.
+    """
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Let ``rows`` replace the stored rows of their keys; a held micro-batch is skipped."""
         self.append(rows, batch)
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the distinct ``keys``. A few cost a scan but no large shuffle."""
-        return having_match(self.read(), keys.select(*self.keys), self.keys, match_nulls=True)
-
     @property
     def _layout(self) -> dict:
-        return {"keys": self.keys}
+        return super()._layout | {"keys": self.keys}
 
     def _compact(self) -> None:
         """Fold the layers of changes into one, or into the base once they rival its size."""
@@ -179,12 +224,12 @@ class KeyedTable(StoredTable):
         else:
             self._publish(self._schema, [base, *self._rewrite(changes)])
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
+    def _read(self, folders: Sequence[str], hash_filter: Column | None = None) -> DataFrame:
         read_plain = super()._read
         if len(folders) == 1:
-            return read_plain(folders)
+            return read_plain(folders, hash_filter)
         layers = [
-            read_plain([folder]).withColumn("_layer", F.lit(depth))
+            read_plain([folder], hash_filter).withColumn("_layer", F.lit(depth))
             for depth, folder in enumerate(folders)
         ]
         changed = summarize(union_all(layers[1:]), self.keys, _top_layer=F.max("_layer"))
@@ -245,8 +290,7 @@ class PartitionedTable(StoredTable):
         # Rebalancing spreads a hot partition over many files and gives a quiet one a single file.
         balanced = rows.hint("rebalance", self.column)
         balanced.write.partitionBy(self.column).parquet(self._locate(write))
-        partitions = Folder(self.spark, self._locate(write)).entries()
-        return [f"{write}/{partition.name}" for partition in partitions]
+        return [f"{write}/{name}" for name in Folder(self.spark, self._locate(write)).names()]
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -254,7 +298,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     table = StoredTable(spark, path)
     layout = table.version.layout if table.version else {}
     if "keys" in layout:
-        table = KeyedTable(spark, path, **layout)
+        table = KeyedTable(spark, path, layout["keys"])
     elif "column" in layout:
         table = PartitionedTable(spark, path, **layout)
     return table.read()

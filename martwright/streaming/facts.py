@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.concurrency import map_concurrently
 from martwright.functions.times import SECONDS_PER_DAY, hours_between, seconds_between
-from martwright.operators.joins import having_match, pair_up, with_placeholders
+from martwright.operators.joins import pair_up, with_placeholders
 from martwright.operators.reshape import drop_nulls, union_all
 from martwright.plans.model.tables import SURROGATE_KEYS, key_map, with_key
 from martwright.sources.raw_tables import RawTables
@@ -19,7 +19,7 @@ from martwright.sources.schemas import (
     PURCHASED_AT,
     ROW_SEQ,
 )
-from martwright.sources.stored import StoredTable, store_tables
+from martwright.sources.stored import IndexedTable, StoredTable
 from martwright.streaming.runner import DEFAULT_OPTIONS, StreamOptions, arrivals, run_stream
 from martwright.workspace import checkpointed
 
@@ -36,37 +36,41 @@ def append_item_facts(
 ) -> DataFrame:
     """Append arriving items to ``fact_items``, with their order and their three dimension keys.
 
-    Orders and dimensions come from the raw tables in ``data_dir``. The keys are worked out and
-    stored once, before the stream starts.
+    Orders and dimensions come from the raw tables in ``data_dir``. Their keys are worked out and
+    stored once, before the stream starts, so that a batch reads only the rows that it names.
     """
     raw = RawTables.at(spark, data_dir)
-    sources = {"customer": raw.customers, "seller": raw.sellers, "product": raw.products}
-    key_maps = {entity: key_map(source, entity) for entity, source in sources.items()}
-    key_maps = store_tables(spark, f"{output_dir}/key_maps", key_maps)
     orders = raw.orders.withColumnRenamed(ROW_SEQ, "order_row_seq")
     orders = orders.select("order_row_seq", "order_id", "customer_id", "order_status", PURCHASED_AT)
+    orders = with_key(orders, key_map(raw.customers, "customer"), "customer")
+    contents = {
+        "order": orders.drop("customer_id"),
+        "seller": key_map(raw.sellers, "seller"),
+        "product": key_map(raw.products, "product"),
+    }
+    standing = {
+        name: IndexedTable(spark, f"{output_dir}/key_maps/{name}", [f"{name}_id"])
+        for name in contents
+    }
+    map_concurrently(spark, lambda name: standing[name].replace(contents[name]), standing)
 
     items = arrivals(spark, inbox, ORDER_ITEMS, options)
     table = StoredTable(spark, f"{output_dir}/fact_items")
-    table.declare(_item_facts(items, orders, key_maps).schema)
+    table.declare(_item_facts(items, contents).schema)
 
     def store_batch(new_items: DataFrame, batch: int) -> None:
-        their_orders = checkpointed(_needed_by(new_items, orders, "order_id"))
-        their_orders = with_placeholders(their_orders, new_items, "order_id")
-        users = {"customer": their_orders, "seller": new_items, "product": new_items}
-        their_keys = {name: _needed_by(users[name], key_maps[name], f"{name}_id") for name in users}
-        table.append(_item_facts(new_items, their_orders, their_keys), batch)
+        found = map_concurrently(spark, lambda name: standing[name].rows_for(new_items), standing)
+        named = dict(zip(standing, found, strict=True))
+        named["order"] = with_placeholders(checkpointed(named["order"]), new_items, "order_id")
+        table.append(_item_facts(new_items, named), batch)
 
     run_stream(items, store_batch, f"{table.path}/progress", options)
     return table.read()
 
 
-def _item_facts(
-    items: DataFrame, orders: DataFrame, key_maps: Mapping[str, DataFrame]
-) -> DataFrame:
-    orders = with_key(orders, key_maps["customer"], "customer")
-    items = with_key(with_key(items, key_maps["seller"], "seller"), key_maps["product"], "product")
-    return pair_up(items, orders, "order_id", match_nulls=True).select(
+def _item_facts(items: DataFrame, standing: Mapping[str, DataFrame]) -> DataFrame:
+    items = with_key(with_key(items, standing["seller"], "seller"), standing["product"], "product")
+    return pair_up(items, standing["order"], "order_id", match_nulls=True).select(
         F.col(ROW_SEQ).alias("item_row_seq"),
         "order_row_seq",
         "order_id",
@@ -79,15 +83,6 @@ def _item_facts(
     )
 
 
-def _needed_by(rows: DataFrame, standing: DataFrame, key: str) -> DataFrame:
-    """The part of a ``standing`` table that a batch refers to.
-
-    An outer join cannot broadcast the batch and would shuffle the whole table every time. This
-    semi-join can, so a small batch costs the table only a scan.
-    """
-    return having_match(standing, rows.select(key).distinct(), key, match_nulls=True)
-
-
 def match_reviews_to_orders(
     spark: SparkSession,
     order_inbox: str,
@@ -99,7 +94,8 @@ def match_reviews_to_orders(
 
     Either may arrive first, however late, so neither side can ever be forgotten. They are therefore
     kept as narrow tables instead of join state, which also lets Spark split a hot order. A pair is
-    made in the batch that brings its later half.
+    made in the batch that brings its later half, which reads only the stored rows of its own
+    orders.
     """
     orders = arrivals(spark, order_inbox, ORDERS, options)
     orders = drop_nulls(orders, "order_id", PURCHASED_AT).select(
@@ -111,8 +107,8 @@ def match_reviews_to_orders(
     )
 
     matches = StoredTable(spark, f"{output_dir}/matched_reviews")
-    seen_orders = StoredTable(spark, f"{output_dir}/seen_orders")
-    seen_reviews = StoredTable(spark, f"{output_dir}/seen_reviews")
+    seen_orders = IndexedTable(spark, f"{output_dir}/seen_orders", ["order_id"])
+    seen_reviews = IndexedTable(spark, f"{output_dir}/seen_reviews", ["order_id"])
     matches.declare(_feedback(orders, reviews).schema)
     seen_orders.declare(orders.schema)
     seen_reviews.declare(reviews.schema)
@@ -120,9 +116,10 @@ def match_reviews_to_orders(
     def store_batch(rows: DataFrame, batch: int) -> None:
         new_orders = drop_nulls(rows, "order_row_seq").select(*orders.columns)
         new_reviews = drop_nulls(rows, "review_row_seq").select(*reviews.columns)
-        for_new_orders = _feedback(new_orders, seen_reviews.read().union(new_reviews))
+        for_new_orders = _feedback(new_orders, seen_reviews.rows_for(new_orders).union(new_reviews))
+        for_old_orders = _feedback(seen_orders.rows_for(new_reviews), new_reviews)
         # The matches go first, so that whenever they are made the sides hold earlier batches only.
-        matches.append(for_new_orders.union(_feedback(seen_orders.read(), new_reviews)), batch)
+        matches.append(for_new_orders.union(for_old_orders), batch)
         sides = {seen_orders: new_orders, seen_reviews: new_reviews}
         map_concurrently(spark, lambda side: side.append(sides[side], batch), sides)
 

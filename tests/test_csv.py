@@ -4,6 +4,7 @@ import csv
 import gzip
 import random
 from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -11,31 +12,33 @@ from pyspark.sql.types import StructType
 
 from martwright.functions.csv_text import NULL_TOKENS
 from martwright.plans.ingest import records
-from martwright.sources.csv_files import MAX_RECORD_LINES, read_csv, write_csv
+from martwright.sources.csv_files import read_csv, write_csv
 from martwright.sources.csv_records import RecordTables
 from martwright.sources.exports import load_sources
 from martwright.sources.raw_tables import RawTables
 from martwright.sources.schemas import ORDERS, SELLERS, TRANSLATION
-from tests.support import frame, rows_of, write_tables
+from tests.support import AS_IF_LARGE, final_plan, frame, plan_metric, rows_of, write_tables
 
 
-def read(spark, path: Path, ddl: str | None = None, **options) -> list[tuple]:
+def read(spark, path: Path, ddl: str | None = None) -> list[tuple]:
     """The rows of the CSV at ``path`` in the order of their ``row_seq``, which must be unique."""
-    rows = rows_of(read_csv(spark, str(path), ddl and StructType.fromDDL(ddl), **options))
+    rows = rows_of(read_csv(spark, str(path), ddl and StructType.fromDDL(ddl)))
     assert len({row[0] for row in rows}) == len(rows)
     return [row[1:] for row in rows]
 
 
-@pytest.fixture
-def splitting_spark(large_spark):
-    """A session that cuts even small files into many pieces."""
-    large_spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    yield large_spark
-    large_spark.conf.unset("spark.sql.files.maxPartitionBytes")
+@pytest.fixture(params=["128m", "701", "23"], ids=["whole", "in pieces", "in scraps"])
+def splitting_spark(request, large_spark):
+    """A session that reads files whole, or cuts even small ones into many pieces."""
+    session = large_spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.files.maxPartitionBytes", request.param)
+    session.conf.set("spark.sql.files.maxPartitionNum", "7")
+    return session
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10_000, 0], ids=["whole", "split"])
-def test_the_dialect(large_spark, tmp_path, whole_file_bytes):
+def test_the_dialect(splitting_spark, tmp_path):
     path = tmp_path / "odd name+é%.csv"
     lines = [
         '\ufeff"zip",note,ignored,at',
@@ -45,8 +48,8 @@ def test_the_dialect(large_spark, tmp_path, whole_file_bytes):
     ]
     path.write_bytes("\r\n".join(lines).encode())
     ddl = "note string, zip bigint, at timestamp_ntz"
-    assert read(large_spark, path, ddl, whole_file_bytes=whole_file_bytes) == [
-        ('a, "b"\nc', 1037, datetime(2017, 10, 15, 0, 30)),
+    assert read(splitting_spark, path, ddl) == [
+        ('a, "b"\r\nc', 1037, datetime(2017, 10, 15, 0, 30)),
         (None, None, None),
         (" back\\ ", None, None),
     ]
@@ -60,14 +63,69 @@ def test_split_files_keep_their_order_and_records(splitting_spark, tmp_path, lin
     for name, part in {"a.csv": rows[:50], "b.csv": rows[50:500], "c.csv": rows[500:]}.items():
         with open(tmp_path / name, "w", newline="") as file:
             csv.writer(file).writerows([("n", "note"), *part])
-    assert read(splitting_spark, tmp_path, "n bigint, note string", whole_file_bytes=0) == rows
+    assert read(splitting_spark, tmp_path, "n bigint, note string") == rows
 
 
-def test_a_stray_quote_fails_before_it_swallows_a_split_file(spark, tmp_path):
-    path = tmp_path / "stray.csv"
-    path.write_text('note\n5" nail\n' + "x\n" * MAX_RECORD_LINES)
-    with pytest.raises(Exception, match="has an unclosed quote"):
-        read(spark, path, "note string", whole_file_bytes=0)
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ('1,"open', "has an unclosed quote"),
+        ('1,tv 32" ok', "has an unclosed quote"),
+        ('1,tv 32" ok\n2,between\n3,tv 40" ok', "malformed record in line [35]"),
+        ('1,"ab"cd', "malformed record in line 3"),
+        ("1,too,many", "malformed record in line 3"),
+        ("1", "malformed record in line 3"),
+    ],
+)
+def test_malformed_records_fail_alike_in_pieces_of_any_size(
+    splitting_spark, tmp_path, line, complaint
+):
+    path = tmp_path / "malformed.csv"
+    path.write_text(f"n,note\n0,fine\n{line}\n" + "9,fine\n" * 200)
+    with pytest.raises(Exception, match=complaint):
+        read_csv(splitting_spark, str(path), StructType.fromDDL("n bigint")).count()
+
+
+def test_only_the_lines_of_records_that_span_several_are_shuffled(large_spark, tmp_path):
+    for name, last_record, n_shuffles in [("plain.csv", '"a,b"', 0), ("spanning.csv", '"a\nb"', 1)]:
+        (tmp_path / name).write_text("note\n" + "complete\n" * 100 + last_record)
+        rows = read_csv(large_spark, str(tmp_path / name), StructType.fromDDL("note string"))
+        assert len(rows.collect()) == 101
+        assert final_plan(rows).count("Exchange hashpartitioning") == n_shuffles
+        assert plan_metric(rows, "Exchange", "shuffleRecordsWritten") == n_shuffles
+
+
+def test_the_extremes_of_each_type_read_back_unchanged(spark, tmp_path):
+    rows = [(2**63 - 1, float("inf"), Decimal("9" * 16 + ".99")), (-(2**63), -1e-300, Decimal(0))]
+    ddl = "n bigint, x double, `unit.price` decimal(18,2)"
+    numbered = frame(spark, f"row_seq bigint, {ddl}", [(n, *row) for n, row in enumerate(rows)])
+    write_csv(numbered, f"{tmp_path}/out")
+    assert read(spark, tmp_path / "out", ddl) == rows
+
+
+@pytest.mark.parametrize(
+    ("data_type", "text"),
+    [
+        ("decimal(18,2)", "1.005"),
+        ("bigint", '" 5 "'),
+        ("bigint", "9" * 19),
+        ("double", "1.5d"),
+        ("timestamp_ntz", "2018"),
+        ("timestamp_ntz", "2018-03-04T10:00:00-03:00"),
+        ("date", "2018-03"),
+    ],
+)
+def test_values_are_never_rounded_trimmed_or_completed(spark, tmp_path, data_type, text):
+    (tmp_path / "value.csv").write_text(f"x\n{text}\n")
+    with pytest.raises(Exception, match="column x holds no valid"):
+        read(spark, tmp_path, f"x {data_type}")
+
+
+def test_files_of_one_export_must_share_their_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
+    (tmp_path / "b.csv").write_text("y,x\n2,1\n")
+    with pytest.raises(ValueError, match="b.csv has the header"):
+        read_csv(spark, str(tmp_path))
 
 
 def test_written_files_read_back_unchanged(large_spark, tmp_path):
@@ -109,7 +167,7 @@ def test_undeclared_types_are_inferred_from_all_values(spark, tmp_path):
         ("n,other\n1,x\n", "lacks the columns at"),
         ("n,at\n1,nope\n", "column at holds no valid timestamp_ntz: nope"),
         ("n,at\n1,2018-02-30 00:00:00\n", "column at holds no valid"),
-        ("n,at\n1,,too many\n", "MALFORMED_RECORD_IN_PARSING"),
+        ("n,at\n1,,too many\n", "malformed record in line 2: 1,,too many"),
     ],
 )
 def test_bad_files_fail_clearly(spark, tmp_path, content, complaint):

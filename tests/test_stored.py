@@ -5,8 +5,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.sources.stored import KeyedTable, PartitionedTable, StoredTable, read_table
-from tests.support import frame, rows_of
+from martwright.sources.stored import (
+    IndexedTable,
+    KeyedTable,
+    PartitionedTable,
+    StoredTable,
+    read_table,
+)
+from tests.support import frame, plan_metric, rows_of
 
 
 def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
@@ -87,3 +93,18 @@ def test_replacing_partitions_empties_some_and_leaves_the_files_of_others(spark,
     table.replace_partitions(moved, [february, march, None])
     assert rows_of(read_table(spark, str(tmp_path))) == [(january, 1), (march, 2), (march, 3)]
     assert table.read_partitions([january]).inputFiles() == untouched
+
+
+@pytest.mark.parametrize(("kind", "notes"), [(IndexedTable, ["new", "old"]), (KeyedTable, ["new"])])
+def test_a_few_keys_read_a_small_part_of_a_large_table(spark, tmp_path, kind, notes):
+    table = kind(spark, str(tmp_path), ["id"])
+    table.row_group_bytes = 1 << 16
+    table.replace(spark.range(1_000_000).withColumn("note", F.lit("old")))
+    table.append(frame(spark, "id bigint, note string", [(7, "new"), (None, "null")]))
+
+    few = table.rows_for(
+        frame(spark, "id int", [(7,), (7,), (None,), *[(-n,) for n in range(1, 12)]])
+    )
+    assert rows_of(few) == [(None, "null"), *[(7, note) for note in notes]]
+    assert plan_metric(few, "Scan parquet", "numOutputRows") < 150_000
+    assert table.rows_for(spark.range(8, 500_008)).count() == 500_000
