@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import lacking_match
+from martwright.operators.joins import having_match, lacking_match
 from martwright.operators.numbering import with_position
 from martwright.workspace import checkpointed
 
@@ -17,6 +17,8 @@ def issue_keys(
     one, in the order of the unique integer ``sequence``. Once the result is added to ``known``, the
     same candidates get nothing.
     """
-    newcomers = checkpointed(lacking_match(candidates, known.select(natural), natural))
+    # A semi-join can broadcast a small batch, whereas an anti-join would shuffle all known ids.
+    already_known = having_match(known.select(natural), candidates.select(natural), natural)
+    newcomers = checkpointed(lacking_match(candidates, already_known, natural))
     last_key = known.agg(F.zeroifnull(F.max(key))).scalar()
     return with_position(newcomers, sequence, key).withColumn(key, F.col(key) + last_key)

@@ -1,12 +1,16 @@
 """Change feeds, whose rows may come twice, late, or tied in time."""
 
+from collections.abc import Callable
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.grouping import keep_last
+from martwright.sources.folders import Folder
 from martwright.sources.schemas import UPDATE_SEQ, UPDATED_AT
+from martwright.sources.stored import StoredTable
+from martwright.workspace import materialized
 
 # A backlog is worked off in this many batches, each of which is stored before the next begins.
 BATCHES = 2
@@ -14,12 +18,33 @@ BATCHES = 2
 
 def in_batches(rows: DataFrame, sequence: str, n_batches: int) -> list[DataFrame]:
     """``rows`` in at most ``n_batches`` consecutive, equally wide ranges of ``sequence``."""
+    ranges = _ranges(rows, sequence, n_batches)
+    return [rows.where(F.col(sequence).between(first, last)) for first, last in ranges]
+
+
+def follow_feed(
+    feed: DataFrame, table: StoredTable, n_batches: int, apply: Callable[[DataFrame], None]
+) -> None:
+    """``apply`` the updates that have arrived since the last that ``table`` got, batch by batch.
+
+    The position is recorded after each batch. A stop in between repeats that batch, which ``apply``
+    must tolerate. Batches are stored first, so that Spark knows when one is small enough to
+    broadcast.
+    """
+    positions = Folder(table.spark, f"{table.path}/feed_positions")
+    if reached := positions.names():
+        feed = feed.where(F.col(UPDATE_SEQ) > max(map(int, reached)))
+    for first, last in _ranges(feed, UPDATE_SEQ, n_batches):
+        apply(materialized(feed.where(F.col(UPDATE_SEQ).between(first, last))))
+        positions.publish_text(str(last), "")
+
+
+def _ranges(rows: DataFrame, sequence: str, n_ranges: int) -> list[tuple[int, int]]:
     first, last = rows.agg(F.min(sequence), F.max(sequence)).first()
     if first is None:
         return []
-    cuts = {first + (last + 1 - first) * number // n_batches for number in range(n_batches + 1)}
-    ranges = pairwise(sorted(cuts))
-    return [rows.where(F.col(sequence).between(start, end - 1)) for start, end in ranges]
+    cuts = {first + (last + 1 - first) * number // n_ranges for number in range(n_ranges + 1)}
+    return [(start, end - 1) for start, end in pairwise(sorted(cuts))]
 
 
 def winning_updates(updates: DataFrame, key: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.concurrency import map_concurrently
 from martwright.operators.grouping import keep_first, summarize_known
-from martwright.operators.joins import lookup, pair_up
+from martwright.operators.joins import having_match, lookup, pair_up
 from martwright.operators.numbering import with_position
 from martwright.operators.reshape import drop_nulls, union_all
 from martwright.operators.surrogate_keys import issue_keys
@@ -14,8 +14,8 @@ from martwright.plans.incremental.feeds import BATCHES, in_batches
 from martwright.plans.model.tables import key_map
 from martwright.sources.raw_tables import RawTables
 from martwright.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, ROW_SEQ, SELLERS
-from martwright.sources.stored import StoredTable
-from martwright.workspace import checkpointed, output_folder
+from martwright.sources.stored import KeyedTable, StoredTable
+from martwright.workspace import checkpointed, materialized, output_folder
 
 # For each dimension, its own source and the table that refers to it.
 DIMENSION_TABLES = {
@@ -55,7 +55,7 @@ def extend_key_map(stored: StoredTable, rows: DataFrame, natural: str, key: str)
     """Append the first row of each non-null ``natural`` id that has no ``key`` yet, with one."""
     candidates = keep_first(drop_nulls(rows, natural), [natural], ROW_SEQ)
     if stored.exists():
-        keyed = issue_keys(candidates, stored.read(), natural, key, ROW_SEQ)
+        keyed = issue_keys(materialized(candidates), stored.read(), natural, key, ROW_SEQ)
     else:
         keyed = with_position(candidates, ROW_SEQ, key)
     stored.append(keyed.drop(ROW_SEQ))
@@ -68,7 +68,7 @@ def inferred_members(
 
     The placeholders are appended, marked ``is_inferred``, to the stored ``<dimension>_key_map``.
     Returns those whose dimension row has not arrived yet, with the number of rows that use each.
-    When it does arrive, the id keeps its key.
+    When it does arrive, the id keeps its key and loses the mark.
     """
     raw = RawTables.at(spark, data_dir)
     folder = output_folder(spark, output_dir, "key-maps")
@@ -76,12 +76,15 @@ def inferred_members(
     def placeholders(dimension: str) -> DataFrame:
         source, user = (raw[name] for name in DIMENSION_TABLES[dimension])
         natural = f"{dimension}_id"
-        stored = StoredTable(spark, f"{folder}/{dimension}_key_map")
+        stored = KeyedTable(spark, f"{folder}/{dimension}_key_map", [natural])
         if not stored.exists():
             stored.replace(key_map(source, dimension).withColumn("is_inferred", F.lit(False)))
         else:
             members = source.select(ROW_SEQ, natural, F.lit(False).alias("is_inferred"))
             extend_key_map(stored, members, natural, f"{dimension}_key")
+            waiting = stored.read().where("is_inferred")
+            arrived = having_match(waiting, source.select(natural).distinct(), natural)
+            stored.upsert(arrived.withColumn("is_inferred", F.lit(False)))
 
         used = summarize_known(user, [natural], row_seq=F.min(ROW_SEQ), n_references=F.count("*"))
         missing = checkpointed(used.join(source.select(natural).distinct(), natural, "left_anti"))

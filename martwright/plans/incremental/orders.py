@@ -1,24 +1,37 @@
 """Applying the feed of order changes to the current orders and to the monthly item fact."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from martwright.functions.numbers import money_sum
 from martwright.functions.times import month_of
 from martwright.operators.grouping import summarize
 from martwright.operators.joins import having_match, lookup, pair_up
+from martwright.operators.ordered import previous, scan
+from martwright.operators.reshape import drop_nulls
 from martwright.plans import entities
 from martwright.plans.incremental.feeds import (
     BATCHES,
     as_never_updated,
-    in_batches,
+    follow_feed,
     revision,
     winning_updates,
 )
 from martwright.sources.raw_tables import RawTables
-from martwright.sources.schemas import ORDERS, PURCHASED_AT, SOURCE_SCHEMAS, UPDATE_SEQ, UPDATED_AT
+from martwright.sources.schemas import (
+    ORDERS,
+    PURCHASED_AT,
+    SOURCE_SCHEMAS,
+    TEXT,
+    TIME,
+    UPDATE_SEQ,
+    UPDATED_AT,
+)
 from martwright.sources.stored import KeyedTable, PartitionedTable
-from martwright.workspace import checkpointed, output_folder
+from martwright.workspace import materialized, output_folder
 
 ORDER_COLUMNS = SOURCE_SCHEMAS[ORDERS].names
 MONTH = "purchase_month"
@@ -36,8 +49,7 @@ def merge_orders(
     table = KeyedTable(spark, f"{folder}/current_orders", ["order_id"])
     if not table.exists():
         table.replace(starting_orders(entities.orders(raw)))
-    for batch in in_batches(raw.order_updates, UPDATE_SEQ, n_batches):
-        merge_order_updates(table, batch)
+    follow_feed(raw.order_updates, table, n_batches, partial(merge_order_updates, table))
     return table.read().select(*ORDER_COLUMNS, UPDATED_AT, "outcome")
 
 
@@ -67,21 +79,51 @@ def merge_order_updates(table: KeyedTable, updates: DataFrame) -> None:
     table.upsert(lookup(winners, stored, "order_id").where(is_newer).withColumn("outcome", outcome))
 
 
+def order_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each field that an update changed, with its old and new value.
+
+    An order starts from its first raw row, or from nulls, and goes through its distinct updates in
+    the order in which they were made. Values go in the ``_text`` or the ``_ts`` columns by their
+    type.
+    """
+    raw = RawTables.at(spark, data_dir)
+    updates = drop_nulls(raw.order_updates, "order_id").distinct()
+    updated = having_match(raw.orders, updates.select("order_id").distinct(), "order_id")
+    versions = as_never_updated(entities.first_rows(updated, "order_id")).unionByName(updates)
+    old = previous(F.struct(*ORDER_COLUMNS))
+    steps = scan(versions, ["order_id"], [UPDATED_AT, UPDATE_SEQ], old=old)
+
+    def change(field: StructField) -> Column:
+        slots = [
+            (value if field.dataType == kind else F.lit(None).cast(kind)).alias(f"{age}_{slot}")
+            for slot, kind in (("text", TEXT), ("ts", TIME))
+            for age, value in (("old", F.col("old")[field.name]), ("new", F.col(field.name)))
+        ]
+        return F.struct(F.lit(field.name).alias("column_name"), "order_id", UPDATED_AT, *slots)
+
+    changes = [change(field) for field in SOURCE_SCHEMAS[ORDERS] if field.name != "order_id"]
+    cells = drop_nulls(steps, UPDATE_SEQ).select(UPDATE_SEQ, F.inline(F.array(*changes)))
+    return cells.where(~(F.equal_null("old_text", "new_text") & F.equal_null("old_ts", "new_ts")))
+
+
 def refresh_fact_months(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = BATCHES
 ) -> DataFrame:
     """Apply the order feed to the stored ``items_by_month``, rewriting only the months it touches.
 
     Returns the stored items per month and order status, with how many have an updated order and how
-    many were moved there from another month.
+    many were moved there from another month. The narrow table ``order_months`` says where each
+    order's items lie, so that a refresh reads no other month either.
     """
     raw = RawTables.at(spark, data_dir)
     folder = output_folder(spark, output_dir, "refreshed-fact")
     table = PartitionedTable(spark, f"{folder}/items_by_month", MONTH)
     if not table.exists():
         table.replace(starting_fact(raw.order_items, entities.orders(raw)))
-    for batch in in_batches(raw.order_updates, UPDATE_SEQ, n_batches):
-        refresh_months(table, batch)
+    index = KeyedTable(spark, f"{folder}/order_months", ["order_id"])
+    if not index.exists():
+        index.replace(_order_months(table.read()))
+    follow_feed(raw.order_updates, table, n_batches, partial(refresh_months, table, index))
     return summarize(
         table.read(),
         [MONTH, "order_status"],
@@ -98,24 +140,33 @@ def starting_fact(items: DataFrame, orders: DataFrame) -> DataFrame:
     return fact.withColumns({name: month_of(PURCHASED_AT) for name in ("starting_month", MONTH)})
 
 
-def refresh_months(table: PartitionedTable, updates: DataFrame) -> None:
+def refresh_months(table: PartitionedTable, index: KeyedTable, updates: DataFrame) -> None:
     """Rewrite the months in which ``updates`` change an item, or from or to which they move one."""
     replaced = [*ORDER_COLUMNS, UPDATED_AT, UPDATE_SEQ, MONTH]
     winners = winning_updates(updates, "order_id").withColumn(MONTH, month_of(PURCHASED_AT))
     update = F.struct(*replaced, revision().alias("revision")).alias("update")
-    winners = checkpointed(winners.select("order_id", update))
-    applies = F.col("update.revision") > revision()
-
-    # Spark applies the semi-join first if the batch is small, and otherwise thins out hot orders.
-    stored = table.read().select("order_id", MONTH, UPDATED_AT, UPDATE_SEQ).distinct()
-    changed = pair_up(having_match(stored, winners, "order_id"), winners, "order_id").where(applies)
+    stored = index.rows_for(updates)
+    changes = pair_up(winners.select("order_id", update), stored, "order_id")
+    changes = materialized(changes.where(F.col("update.revision") > F.col("revision")))
+    new_month = F.array(f"update.{MONTH}")
+    touched = F.array_union("months", new_month)
     # The calendar bounds the number of months, so they may be collected.
-    touched = changed.select(F.explode(F.array(MONTH, f"update.{MONTH}"))).distinct()
-    months = [month for (month,) in touched.collect()]
+    months = [month for (month,) in changes.select(F.explode(touched)).distinct().collect()]
     if not months:
         return
 
-    refreshed = lookup(table.read_partitions(months), winners, "order_id").withColumns(
+    # While items move the index names both months, so that a rerun finds them after any stop.
+    index.upsert(changes.withColumn("months", touched))
+    applies = F.col("update.revision") > revision()
+    refreshed = lookup(table.read_partitions(months), changes, "order_id").withColumns(
         {name: F.when(applies, F.col("update")[name]).otherwise(F.col(name)) for name in replaced}
     )
     table.replace_partitions(refreshed, months)
+    index.upsert(changes.withColumns({"months": new_month, "revision": F.col("update.revision")}))
+
+
+def _order_months(fact: DataFrame) -> DataFrame:
+    """Each ``order_id`` with the ``months`` that may hold its items, and their ``revision``."""
+    orders = drop_nulls(fact, "order_id").select("order_id", MONTH, UPDATED_AT, UPDATE_SEQ)
+    months = F.array(MONTH).alias("months")
+    return orders.distinct().select("order_id", months, revision().alias("revision"))

@@ -1,10 +1,12 @@
 """Sellers as a slowly changing dimension: the current address, all addresses, and a sale's."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.grouping import keep_last, summarize_known
-from martwright.operators.joins import having_match, lacking_match, lookup, pair_up
+from martwright.operators.joins import lacking_match, lookup, pair_up
 from martwright.operators.reshape import drop_nulls, union_all
 from martwright.operators.surrogate_keys import issue_keys
 from martwright.operators.temporal import lookup_as_of, versions
@@ -12,15 +14,15 @@ from martwright.plans import entities
 from martwright.plans.incremental.feeds import (
     BATCHES,
     as_never_updated,
-    in_batches,
+    follow_feed,
     revision,
     winning_updates,
 )
 from martwright.plans.model.tables import location_lookup, seller_dimension, with_coordinates
 from martwright.sources.raw_tables import RawTables
 from martwright.sources.schemas import PURCHASED_AT, ROW_SEQ, SELLER_ADDRESS, UPDATE_SEQ, UPDATED_AT
-from martwright.sources.stored import KeyedTable, StoredTable
-from martwright.workspace import checkpointed, output_folder
+from martwright.sources.stored import IndexedTable, KeyedTable
+from martwright.workspace import checkpointed, materialized, output_folder
 
 
 def merge_dim_sellers(
@@ -36,19 +38,20 @@ def merge_dim_sellers(
     table = KeyedTable(spark, f"{folder}/current_sellers", ["seller_id"])
     if not table.exists():
         table.replace(as_never_updated(seller_dimension(raw.sellers, locations)))
-    for batch in in_batches(raw.seller_updates, UPDATE_SEQ, n_batches):
-        merge_seller_updates(table, batch, locations)
+    merge = partial(merge_seller_updates, table, locations=locations)
+    follow_feed(raw.seller_updates, table, n_batches, merge)
     return table.read().drop(UPDATED_AT, UPDATE_SEQ)
 
 
 def merge_seller_updates(table: KeyedTable, updates: DataFrame, locations: DataFrame) -> None:
     """Store the new sellers in ``updates``, and the addresses newer than the stored ones."""
     arrivals = summarize_known(updates, ["seller_id"], first_seq=F.min(UPDATE_SEQ))
-    winners = checkpointed(winning_updates(updates, "seller_id").join(arrivals, "seller_id"))
+    winners = materialized(winning_updates(updates, "seller_id").join(arrivals, "seller_id"))
 
-    stored = table.read().select("seller_id", "seller_key", revision().alias("stored_revision"))
+    stored = table.rows_for(winners)
+    stored = stored.select("seller_id", "seller_key", revision().alias("stored_revision"))
     moved = pair_up(winners, stored, "seller_id").where(revision() > F.col("stored_revision"))
-    joined = issue_keys(winners, stored, "seller_id", "seller_key", "first_seq")
+    joined = issue_keys(winners, table.read(), "seller_id", "seller_key", "first_seq")
     table.upsert(with_coordinates(union_all([moved, joined]), SELLER_ADDRESS, locations))
 
 
@@ -62,23 +65,23 @@ def seller_history(
     """
     raw = RawTables.at(spark, data_dir)
     folder = output_folder(spark, output_dir, "seller-history")
-    entries = StoredTable(spark, f"{folder}/seller_entries")
+    entries = IndexedTable(spark, f"{folder}/seller_entries", ["seller_id"])
     history = KeyedTable(spark, f"{folder}/seller_history", ["seller_id"])
     if not history.exists():
         entries.replace(as_never_updated(entities.sellers(raw)))
         history.replace(_opening_versions(entries.read()))
-    for batch in in_batches(raw.seller_updates, UPDATE_SEQ, n_batches):
-        merge_into_history(entries, history, batch)
+    merge = partial(merge_into_history, entries, history)
+    follow_feed(raw.seller_updates, history, n_batches, merge)
     return history.read()
 
 
-def merge_into_history(entries: StoredTable, history: KeyedTable, updates: DataFrame) -> None:
+def merge_into_history(entries: IndexedTable, history: KeyedTable, updates: DataFrame) -> None:
     """Record ``updates`` and work out anew the versions of the sellers they name, and no others."""
     updates = keep_last(drop_nulls(updates, "seller_id"), ["seller_id", UPDATED_AT], UPDATE_SEQ)
-    entries.append(lacking_match(updates, entries.read().select(UPDATE_SEQ), UPDATE_SEQ))
+    earlier = materialized(entries.rows_for(updates))
+    entries.append(lacking_match(updates, earlier.select(UPDATE_SEQ), UPDATE_SEQ))
 
-    affected = having_match(entries.read(), updates.select("seller_id").distinct(), "seller_id")
-    affected = keep_last(affected, ["seller_id", UPDATED_AT], UPDATE_SEQ)
+    affected = keep_last(earlier.unionByName(updates), ["seller_id", UPDATED_AT], UPDATE_SEQ)
     history.upsert(versions(affected, "seller_id", UPDATED_AT, SELLER_ADDRESS))
 
 

@@ -154,11 +154,13 @@ def item_fact(
     products: DataFrame,
     payments: DataFrame,
     scores: DataFrame,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Each item with its order, its three dimension keys, and the order's payments and score.
 
     A repeated order row multiplies its items. An item whose order is missing keeps its payments and
     score. Those measures repeat on every item of the order, so they must not be summed here.
+    ``keep`` names further columns of the items or orders to carry along.
 
     Whatever depends only on the order is attached before the items are. The wide fact rows then
     come out of the last join and are never shuffled.
@@ -167,7 +169,7 @@ def item_fact(
     orders = with_placeholders(orders.drop(ROW_SEQ), items, "order_id")
     orders = with_key(lookup(orders, measures, "order_id"), customers, "customer")
     items = with_key(with_key(items, sellers, "seller"), products, "product")
-    return pair_up(items, orders, "order_id", match_nulls=True).select(*ITEM_FACT_COLUMNS)
+    return pair_up(items, orders, "order_id", match_nulls=True).select(*ITEM_FACT_COLUMNS, *keep)
 
 
 def order_fact(

@@ -76,8 +76,9 @@ latest_reviews AS (
 review_scores AS (
     SELECT order_id, avg(review_score) AS average_review_score FROM latest_reviews GROUP BY order_id
 ),
-item_fact AS (
-    SELECT i.* EXCLUDE (row_seq), o.* EXCLUDE (row_seq, order_id), customer_key, seller_key,
+traced_item_fact AS (
+    SELECT i.row_seq AS item_row_seq, o.row_seq AS order_row_seq,
+        i.* EXCLUDE (row_seq), o.* EXCLUDE (row_seq, order_id), customer_key, seller_key,
         product_key, total_payment_value, payment_installments, average_review_score
     FROM raw_order_items i
     LEFT JOIN raw_orders o ON i.order_id IS NOT DISTINCT FROM o.order_id
@@ -87,6 +88,7 @@ item_fact AS (
     LEFT JOIN payment_totals t ON i.order_id = t.order_id
     LEFT JOIN review_scores r ON i.order_id = r.order_id
 ),
+item_fact AS (SELECT * EXCLUDE (item_row_seq, order_row_seq) FROM traced_item_fact),
 source_columns AS (
     SELECT table_name, column_name, (ordinal_position - 1)::INTEGER AS position,
         (count(*) OVER (PARTITION BY table_name))::INTEGER AS n_columns,

@@ -1,16 +1,27 @@
 """Stored tables end up the same however their feeds are cut, stopped or replayed."""
 
 from datetime import date, datetime
+from unittest import mock
 
 import pytest
 
+from martwright.operators import surrogate_keys
 from martwright.plain_sql import plain_sql
-from martwright.plans.incremental import key_maps, orders, sellers
-from martwright.plans.incremental.feeds import in_batches
+from martwright.plans.incremental import key_maps, orders, sellers, star
+from martwright.plans.incremental.feeds import follow_feed, in_batches
 from martwright.plans.quality.orders import validate_orders
 from martwright.sources.raw_tables import RawTables
-from martwright.sources.stored import PartitionedTable, read_table
-from tests.support import Stop, assert_matches_sql, name_of, rows_of, stopping_at, write_tables
+from martwright.sources.stored import KeyedTable, PartitionedTable, read_table
+from martwright.workspace import checkpointed, materialized
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    name_of,
+    plan_metric,
+    rows_of,
+    stopping_at,
+    write_tables,
+)
 
 
 def day(number: int, month: int = 1) -> datetime:
@@ -46,6 +57,22 @@ def test_a_stopped_job_is_completed_by_a_rerun_with_other_batches(
     assert_matches_sql(result, plain_sql(job), awkward_dir)
 
 
+def test_late_dimensions_correct_the_star_even_after_a_stop(spark, awkward_dir, tmp_path):
+    raw, stored = RawTables.at(spark, awkward_dir), star.Star(spark, str(tmp_path))
+    stored.apply({"raw_order_items": raw.order_items, "raw_orders": raw.orders})
+    members = {name: raw[name] for name in ("raw_customers", "raw_sellers", "raw_products")}
+    with stopping_at("fact_order_items", version=2), pytest.raises(Stop):
+        stored.apply(members)
+    star.Star(spark, str(tmp_path)).apply({})
+
+    result = star.maintain_star_schema(spark, awkward_dir, str(tmp_path), n_batches=1)
+    assert_matches_sql(result, plain_sql(star.maintain_star_schema), awkward_dir)
+    replayed = star.Star(spark, str(tmp_path))
+    versions = [table.version for table in replayed.tables.values()]
+    replayed.apply(members)
+    assert [table.version for table in replayed.tables.values()] == versions
+
+
 def test_batches_are_consecutive_and_complete(spark):
     rows = spark.range(100)
     batches = [rows_of(batch) for batch in in_batches(rows, "id", 4)]
@@ -94,6 +121,54 @@ def test_a_refresh_rewrites_only_the_months_it_touches(spark, tmp_path):
     assert replayed.version == after.version
 
 
+def move_to(month: int) -> dict:
+    times = {"updated_at": day(month, 9), "order_purchase_timestamp": day(1, month)}
+    return {"update_seq": month, "order_id": "o2", **times}
+
+
+def monthly_orders(folder, updates: list[dict]) -> str:
+    rows = [{"order_id": f"o{n}", "order_purchase_timestamp": day(1, n)} for n in (1, 2)]
+    return write_tables(folder, raw_orders=rows, raw_order_items=rows, order_updates=updates)
+
+
+def test_a_refresh_reads_no_untouched_month(spark, tmp_path):
+    orders.refresh_fact_months(spark, monthly_orders(tmp_path / "a", []), str(tmp_path))
+    (january,) = tmp_path.glob("items_by_month/data/*/purchase_month=2018-01-01/*.parquet")
+    january.write_text("corrupted for the test")
+    orders.refresh_fact_months(spark, monthly_orders(tmp_path / "b", [move_to(3)]), str(tmp_path))
+    table = PartitionedTable(spark, f"{tmp_path}/items_by_month", "purchase_month")
+    assert rows_of(table.read_partitions([date(2018, 3, 1)]), "order_id") == [("o2",)]
+
+
+def test_items_are_found_after_a_stop_in_the_middle_of_their_move(spark, tmp_path):
+    data_dir = monthly_orders(tmp_path / "raw", [move_to(3), move_to(4)])
+    with stopping_at("items_by_month", version=2, published=True), pytest.raises(Stop):
+        orders.refresh_fact_months(spark, data_dir, str(tmp_path), n_batches=2)
+    result = orders.refresh_fact_months(spark, data_dir, str(tmp_path), n_batches=1)
+    assert rows_of(result, "purchase_month", "n_items") == [(date(2018, n, 1), 1) for n in (1, 4)]
+
+
+def test_a_rerun_takes_only_the_updates_that_have_arrived_since(spark, tmp_path):
+    table, applied = KeyedTable(spark, str(tmp_path), ["id"]), []
+    for n_arrived in (9, 9, 11, 11):
+        feed = spark.range(n_arrived).toDF("update_seq")
+        follow_feed(feed, table, 1, lambda batch: applied.append(batch.count()))
+    assert applied == [9, 2]
+
+
+def test_a_small_batch_of_ids_shuffles_no_whole_key_map(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    known = materialized(
+        session.range(300_000).selectExpr("md5(string(id)) AS id", "id + 1 AS key")
+    )
+    batch = materialized(session.range(-1, 2).selectExpr("md5(string(id)) AS id", "id AS seq"))
+    with mock.patch.object(surrogate_keys, "checkpointed", wraps=checkpointed) as eager:
+        issued = surrogate_keys.issue_keys(batch, known, "id", "key", "seq")
+    assert rows_of(issued, "seq", "key") == [(-1, 300_001)]
+    assert plan_metric(eager.call_args.args[0], "Exchange", "shuffleRecordsWritten") < 10
+
+
 def test_a_late_update_corrects_stored_ranges(spark, tmp_path):
     def merge(update: dict) -> list[tuple]:
         data_dir = write_tables(
@@ -149,6 +224,7 @@ def test_a_placeholder_keeps_its_key_when_its_dimension_row_arrives(spark, tmp_p
     assert load("abx") == [("y", 3)]
     stored = read_table(spark, f"{tmp_path}/out/seller_key_map")
     assert rows_of(stored, "seller_id", "seller_key") == [("a", 1), ("b", 4), ("x", 2), ("y", 3)]
+    assert rows_of(stored.where("is_inferred"), "seller_id") == [("y",)]
 
 
 def test_every_order_row_is_either_accepted_or_quarantined(spark, awkward_dir, tmp_path):
