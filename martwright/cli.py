@@ -9,7 +9,8 @@ from datetime import date
 from martwright import catalog
 from martwright.plans.ingest.loading import land_exports
 from martwright.plans.model.build import build_star_schema
-from martwright.plans.profile.jobs import profile_all_sources
+from martwright.plans.profile.jobs import profile_all_sources, publish_profile_charts
+from martwright.plans.profile.undeclared import profile_undeclared_csv
 from martwright.session import build_session
 from martwright.sources.stored import read_table
 from martwright.streaming.runner import DEFAULT_OPTIONS, StreamOptions
@@ -38,7 +39,14 @@ def build_parser() -> argparse.ArgumentParser:
         prog="martwright", description="Profile marketplace exports and model them as a star."
     )
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    on_folders = [land_exports, profile_all_sources, build_star_schema, read_table]
+    on_folders = [
+        land_exports,
+        profile_all_sources,
+        publish_profile_charts,
+        profile_undeclared_csv,
+        build_star_schema,
+        read_table,
+    ]
     for job in [*on_folders, *catalog.batch_jobs().values(), *catalog.STREAMING_JOBS.values()]:
         command = commands.add_parser(
             job.__name__,

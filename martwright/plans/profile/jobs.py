@@ -1,15 +1,18 @@
 """The stored profile of each source, and the job that makes all eight from the CSV exports.
 
 A profile is three tables under ``<output_dir>/<source>/``: ``report``, ``column_types`` and
-``first_rows``. Running a job again replaces them.
+``first_rows``. The jobs that read CSV files also store ``histograms`` with their bin edges and
+``frequencies`` in display order. Running a job again replaces its tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.concurrency import map_concurrently
+from martwright.operators.grouping import summarize
 from martwright.operators.profiling import column_overview
 from martwright.operators.reshape import labelled, union_all
-from martwright.plans.profile.report import profile_table
+from martwright.plans.profile.report import chart_tables, profile_table
 from martwright.plans.profile.specs import SPECS
 from martwright.sources import schemas
 from martwright.sources.exports import land_sources
@@ -23,12 +26,46 @@ def profile_all_sources(spark: SparkSession, input_dir: str, output_dir: str) ->
     raw = land_sources(spark, input_dir, scratch_folder(spark, "landed"), tuple(SPECS))
 
     def profile(source: str) -> DataFrame:
-        store_tables(spark, f"{output_dir}/{source}", profile_table(raw[source], SPECS[source]))
+        table, spec = raw[source], SPECS[source]
+        parts = profile_table(table, spec) | chart_tables(table, spec)
+        store_tables(spark, f"{output_dir}/{source}", parts)
         return labelled(column_overview(raw.source_rows(source)), table_name=source)
 
     return union_all(map_concurrently(spark, profile, SPECS))
 
 
+def publish_profile_charts(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Store just the ``histograms`` and ``frequencies`` of the eight CSV exports, ready to chart.
+
+    Returns one row per stored chart with its size and its highest bar, ties to the first.
+    """
+    raw = land_sources(spark, input_dir, scratch_folder(spark, "landed"), tuple(SPECS))
+
+    def publish(source: str) -> DataFrame:
+        stored = store_tables(
+            spark, f"{output_dir}/{source}", chart_tables(raw[source], SPECS[source])
+        )
+        return labelled(union_all(stored.values()), table_name=source)
+
+    height, place = F.coalesce("n_values", "n_rows"), F.coalesce("position", "bin")
+    bar = F.struct(
+        place.alias("peak_position"),
+        height.alias("peak_count"),
+        F.col("bin_lo").alias("peak_lo"),
+        F.col("bin_hi").alias("peak_hi"),
+        F.col("value").alias("peak_value"),
+    )
+    kind = F.when(F.isnull("bin"), "frequency").otherwise("histogram").alias("kind")
+    charts = summarize(
+        union_all(map_concurrently(spark, publish, SPECS)),
+        ["table_name", "column_name", kind],
+        n_bars=F.count("*"),
+        n_values=F.sum(height),
+        peak=F.min_by(bar, F.struct(-height, place)),
+    )
+    return charts.select("*", "peak.*").drop("peak")
+
+
 def profile_source(
     spark: SparkSession, data_dir: str, source: str, output_dir: str | None = None
 ) -> DataFrame:

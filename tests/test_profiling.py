@@ -2,18 +2,28 @@
 
 import random
 from datetime import datetime
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from martwright.operators import profiling
+from martwright.operators import ordered, profiling
 from martwright.operators.histogram import histograms
 from martwright.operators.previews import head
 from martwright.plans.profile import jobs
 from martwright.plans.profile.report import table_report
-from martwright.plans.profile.specs import ProfileSpec
+from martwright.plans.profile.specs import SPECS, ProfileSpec
+from martwright.plans.profile.undeclared import profile_undeclared_csv
+from martwright.sources.raw_tables import RawTables
 from martwright.sources.stored import read_table
-from tests.support import assert_same_rows, frame, rows_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    final_plan,
+    frame,
+    rows_of,
+    supplied_data,
+    write_tables,
+)
 
 
 def column(spark, data_type: str, values):
@@ -63,8 +73,9 @@ def test_head_follows_the_order_and_not_the_partitions(spark):
 
 
 def test_scores_rank_by_number_and_not_by_text(spark):
-    counts = profiling.value_counts(column(spark, "int", [10, 9, 10, -1]), ["x"])
-    ranked = profiling.rank_frequencies(counts, by_value=["x"])
+    ranked = profiling.rank_frequencies(
+        column(spark, "int", [10, 9, 10, -1]), ["x"], by_value=["x"]
+    )
     assert rows_of(ranked, "position", "value") == [(1, "-1"), (2, "9"), (3, "10")]
 
 
@@ -112,3 +123,48 @@ def test_a_profile_also_stores_column_types_and_first_rows(spark, tmp_path):
         (3, "string"),
         (4, "string"),
     ]
+
+
+def test_tied_numbers_rank_by_number_and_not_by_text(spark):
+    rows = column(spark, "int", [10, 9, 2])
+    ranked = profiling.rank_frequencies(rows, ["x"])
+    assert rows_of(ranked, "position", "value") == [(1, "2"), (2, "9"), (3, "10")]
+    assert rows_of(profiling.describe_categorical(rows), "top") == [("2",)]
+
+
+def test_uniqueness_reads_nothing_until_it_is_asked_for(spark):
+    unreadable = spark.range(3).selectExpr("CAST(raise_error('read') AS INT) AS x")
+    assert profiling.uniqueness(unreadable, ["x"]).columns == ["column_name", "is_unique"]
+
+
+@pytest.mark.parametrize("source", SPECS)
+def test_a_report_scans_its_source_three_times_at_most(spark, source):
+    rows = RawTables.at(spark, supplied_data("sf0.001")).source_rows(source)
+    with mock.patch.object(ordered, "checkpointed", wraps=ordered.checkpointed) as eager:
+        report = table_report(rows, SPECS[source])
+    plans = [final_plan(report), *(final_plan(call.args[0]) for call in eager.call_args_list)]
+    assert 2 <= sum(plan.count("FileScan parquet") for plan in plans) <= 3
+
+
+def test_an_undeclared_file_is_profiled_with_all_its_columns(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    content = "seller_id,unit.price,position,odd `name`\nb,1.5,007,x\na,4.5,7,NA\n"
+    (tmp_path / "in" / "offers.csv").write_text(content)
+    for _ in range(2):
+        report = profile_undeclared_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    shown = ("position", "column_name", "inferred_type", "nulls", "is_unique", "p25", "top")
+    assert rows_of(report, *shown) == [
+        (1, "seller_id", "string", 0, True, None, "a"),
+        (2, "unit.price", "double", 0, True, 2.25, None),
+        (3, "position", "bigint", 0, False, 7, None),
+        (4, "odd `name`", "string", 1, True, None, "x"),
+    ]
+    assert read_table(spark, f"{tmp_path}/out/offers/first_rows").count() == 2
+
+
+def test_a_report_may_be_about_columns_with_dots_in_their_names(spark):
+    rows = frame(spark, "`a.b` double, `c.d` string", [(1, "x"), (3, "x")])
+    spec = ProfileSpec(unique=("a.b",), composite_key=("a.b", "c.d"), histograms={"a.b": 2})
+    figures = {row[:3]: row[3] for row in rows_of(table_report(rows, spec))}
+    assert figures["describe", "a.b", "mean"] == 2
+    assert figures["duplicates", "a.b,c.d", "extra_rows"] == 0
