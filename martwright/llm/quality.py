@@ -1,7 +1,7 @@
 """Grading documents by ordinal regression on hashed text features.
 
-The model is fitted on a bounded sample of rated documents. Scoring reads every text once, whole, and
-shuffles nothing.
+The model is fitted on a bounded sample of rated documents. Scoring reads every text once, whole,
+and shuffles nothing.
 """
 
 from itertools import accumulate
@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 
 from martwright.llm import arrays
 from martwright.llm.arrays import Texts, Words
-from martwright.llm.documents import document_key, text_or_empty, with_fields
+from martwright.llm.documents import text_or_empty, with_fields
 from martwright.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
-from martwright.operators.grouping import keep_first, summarize_known
+from martwright.operators.grouping import keep_first, summarize, summarize_known
 from martwright.operators.joins import pair_up
 
 JUNK, TOXIC, CLEAN = 0, 1, 2
 FEATURE_BITS = 20
 # How far a weight may stray from zero, per unit of the evidence that its feature gives alone.
-PRIOR_SPREAD = 4.0
+PRIOR_SPREAD = 8.0
 # Evidence within this many standard errors is put down to chance.
-CHANCE_ERRORS = 2.0
+CHANCE_ERRORS = 2.5
 
 # Keeps ASCII punctuation, so that its runs become words of their own.
 _SYMBOL_BYTES = bytes(b if 0x20 < b < 0x7F and not chr(b).isalnum() else 0 for b in range(256))
@@ -45,16 +45,16 @@ def train_quality_model(
 ) -> OrdinalModel:
     """Fit the numeric ``grade`` that ``ratings`` give some ``doc_id`` values.
 
-    The sample takes rated documents in the order of a hash, up to ``max_rows`` and ``max_bytes`` of
-    text. Ratings with a null id or grade are ignored, the lowest of an id's grades counts, and
-    repeated rows count once. With no rated document the model has no grades.
+    The sample takes distinct rated texts in the order of their hashes, up to ``max_rows`` and
+    ``max_bytes``. Copies count once, with the lowest of their grades, and ratings with a null id or
+    grade are ignored. With no rated document the model has no grades.
     """
     grades = summarize_known(ratings.dropna(subset="grade"), ["doc_id"], grade=F.min("grade"))
-    texts = docs.select("doc_id", "text", F.xxhash64(document_key()).alias("draw"))
+    texts = docs.select("doc_id", "text", F.xxhash64(text_or_empty()).alias("draw"))
     sized = texts.withColumn("n_bytes", F.octet_length(text_or_empty()))
     rated = pair_up(sized, grades, "doc_id").where(F.col("n_bytes") <= max_bytes)
-    drawn = rated.select("draw", "grade", "n_bytes").distinct().orderBy("draw").limit(max_rows)
-    drawn = drawn.toArrow()
+    drawn = summarize(rated, ["draw"], grade=F.min("grade"), n_bytes=F.max("n_bytes"))
+    drawn = drawn.orderBy("draw").limit(max_rows).toArrow()
     drawn = drawn[: sum(total <= max_bytes for total in accumulate(drawn["n_bytes"].to_pylist()))]
 
     @F.arrow_udf("columns array<int>, values array<float>")
@@ -80,11 +80,11 @@ def with_quality(
 ) -> DataFrame:
     """``docs`` with ``expected_grade``, ``tail_probability`` and ``keep``.
 
-    The tail is the probability of ``min_grade`` or more, and a document is kept unless that is below
-    ``min_probability``. The three replace input columns of those names.
+    The tail is the probability of ``min_grade`` or more, and a document is kept unless that is
+    below ``min_probability``. The three replace input columns of those names.
 
-    Every row is scored on its own whole text, whatever its id. A null text scores like an empty one.
-    A model without grades gives null scores and keeps everything.
+    Every row is scored on its own whole text, whatever its id. A null text scores like an empty
+    one. A model without grades gives null scores and keeps everything.
     """
     # Bounded by FEATURE_BITS, whatever the corpus.
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
