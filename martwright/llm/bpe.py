@@ -86,6 +86,6 @@ class Merges:
 
 
 def _leftmost(positions: np.ndarray) -> np.ndarray:
-    """Every other one of consecutive ``positions``: the pairs of ``aaa`` overlap, and the first wins."""
+    """Every other one of consecutive ``positions``: of the two pairs in ``aaa``, the first wins."""
     run_starts = np.where(arrays.changes(positions - np.arange(len(positions))), positions, 0)
     return positions[(positions - np.maximum.accumulate(run_starts)) % 2 == 0]

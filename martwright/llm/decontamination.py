@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from martwright.llm import arrays
 from martwright.llm.arrays import Texts, Words
-from martwright.llm.documents import unused_name, with_fields
+from martwright.llm.documents import with_fields
 from martwright.operators.grouping import summarize
+from martwright.operators.reshape import unused_name
 from martwright.workspace import materialized
 
 # The leading bits of a hash select one flag, which rules out most windows without a search.
@@ -27,11 +28,11 @@ _FLAG_SHIFT = np.uint64(64 - _FLAG_BITS)
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, broadcast_bytes: int = 64 << 20
 ) -> DataFrame:
-    """``docs`` with the words that they share with the items (``item_id``, ``text``) of ``benchmark``.
+    """``docs`` with the words they share with the items (``item_id``, ``text``) of ``benchmark``.
 
     Words are runs of letters, digits and non-ASCII characters, with A to Z lower-cased. A window is
-    ``window_words`` consecutive words of an item, or all of a shorter item. A document's word is hit
-    if it lies in any occurrence of a window.
+    ``window_words`` consecutive words of an item, or all of a shorter item. A document's word is
+    hit if it lies in any occurrence of a window.
 
     Added are ``n_words``, ``hit_words`` (positions from 0), ``item_ids`` (the items whose windows
     occur, sorted) and ``clean_text`` (the text without each run of hit words). They replace input
@@ -91,7 +92,8 @@ class _WindowSet:
             rolled = np.zeros(len(counts), np.uint64)
             for step in range(counts.max()):
                 longer = np.flatnonzero(counts > step)
-                rolled[longer] = _extended(rolled[longer], word_hashes[words.offsets[longer] + step])
+                next_words = word_hashes[words.offsets[longer] + step]
+                rolled[longer] = _extended(rolled[longer], next_words)
             hashes.append(rolled)
             lengths.update(counts.tolist())
         hashes = np.concatenate(hashes)
@@ -102,7 +104,7 @@ class _WindowSet:
         return cls(hashes[order], flags, frozenset(lengths), windows.take(order), items)
 
     def search(self, texts: Texts) -> pa.Array:
-        """For each text, its number of words, the words that are hit and the items that hit them."""
+        """For each text, its number of words, those that are hit and the items that hit them."""
         words = Words.of(texts)
         owner, word_hashes = words.owners(), words.hashes()
         is_hit = np.zeros(len(owner), bool)
@@ -117,12 +119,16 @@ class _WindowSet:
 
         text, entry = np.unique(np.concatenate(sightings), axis=0).T
         items = self.items.take(entry)
-        pairs = pa.table([np.repeat(text, items.value_lengths()), items.flatten()], ["text", "item"])
+        pairs = pa.table(
+            [np.repeat(text, items.value_lengths()), items.flatten()], ["text", "item"]
+        )
         pairs = pairs.group_by(["text", "item"], use_threads=False).aggregate([]).sort_by("text")
         hit = np.flatnonzero(is_hit)
         return arrays.records(
             n_words=words.counts(),
-            hit_words=arrays.lists_by_owner(hit - words.offsets[owner[hit]], owner[hit], len(texts)),
+            hit_words=arrays.lists_by_owner(
+                hit - words.offsets[owner[hit]], owner[hit], len(texts)
+            ),
             item_ids=arrays.lists_by_owner(
                 pairs["item"].combine_chunks(), pairs["text"].to_numpy(), len(texts)
             ),
@@ -203,6 +209,8 @@ def _without_words(text: Column, positions: Column) -> Column:
     @F.arrow_udf("string")
     def cut_words(texts: pa.Array, hits: pa.Array) -> pa.Array:
         pairs = zip(texts.cast(pa.large_binary()).to_pylist(), hits)
-        return pa.array([text and cut(text, hit.values.to_numpy()) for text, hit in pairs], "string")
+        return pa.array(
+            [text and cut(text, hit.values.to_numpy()) for text, hit in pairs], "string"
+        )
 
     return F.coalesce(cut_words(F.when(F.size(positions) > 0, text), positions), text)

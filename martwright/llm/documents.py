@@ -5,6 +5,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.reshape import unused_name
+
 
 def text_or_empty() -> Column:
     """A document's text, null counting as empty."""
@@ -24,14 +26,6 @@ def document_key() -> Column:
     )
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """``name``, with as many leading underscores as keep it apart from the columns of ``rows``."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """``rows`` with the fields of the struct ``record``, which replace columns of the same name."""
     name = unused_name(rows, "record")
@@ -43,7 +37,7 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 def with_findings(
     docs: DataFrame, findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
-    """``docs`` with the ``columns`` made from each document's finding, which is null if it has none.
+    """``docs`` with the ``columns`` made from each document's finding, null if it has none.
 
     ``findings`` has two columns, a unique ``document_key`` and the finding.
     """

@@ -1,8 +1,8 @@
 """Each corpus operator, with its production settings, over the tables of a data folder.
 
 The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding). The jobs report what an operator
-decides, with digests in place of long values, so that two runs are cheap to compare.
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding). The jobs report what an
+operator decides, with digests in place of long values, so that two runs are cheap to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,8 +46,8 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license phrases and notices of each document.
 
-    The ``base`` columns count phrases alone. ``score`` is 1 for a phrase, otherwise the largest share
-    of a matching template that one block holds, and 0 for a document with neither.
+    The ``base`` columns count phrases alone. ``score`` is 1 for a phrase, otherwise the largest
+    share of a matching template that one block holds, and 0 for a document with neither.
     """
     starts, base_labels = F.col("phrases.first_word"), F.col("phrases.label")
     has_phrase = (F.size("phrases") > 0).cast("double")
@@ -70,7 +70,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document gives to a mix as large as the corpus, in three epochs at most."""
+    """The words each document gives to a mix as large as the corpus, in three epochs at most."""
     docs = read_table(spark, data_dir, "documents")
     planned = plan_mix(docs, repeating_weights(SOURCE_WEIGHTS), budget_share=1.0, max_epochs=3)
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")

@@ -1,9 +1,10 @@
 """Finding license statements: fixed phrases, and notices that match a template in any word order.
 
-Templates are matched by an exact containment join (after Xiao et al., "Efficient Similarity Joins for
-Near Duplicate Detection", 2008). Tokens are ordered from the rarest in the corpus to the commonest.
-Two sets that share enough tokens must share one early in both, so only those prefixes are joined,
-and the length and positional filters discard most pairs before their overlap is counted.
+Templates are matched by an exact containment join (after Xiao et al., "Efficient Similarity Joins
+for Near Duplicate Detection", 2008). Tokens are ordered from the rarest in the corpus to the
+commonest. Two sets that share enough tokens must share one early in both, so only those prefixes
+are joined, and the length and positional filters discard most pairs before their overlap is
+counted.
 """
 
 import math
@@ -59,7 +60,10 @@ TEMPLATES = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files, to deal in the Software without restriction",
     ),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    (
+        "mpl-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    ),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
@@ -79,9 +83,9 @@ def scan_licenses(
 
     Words are runs of letters, digits and non-ASCII characters, with A to Z lower-cased, and count
     from 0. ``phrases`` lists the ``first_word`` and ``label`` of every place where a phrase's words
-    stand in a row. ``matches`` lists ``first_word``, ``label`` and ``containment`` for every block of
-    ``block_words`` that holds at least ``threshold`` of a template's distinct words. Blocks overlap
-    by half, so any passage of half a block lies wholly in one. Both lists are sorted.
+    stand in a row. ``matches`` lists ``first_word``, ``label`` and ``containment`` for every block
+    of ``block_words`` that holds at least ``threshold`` of a template's distinct words. Blocks
+    overlap by half, so any passage of half a block lies wholly in one. Both lists are sorted.
 
     Null and empty texts have no words and empty lists. Texts are read whole, and each row is judged
     on its own, whether its id is null or repeated. No other column is read.
@@ -132,11 +136,13 @@ def scan_licenses(
 def containment_join(
     blocks: DataFrame, templates: Sequence[tuple[str, set[int]]], n_tokens: int, threshold: float
 ) -> DataFrame:
-    """Each block once per template of which it holds ``threshold``, with ``label`` and ``containment``.
+    """Each block once per template of which it holds at least ``threshold``.
 
-    A block's ``tokens`` are distinct numbers below ``n_tokens``.
+    A block's ``tokens`` are distinct numbers below ``n_tokens``. Added are the template's ``label``
+    and the share that the block holds as ``containment``.
     """
-    counts = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
+    occurrences = blocks.select(F.explode("tokens").alias("token"))
+    counts = dict(occurrences.groupBy("token").count().collect())
     rarest_first = sorted(range(n_tokens), key=lambda token: counts.get(token, 0))
     rank_of = np.argsort(rarest_first).tolist()
 
@@ -162,7 +168,9 @@ def containment_join(
 
     # A pair meets at every token that its prefixes share. It is kept at the first.
     overlap = F.array_intersect("template", "ranks")
-    verified = candidates.where((F.size(overlap) >= F.col("needed")) & (overlap[0] == F.col("rank")))
+    verified = candidates.where(
+        (F.size(overlap) >= F.col("needed")) & (overlap[0] == F.col("rank"))
+    )
     containment = (F.size(overlap) / F.size("template")).alias("containment")
     return verified.select(*blocks.columns, "label", containment)
 
@@ -187,7 +195,9 @@ def _read_texts(
             starts = starts[tokens[starts + step] == token]
         places.append(np.column_stack([starts, np.full(len(starts), number)]))
     start, phrase = np.unique(np.concatenate(places), axis=0).T
-    found = arrays.records(first_word=start - words.offsets[owner[start]], label=labels.take(phrase))
+    found = arrays.records(
+        first_word=start - words.offsets[owner[start]], label=labels.take(phrase)
+    )
 
     # A word lies in the block that starts within a stride before it, and in the one before that.
     text_start, text_end = words.offsets[owner[known]], words.offsets[owner[known] + 1]

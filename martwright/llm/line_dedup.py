@@ -52,7 +52,9 @@ def _windows(docs: DataFrame, window_lines: int) -> DataFrame:
     """One row per window, with its hashes and the numbers of its first and last line."""
 
     def hashed(line: Column, number: Column) -> Column:
-        return F.when(line.rlike(r"\S"), F.struct(number.alias("n"), F.xxhash64(line).alias("hash")))
+        return F.when(
+            line.rlike(r"\S"), F.struct(number.alias("n"), F.xxhash64(line).alias("hash"))
+        )
 
     lines = F.array_compact(F.transform(F.split("text", "\n"), hashed))
     # As the output of a generator, the lines are computed once and not again for each filter.

@@ -13,10 +13,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.documents import document_key, text_or_empty, unused_name
+from martwright.llm.documents import document_key, text_or_empty
 from martwright.operators.grouping import summarize, with_group_measures
 from martwright.operators.joins import lookup
 from martwright.operators.ordered import group_sum, running_count, running_sum, scan
+from martwright.operators.reshape import unused_name
 from martwright.workspace import materialized
 
 # Adds the column ``weight`` to a table with one row per ``source``.
@@ -136,7 +137,9 @@ def source_targets(sources: DataFrame, budget_share: float, max_epochs: int) ->
         F.col("corpus_size") * budget_share - (F.col("capacity_so_far") - capacity),
         F.col("all_weight") - F.col("weight_so_far") + weight,
     )
-    rated = with_group_measures(filling.withColumn("in_mix", weight > 0), ["in_mix"], rate=F.max(rate))
+    rated = with_group_measures(
+        filling.withColumn("in_mix", weight > 0), ["in_mix"], rate=F.max(rate)
+    )
     target = F.least(capacity.cast("double"), F.zeroifnull("rate") * weight)
     return rated.select("source", "source_size", target.alias("target"))
 

@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product, through learned partitions.
 
 Every vector is stored in its most probable partition (``partition_model``). A query visits its
-several most probable ones, whose vectors are then ranked exactly. How many it visits is measured: the
-fewest with which trial queries find enough of the neighbours that brute force finds.
+several most probable ones, whose vectors are then ranked exactly. How many it visits is measured:
+the fewest with which trial queries find enough of the neighbours that brute force finds.
 
 Partitions are cut into shards and queries into blocks, both by hashes of their ids. A task thus
 multiplies two matrices of bounded size, even if one vector makes up a third of the table.
@@ -39,9 +39,10 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The ``k`` nearest others found for each vector whose ``vec_id`` satisfies ``is_query``.
 
-    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product summed in double
-    precision from the first component on. Ties go to the smaller id. A query gets fewer than ``k``
-    rows only if there are no more vectors. See ``build_index`` for the rows that take no part.
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product summed in
+    double precision from the first component on. Ties go to the smaller id. A query gets fewer than
+    ``k`` rows only if there are no more vectors. See ``build_index`` for the rows that take no
+    part.
     """
     index = build_index(embeddings)
     queries = index.vectors.where(is_query)
@@ -155,7 +156,9 @@ def _probes(
 def _rerank(block: pa.Table, shard: pa.Table, k: int, length: int) -> pa.Table:
     """The ``k`` nearest vectors of ``shard`` for each query of ``block``."""
     query_ids, ids = (rows["vec_id"].to_numpy().astype(np.int64) for rows in (block, shard))
-    queries, vectors = (_matrix(rows["embedding"].combine_chunks(), length) for rows in (block, shard))
+    queries, vectors = (
+        _matrix(rows["embedding"].combine_chunks(), length) for rows in (block, shard)
+    )
     found = [(query_ids[:0], ids[:0], np.empty(0))]
     step = max(1, _SCORES_AT_ONCE // max(len(ids), 1))
     for at in range(0, len(queries) if len(ids) else 0, step):
@@ -174,7 +177,7 @@ def _rerank(block: pa.Table, shard: pa.Table, k: int, length: int) -> pa.Table:
 def _contenders(
     queries: np.ndarray, vectors: np.ndarray, allowed: np.ndarray, k: int
 ) -> tuple[np.ndarray, ...]:
-    """The ``allowed`` pairs that are among a query's ``k`` best, or within rounding error of them."""
+    """The ``allowed`` pairs among a query's ``k`` best, or within rounding error of them."""
     scores = np.where(allowed, queries @ vectors.T, -np.inf)
     kth = max(len(vectors) - k, 0)
     error = np.abs(queries) @ np.abs(vectors).max(axis=0) * queries.shape[1] * 2.0**-50

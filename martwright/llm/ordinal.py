@@ -49,7 +49,7 @@ class OrdinalModel:
 
 
 def fit_ordinal(rows: SparseRows, ratings: np.ndarray, spreads: np.ndarray) -> OrdinalModel:
-    """The most probable model, given each weight's normal prior with the deviation in ``spreads``."""
+    """The most probable model, given the deviation, ``spreads``, of each weight's normal prior."""
     grades, level = np.unique(ratings, return_inverse=True)
     n_cuts, free = len(grades) - 1, np.flatnonzero(spreads)
     weights = np.zeros(len(spreads), np.float32)
@@ -93,7 +93,7 @@ def minimize(
     point: np.ndarray,
     tolerance: float = 1e-6,
 ) -> np.ndarray:
-    """Descend a non-negative ``function`` by L-BFGS until a step gains under ``tolerance`` of it."""
+    """Descend ``function`` by L-BFGS until a step gains under ``tolerance`` of its value."""
     value, gradient = function(point)
     history = deque(maxlen=_REMEMBERED_STEPS)
     while True:

@@ -89,7 +89,9 @@ def balanced_parts(neighbours: np.ndarray, n_parts: int, random: np.random.Gener
     return parts
 
 
-def _bisect(n_nodes: int, edges: np.ndarray, n_left: int, random: np.random.Generator) -> np.ndarray:
+def _bisect(
+    n_nodes: int, edges: np.ndarray, n_left: int, random: np.random.Generator
+) -> np.ndarray:
     """Choose ``n_left`` nodes with few edges to the rest: a spectral cut, improved by exchanges."""
     tails, heads = edges
     degrees = np.maximum(np.bincount(tails, minlength=n_nodes), 1)

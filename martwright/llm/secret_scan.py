@@ -1,8 +1,8 @@
 """Finding credentials through a trigram index, with Spark's own functions only.
 
-One pass indexes the trigrams that the rules ask about. Intersecting their postings gives each rule's
-candidate documents, and its regular expression runs on those alone. More rules therefore cost
-little, except for those without mandatory trigrams, which must read every text.
+One pass indexes the trigrams that the rules ask about. Intersecting their postings gives each
+rule's candidate documents, and its regular expression runs on those alone. More rules therefore
+cost little, except for those without mandatory trigrams, which must read every text.
 """
 
 import re
@@ -44,7 +44,8 @@ class Rule:
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=12,
     ),
@@ -72,8 +73,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     match, sorted. Positions count code points from 0, and the end is exclusive. Matches of
     different rules may overlap.
 
-    Null and empty texts have an empty list. Texts are read whole, and each row is judged on its own,
-    whether its id is null or repeated. No other column is read.
+    Null and empty texts have an empty list. Texts are read whole, and each row is judged on its
+    own, whether its id is null or repeated. No other column is read.
     """
     texts = docs.select(document_key().alias("key"), "text")
     trigrams = {trigram for rule in rules for clause in rule.query() for trigram in clause}
@@ -87,7 +88,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def trigram_postings(texts: DataFrame, trigrams: Iterable[str]) -> DataFrame:
-    """The inverted index: each of the lower-case ``trigrams`` with the ``key`` of each text holding it."""
+    """The inverted index: each lower-case trigram with the ``key`` of every text that holds it."""
     everywhere = F.lit(f"(?i)(?=({_trie_pattern(sorted(trigrams)) or '(?!)'}))")
     spellings = F.array_distinct(F.regexp_extract_all("text", everywhere, 1))
     held = F.array_distinct(F.transform(spellings, lambda trigram: F.lower(trigram)))
@@ -104,7 +105,8 @@ def candidates(postings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         for trigram in sorted(clause)
     ]
     term_type = "array<struct<trigram: string, rule: int, clause: long, n_clauses: int>>"
-    table = postings.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*terms).cast(term_type)))
+    one_row = postings.sparkSession.range(1, numPartitions=1)
+    table = one_row.select(F.inline(F.array(*terms).cast(term_type)))
     met = summarize(
         postings.join(F.broadcast(table), "trigram"),
         ["key", "rule", "n_clauses"],
@@ -153,5 +155,5 @@ def _steps(number: int, rule: Rule) -> Column:
             (F.length(match["value"]) >= rule.min_length).alias("counts"),
         )
 
-    is_candidate = F.array_contains("rules", number).eqNullSafe(True) if rule.query() else F.lit(True)
+    is_candidate = F.array_contains("rules", number).eqNullSafe(True) | F.lit(not rule.query())
     return F.when(is_candidate & F.col("text").rlike(rule.pattern), F.transform(matches, step))

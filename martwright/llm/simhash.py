@@ -18,11 +18,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.documents import document_key, unused_name
+from martwright.llm.documents import document_key
 from martwright.operators.components import with_component
 from martwright.operators.grouping import summarize, top_per_group, with_group_measures
 from martwright.operators.joins import lookup, pair_up
-from martwright.operators.reshape import union_all
+from martwright.operators.reshape import union_all, unused_name
 from martwright.workspace import materialized
 
 HASH_SEED = 42
@@ -53,8 +53,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` for every row of ``docs``.
 
-    Fingerprints at most ``max_distance`` bits apart are linked, and ``component_id`` is the smallest
-    id that links reach. ``bucket_size`` bounds a task's comparisons and never changes the result.
+    Fingerprints at most ``max_distance`` bits apart are linked, and ``component_id`` is the
+    smallest id that links reach. ``bucket_size`` bounds a task's comparisons and never changes the
+    result.
 
     Null and empty texts have fingerprint zero and are linked like any other. Texts are read whole.
     Rows with null or repeated ids link through their own texts, and a group of null ids alone has a
@@ -118,7 +119,9 @@ def _simhash(text: bytes, shingle_words: int) -> bytes:
     width = min(shingle_words, len(words))
     n_shingles = len(words) - width + 1 if words else 0
     shingles = map(b" ".join, zip(*[words[step:] for step in range(width)]))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", n_shingles)
+    hashes = np.fromiter(
+        map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", n_shingles
+    )
     votes = np.zeros(64, np.int64)
     for start in range(0, n_shingles, _SHINGLES_AT_ONCE):
         bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
@@ -139,7 +142,7 @@ def _groups(prints: DataFrame, max_distance: int, bucket_size: int) -> DataFrame
 
 
 def _bucketed(prints: DataFrame, masks: Column) -> DataFrame:
-    """Each fingerprint once per mask of ``free_bits``, with the bits that it has outside the mask."""
+    """Each fingerprint once per mask of ``free_bits``, with its bits outside the mask."""
     masked = prints.select("fingerprint", F.explode(masks).alias("free_bits"))
     shared = F.col("fingerprint").bitwiseAND(F.bitwise_not("free_bits"))
     return masked.withColumn("shared_bits", shared)

@@ -1,10 +1,11 @@
 """Removing every long byte string that the corpus holds twice, by blockwise suffix arrays.
 
 Suffixes are dealt to buckets by their anchor: the smallest hash among the stretches of a fixed
-length inside their first ``min_bytes``. Suffixes that agree that far share an anchor, so each bucket
-can be sorted alone. Neighbouring suffixes mostly share one too, and travel as one piece of text.
+length inside their first ``min_bytes``. Suffixes that agree that far share an anchor, so each
+bucket can be sorted alone. Neighbouring suffixes mostly share one too, and travel as one piece of
+text.
 
-1. Cut the texts into runs of suffixes with one anchor. A bucket whose anchor occurs once can hold no
+1. Cut the texts into runs of suffixes with one anchor. A bucket whose anchor occurs once holds no
    repeat, so its text is never moved.
 2. Merge equal pieces, keeping their number. Copies, however many, are sorted once.
 3. Sort the suffixes of a block of buckets at a time (``suffix_sort``) and compare neighbours.
@@ -120,7 +121,9 @@ def _repeats(texts: DataFrame, length: int, places: int, bucket_pieces: int) ->
         )
     occurrences = pieces.select("key", "piece", F.col("start").alias("offset"))
     placed = pair_up(occurrences, found, {"piece": "key"})
-    return placed.select("key", *[(F.col("offset") + F.col(at)).alias(at) for at in ("start", "end")])
+    return placed.select(
+        "key", *[(F.col("offset") + F.col(at)).alias(at) for at in ("start", "end")]
+    )
 
 
 def _anchor_runs(batches: Batches, length: int, places: int) -> Batches:
@@ -187,8 +190,9 @@ def _cut_pieces(batches: Batches) -> Batches:
             runs = zip(rows.to_pylist(), starts.to_pylist(), sizes.to_pylist())
             data = [bytes(texts[row][start : start + size]) for row, start, size in runs]
             digests = [hashlib.sha256(piece).digest()[:16] for piece in data]
+            origins = batch.select(["key", "copies"]).take(rows)
             yield pa.record_batch(
-                [*batch.select(["key", "copies"]).take(rows).columns, starts, buckets, digests, data],
+                [*origins.columns, starts, buckets, digests, data],
                 ["key", "copies", "start", "bucket", "piece", "data"],
             )
 
@@ -204,7 +208,8 @@ def _sorted_repeats(pieces: DataFrame, length: int) -> DataFrame:
             repeated = repeated_starts(b"".join(block["data"].to_pylist()), starts, length)
             repeated |= block["copies"].to_numpy()[piece] > 1
             cuts = np.flatnonzero(arrays.changes(piece, repeated))
-            n_repeated, cuts = np.diff(cuts, append=len(piece))[repeated[cuts]], cuts[repeated[cuts]]
+            n_repeated = np.diff(cuts, append=len(piece))[repeated[cuts]]
+            cuts = cuts[repeated[cuts]]
             first = starts[cuts] - offsets[piece[cuts]]
             columns = [block["key"].take(piece[cuts]), first, first + n_repeated]
             yield pa.record_batch(columns, ["key", "start", "end"])

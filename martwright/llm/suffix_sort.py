@@ -2,8 +2,8 @@
 
 For any two positions there is a shift below ``PERIOD`` that takes both into the cover sample. Once
 the sample's suffixes are ranked, two suffixes that agree in their first ``PERIOD`` bytes compare by
-one pair of ranks, however long they go on agreeing. So suffixes are sorted one bucket at a time, and
-memory holds only the text, the sample's ranks and that bucket.
+one pair of ranks, however long they go on agreeing. So suffixes are sorted one bucket at a time,
+and memory holds only the text, the sample's ranks and that bucket.
 """
 
 from collections.abc import Iterator
@@ -98,7 +98,8 @@ def _resolve_ties(positions: np.ndarray, heads: np.ndarray, ranks: np.ndarray) -
         chosen = np.flatnonzero(remainders == remainder)
         by_shift = {}
         for shift in shifts:
-            period, slot = (positions[chosen] + shift) // PERIOD, _SLOT[(remainder + shift) % PERIOD]
+            period = (positions[chosen] + shift) // PERIOD
+            slot = _SLOT[(remainder + shift) % PERIOD]
             by_shift[shift] = heads[chosen] << 32 | ranks[period * len(COVER) + slot]
         # The largest shift looks furthest, so its order holds for the other shifts too.
         order = np.argsort(by_shift[max(shifts)])

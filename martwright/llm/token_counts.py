@@ -36,10 +36,12 @@ def with_token_counts(
     The count equals that of the ``tokenizers`` library with no special tokens added, no truncation
     and no padding. The string of a special token inside a text counts as that one token.
 
-    ``tokenizer_file`` is read where the application starts, from ``tokenizer_dir`` or else the folder
-    that ``TOKENIZER_DIR`` names. Its pre-tokenizer must cut before the space in front of a word.
+    ``tokenizer_file`` is read where the application starts, from ``tokenizer_dir`` or else the
+    folder that ``TOKENIZER_DIR`` names. Its pre-tokenizer must cut before the space in front of a
+    word.
 
-    Every row is counted on its own whole text, whatever its id. Null and empty texts have no tokens.
+    Every row is counted on its own whole text, whatever its id. Null and empty texts have no
+    tokens.
     """
     path = Path(tokenizer_dir or os.environ.get("TOKENIZER_DIR", ""), tokenizer_file)
     spec = json.loads(path.read_text(encoding="utf-8"))

@@ -1,7 +1,8 @@
 """The trigrams that a text must hold for a regular expression to match in it (after Cox, 2012).
 
-A query is a list of clauses. A text can match only if, with A to Z lower-cased, it holds at least one
-trigram of every clause. Whatever is not understood demands nothing, so a query never loses a match.
+A query is a list of clauses. A text can match only if, with A to Z lower-cased, it holds at least
+one trigram of every clause. Whatever is not understood demands nothing, so a query never loses a
+match.
 """
 
 import re

@@ -50,7 +50,9 @@ def test_hits_are_the_same_in_one_share_or_several(spark, broadcast_bytes):
     items += [(20, None), (21, "..."), (None, "other"), (22, "the end")]
     rows = [(n, text(draw.randint(0, 40)).strip()) for n in range(150)] + odd_rows(items[0][1])
     rows += [(200, "the"), (201, "end"), (202, prose(1, 80_000) + " The-End")]
-    found = find_contamination(documents(spark, rows), frame(spark, ITEMS, items), 4, broadcast_bytes)
+    found = find_contamination(
+        documents(spark, rows), frame(spark, ITEMS, items), 4, broadcast_bytes
+    )
     columns = ("doc_id", "n_words", "hit_words", "item_ids")
     assert rows_of(found, *columns) == in_order(brute_force(rows, items, 4))
     assert_columns_pass_through(found)

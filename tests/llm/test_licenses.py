@@ -32,7 +32,9 @@ def brute_force(rows, templates=TEMPLATES, threshold=0.9, block_words=128):
 
 def scanned(spark, rows, **options):
     result = scan_licenses(documents(spark, rows), **options).collect()
-    return in_order((*r[:2], list(map(tuple, r.phrases)), list(map(tuple, r.matches))) for r in result)
+    return in_order(
+        (*r[:2], list(map(tuple, r.phrases)), list(map(tuple, r.matches))) for r in result
+    )
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
@@ -71,11 +73,15 @@ def test_a_template_must_fit_half_a_block(spark):
 
 def test_the_job_on_the_supplied_documents(spark):
     expected = []
-    for doc_id, n_words, phrases, matches in brute_force(supplied_rows("documents", "doc_id", "text")):
+    for doc_id, n_words, phrases, matches in brute_force(
+        supplied_rows("documents", "doc_id", "text")
+    ):
         starts, base = [at for at, _ in phrases], {label for _, label in phrases}
         labels = [",".join(sorted(found)) for found in (base, base | {m[1] for m in matches})]
         score = max([float(bool(phrases)), *(m[2] for m in matches)])
         ends = min(starts, default=None), max(starts, default=None)
         expected.append((doc_id, n_words, len(starts), *ends, *labels, score))
     assert rows_of(jobs.license_scan(spark, supplied_data("sf0.01"))) == in_order(expected)
-    assert {"mit", "apache-2.0", "cc-by,cc-by-nc", "gpl", "reserved"} <= {row[6] for row in expected}
+    assert {
+        "mit", "apache-2.0", "cc-by,cc-by-nc", "gpl", "reserved"
+    } <= {row[6] for row in expected}

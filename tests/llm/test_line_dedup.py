@@ -32,7 +32,9 @@ def test_random_and_very_long_texts(large_spark):
 
 
 def test_nulls_ties_and_clashing_columns(spark):
-    rows = [(None, "a\nb\nc\nd"), (7, "a\nb\nc"), (7, "a\nb\nc"), (8, "a\nb\nc"), (1, None), (2, "")]
+    rows = [
+        (None, "a\nb\nc\nd"), (7, "a\nb\nc"), (7, "a\nb\nc"), (8, "a\nb\nc"), (1, None), (2, "")
+    ]
     result = remove_repeated_lines(documents(spark, rows))
     assert rows_of(result, "doc_id", "text", "removed_lines", "n_lines") == [
         (None, "d", [0, 1, 2], 4),

@@ -35,7 +35,9 @@ def assert_meets_targets(result, rows):
     targets, planned = water_filling(sizes), result.collect()
     assert len(planned) == len(rows)
     for row in planned:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         epochs = row.target // row.source_size if row.source_size else 0
         assert epochs <= row.copies <= min(epochs + 1, 3) and row.taken == row.copies * row["size"]
         taken[row.source] += row.taken
@@ -53,7 +55,9 @@ def test_full_sources_pass_on_their_excess_in_turn(large_spark):
     rows = [(n, "w " * (n % 9), name) for name, count in n_documents.items() for n in range(count)]
     rows += [(doc_id, text, "odd") for doc_id, text in odd_rows("x y\vz")]
     rows += [(1, None, "void"), *[(2, "same row", "copies")] * 300]
-    assert_meets_targets(plan_mix(frame(large_spark, SCHEMA, rows), repeating_weights([1, 2, 3])), rows)
+    assert_meets_targets(
+        plan_mix(frame(large_spark, SCHEMA, rows), repeating_weights([1, 2, 3])), rows
+    )
 
 
 def test_chances_follow_quality(spark):
@@ -66,7 +70,9 @@ def test_chances_follow_quality(spark):
 
 def test_long_texts_repeat_whole_and_unlisted_sources_are_left_out(spark):
     docs = documents(spark, [(1, "long " * 200_000), (2, "unwanted " * 900_000)])
-    planned = plan_mix(docs.withColumn("source", F.left("text", F.lit(4))), fixed_weights({"long": 2}))
+    planned = plan_mix(
+        docs.withColumn("source", F.left("text", F.lit(4))), fixed_weights({"long": 2})
+    )
     mix = mixed_documents(planned)
     assert rows_of(mix, "doc_id", "epoch", "target") == [(1, n, 600_000.0) for n in (1, 2, 3)]
     assert_columns_pass_through(planned, replaced=["Copies"])

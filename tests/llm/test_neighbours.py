@@ -60,7 +60,9 @@ def test_a_query_visits_enough_partitions_to_fill_its_list(spark):
 def test_unusable_vectors_take_no_part(spark):
     usable = [(0, [1.0, 0.0]), (1, [-2.0, 1.0]), (2, [1.0, 0.0]), (3, [1.0, 5.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [np.nan, 1.0], [-np.inf, 1.0], [1.0, 1.0, 1.0]]
-    rows = [*usable, *zip(range(20, 999, 20), unusable), (None, [9.0, 9.0]), usable[0], (3, [7.0, 7.0])]
+    rows = [
+        *usable, *zip(range(20, 999, 20), unusable), (None, [9.0, 9.0]), usable[0], (3, [7.0, 7.0])
+    ]
     table = frame(spark, SCHEMA, rows).withColumns({"partition": F.lit("x"), "rank": F.lit("y")})
     assert rows_of(nearest_neighbours(table, F.expr(IS_QUERY))) == in_order(brute_force(usable))
 

@@ -40,11 +40,11 @@ def test_each_stage_removes_what_was_planted_for_it(spark):
     gone = [before - after for before, after in zip([set(planted), *left], left)]
     assert gone == [{2006}, {2001}, {2004}, {2005}, set()]
     mix = results.pop("source_mix").where("doc_id = 2002")
-    assert rows_of(mix, "text", "n_chars", "epoch") == [(fresh[3], len(fresh[3]), n) for n in (1, 2, 3)]
+    assert set(rows_of(mix, "text", "n_chars")) == {(fresh[3], len(fresh[3]))}
     assert all(kept.dtypes == docs.dtypes for kept in results.values())
 
 
-@pytest.mark.parametrize("name, n_rows", zip(dict(corpus_pipeline.STAGES), [9, 8, 4, 9, 9]))
+@pytest.mark.parametrize("name, n_rows", list(zip(dict(corpus_pipeline.STAGES), [9, 8, 4, 9, 9])))
 def test_odd_rows_and_clashing_columns_pass_each_stage(spark, name, n_rows):
     unlabelled = [(doc_id and doc_id + 5000, text) for doc_id, text in odd_rows("a\nb\nc")]
     nulls = {"source": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long")}

@@ -25,7 +25,9 @@ def test_the_fit_recovers_weights_and_thresholds():
     draw = np.random.default_rng(0)
     inputs, weights, thresholds = draw.normal(size=(20_000, 3)), [2, -1, 0], [-1.5, 0, 0.5, 3]
     ratings = 10 * np.searchsorted(thresholds, inputs @ weights + draw.logistic(size=len(inputs)))
-    rows = SparseRows(np.arange(len(inputs) + 1) * 3, np.tile(range(3), len(inputs)), inputs.ravel())
+    rows = SparseRows(
+        np.arange(len(inputs) + 1) * 3, np.tile(range(3), len(inputs)), inputs.ravel()
+    )
     model = fit_ordinal(rows, ratings, np.full(3, 10.0))
     assert list(model.grades) == [0, 10, 20, 30, 40]
     assert [*model.weights, *model.thresholds] == pytest.approx(weights + thresholds, abs=0.1)
@@ -33,9 +35,13 @@ def test_the_fit_recovers_weights_and_thresholds():
 
 
 def test_held_out_documents_are_graded_in_order(spark):
-    docs, labels = (jobs.read_table(spark, supplied_data("sf0.1"), t) for t in ("documents", "labels"))
+    docs, labels = (
+        jobs.read_table(spark, supplied_data("sf0.1"), t) for t in ("documents", "labels")
+    )
     ratings, is_held_out = graded_ratings(labels), F.col("doc_id") % 4 == 0
-    scored = with_quality(docs.where(is_held_out), train_quality_model(docs, ratings.where(~is_held_out)))
+    scored = with_quality(
+        docs.where(is_held_out), train_quality_model(docs, ratings.where(~is_held_out))
+    )
     means = scored.join(ratings, "doc_id").groupBy("grade")
     means = rows_of(means.agg(F.avg("expected_grade"), F.avg(F.col("keep").cast("int"))))
     assert [expected for _, expected, _ in means] == pytest.approx([JUNK, TOXIC, CLEAN], abs=0.15)
@@ -80,5 +86,7 @@ def test_without_ratings_everything_is_kept(spark, rows):
 
 
 def test_the_job_scores_every_document_alike_on_reruns(spark, large_spark):
-    first, second = (jobs.quality_classifier(s, supplied_data("sf0.01")) for s in (spark, large_spark))
+    first, second = (
+        jobs.quality_classifier(s, supplied_data("sf0.01")) for s in (spark, large_spark)
+    )
     assert first.count() == 1000 and rows_of(first) == rows_of(second)

@@ -44,7 +44,9 @@ def scanned(spark, rows, rules=RULES):
 @settings(max_examples=25, deadline=None, database=None, derandomize=True)
 @given(data=st.data())
 def test_every_match_satisfies_its_trigram_query(pattern, data):
-    matching = st.from_regex(re.compile(pattern, re.ASCII), fullmatch=True, alphabet=st.characters(codec="ascii"))
+    matching = st.from_regex(
+        re.compile(pattern, re.ASCII), fullmatch=True, alphabet=st.characters(codec="ascii")
+    )
     text = data.draw(matching).lower()
     assert all(any(trigram in text for trigram in clause) for clause in trigram_query(pattern))
 
@@ -68,8 +70,14 @@ def test_random_fragments_and_odd_rows(large_spark):
     rows = [(n, "".join(draw.choices(fragments, k=40))) for n in range(300)]
     rows += [
         (301, "token=secret: consumed-by-the-short-match"),
-        (302, f"ghp_{'x' * 36} xoxb-{'1' * 10} AIza{'z' * 35} sk_live_{'q' * 16} Bearer {'t' * 20}"),
-        (303, "-----BEGIN TEST PRIVATE KEY----- db://me:made-up@host eyJmadeupone.eyJmadeuptwo.signature"),
+        (
+            302,
+            f"ghp_{'x' * 36} xoxb-{'1' * 10} AIza{'z' * 35} sk_live_{'q' * 16} Bearer {'t' * 20}",
+        ),
+        (
+            303,
+            "-----BEGIN TEST PRIVATE KEY----- db://me:made-up@host eyJmadeupone.eyJmadeuptwo.signature",
+        ),
         (304, prose(1, 50_000) + " token: not-a-real-token," * 20_000 + "f" * 100_000),
         *odd_rows("🙂 passwd='not-a-real-one' AKIA0000000000000 AKIA00000000000000"),
     ]

@@ -21,8 +21,10 @@ def library_counts(file, rows):
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_counts_equal_those_of_the_library(spark, file):
     draw = random.Random(6)
-    fragments = "the It's 'LL aaaaa 123 ΟΔΟΣ İ é ́ 🙂 中文 ... <|endoftext|> <|ENDOFTEXT|>".split()
-    fragments += ["<|startoftext|>", "</w>", *" \t\n\r\0\x1c\x85  ​　", " ", "  "]
+    fragments = "the It's 'LL aaaaa 123 ΟΔΟΣ İ e\u0301 \u0301 🙂 中文 ... <|endoftext|> <|ENDOFTEXT|>".split()
+    fragments += [
+        "<|startoftext|>", "</w>", *" \t\n\r\0\x1c\x85\u00a0\u2003\u200b\u3000", " ", "  "
+    ]
     rows = [(n, "".join(draw.choices(fragments, k=draw.randint(1, 14)))) for n in range(880)]
     rows += [(881, "".join(map(chr, range(0xD800)))), (882, "a" * 100_001), (883, prose(1, 60_000))]
     rows += odd_rows("Some text")
