@@ -60,8 +60,8 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mix: each document once for every ``epoch`` in which its source takes it.
 
-    ``epoch`` counts from 1 and replaces an input column of that name. A null source is a source, null
-    and empty texts weigh nothing, and repeated rows are taken one by one.
+    ``epoch`` counts from 1 and replaces an input column of that name. A null source is a source,
+    null and empty texts weigh nothing, and repeated rows are taken one by one.
     """
     packed = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
     planned = plan_mix(packed, repeating_weights(SOURCE_WEIGHTS), budget_share=1.0, max_epochs=3)
@@ -79,7 +79,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to ``documents``, storing each result as Parquet in the shared folder."""
+    """Apply the ``STAGES`` to ``documents``, passing each result on as a Parquet table."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir))
