@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.support import frame, supplied_data
 
 # Names that the operators give to columns of their own along the way.
-CLASHING_COLUMNS = "key _key finding record found more draw cell plan number row data Copies".split()
+CLASHING_COLUMNS = "key _key finding record found more draw cell plan number row Copies".split()
+CLASHING_COLUMNS += ["data", "bucket", "fingerprint", "rules"]
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
@@ -33,7 +34,7 @@ def prose(seed: int, n_words: int) -> str:
 
 
 def odd_rows(text: str) -> list[tuple]:
-    """Null, empty and blank texts, and ``text`` under null ids, in a repeated row and a repeated id."""
+    """Null, empty and blank texts, and ``text`` under null ids, repeated rows and repeated ids."""
     blank = [(900, None), (901, ""), (902, " \n\t"), (None, None)]
     return [*blank, (None, text), (None, f"{text} 🙂"), (903, text), (903, text), (903, "other")]
 

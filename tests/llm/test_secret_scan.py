@@ -65,7 +65,8 @@ def test_postings_narrow_the_candidates(spark):
 
 def test_random_fragments_and_odd_rows(large_spark):
     draw = random.Random(4)
-    fragments = "password PASSWD secret Token api_key apiKey = : \" ' AKIA ABCDEF0123 é 🙂 İ ſecret".split()
+    fragments = "password PASSWD secret Token api_key apiKey = : \" ' AKIA ABCDEF0123".split()
+    fragments += ["é", "🙂", "İ", "ſecret"]
     fragments += [" ", "\n", "0123456789abcdef", "deadbeef", " = ", "x/y+z.-_"]
     rows = [(n, "".join(draw.choices(fragments, k=40))) for n in range(300)]
     rows += [
@@ -76,7 +77,8 @@ def test_random_fragments_and_odd_rows(large_spark):
         ),
         (
             303,
-            "-----BEGIN TEST PRIVATE KEY----- db://me:made-up@host eyJmadeupone.eyJmadeuptwo.signature",
+            "-----BEGIN TEST PRIVATE KEY----- db://me:made-up@host "
+            "eyJmadeupone.eyJmadeuptwo.signature",
         ),
         (304, prose(1, 50_000) + " token: not-a-real-token," * 20_000 + "f" * 100_000),
         *odd_rows("🙂 passwd='not-a-real-one' AKIA0000000000000 AKIA00000000000000"),

@@ -21,7 +21,8 @@ def library_counts(file, rows):
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_counts_equal_those_of_the_library(spark, file):
     draw = random.Random(6)
-    fragments = "the It's 'LL aaaaa 123 ΟΔΟΣ İ e\u0301 \u0301 🙂 中文 ... <|endoftext|> <|ENDOFTEXT|>".split()
+    fragments = "the It's 'LL aaaaa 123 ΟΔΟΣ İ e\u0301 \u0301 🙂 中文 ...".split()
+    fragments += ["<|endoftext|>", "<|ENDOFTEXT|>"]
     fragments += [
         "<|startoftext|>", "</w>", *" \t\n\r\0\x1c\x85\u00a0\u2003\u200b\u3000", " ", "  "
     ]
