@@ -34,6 +34,14 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the corpus, so that trial runs take the plan of real ones.
+
+    Spark would judge it by its size as Parquet, where lists of positions shrink tenfold.
+    """
+    return rows.hint("merge")
+
+
 def with_findings(
     docs: DataFrame, findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
@@ -42,5 +50,6 @@ def with_findings(
     ``findings`` has two columns, a unique ``document_key`` and the finding.
     """
     key, finding = unused_name(docs, "key"), unused_name(docs, "finding")
-    joined = docs.withColumn(key, document_key()).join(findings.toDF(key, finding), key, "left")
+    findings = never_broadcast(findings.toDF(key, finding))
+    joined = docs.withColumn(key, document_key()).join(findings, key, "left")
     return joined.withColumns(dict(columns(F.col(finding)))).drop(key, finding)
