@@ -13,7 +13,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.documents import document_key, with_findings
+from martwright.llm.documents import document_key, never_broadcast, with_findings
 from martwright.llm.trigram_queries import Clause, trigram_query
 from martwright.operators.grouping import summarize
 from martwright.workspace import materialized
@@ -79,7 +79,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     texts = docs.select(document_key().alias("key"), "text")
     trigrams = {trigram for rule in rules for clause in rule.query() for trigram in clause}
     chosen = materialized(candidates(trigram_postings(texts, trigrams), rules))
-    spans = _verified(texts.join(chosen, "key", "left"), rules)
+    spans = _verified(texts.join(never_broadcast(chosen), "key", "left"), rules)
     secret = F.struct("start", "rule", "kind", "end")
     found = materialized(summarize(spans, ["key"], secrets=F.sort_array(F.collect_list(secret))))
     none = F.array().cast(found.schema["secrets"].dataType)
