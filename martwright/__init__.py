@@ -7,6 +7,7 @@ Each layer uses only those listed before it:
 * ``sources``: declared schemas, readers, writers and stored tables.
 * ``plans``: the batch jobs.
 * ``streaming``: the jobs that keep tables current as files arrive.
+* ``llm``: the preparation of text corpora for training. It is optional.
 """
 
 __version__ = "0.1.0"

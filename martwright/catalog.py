@@ -4,6 +4,7 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 from pkgutil import walk_packages
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -28,15 +29,22 @@ STREAMING_JOBS: dict[str, Job] = {
 
 
 def batch_jobs() -> dict[str, Job]:
-    """Every public function in ``martwright.plans`` that needs only ``spark`` and ``data_dir``."""
+    """The ``jobs_in`` every module of ``martwright.plans``."""
     jobs = {}
     for found in walk_packages(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-            if not name.startswith("_") and required_arguments(function) == ["spark", "data_dir"]:
-                jobs[name] = function
+        jobs |= jobs_in(import_module(found.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """Every public function of ``module`` that needs only ``spark`` and ``data_dir``."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and required_arguments(function) == ["spark", "data_dir"]
+    }
+
+
 def required_arguments(job: Job) -> list[str]:
     """The names of the arguments of ``job`` that have no default."""
     parameters = inspect.signature(job).parameters.values()

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from martwright import catalog
@@ -16,9 +16,9 @@ from martwright.sources.stored import read_table
 from martwright.streaming.runner import DEFAULT_OPTIONS, StreamOptions
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Iterable[catalog.Job] = ()) -> None:
     """Run the job that ``arguments`` name, and show or save its result."""
-    chosen = vars(build_parser().parse_args(arguments))
+    chosen = vars(build_parser(jobs).parse_args(arguments))
     job, save, show = chosen.pop("job"), chosen.pop("save"), chosen.pop("show")
     if "files_per_batch" in chosen:
         pacing = {name: chosen.pop(name) for name in vars(DEFAULT_OPTIONS)}
@@ -33,21 +33,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(show, truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all sub-commands."""
-    parser = argparse.ArgumentParser(
-        prog="martwright", description="Profile marketplace exports and model them as a star."
-    )
+def build_parser(jobs: Iterable[catalog.Job] = ()) -> argparse.ArgumentParser:
+    """A parser with a sub-command for each of ``jobs``, by default those of the marketplace."""
+    parser = argparse.ArgumentParser(prog="martwright", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    on_folders = [
-        land_exports,
-        profile_all_sources,
-        publish_profile_charts,
-        profile_undeclared_csv,
-        build_star_schema,
-        read_table,
-    ]
-    for job in [*on_folders, *catalog.batch_jobs().values(), *catalog.STREAMING_JOBS.values()]:
+    for job in jobs or _marketplace_jobs():
         command = commands.add_parser(
             job.__name__,
             help=catalog.summary(job).replace("%", "%%"),
@@ -57,6 +47,19 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _marketplace_jobs() -> list[catalog.Job]:
+    return [
+        land_exports,
+        profile_all_sources,
+        publish_profile_charts,
+        profile_undeclared_csv,
+        build_star_schema,
+        read_table,
+        *catalog.batch_jobs().values(),
+        *catalog.STREAMING_JOBS.values(),
+    ]
+
+
 def _add_arguments(command: argparse.ArgumentParser, job: catalog.Job) -> None:
     command.set_defaults(job=job)
     _, *parameters = inspect.signature(job).parameters.values()

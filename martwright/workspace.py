@@ -54,10 +54,14 @@ def materialized(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
     Unlike a checkpoint, a table can be read column by column and tells the optimizer its true
     size. Loops need that: size estimates multiply with every join they are carried through.
+
+    The table is removed when the application ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     rows.write.parquet(folder, partitionBy=partition_by)
+    written = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
