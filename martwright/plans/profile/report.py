@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import ColumnOrName, as_column, column_named
+from martwright.functions.numbers import nan_as_null
 from martwright.functions.times import format_time
 from martwright.operators import profiling
 from martwright.operators.grouping import summarize
@@ -142,6 +143,6 @@ def _figure(
         F.lit(section).alias("section"),
         subject.alias("column_name"),
         F.lit(metric).alias("metric"),
-        F.lit(as_column(number)).cast("double").alias("value_num"),
+        nan_as_null(F.lit(as_column(number)).cast("double")).alias("value_num"),
         F.lit(as_column(text)).cast("string").alias("value_text"),
     )

@@ -21,7 +21,7 @@ from martwright.sources.schemas import (
 )
 from martwright.sources.stored import IndexedTable, StoredTable
 from martwright.streaming.runner import DEFAULT_OPTIONS, StreamOptions, arrivals, run_stream
-from martwright.workspace import checkpointed
+from martwright.workspace import checkpointed, materialized
 
 # A review is feedback on a purchase if it is answered within this many days of it.
 FEEDBACK_DAYS = 30
@@ -42,9 +42,12 @@ def append_item_facts(
     raw = RawTables.at(spark, data_dir)
     orders = raw.orders.withColumnRenamed(ROW_SEQ, "order_row_seq")
     orders = orders.select("order_row_seq", "order_id", "customer_id", "order_status", PURCHASED_AT)
-    orders = with_key(orders, key_map(raw.customers, "customer"), "customer")
+    customers = materialized(key_map(raw.customers, "customer"))
+    # An item without an order has no customer id, and so refers to the member that has none.
+    (anonymous,) = customers.where(F.isnull("customer_id")).agg(F.max("customer_key")).first()
+    customer_key = F.when(F.isnull("order_row_seq"), anonymous).otherwise(F.col("customer_key"))
     contents = {
-        "order": orders.drop("customer_id"),
+        "order": with_key(orders, customers, "customer").drop("customer_id"),
         "seller": key_map(raw.sellers, "seller"),
         "product": key_map(raw.products, "product"),
     }
@@ -61,7 +64,8 @@ def append_item_facts(
     def store_batch(new_items: DataFrame, batch: int) -> None:
         found = map_concurrently(spark, lambda name: standing[name].rows_for(new_items), standing)
         named = dict(zip(standing, found, strict=True))
-        named["order"] = with_placeholders(checkpointed(named["order"]), new_items, "order_id")
+        their_orders = with_placeholders(checkpointed(named["order"]), new_items, "order_id")
+        named["order"] = their_orders.withColumn("customer_key", customer_key)
         table.append(_item_facts(new_items, named), batch)
 
     run_stream(items, store_batch, f"{table.path}/progress", options)
