@@ -64,14 +64,8 @@ def train_quality_model(
     chosen = F.broadcast(docs.sparkSession.createDataFrame(drawn))
     sample = keep_first(texts.join(chosen, "draw"), ["draw"], "doc_id")
     sample = sample.select("draw", "grade", hashed_features("text").alias("features"))
-    table = sample.select("draw", "grade", "features.*").toArrow().sort_by("draw")
-    columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
-    rows = SparseRows(
-        arrays.offsets_of(columns.value_lengths().to_numpy()),
-        columns.flatten().to_numpy(),
-        values.flatten().to_numpy(),
-    )
-    given = table["grade"].to_numpy()
+    rows, given = _gathered(sample.select("draw", "grade", "features.*"))
+    pa.default_memory_pool().release_unused()
     return fit_ordinal(rows, given, _prior_spreads(rows, given))
 
 
@@ -158,6 +152,19 @@ def _feature_lists(texts: Texts) -> pa.Array:
     )
 
 
+def _gathered(sample: DataFrame) -> tuple[SparseRows, np.ndarray]:
+    """The features and grades of the bounded ``sample``, in a fixed order and copied only once."""
+    table = sample.toArrow()
+    order = np.argsort(table["draw"]).tolist()
+    columns, values = (
+        [np.empty(0, kind), *(table[name][row].values.to_numpy() for row in order)]
+        for name, kind in (("columns", np.int32), ("values", np.float32))
+    )
+    offsets = np.cumsum(list(map(len, columns)))
+    rows = SparseRows(offsets, np.concatenate(columns), np.concatenate(values))
+    return rows, table["grade"].to_numpy()[order]
+
+
 def _prior_spreads(rows: SparseRows, ratings: np.ndarray) -> np.ndarray:
     """Give each weight room by how well its feature alone tells some grade from the others.
 
