@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampNTZType
@@ -45,7 +46,12 @@ def table_shape(rows: DataFrame) -> DataFrame:
 
 def column_types(rows: DataFrame) -> DataFrame:
     """``column_name, position, data_type`` for every column. No data is read."""
-    return per_column(rows.limit(0), rows.columns, **_declaration(rows))
+    names, types = zip(*rows.dtypes, strict=True)
+    positions = np.arange(1, len(names) + 1, dtype=np.int32)
+    listed = literal_table(
+        rows.sparkSession, column_name=names, position=positions, data_type=types
+    )
+    return listed.coalesce(1)
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
@@ -81,6 +87,10 @@ def column_overview(rows: DataFrame) -> DataFrame:
     return columns.join(uniqueness(rows, rows.columns), "column_name")
 
 
+def _one_row_each(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return literal_table(rows.sparkSession, column_name=columns).coalesce(1)
+
+
 def _non_null(name: str) -> Column:
     return F.count(column_named(name))
 
@@ -113,7 +123,7 @@ def ranked_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct ``value`` of numeric ``columns``, ready for statistics and histograms."""
     values = stack_columns(without_nan(rows), columns, as_type="double")
     # A null for every column gives a row also to those without values.
-    values = union_all([values, literal_table(rows.sparkSession, column_name=columns)])
+    values = union_all([values, _one_row_each(rows, columns)])
     return with_ranks(
         summarize(values, ["column_name", "value"], n=F.count("value")),
         ["column_name"],
@@ -179,7 +189,7 @@ def tally_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return F.struct(F.lit(name).alias("column_name"), *(blanks | own).values())
 
     cells = without_nan(rows).select(F.inline(F.array(*map(cell, types))), F.lit(1).alias("seen"))
-    cells = union_all([cells, literal_table(rows.sparkSession, column_name=types)])
+    cells = union_all([cells, _one_row_each(rows, list(types))])
     return summarize(cells, ["column_name", *slots.values()], n_rows=F.count("seen")).select(
         "column_name",
         F.struct(*slots.values()).alias("typed"),

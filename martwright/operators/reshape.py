@@ -64,7 +64,8 @@ def unstack_columns(
 def without_nan(rows: DataFrame) -> DataFrame:
     """``rows`` with null in place of NaN in every floating-point column."""
     floating = [f.name for f in rows.schema if isinstance(f.dataType, DoubleType | FloatType)]
-    return rows.withColumns({name: nan_as_null(column_named(name)) for name in floating})
+    cleaned = {name: nan_as_null(column_named(name)) for name in floating}
+    return rows.withColumns(cleaned) if cleaned else rows
 
 
 def drop_nulls(rows: DataFrame, *columns: str) -> DataFrame:

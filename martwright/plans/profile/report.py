@@ -1,10 +1,11 @@
 """The profile of any one table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.concurrency import map_concurrently
 from martwright.functions import ColumnOrName, as_column, column_named
 from martwright.functions.numbers import nan_as_null
 from martwright.functions.times import format_time
@@ -17,26 +18,27 @@ from martwright.plans.profile.specs import ProfileSpec
 from martwright.sources.schemas import ROW_SEQ
 
 
-def profile_table(table: DataFrame, spec: ProfileSpec) -> dict[str, DataFrame]:
-    """The three parts of a profile: ``report``, ``column_types`` and ``first_rows``.
+def profile_table(table: DataFrame, spec: ProfileSpec) -> dict[str, Callable[[], DataFrame]]:
+    """How to make the three parts of a profile: ``report``, ``column_types`` and ``first_rows``.
 
     ``table`` carries ``row_seq``, which orders the first rows and is not itself profiled.
     """
     rows = table.drop(ROW_SEQ)
     return {
-        "report": table_report(rows, spec),
-        "column_types": profiling.column_types(rows),
-        "first_rows": preview(table, ROW_SEQ),
+        "report": lambda: table_report(rows, spec),
+        "column_types": lambda: profiling.column_types(rows),
+        "first_rows": lambda: preview(table, ROW_SEQ),
     }
 
 
-def chart_tables(rows: DataFrame, spec: ProfileSpec) -> dict[str, DataFrame]:
-    """``histograms`` with their bin edges and ``frequencies`` in order, where ``spec`` has any."""
+def chart_tables(rows: DataFrame, spec: ProfileSpec) -> dict[str, Callable[[], DataFrame]]:
+    """How to make ``histograms`` with bin edges and ``frequencies`` in order, if there are any."""
     charts = {}
     if spec.histograms:
-        charts["histograms"] = spec_histograms(rows, spec)
+        charts["histograms"] = lambda: spec_histograms(rows, spec)
     if spec.counts:
-        charts["frequencies"] = profiling.rank_frequencies(rows, spec.counts, spec.counts_by_value)
+        by_value = spec.counts_by_value
+        charts["frequencies"] = lambda: profiling.rank_frequencies(rows, spec.counts, by_value)
     return charts
 
 
@@ -49,12 +51,13 @@ def table_report(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
     """
     rows = without_nan(rows)
     numbers = profiling.numeric_columns(rows)
-    parts = [_totals(rows, spec)]
-    if spec.unique or spec.counts or spec.composite_key or not numbers:
-        parts.append(_frequencies(rows, spec, described=[] if numbers else rows.columns))
+    parts = [lambda: _totals(rows, spec)]
     if numbers or spec.histograms:
-        parts.extend(_distributions(rows, spec, numbers))
-    return union_all(parts)
+        parts.append(lambda: _distributions(rows, spec, numbers))
+    if spec.unique or spec.counts or spec.composite_key or not numbers:
+        parts.append(lambda: _frequencies(rows, spec, described=[] if numbers else rows.columns))
+    # Sorting the numbers starts jobs of its own, which the other parts need not wait for.
+    return union_all(map_concurrently(rows.sparkSession, lambda make: make(), parts))
 
 
 def spec_histograms(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
@@ -115,7 +118,7 @@ def _frequencies(rows: DataFrame, spec: ProfileSpec, described: Sequence[str]) -
     return summaries.select(F.inline(F.array(*figures))).where(F.isnotnull("section"))
 
 
-def _distributions(rows: DataFrame, spec: ProfileSpec, numbers: Sequence[str]) -> list[DataFrame]:
+def _distributions(rows: DataFrame, spec: ProfileSpec, numbers: Sequence[str]) -> DataFrame:
     """The sections ``describe``, for ``numbers``, and ``histogram``."""
     columns = list(dict.fromkeys([*numbers, *spec.histograms]))
     ranked = profiling.ranked_numbers(_with_derived(rows, spec), columns)
@@ -128,7 +131,7 @@ def _distributions(rows: DataFrame, spec: ProfileSpec, numbers: Sequence[str]) -
         parts.append(
             histograms_of_counts(ranked, spec.histograms).select(F.inline(F.array(figure)))
         )
-    return parts
+    return union_all(parts)
 
 
 def _figure(

@@ -12,7 +12,7 @@ import json
 import math
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -305,13 +305,16 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def store_tables(
-    spark: SparkSession, output_dir: str, tables: Mapping[str, DataFrame]
+    spark: SparkSession, output_dir: str, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:
-    """Replace the named tables in ``output_dir``, side by side, and return what was stored."""
+    """Replace the named tables in ``output_dir``, side by side, and return what was stored.
+
+    A table given as a function is also built beside the others, which pays if that starts jobs.
+    """
 
     def store(name: str) -> DataFrame:
         table = StoredTable(spark, f"{output_dir}/{name}")
-        table.replace(tables[name])
+        table.replace(tables[name]() if callable(tables[name]) else tables[name])
         return table.read()
 
     return dict(zip(tables, map_concurrently(spark, store, tables), strict=True))
