@@ -71,6 +71,11 @@ def test_repeats_need_the_full_length_and_stay_within_documents(large_spark):
     assert_as_brute_force(large_spark, rows, 400)
 
 
+def test_repeats_are_found_across_batches_and_blocks(spark):
+    rows = supplied_rows("documents", "doc_id", "text")
+    assert_as_brute_force(spark, rows, 60)
+
+
 def test_crowded_buckets_are_dealt_again_without_loss(spark):
     passage = prose(0, 14)
     rows = [(n, prose(n % 25, 4) + passage[n % 7 : 90 - n % 40] + prose(n, 3)) for n in range(120)]
