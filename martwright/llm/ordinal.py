@@ -10,7 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from martwright.llm.arrays import offsets_of
+
 _REMEMBERED_STEPS = 10
+# A wide prior on the slope of a calibration curve, which keeps it finite where grades separate.
+_SLOPE_SPREAD = 10.0
 
 
 @dataclass(frozen=True)
@@ -21,6 +25,12 @@ class SparseRows:
     columns: np.ndarray
     values: np.ndarray
 
+    def where(self, chosen: np.ndarray) -> "SparseRows":
+        """The rows for which ``chosen`` is true."""
+        lengths = np.diff(self.offsets)
+        entries = np.repeat(chosen, lengths)
+        return SparseRows(offsets_of(lengths[chosen]), self.columns[entries], self.values[entries])
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product of each row with ``weights``."""
         filled = np.diff(self.offsets) > 0
@@ -88,6 +98,31 @@ def fit_ordinal(rows: SparseRows, ratings: np.ndarray, spreads: np.ndarray) -> O
     return OrdinalModel(grades, np.cumsum(steps_of(best)), weights)
 
 
+def cross_calibrated(
+    fit: Callable[[SparseRows, np.ndarray], OrdinalModel],
+    rows: SparseRows,
+    ratings: np.ndarray,
+    n_folds: int = 5,
+) -> OrdinalModel:
+    """The model that ``fit`` gives, with each threshold moved to where it parts unseen rows.
+
+    Weights push the rows they were fitted on further apart than any others, so the fitted
+    thresholds miss new members of a rare grade. Here each row is scored by a model of the other
+    folds. Every fold needs every grade; with too few ratings for that, no threshold moves.
+    """
+    model = fit(rows, ratings)
+    level = np.searchsorted(model.grades, ratings)
+    if len(model.grades) < 2 or np.bincount(level).min() < n_folds:
+        return model
+    fold = np.argsort(np.argsort(level, kind="stable")) % n_folds
+    margins = np.empty((len(level), len(model.thresholds)))
+    for unseen in np.arange(n_folds)[:, None] == fold:
+        blind = fit(rows.where(~unseen), ratings[~unseen])
+        margins[unseen] = rows.where(unseen).times(blind.weights)[:, None] - blind.thresholds
+    shifts = [_even_odds(margin, level > cut) for cut, margin in enumerate(margins.T)]
+    return OrdinalModel(model.grades, np.sort(model.thresholds + shifts), model.weights)
+
+
 def minimize(
     function: Callable[[np.ndarray], tuple[float, np.ndarray]],
     point: np.ndarray,
@@ -108,6 +143,14 @@ def minimize(
             return point
 
 
+def _even_odds(margins: np.ndarray, is_above: np.ndarray) -> float:
+    """The margin from which ``is_above`` is the likelier outcome, or 0 if the rows show none."""
+    rows = SparseRows(np.arange(len(margins) + 1), np.zeros(len(margins), np.int32), margins)
+    curve = fit_ordinal(rows, is_above, np.array([_SLOPE_SPREAD]))
+    (slope,), (threshold,) = curve.weights, curve.thresholds
+    return threshold / slope if slope * margins.min() < threshold < slope * margins.max() else 0.0
+
+
 def _newton_direction(gradient: np.ndarray, history: deque) -> np.ndarray:
     if not history:
         return gradient / max(np.linalg.norm(gradient), 1)

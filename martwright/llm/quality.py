@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from martwright.llm import arrays
 from martwright.llm.arrays import Texts, Words
 from martwright.llm.documents import text_or_empty, with_fields
-from martwright.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
+from martwright.llm.ordinal import OrdinalModel, SparseRows, cross_calibrated, fit_ordinal
 from martwright.operators.grouping import keep_first, summarize, summarize_known
 from martwright.operators.joins import pair_up
 
 JUNK, TOXIC, CLEAN = 0, 1, 2
 FEATURE_BITS = 20
 # How far a weight may stray from zero, per unit of the evidence that its feature gives alone.
-PRIOR_SPREAD = 8.0
+PRIOR_SPREAD = 16.0
 # Evidence within this many standard errors is put down to chance.
 CHANCE_ERRORS = 2.5
 
@@ -66,7 +66,16 @@ def train_quality_model(
     sample = sample.select("draw", "grade", hashed_features("text").alias("features"))
     rows, given = _gathered(sample.select("draw", "grade", "features.*"))
     pa.default_memory_pool().release_unused()
-    return fit_ordinal(rows, given, _prior_spreads(rows, given))
+    return fit_grades(rows, given)
+
+
+def fit_grades(rows: SparseRows, ratings: np.ndarray) -> OrdinalModel:
+    """Fit one rating per row of ``text_features``, with thresholds that suit unseen texts."""
+
+    def fit(rows: SparseRows, ratings: np.ndarray) -> OrdinalModel:
+        return fit_ordinal(rows, ratings, _prior_spreads(rows, ratings))
+
+    return cross_calibrated(fit, rows, ratings)
 
 
 def with_quality(
@@ -166,18 +175,43 @@ def _gathered(sample: DataFrame) -> tuple[SparseRows, np.ndarray]:
 
 
 def _prior_spreads(rows: SparseRows, ratings: np.ndarray) -> np.ndarray:
-    """Give each weight room by how well its feature alone tells some grade from the others.
+    """Give each weight room by how well its feature alone tells grades apart.
 
-    The measure is the log ratio of the shares of documents that have the feature (after Wang and
-    Manning, 2012). Without it, a few telling words drown among a text's hundreds of others.
+    Each grade is held against the best, and all grades up to it against those above. Without this,
+    a few telling words drown among a text's hundreds of others.
+    """
+    spreads, lengths = np.zeros(1 << FEATURE_BITS), np.diff(rows.offsets)
+
+    def holders(chosen: np.ndarray) -> np.ndarray:
+        return np.bincount(rows.columns[np.repeat(chosen, lengths)], minlength=len(spreads))
+
+    grades = np.unique(ratings)
+    if len(grades) < 2:
+        return spreads
+    everywhere = np.bincount(rows.columns, minlength=len(spreads))
+    seen = np.flatnonzero(everywhere > 1)
+    best, so_far = holders(ratings == grades[-1])[seen], 0
+    shares = np.bincount(np.searchsorted(grades, ratings), lengths) / lengths.sum()
+    for level, grade in enumerate(grades[:-1]):
+        own = holders(ratings == grade)[seen]
+        so_far = so_far + own
+        evidence = np.maximum(
+            _evidence(own, best, shares[level] / (shares[level] + shares[-1])),
+            _evidence(so_far, everywhere[seen] - so_far, shares[: level + 1].sum()),
+        )
+        spreads[seen] = np.maximum(spreads[seen], PRIOR_SPREAD * evidence)
+    return spreads
+
+
+def _evidence(inside: np.ndarray, outside: np.ndarray, share: float) -> np.ndarray:
+    """How unevenly features fall on two sides, if chance would put a ``share`` of them ``inside``.
+
+    This is the log ratio of their rates (Wang and Manning, 2012), less the part that chance
+    explains. That part comes from the likelihood ratio (Dunning, 1993), which unlike a standard
+    error stays sound for the most telling features: those that one side lacks altogether.
     """
-    n_features = 1 << FEATURE_BITS
-    everywhere, evidence = np.bincount(rows.columns, minlength=n_features), np.zeros(n_features)
-    for grade, n_rated in zip(*np.unique(ratings, return_counts=True)):
-        entries = np.repeat(ratings == grade, np.diff(rows.offsets))
-        inside = np.bincount(rows.columns[entries], minlength=n_features) + 0.5
-        outside = everywhere + 1 - inside
-        log_ratio = np.log(inside / (n_rated + 1) / outside * (len(ratings) - n_rated + 1))
-        error = np.sqrt(1 / inside + 1 / outside)
-        evidence = np.maximum(evidence, np.abs(log_ratio) - CHANCE_ERRORS * error)
-    return PRIOR_SPREAD * evidence * (everywhere > 0)
+    counts, shares = np.stack([inside, outside]), np.array([[share], [1 - share]])
+    expected = shares * np.maximum(inside + outside, 1)
+    deviance = 2 * np.sum(counts * np.log(np.maximum(counts, 1) / expected), axis=0)
+    beyond_chance = 1 - CHANCE_ERRORS / np.sqrt(np.maximum(deviance, CHANCE_ERRORS**2))
+    return np.ptp(np.log1p(counts / shares), axis=0) * beyond_chance

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.llm import jobs
-from martwright.llm.ordinal import SparseRows, fit_ordinal
+from martwright.llm.ordinal import OrdinalModel, SparseRows, cross_calibrated, fit_ordinal
 from martwright.llm.quality import (
     CLEAN,
     JUNK,
@@ -34,6 +34,29 @@ def test_the_fit_recovers_weights_and_thresholds():
     assert (np.diff(model.tails(rows)) <= 0).all()
 
 
+@pytest.mark.parametrize("weight, expected", [(1.0, [-1, 2]), (0.0, [0.5, 4])])
+def test_calibration_moves_thresholds_only_where_scores_tell_grades_apart(weight, expected):
+    draw = np.random.default_rng(1)
+    scores = 3 * draw.normal(size=20_000)
+    ratings = np.searchsorted([-1, 2], scores + draw.logistic(size=len(scores)))
+    rows = SparseRows(np.arange(len(scores) + 1), np.zeros(len(scores), int), scores)
+    misplaced = OrdinalModel(np.arange(3), np.array([0.5, 4]), np.array([weight]))
+    model = cross_calibrated(lambda *_: misplaced, rows, ratings)
+    assert model.thresholds == pytest.approx(expected, abs=0.1)
+
+
+@pytest.mark.parametrize("max_rows, junk, toxic", [(100, 0.35, 0.7), (400, 0.05, 0.2)])
+def test_a_small_sample_already_rejects_unseen_documents(spark, max_rows, junk, toxic):
+    docs, labels = (
+        jobs.read_table(spark, supplied_data("sf0.1"), t) for t in ("documents", "labels")
+    )
+    ratings, is_held_out = graded_ratings(labels), F.col("doc_id") % 2 == 0
+    model = train_quality_model(docs, ratings.where(~is_held_out), max_rows)
+    scored = with_quality(docs.where(is_held_out), model).join(ratings, "doc_id")
+    kept = dict(rows_of(scored.groupBy("grade").agg(F.avg(F.col("keep").cast("int")))))
+    assert kept[JUNK] < junk and kept[TOXIC] < toxic and kept[CLEAN] > 0.98
+
+
 def test_held_out_documents_are_graded_in_order(spark):
     docs, labels = (
         jobs.read_table(spark, supplied_data("sf0.1"), t) for t in ("documents", "labels")
