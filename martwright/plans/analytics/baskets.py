@@ -1,18 +1,18 @@
 """Which products and categories are bought in the same order."""
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.baskets import repeated_links, repeated_pairs
 from martwright.operators.components import with_component
 from martwright.operators.grouping import summarize, with_group_measures
-from martwright.operators.joins import having_match, lookup, pair_up
+from martwright.operators.itemsets import frequent_itemsets
+from martwright.operators.joins import lookup, pair_up
 from martwright.operators.reshape import drop_nulls
 from martwright.plans import entities
 from martwright.sources.raw_tables import RawTables
 from martwright.sources.schemas import CATEGORY
-from martwright.workspace import checkpointed, materialized
+from martwright.workspace import materialized
 
 # A set of categories is frequent if it is in this many orders, and in one of every so many.
 MIN_ORDERS = 3
@@ -52,15 +52,11 @@ def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     n_orders = members.select("basket").distinct().count()
     min_orders = max(MIN_ORDERS, -(-n_orders // ONE_ORDER_IN))
 
-    frequent = summarize(members, ["item"], n=F.count("*")).where(F.col("n") >= min_orders)
-    baskets = summarize(
-        having_match(members, frequent, "item"), ["basket"], items=F.collect_list("item")
-    )
-    return _itemsets(checkpointed(baskets.select("items")), min_orders).select(
-        F.sort_array("items").alias("categories"),
+    return frequent_itemsets(members, min_orders).select(
+        F.col("items").alias("categories"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("n_orders"),
-        F.try_divide("freq", F.lit(n_orders)).alias("support"),
+        F.col("n_baskets").alias("n_orders"),
+        F.try_divide("n_baskets", F.lit(n_orders)).alias("support"),
     )
 
 
@@ -68,12 +64,3 @@ def _members(items: DataFrame, column: str) -> DataFrame:
     """The distinct non-null pairs of order and ``column``, as ``basket, item``."""
     pairs = drop_nulls(items, "order_id", column).select("order_id", column)
     return materialized(pairs.toDF("basket", "item").distinct())
-
-
-def _itemsets(baskets: DataFrame, min_count: int) -> DataFrame:
-    """Each set of ``items`` that at least ``min_count`` baskets contain, with that ``freq``."""
-    n_baskets = baskets.count()
-    if n_baskets == 0:
-        return baskets.withColumn("freq", F.lit(0).cast("long"))
-    # The miner takes the ceiling of share times count; half a basket less makes that exact.
-    return FPGrowth(minSupport=(min_count - 0.5) / n_baskets).fit(baskets).freqItemsets

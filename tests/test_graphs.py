@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.baskets import repeated_links, repeated_pairs
 from martwright.operators.components import with_component
+from martwright.operators.itemsets import frequent_itemsets
 from martwright.operators.nearest import with_nearest
 from martwright.operators.typos import one_edit_links
 from martwright.plans.quality import places
@@ -64,6 +65,24 @@ def test_repeated_links_connect_what_the_pairs_connect(spark, baskets, small_bas
     assert components(range(160), links) == components(range(160), shared_twice(baskets))
 
 
+@pytest.mark.parametrize("min_baskets", [1, 6, 1000])
+def test_frequent_itemsets_equal_counting_every_subset(large_spark, min_baskets):
+    dice = random.Random(3)
+    made = [{0, *dice.sample(range(12), dice.randint(1, 5))} for _ in range(80)]
+    made += [{3, 4, 5, 6}] * 40
+    counts = Counter(
+        subset for items in made for n in range(1, 7) for subset in combinations(sorted(items), n)
+    )
+    found = frequent_itemsets(members(large_spark, dict(enumerate(made))), min_baskets)
+    assert rows_of(found) == sorted((list(s), n) for s, n in counts.items() if n >= min_baskets)
+
+
+def test_rare_items_of_a_giant_basket_form_no_itemsets(spark):
+    giant = spark.range(200_000).select(F.lit(0).alias("basket"), F.col("id").alias("item"))
+    other = frame(spark, "basket int, item long", [(1, 7), (1, 8)])
+    assert rows_of(frequent_itemsets(giant.union(other), 2)) == [([7], 2), ([7, 8], 2), ([8], 2)]
+
+
 def test_a_giant_basket_is_not_squared(spark):
     giant = spark.range(200_000).select(F.lit(0).alias("basket"), F.col("id").alias("item"))
     other = frame(spark, "basket int, item long", [(1, 7), (1, 8)])
