@@ -107,7 +107,8 @@ def scan(
         rows, group = rows.withColumn(_WHOLE_TABLE, F.lit(True)), [_WHOLE_TABLE]
     sliced = rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
     sliced = checkpointed(sliced)
-    n_slices = sliced.rdd.getNumPartitions()
+    # A checkpoint keeps its partitions in order, so only the last one is read.
+    n_slices = 1 + max((row[_SLICE] for row in sliced.select(_SLICE).tail(1)), default=0)
 
     result = sliced
     if n_slices > 1:
