@@ -4,10 +4,14 @@ Every vector is stored in its most probable partition (``partition_model``). A q
 several most probable ones, whose vectors are then ranked exactly. How many it visits is measured:
 the fewest with which trial queries find enough of the neighbours that brute force finds.
 
+Partitions are learned on two levels, so that a larger table gets more of them rather than larger
+ones. One sample gives the regions, and each large region is divided in a task of its own.
+
 Partitions are cut into shards and queries into blocks, both by hashes of their ids. A task thus
 multiplies two matrices of bounded size, even if one vector makes up a third of the table.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm import arrays
-from martwright.llm.partition_model import Router, learn_router
+from martwright.llm.partition_model import Router, learn_classifier
 from martwright.operators.grouping import keep_first, top_per_group
 from martwright.workspace import materialized
 
@@ -50,10 +54,14 @@ def nearest_neighbours(
     return search(index, queries, k, n_probes)
 
 
-def build_index(embeddings: DataFrame, sample_size: int = 16_384, seed: int = 0) -> VectorIndex:
-    """Index every usable ``embedding``, in partitions learned from at most ``sample_size`` of them.
+def build_index(
+    embeddings: DataFrame, sample_size: int = 16_384, seed: int = 0, partition_rows: int = 2048
+) -> VectorIndex:
+    """Index every usable ``embedding``. No classifier learns from over ``sample_size`` of them.
 
-    There is one partition per ``SAMPLE_PER_PARTITION`` distinct vectors of the sample.
+    There is one region per ``SAMPLE_PER_PARTITION`` distinct vectors of the sample. A region has
+    one partition per ``partition_rows`` of its vectors, as far as its own sample allows by the same
+    rule: by default 16,384 partitions in all, beyond which they grow instead.
 
     A row takes no part if its id or vector is null, or the vector is zero, has a null or non-finite
     component, or is not of the most common length. Of the rows with one id, the smallest vector
@@ -71,13 +79,12 @@ def build_index(embeddings: DataFrame, sample_size: int = 16_384, seed: int = 0)
     ids = vectors.select("vec_id").orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(sample_size)
     sample = vectors.join(F.broadcast(ids), "vec_id").toArrow()["embedding"].combine_chunks()
     sample = np.unique(_matrix(sample, length), axis=0)
-    router = learn_router(sample, max(1, len(sample) // SAMPLE_PER_PARTITION), seed)
+    coarse = learn_classifier(sample, max(1, len(sample) // SAMPLE_PER_PARTITION), seed)
 
-    placed = materialized(vectors.withColumn("partition", _probes(router, 1)[0]))
-    sizes = np.zeros(router.n_partitions, np.int64)
-    for partition, size in placed.groupBy("partition").count().collect():
-        sizes[partition] = size
-    return VectorIndex(placed, router, sizes)
+    regions = _indexed(vectors, Router.of(coarse, {}))
+    if regions.sizes.max() <= partition_rows:
+        return regions
+    return _indexed(vectors, Router.of(coarse, _divide(regions, sample_size, seed, partition_rows)))
 
 
 def search(
@@ -92,9 +99,7 @@ def search(
     probes = _probes(index.router, n_probes, index.sizes, k + 1)
     visits = materialized(queries.select("vec_id", "embedding", probes.alias("partitions")))
     visits = visits.select("vec_id", "embedding", F.explode("partitions").alias("partition"))
-    n_visits = np.zeros_like(index.sizes)
-    for partition, count in visits.groupBy("partition").count().collect():
-        n_visits[partition] = count
+    n_visits = _rows_per_partition(visits, index.router)
 
     def cells(rows: DataFrame, own: str, n_own: np.ndarray, other: str, n_other: np.ndarray):
         n_own, n_other = (F.lit(n // block_rows + 1)[F.col("partition")] for n in (n_own, n_other))
@@ -104,7 +109,7 @@ def search(
 
     asking = cells(visits, "block", n_visits, "shard", index.sizes)
     stored = cells(index.vectors, "shard", index.sizes, "block", n_visits)
-    rerank = partial(_rerank, k=k, length=len(index.router.weights) - 1)
+    rerank = partial(_rerank, k=k, length=index.router.n_components)
     best = asking.cogroup(stored).applyInArrow(
         lambda block, shard: rerank(block, shard), "query_id long, vec_id long, score double"
     )
@@ -133,6 +138,48 @@ def recall_by_probes(
     return np.cumsum(np.bincount(needed - 1, minlength=n_partitions)) / len(needed)
 
 
+def _indexed(vectors: DataFrame, router: Router) -> VectorIndex:
+    @F.arrow_udf("int")
+    def home(embeddings: pa.Array) -> pa.Array:
+        return pa.array(router.homes(_matrix(embeddings, router.n_components)))
+
+    placed = materialized(vectors.withColumn("partition", home("embedding")))
+    return VectorIndex(placed, router, _rows_per_partition(placed, router))
+
+
+def _rows_per_partition(rows: DataFrame, router: Router) -> np.ndarray:
+    counts = np.zeros(router.n_partitions, np.int64)
+    for partition, count in rows.groupBy("partition").count().collect():
+        counts[partition] = count
+    return counts
+
+
+def _divide(
+    regions: VectorIndex, sample_size: int, seed: int, partition_rows: int
+) -> dict[int, np.ndarray]:
+    """The classifier of each region of more than ``partition_rows``, from a sample of its own."""
+    sizes, length = regions.sizes, regions.router.n_components
+
+    def learn(members: pa.Table) -> pa.Table:
+        region = members["partition"][0].as_py()
+        sample = members.sort_by("draw")[:sample_size]["embedding"].combine_chunks()
+        sample = np.unique(_matrix(sample, length), axis=0)
+        wanted = math.ceil(sizes[region] / partition_rows)
+        n_partitions = max(1, min(wanted, len(sample) // SAMPLE_PER_PARTITION))
+        weights = learn_classifier(sample, n_partitions, seed)
+        return pa.table({"region": [region], "weights": [weights.ravel()]})
+
+    # Drawn before the shuffle, so a task receives about sample_size rows however hot its region.
+    size = F.lit(sizes)[F.col("partition")]
+    drawn = regions.vectors.withColumn("draw", F.xxhash64("vec_id", F.lit(seed)))
+    drawn = drawn.where((size > partition_rows) & (F.pmod("draw", size) < sample_size))
+    learned = drawn.groupBy("partition").applyInArrow(learn, "region long, weights array<double>")
+    return {
+        region.as_py(): weights.values.to_numpy().reshape(length + 1, -1)
+        for region, weights in zip(*learned.toArrow().columns)
+    }
+
+
 def _matrix(vectors: pa.Array, length: int) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(-1, length)
 
@@ -142,14 +189,19 @@ def _probes(
 ) -> Column:
     """The first ``n_probes`` partitions of ``embedding``, or enough to hold ``min_vectors``."""
 
-    @F.arrow_udf("array<int>")
-    def route(vectors: pa.Array) -> pa.Array:
-        ranking = router.ranking(_matrix(vectors, len(router.weights) - 1))
+    def route_some(vectors: pa.Array) -> pa.Array:
+        ranking = router.ranking(_matrix(vectors, router.n_components))
         visited = np.broadcast_to(np.arange(router.n_partitions) < n_probes, ranking.shape)
         if sizes is not None:
             visited = visited | (sizes[ranking].cumsum(axis=1) - sizes[ranking] < min_vectors)
         return arrays.lists_by_owner(ranking[visited], np.nonzero(visited)[0], len(vectors))
 
+    @F.arrow_udf("array<int>")
+    def route(vectors: pa.Array) -> pa.Array:
+        step = max(1, _SCORES_AT_ONCE // router.n_partitions)
+        starts = range(0, len(vectors), step)
+        return pa.concat_arrays([route_some(vectors[at : at + step]) for at in starts])
+
     return route("embedding")
 
 

@@ -2,8 +2,10 @@
 
 The sample's neighbour graph is cut into parts of equal size with few edges between them. A softmax
 classifier then learns which parts hold a point's neighbours, and extends the cut to all vectors.
+The same two steps cut the space into regions, and a large region into partitions.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,25 +22,56 @@ _WEIGHT_DECAY = 1e-2
 
 @dataclass(frozen=True)
 class Router:
-    """A linear classifier of directions; the last row of ``weights`` is the bias."""
+    """Linear classifiers of directions: one picks a region, and each region's own a partition.
 
-    weights: np.ndarray
+    ``coarse`` has a column per region, ``fine`` one per partition, and their last row is the bias.
+    Region ``i`` has the partitions ``offsets[i]:offsets[i + 1]``.
+    """
+
+    coarse: np.ndarray
+    fine: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, coarse: np.ndarray, divided: Mapping[int, np.ndarray]) -> "Router":
+        """Nest the classifiers of the ``divided`` regions. Any other region is one partition."""
+        whole = np.zeros((len(coarse), 1))
+        fine = [divided.get(region, whole) for region in range(coarse.shape[1])]
+        return cls(coarse, np.hstack(fine), arrays.offsets_of([own.shape[1] for own in fine]))
+
+    @property
+    def n_components(self) -> int:
+        return len(self.coarse) - 1
 
     @property
     def n_partitions(self) -> int:
-        return self.weights.shape[1]
+        return self.fine.shape[1]
+
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        """The most probable partition of each vector's most probable region."""
+        inputs = _inputs(vectors)
+        regions = np.argmax(inputs @ self.coarse, axis=1)
+        homes = np.empty(len(vectors), np.int32)
+        for region in np.unique(regions):
+            (first, end), members = self.offsets[region : region + 2], regions == region
+            homes[members] = first + np.argmax(inputs[members] @ self.fine[:, first:end], axis=1)
+        return homes
 
     def ranking(self, vectors: np.ndarray) -> np.ndarray:
-        """Each vector's partitions, from the most to the least probable."""
-        return np.argsort(-_inputs(vectors) @ self.weights, axis=1, kind="stable").astype(np.int32)
+        """Each vector's partitions, by their probability times that of their region, best first."""
+        inputs = _inputs(vectors)
+        logits = inputs @ self.fine
+        shifts = inputs @ self.coarse - np.logaddexp.reduceat(logits, self.offsets[:-1], axis=1)
+        logits += np.repeat(shifts, np.diff(self.offsets), axis=1)
+        return np.argsort(-logits, axis=1, kind="stable").astype(np.int32)
 
 
-def learn_router(sample: np.ndarray, n_partitions: int, seed: int = 0) -> Router:
-    """Partition the neighbour graph of the distinct vectors of ``sample`` and fit a classifier."""
+def learn_classifier(sample: np.ndarray, n_partitions: int, seed: int = 0) -> np.ndarray:
+    """Partition the neighbour graph of the distinct vectors of ``sample`` and fit weights to it."""
     inputs = _inputs(sample)
     shape = (inputs.shape[1], n_partitions)
     if n_partitions == 1:
-        return Router(np.zeros(shape))
+        return np.zeros(shape)
     neighbours = neighbour_graph(sample, min(GRAPH_DEGREE, len(sample) - 1))
     parts = balanced_parts(neighbours, n_partitions, np.random.default_rng(seed))
     # A point is labelled half with its own part and half with those of its neighbours.
@@ -56,7 +89,7 @@ def learn_router(sample: np.ndarray, n_partitions: int, seed: int = 0) -> Router
         gradient = (inputs.T @ (odds / totals - labels)).ravel()
         return loss + _WEIGHT_DECAY * weights @ weights / 2, gradient + _WEIGHT_DECAY * weights
 
-    return Router(minimize(loss_and_gradient, np.zeros(shape).ravel(), 1e-4).reshape(shape))
+    return minimize(loss_and_gradient, np.zeros(shape).ravel(), 1e-4).reshape(shape)
 
 
 def neighbour_graph(vectors: np.ndarray, degree: int) -> np.ndarray:

@@ -43,6 +43,35 @@ def test_clustered_vectors_need_few_probes(spark):
     assert recall_by_probes(index, index.vectors.where(IS_QUERY), 20)[1] > 0.95
 
 
+def test_dividing_large_regions_compares_fewer_vectors_at_the_same_recall(spark):
+    rows = list(enumerate(clustered(8000, 41).tolist()))
+    table, exact = frame(spark, SCHEMA, rows), {(row[0], row[2]) for row in brute_force(rows)}
+    shares = []
+    for partition_rows in (8000, 250):
+        index = build_index(table, sample_size=640, partition_rows=partition_rows)
+        queries = index.vectors.where(IS_QUERY)
+        n_probes = 1 + int(np.searchsorted(recall_by_probes(index, queries, 20), 0.95))
+        found = set(rows_of(search(index, queries, 20, n_probes), "query_id", "vec_id"))
+        assert index.sizes.sum() == len(rows) and len(found & exact) >= 0.9 * len(exact)
+        probed = index.router.ranking(np.array([vector for _, vector in rows[::20]]))[:, :n_probes]
+        shares.append(index.sizes[probed].sum(axis=1).mean() / len(rows))
+    assert shares[1] < shares[0] / 2
+
+
+def test_a_divided_index_is_exact_and_alike_on_reruns_despite_a_hot_vector(spark, large_spark):
+    vectors = clustered(3000, 11)
+    vectors[::3] = vectors[-1]
+    rows = list(enumerate(vectors.tolist()))
+    first, second = (
+        build_index(frame(session, SCHEMA, rows), sample_size=600, partition_rows=100)
+        for session in (spark, large_spark)
+    )
+    assert first.router.n_partitions > first.router.coarse.shape[1]
+    assert list(first.sizes) == list(second.sizes)
+    found = search(second, second.vectors.where(IS_QUERY), 20, len(second.sizes))
+    assert rows_of(found) == in_order(brute_force(rows))
+
+
 def test_shards_and_blocks_keep_ties_in_order(large_spark):
     vectors = clustered(600, 7) * np.arange(1, 601)[:, None]
     vectors[::3] = vectors[-1]
