@@ -4,6 +4,9 @@ A load is first added to logs, from which the rows of a key can be read without
 place, member and order that the new rows bear on is worked out anew from the logs, by the same
 rules as a full build. Only at the end are the rows marked as modelled, so a stop merely repeats
 some work.
+
+Working a key out anew never harms. Rows are therefore picked by a bit set of their keys, which lets
+some other keys through but needs no shuffle of the stored tables.
 """
 
 import json
@@ -101,11 +104,12 @@ class Star:
 
     def __init__(self, spark: SparkSession, folder: str):
         def log(name: str, keys: tuple[str, ...]) -> IndexedTable:
-            return IndexedTable(spark, f"{folder}/logs/{name}", keys)
+            return IndexedTable(spark, f"{folder}/logs/{name}", keys, gathered=False)
 
         self.spark = spark
         self.tables = {
-            name: KeyedTable(spark, f"{folder}/{name}", keys) for name, keys in _TABLE_KEYS.items()
+            name: KeyedTable(spark, f"{folder}/{name}", keys, gathered=False)
+            for name, keys in _TABLE_KEYS.items()
         }
         self._logs = {source: log(source, keys) for source, keys in _LOG_KEYS.items()}
         # From a row of the first source to the keys of the second source that it bears on.
@@ -143,7 +147,7 @@ class Star:
             additions[own] = numbered.select((F.col(key) + n_earlier).alias(key), *rows.columns)
         for (_, linked), link in self._links.items():
             if linked == source:
-                additions[link] = unseen(link).select(*link.keys, *own.keys).distinct()
+                additions[link] = unseen(link).select(*link.keys, *own.keys)
         for log, added in additions.items():
             log.declare(added.schema)
             if last is not None:
@@ -158,35 +162,33 @@ class Star:
 
         def roll_up(name: str) -> None:
             source, summary = roll_ups[name]
-            self.tables[name].upsert(summary(self._logs[source].rows_for(new[source])))
+            self.tables[name].upsert(summary(self._logs[source].rows_covering(new[source])))
 
         map_concurrently(self.spark, roll_up, roll_ups)
         waiting = map_concurrently(self.spark, lambda source: self._members(source, new), _ENTITIES)
         affected = [*waiting, *(new[source] for source in _ORDER_SOURCES)]
-        self._facts(
-            materialized(union_all(rows.select("order_id") for rows in affected).distinct())
-        )
+        self._facts(union_all(rows.select("order_id") for rows in affected))
 
     def _members(self, source: str, new: Mapping[str, DataFrame]) -> DataFrame:
         """Store the members that ``new`` rows bear on; return the orders that awaited a new one."""
         log, (enricher, columns) = self._logs[source], _ENRICHED_BY[source]
         changed = new[enricher].select(*_LOG_KEYS[enricher]).toDF(*columns)
-        ids = union_all([new[source], self._links[enricher, source].rows_for(changed)])
-        members = materialized(keep_first(log.rows_for(ids), log.keys, ROW_SEQ))
+        ids = union_all([new[source], self._links[enricher, source].rows_covering(changed)])
+        members = materialized(keep_first(log.rows_covering(ids), log.keys, ROW_SEQ))
         if source == PRODUCTS:
-            names = tables.category_names(self._logs[TRANSLATION].rows_for(members))
+            names = tables.category_names(self._logs[TRANSLATION].rows_covering(members))
             enriched = translate(
                 members.withColumnsRenamed(tables.CORRECTED_NAMES), CATEGORY, names
             )
         else:
-            places = self.tables["geolocation_cleaned"].rows_for(
+            places = self.tables["geolocation_cleaned"].rows_covering(
                 members.select(*columns).toDF(*PLACE)
             )
             enriched = tables.with_coordinates(members, columns, places)
         self.tables[f"dim_{_ENTITIES[source]}s"].upsert(enriched.drop(ROW_SEQ))
 
         newcomers = members.where(F.col(ROW_SEQ) >= new[source].agg(F.min(ROW_SEQ)).scalar())
-        waiting = self._links[source, _USED_BY[source]].rows_for(newcomers)
+        waiting = self._links[source, _USED_BY[source]].rows_covering(newcomers)
         # Items without an order refer to the customer without an id, who arrives at most once.
         fact = self.tables["fact_order_items"]
         if source == CUSTOMERS and fact.exists() and newcomers.where("customer_id IS NULL").count():
@@ -194,17 +196,17 @@ class Star:
         return waiting
 
     def _facts(self, order_ids: DataFrame) -> None:
-        def read(wanted: Mapping[IndexedTable, DataFrame]) -> list[DataFrame]:
-            return map_concurrently(
-                self.spark, lambda table: materialized(table.rows_for(wanted[table])), wanted
-            )
-
         by_order = [self._logs[ORDER_ITEMS], self._logs[ORDERS]]
         by_order += [self.tables["payments_agg"], self.tables["latest_review_scores"]]
-        items, orders, payments, scores = read(dict.fromkeys(by_order, order_ids))
-        # The union gives the orders a null customer id, for items without an order row.
-        users = {"customers": union_all([orders, order_ids]), "sellers": items, "products": items}
-        dimensions = read({self.tables[f"dim_{name}"]: rows for name, rows in users.items()})
+        # One selection for all four, so that every order comes with all of its parts.
+        chosen = self._logs[ORDER_ITEMS].selection(order_ids)
+        items, orders, payments, scores = (table.rows_covering(chosen) for table in by_order)
+        # Items without an order row refer to the customer without an id.
+        no_customer = self.spark.range(1).select(F.lit(None).cast("string").alias("customer_id"))
+        users = {"customers": union_all([orders, no_customer]), "sellers": items, "products": items}
+        dimensions = map_concurrently(
+            self.spark, lambda name: self.tables[f"dim_{name}"].rows_covering(users[name]), users
+        )
         fact = tables.item_fact(
             items.withColumnRenamed(ROW_SEQ, "item_row_seq"),
             orders.withColumnRenamed(ROW_SEQ, "order_row_seq"),

@@ -25,6 +25,7 @@ from martwright.operators.grouping import summarize
 from martwright.operators.joins import having_match, lookup
 from martwright.operators.reshape import empty_table, union_all
 from martwright.sources.folders import Folder
+from martwright.workspace import PARQUET_CODEC, materialized
 
 # How Spark names the folder of the rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -45,6 +46,15 @@ class Version:
     batch: int | None
 
 
+@dataclass(frozen=True)
+class Selection:
+    """Some keys as a bit set of bounded size. It suits all indexed tables with such keys."""
+
+    # Each ``_word`` of the set that has any ``_bits``.
+    words: DataFrame
+    hash_filter: Column | None
+
+
 class StoredTable:
     """A table that is replaced whole or appended to."""
 
@@ -134,7 +144,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = uuid.uuid4().hex
-        rows.write.parquet(self._locate(folder))
+        rows.write.parquet(self._locate(folder), compression=PARQUET_CODEC)
         return [folder]
 
     def _publish(self, schema: StructType, folders: list[str], batch: int | None = None) -> None:
@@ -155,14 +165,21 @@ class IndexedTable(StoredTable):
 
     Rows are stored in the order of a hash of their keys. Parquet's statistics and dictionaries then
     rule out every row group that holds none of the hashes asked for.
+
+    Unless ``gathered``, new rows are not shuffled but only sorted within each file, in small pages.
+    Reading a key then costs a page of every file, until merging the folders gathers its rows.
     """
 
     hash_bits = 16
     row_group_bytes = 8 << 20
+    small_page_rows = 2048
+    # A multiple of 2 ** hash_bits, so that a word tells the hash of its keys.
+    selection_words = 1 << 19
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], gathered: bool = True):
         super().__init__(spark, path)
         self.keys = list(keys)
+        self.gathered = gathered
         if self.version and self.version.layout != self._layout:
             raise ValueError(f"{path} is laid out as {self.version.layout}, not as {self._layout}.")
 
@@ -170,14 +187,49 @@ class IndexedTable(StoredTable):
         """The current rows of the keys in ``wanted``, null being a key like any other."""
         if not self._folders:
             return self.read()
-        keys = wanted.select(*[F.col(key).cast(self._schema[key].dataType) for key in self.keys])
-        # There are only 2 ** hash_bits hashes, so they may be collected.
-        hashes = keys.select(self._key_hash()).distinct().toArrow()[0].to_pylist()
-        near = F.expr(f"{_KEY_HASH} IN ({', '.join(map(str, hashes or [-1]))})")
-        # Where most row groups would pass anyway, the filter costs more than it saves.
-        rows = self._read(self._folders, near if 16 * len(hashes) < 2**self.hash_bits else None)
+        keys = self._keys_in(wanted)
+        rows = self._read(self._folders, self._hash_filter(keys.select(self._key_hash())))
         return having_match(rows, keys.distinct(), self.keys, match_nulls=True)
 
+    def selection(self, wanted: DataFrame) -> Selection:
+        """The keys in ``wanted``, null too, and any others that happen to share a bit with one."""
+        word, bit = self._key_bit()
+        words = summarize(self._keys_in(wanted), [word.alias("_word")], _bits=F.bit_or(bit))
+        words = materialized(words)
+        return Selection(words, self._hash_filter(words.select(F.col("_word") % 2**self.hash_bits)))
+
+    def rows_covering(self, wanted: DataFrame | Selection) -> DataFrame:
+        """All current rows of the keys in the ``selection`` of ``wanted``.
+
+        Where further whole keys do no harm, this saves the shuffle that ``rows_for`` needs once the
+        keys are too many to broadcast.
+        """
+        if not self._folders:
+            return self.read()
+        chosen = wanted if isinstance(wanted, Selection) else self.selection(wanted)
+        word, bit = self._key_bit()
+        is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+        rows = self._read(self._folders, chosen.hash_filter)
+        return rows.join(F.broadcast(chosen.words), is_set, "left_semi")
+
+    def _keys_in(self, wanted: DataFrame) -> DataFrame:
+        return wanted.select(*[F.col(key).cast(self._schema[key].dataType) for key in self.keys])
+
+    def _hash_filter(self, hashes: DataFrame) -> Column | None:
+        # Where most row groups would pass anyway, the filter costs more than it saves.
+        too_many = 2**self.hash_bits // 16
+        listed = hashes.distinct().limit(too_many).toArrow()[0].to_pylist()
+        if len(listed) == too_many:
+            return None
+        return F.expr(f"{_KEY_HASH} IN ({', '.join(map(str, listed or [-1]))})")
+
+    def _key_bit(self) -> tuple[Column, Column]:
+        """The word that stands for a row's key in a selection, and the mask of its bit."""
+        digest = F.xxhash64(*self.keys)
+        place = F.shiftrightunsigned(digest, 58).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+        return F.pmod(digest, F.lit(self.selection_words)), bit
+
     @property
     def _layout(self) -> dict:
         return {"hashed": self.keys}
@@ -191,14 +243,19 @@ class IndexedTable(StoredTable):
         return (rows if hash_filter is None else rows.where(hash_filter)).drop(_KEY_HASH)
 
     def _rewrite(self, folders: Sequence[str]) -> list[str]:
-        return self._write(self._read(folders))
+        return self._write(self._read(folders), gather=True)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, gather: bool = False) -> list[str]:
         folder = uuid.uuid4().hex
-        # Rebalancing gathers each hash in one file, but spreads that of a hot key over several.
-        hashed = rows.withColumn(_KEY_HASH, self._key_hash()).hint("rebalance", _KEY_HASH)
-        writer = hashed.sortWithinPartitions(_KEY_HASH).write
-        writer.option("parquet.block.size", self.row_group_bytes).parquet(self._locate(folder))
+        hashed = rows.withColumn(_KEY_HASH, self._key_hash())
+        options = {"parquet.block.size": self.row_group_bytes}
+        if gather or self.gathered:
+            # Rebalancing gathers each hash in one file, but spreads that of a hot key over several.
+            hashed = hashed.hint("rebalance", _KEY_HASH)
+        else:
+            options["parquet.page.row.count.limit"] = self.small_page_rows
+        writer = hashed.sortWithinPartitions(_KEY_HASH).write.options(**options)
+        writer.parquet(self._locate(folder), compression=PARQUET_CODEC)
         return [folder]
 
 
@@ -233,11 +290,10 @@ class KeyedTable(IndexedTable):
             for depth, folder in enumerate(folders)
         ]
         changed = summarize(union_all(layers[1:]), self.keys, _top_layer=F.max("_layer"))
-        return (
-            lookup(union_all(layers), changed, self.keys, match_nulls=True)
-            .where(F.col("_layer") >= F.zeroifnull("_top_layer"))
-            .drop("_layer", "_top_layer")
-        )
+        # Nothing supersedes the last layer, so it stays out of the join.
+        earlier = lookup(union_all(layers[:-1]), changed, self.keys, match_nulls=True)
+        current = earlier.where(F.col("_layer") >= F.zeroifnull("_top_layer"))
+        return union_all([current, layers[-1]]).drop("_layer", "_top_layer")
 
 
 class PartitionedTable(StoredTable):
