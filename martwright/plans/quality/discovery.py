@@ -1,24 +1,17 @@
 """Learning from the values alone how the sources' columns relate, before any model is drawn."""
 
-from itertools import combinations, permutations
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
+from martwright.concurrency import map_concurrently
 from martwright.functions.numbers import ratio
-from martwright.operators.grouping import summarize, summarize_known
-from martwright.operators.reshape import (
-    labelled,
-    literal_table,
-    stack_columns,
-    union_all,
-    without_nan,
-)
+from martwright.operators.dependencies import determinant_groups
+from martwright.operators.grouping import summarize
+from martwright.operators.reshape import labelled, literal_table, stack_columns, union_all
 from martwright.sources.raw_tables import RawTables
-from martwright.sources.schemas import DOUBLE, INTEGER, RECORD_SOURCES, SOURCE_SCHEMAS, TEXT
-
-_DIGEST_LENGTH = 64
+from martwright.sources.schemas import INTEGER, RECORD_SOURCES, SOURCE_SCHEMAS, TEXT
 
 
 def discover_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,27 +75,11 @@ def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     number_of = {pair: number for number, pair in enumerate(directed)}
 
-    def value_pairs(table: str) -> DataFrame:
-        schema = SOURCE_SCHEMAS[table]
-        pairs = [
-            F.struct(
-                F.lit(number_of[table, one, other]).alias("forwards"),
-                F.lit(number_of[table, other, one]).alias("backwards"),
-                F.col(one).alias("one"),
-                F.col(other).alias("other"),
-            )
-            for one, other in combinations(schema.names, 2)
-        ]
-        values = without_nan(raw[table]).select(*map(_comparable, schema))
-        return values.select(F.inline(F.array(*pairs)))
+    def groups_of(table: str) -> DataFrame:
+        numbers = {(one, other): n for (of, one, other), n in number_of.items() if of == table}
+        return determinant_groups(raw.source_rows(table), numbers)
 
-    # Each pair of values is counted once and then serves both directions.
-    cells = union_all(map(value_pairs, RECORD_SOURCES))
-    counts = summarize_known(cells, cells.columns, n=F.count("*"))
-    both_ways = F.stack(F.lit(2), "forwards", "one", "backwards", "other").alias("pair", "value")
-    groups = summarize(
-        counts.select(both_ways, "n"), ["pair", "value"], n=F.sum("n"), most=F.max("n")
-    )
+    groups = union_all(map_concurrently(spark, groups_of, RECORD_SOURCES))
     figures = {
         "n_rows": F.sum("n"),
         "n_groups": F.count("*"),
@@ -116,13 +93,3 @@ def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
         .fillna(0, list(figures))
         .select(*names, *figures, (1 - ratio("n_violations", "n_rows")).alias("strength"))
     )
-
-
-def _comparable(field: StructField) -> Column:
-    """A short text that is equal for equal values. Long texts go by their SHA-256 digest."""
-    value = F.col(field.name)
-    if field.dataType == TEXT:
-        value = F.when(F.octet_length(value) < _DIGEST_LENGTH, value).otherwise(F.sha2(value, 256))
-    elif field.dataType == DOUBLE:
-        value = F.when(value == 0, 0.0).otherwise(value)
-    return value.cast("string").alias(field.name)
