@@ -7,7 +7,7 @@ line says whether it lies inside one. Only those lines are shuffled.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import groupby
+from itertools import groupby, pairwise
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -20,6 +20,7 @@ from martwright.operators.grouping import summarize
 from martwright.operators.reshape import literal_table, stack_columns
 from martwright.operators.type_inference import infer_types
 from martwright.sources.folders import Folder
+from martwright.sources.scans import pinned
 from martwright.sources.schemas import ROW_SEQ
 from martwright.workspace import materialized
 
@@ -68,17 +69,41 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return texts.select(ROW_SEQ, *[_typed(columns[field.name], field, path) for field in schema])
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> None:
     """Write ``rows`` to the new folder ``path`` as CSV, ordered by and without ``row_seq``."""
+    _write_parts(rows.orderBy(ROW_SEQ), path, compression)
+
+
+def copy_as_csv(table: DataFrame, path: str, compression: str | None = None) -> None:
+    """Like ``write_csv`` for the plain scan of a ``table``, but without a shuffle where possible.
+
+    That is where the tasks read ranges of ``row_seq`` that do not overlap. Each then writes its own
+    rows, and the files are numbered in the order of those ranges.
+    """
+    scan, task = pinned(table), F.spark_partition_id().alias("task")
+    ranges = summarize(scan.select(task, ROW_SEQ), ["task"], lo=F.min(ROW_SEQ), hi=F.max(ROW_SEQ))
+    ranges = sorted(ranges.collect(), key=lambda found: found.lo)
+    if not ranges or any(one.hi >= other.lo for one, other in pairwise(ranges)):
+        write_csv(table, path, compression)
+        return
+    _write_parts(scan.sortWithinPartitions(ROW_SEQ), path, compression)
+    places = {found.task: place for place, found in enumerate(ranges, start=1)}
+    folder = Folder(table.sparkSession, path)
+    for name in folder.names():
+        # Spark names a file part-<task>-...; a task without rows may leave a bare header.
+        folder.rename(name, f"{places.get(int(name.split('-')[1]), 0):010d}-{name}")
+
+
+def _write_parts(rows: DataFrame, path: str, compression: str | None) -> None:
     names = [name for name in rows.columns if name != ROW_SEQ]
     columns = [column_named(name).cast("string").alias(name) for name in names]
-    rows.orderBy(ROW_SEQ).select(*columns).write.options(**DIALECT).csv(path)
+    rows.select(*columns).write.options(**DIALECT).csv(path, compression=compression)
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line with its ``file`` and ``piece``, and the rows and turns its task read before it.
 
-    They are stored, because another scan might cut the files elsewhere.
+    The scan is pinned, because another one might cut the files elsewhere.
     """
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
@@ -92,7 +117,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     # An id advances only when it is evaluated, so each branch counts its own kind of line.
     turns_before = F.when(F.col("turn") == 1, F.monotonically_increasing_id() % _IDS_PER_TASK)
     turns_before = turns_before.otherwise(F.col("rows_before") - F.monotonically_increasing_id())
-    return materialized(lines.withColumn("turns_before", turns_before))
+    return pinned(lines.withColumn("turns_before", turns_before))
 
 
 def _pieces(lines: DataFrame) -> list[Row]:

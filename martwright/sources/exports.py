@@ -6,10 +6,12 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.concurrency import map_concurrently
-from martwright.sources.csv_files import read_csv, write_csv
+from martwright.sources.csv_files import copy_as_csv, read_csv
 from martwright.sources.folders import Folder
 from martwright.sources.raw_tables import RawTables, table_path
+from martwright.sources.scans import one_piece_per_task
 from martwright.sources.schemas import SOURCE_SCHEMAS
+from martwright.workspace import PARQUET_CODEC
 
 ALL_SOURCES = tuple(SOURCE_SCHEMAS)
 
@@ -39,17 +41,28 @@ def land_sources(
     The text is parsed and checked once, and later jobs read only the columns they need.
     """
     tables = load_sources(spark, input_dir, names)
-    map_concurrently(
-        spark, lambda name: tables[name].write.parquet(table_path(data_dir, name)), names
-    )
+
+    def land(name: str) -> None:
+        tables[name].write.parquet(table_path(data_dir, name), compression=PARQUET_CODEC)
+
+    map_concurrently(spark, land, names)
     return RawTables.at(spark, data_dir)
 
 
 def export_sources(
-    spark: SparkSession, raw: RawTables, output_dir: str, names: Sequence[str] = ALL_SOURCES
+    spark: SparkSession,
+    raw: RawTables,
+    output_dir: str,
+    names: Sequence[str] = ALL_SOURCES,
+    compression: str | None = None,
 ) -> None:
     """Write raw tables to ``output_dir`` as new exports that ``load_sources`` can read."""
-    map_concurrently(spark, lambda name: write_csv(raw[name], f"{output_dir}/{name}.csv"), names)
+
+    def export(name: str) -> None:
+        copy_as_csv(raw[name], f"{output_dir}/{name}.csv", compression)
+
+    with one_piece_per_task(spark):
+        map_concurrently(spark, export, names)
 
 
 def _find_export(input_dir: str, entries: Collection[str], name: str) -> str:

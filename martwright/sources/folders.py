@@ -57,3 +57,9 @@ class Folder:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was created by another writer.")
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give the file ``name`` a ``new_name``, which nothing in the folder may have yet."""
+        source, target = (self._new_path(self._path, each) for each in (name, new_name))
+        if self._system.exists(target) or not self._system.rename(source, target):
+            raise OSError(f"{source.toString()} cannot be renamed to {new_name}.")
