@@ -1,8 +1,11 @@
 """Sessions and data folders that all tests share."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import SparkSession
 
+from martwright import workspace
 from martwright.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import AS_IF_LARGE, write_tables
@@ -39,3 +42,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def scratch_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory, monkeypatch) -> Path:
+    """A folder for the scratch tables of one test, in which no other process writes."""
+    workspace.shared_folder(spark)
+    folder = tmp_path_factory.mktemp("scratch")
+    monkeypatch.setattr(workspace, "shared_folder", lambda session: str(folder))
+    return folder

@@ -14,7 +14,6 @@ from martwright.sources.folders import Folder
 from martwright.sources.raw_tables import RawTables, table_path
 from martwright.sources.scans import pinned
 from martwright.sources.schemas import ROW_SEQ, SELLERS
-from martwright.workspace import shared_folder
 from tests.support import raw_table, rows_of
 
 
@@ -41,11 +40,11 @@ def test_an_export_is_shuffled_only_if_its_files_interleave(spark, tmp_path, fil
     assert sorting_write.called == is_shuffled
 
 
-def test_reading_stores_no_copy_of_the_lines(spark, tmp_path):
+def test_reading_stores_no_copy_of_the_lines(spark, tmp_path, scratch_dir):
     chance = random.Random(0)
     text = "id\n" + "".join(f"x{chance.randbytes(16).hex()}\n" for _ in range(20_000))
     (tmp_path / "ids.csv").write_text(text)
-    scratch = Folder(spark, shared_folder(spark))
+    scratch = Folder(spark, str(scratch_dir))
     before = scratch.size()
     assert csv_files.read_csv(spark, f"{tmp_path}/ids.csv").count() == 20_000
     assert scratch.size() - before < len(text) / 20

@@ -5,17 +5,18 @@ import random
 from martwright.plans.profile import jobs
 from martwright.sources.folders import Folder
 from martwright.sources.schemas import SELLERS, SOURCE_SCHEMAS
-from martwright.workspace import shared_folder
 from tests.support import rows_of
 
 
-def test_profiling_needs_less_scratch_space_than_its_exports(spark, tmp_path, monkeypatch):
+def test_profiling_needs_less_scratch_space_than_its_exports(
+    spark, tmp_path, scratch_dir, monkeypatch
+):
     monkeypatch.setattr(jobs, "SPECS", {SELLERS: jobs.SPECS[SELLERS]})
     chance = random.Random(0)
     records = [f"{chance.randbytes(16).hex()},1000,town,AA" for _ in range(20_000)]
     text = "\n".join([",".join(SOURCE_SCHEMAS[SELLERS].names), *records])
     (tmp_path / "sellers.csv").write_text(text)
-    scratch = Folder(spark, shared_folder(spark))
+    scratch = Folder(spark, str(scratch_dir))
     before = scratch.size()
 
     overview = jobs.profile_all_sources(spark, str(tmp_path), f"{tmp_path}/out")

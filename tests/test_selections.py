@@ -1,14 +1,10 @@
 """Stored rows are picked by a bit set of their keys, without being shuffled or copied."""
 
-from pathlib import Path
-
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from martwright.plain_sql import plain_sql
 from martwright.plans.incremental.star import maintain_star_schema
 from martwright.sources.stored import IndexedTable
-from martwright.workspace import shared_folder
 from tests.support import assert_matches_sql, frame, plan_metric, rows_of
 
 
@@ -35,14 +31,12 @@ def test_a_few_keys_read_a_small_part_of_a_table_that_is_not_gathered(spark, tmp
 
 
 def test_the_star_is_exact_when_keys_share_bits_and_copies_no_items(
-    spark, awkward_dir, tmp_path, monkeypatch
+    spark, awkward_dir, tmp_path, scratch_dir, monkeypatch
 ):
     monkeypatch.setattr(IndexedTable, "hash_bits", 2)
     monkeypatch.setattr(IndexedTable, "selection_words", 4)
-    scratch = Path(shared_folder(spark).removeprefix("file:"))
-    before = set(scratch.rglob("part-*.parquet"))
 
     result = maintain_star_schema(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(result, plain_sql(maintain_star_schema), awkward_dir)
-    written = set(scratch.rglob("part-*.parquet")) - before
+    written = list(scratch_dir.rglob("part-*.parquet"))
     assert written and not any("price" in pq.read_schema(file).names for file in written)
