@@ -100,3 +100,18 @@ def test_the_job_on_the_supplied_documents(spark):
         for size in [len(text.encode())]
     ]
     assert rows_of(jobs.suffix_array_dedup(spark, supplied_data("sf0.001"))) == in_order(expected)
+
+
+def test_the_job_judges_a_shared_passage_by_its_bytes_and_not_its_words(spark, tmp_path):
+    short, long = (" ".join(f"{letter}{n:03d}" for n in range(80)) for letter in "sl")
+    texts = [f"<{short}>", f"[{short}]", f"<{long}.>", f"[{long}.]", "a text of its own"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    result = jobs.suffix_array_dedup(spark, str(tmp_path))
+    assert rows_of(result, "doc_id", "n_bytes", "n_removed") == [
+        (0, 401, 0),
+        (1, 401, 0),
+        (2, 402, 400),
+        (3, 402, 400),
+        (4, 17, 0),
+    ]
