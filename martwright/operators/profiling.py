@@ -5,7 +5,7 @@ from collections.abc import Callable, Collection, Sequence
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, TimestampNTZType
+from pyspark.sql.types import AtomicType, NumericType, TimestampNTZType
 
 from martwright.functions import column_named
 from martwright.functions.numbers import finite_double
@@ -15,6 +15,9 @@ from martwright.operators.ordered import group_extreme, group_sum, running_count
 from martwright.operators.quantiles import GROUP_SIZE, QUARTILES, ranked_quantile, with_ranks
 from martwright.operators.reshape import literal_table, stack_columns, union_all, without_nan
 
+# The first pass of ``uniqueness`` counts the values in one of this many hash classes.
+_HASH_CLASSES = 32
+
 
 def numeric_columns(rows: DataFrame) -> list[str]:
     """The names of the columns that hold numbers; times do not."""
@@ -180,6 +183,11 @@ def tally_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``has_value``. ``typed`` sorts a column's values as their own type does, and ``text`` prints
     them.
     """
+    return _tally(_cells(rows, columns), columns)
+
+
+def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each value of ``columns`` behind its ``column_name``, in the slot for its type."""
     types = {name: rows.schema[name].dataType for name in columns}
     slots = {kind: f"slot_{number}" for number, kind in enumerate(dict.fromkeys(types.values()))}
     blanks = {kind: F.lit(None).cast(kind).alias(slot) for kind, slot in slots.items()}
@@ -188,17 +196,25 @@ def tally_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         own = {types[name]: column_named(name).alias(slots[types[name]])}
         return F.struct(F.lit(name).alias("column_name"), *(blanks | own).values())
 
-    cells = without_nan(rows).select(F.inline(F.array(*map(cell, types))), F.lit(1).alias("seen"))
-    cells = union_all([cells, _one_row_each(rows, list(types))])
-    return summarize(cells, ["column_name", *slots.values()], n_rows=F.count("seen")).select(
+    return without_nan(rows).select(F.inline(F.array(*map(cell, types))))
+
+
+def _tally(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+    slots, blanks = cells.columns[1:], _one_row_each(cells, list(dict.fromkeys(columns)))
+    cells = union_all([cells.withColumn("seen", F.lit(1)), blanks])
+    return summarize(cells, ["column_name", *slots], n_rows=F.count("seen")).select(
         "column_name",
-        F.struct(*slots.values()).alias("typed"),
-        F.coalesce(*[F.col(slot).cast("string") for slot in slots.values()]).alias("text"),
-        F.greatest(F.lit(False), *map(F.isnotnull, slots.values())).alias("has_value"),
+        F.struct(*slots).alias("typed"),
+        F.coalesce(*[F.col(slot).cast("string") for slot in slots]).alias("text"),
+        _has_value(slots).alias("has_value"),
         "n_rows",
     )
 
 
+def _has_value(slots: Sequence[str]) -> Column:
+    return F.greatest(F.lit(False), *map(F.isnotnull, slots))
+
+
 def key_counts(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     """How well each of ``keys``, a combination of columns, identifies the rows.
 
@@ -234,8 +250,21 @@ def uniqueness(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name`` and ``is_unique``, whether no value occurs twice, for each of ``columns``.
 
     Null is a value, so two nulls already repeat.
+
+    One repeat settles a column. A first pass looks for it among the nulls and the values of one
+    hash class, where equal values meet however far apart they lie. A second counts every value of
+    the columns that showed none, so the answer is exact and only those are shuffled whole.
     """
-    return summarize(tally_values(rows, columns), ["column_name"], is_unique=F.max("n_rows") < 2)
+    cells = _cells(rows, columns)
+    slots = cells.columns[1:]
+    hashable = [slot for slot in slots if isinstance(cells.schema[slot].dataType, AtomicType)]
+    goes_first = (F.xxhash64(F.lit(0), *hashable) % _HASH_CLASSES == 0) | ~_has_value(slots)
+    repeats = _tally(cells.where(goes_first), columns).where(F.col("n_rows") > 1)
+    repeating = repeats.agg(F.collect_set("column_name")).scalar()
+    settled = F.array_contains(repeating, F.col("column_name"))
+    most = summarize(_tally(cells.where(~settled), columns), ["column_name"], n=F.max("n_rows"))
+    is_unique = F.when(settled, False).otherwise(F.col("n") < 2)
+    return most.select("column_name", is_unique.alias("is_unique"))
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from martwright.sources import schemas
 from martwright.sources.exports import land_sources
 from martwright.sources.raw_tables import RawTables
 from martwright.sources.stored import store_tables
-from martwright.workspace import output_folder, scratch_folder
+from martwright.workspace import materialized, output_folder, scratch_folder
 
 
 def profile_all_sources(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -27,9 +27,10 @@ def profile_all_sources(spark: SparkSession, input_dir: str, output_dir: str) ->
 
     def profile(source: str) -> DataFrame:
         table, spec = raw[source], SPECS[source]
-        parts = profile_table(table, spec) | chart_tables(table, spec)
+        overview = materialized(column_overview(raw.source_rows(source)))
+        parts = profile_table(table, spec, overview) | chart_tables(table, spec)
         store_tables(spark, f"{output_dir}/{source}", parts)
-        return labelled(column_overview(raw.source_rows(source)), table_name=source)
+        return labelled(overview, table_name=source)
 
     return union_all(map_concurrently(spark, profile, SPECS))
 

@@ -1,6 +1,7 @@
 """The profile of any one table."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +19,17 @@ from martwright.plans.profile.specs import ProfileSpec
 from martwright.sources.schemas import ROW_SEQ
 
 
-def profile_table(table: DataFrame, spec: ProfileSpec) -> dict[str, Callable[[], DataFrame]]:
+def profile_table(
+    table: DataFrame, spec: ProfileSpec, overview: DataFrame | None = None
+) -> dict[str, Callable[[], DataFrame]]:
     """How to make the three parts of a profile: ``report``, ``column_types`` and ``first_rows``.
 
     ``table`` carries ``row_seq``, which orders the first rows and is not itself profiled.
+    ``overview`` is passed on to ``table_report``.
     """
     rows = table.drop(ROW_SEQ)
     return {
-        "report": lambda: table_report(rows, spec),
+        "report": lambda: table_report(rows, spec, overview),
         "column_types": lambda: profiling.column_types(rows),
         "first_rows": lambda: preview(table, ROW_SEQ),
     }
@@ -42,16 +46,25 @@ def chart_tables(rows: DataFrame, spec: ProfileSpec) -> dict[str, Callable[[], D
     return charts
 
 
-def table_report(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
+def table_report(
+    rows: DataFrame, spec: ProfileSpec, overview: DataFrame | None = None
+) -> DataFrame:
     """All figures about ``rows`` as ``section, column_name, metric, value_num, value_text``.
 
     Every table gets the sections ``info`` and ``describe``. The ``spec`` adds ``unique``,
     ``duplicates``, ``counts``, ``range`` and ``histogram``. However many it asks for, the table is
     read three times at most: for totals, to count equal values, and to sort its numbers.
+
+    A caller that has the ``column_overview`` of ``rows`` passes it as ``overview``. The section
+    ``unique`` is then taken from it, and those columns are not counted a second time.
     """
     rows = without_nan(rows)
     numbers = profiling.numeric_columns(rows)
     parts = [lambda: _totals(rows, spec)]
+    if overview is not None:
+        verdicts = _unique_section(overview, spec.unique)
+        parts.append(lambda: verdicts)
+        spec = replace(spec, unique=())
     if numbers or spec.histograms:
         parts.append(lambda: _distributions(rows, spec, numbers))
     if spec.unique or spec.counts or spec.composite_key or not numbers:
@@ -84,6 +97,13 @@ def _totals(rows: DataFrame, spec: ProfileSpec) -> DataFrame:
     return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
 
 
+def _unique_section(overview: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The section ``unique`` for ``columns``, from a ``column_overview``."""
+    subject = F.col("column_name")
+    figure = _figure("unique", subject, "is_unique", "is_unique")
+    return overview.where(subject.isin(list(columns))).select(F.inline(F.array(figure)))
+
+
 def _frequencies(rows: DataFrame, spec: ProfileSpec, described: Sequence[str]) -> DataFrame:
     """The sections ``unique``, ``duplicates`` and ``counts``, and ``describe`` for non-numbers."""
     columns, key = [*described, *spec.unique, *spec.counts], ",".join(spec.composite_key)

@@ -18,6 +18,7 @@ from martwright.functions import column_named
 from martwright.functions.csv_text import parse_exported, split_record, token_as_null
 from martwright.operators.grouping import summarize
 from martwright.operators.reshape import literal_table, stack_columns
+from martwright.operators.sorting import sorted_by_number
 from martwright.operators.type_inference import infer_types
 from martwright.sources.folders import Folder
 from martwright.sources.scans import pinned
@@ -71,7 +72,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> None:
     """Write ``rows`` to the new folder ``path`` as CSV, ordered by and without ``row_seq``."""
-    _write_parts(rows.orderBy(ROW_SEQ), path, compression)
+    _write_parts(sorted_by_number(rows, ROW_SEQ), path, compression)
 
 
 def copy_as_csv(table: DataFrame, path: str, compression: str | None = None) -> None:

@@ -1,10 +1,13 @@
 """What the whole profiling job leaves in the scratch folder."""
 
 import random
+from unittest import mock
 
+from martwright.operators import profiling
 from martwright.plans.profile import jobs
 from martwright.sources.folders import Folder
-from martwright.sources.schemas import SELLERS, SOURCE_SCHEMAS
+from martwright.sources.schemas import CUSTOMERS, SELLERS, SOURCE_SCHEMAS
+from martwright.sources.stored import read_table
 from tests.support import rows_of
 
 
@@ -22,3 +25,20 @@ def test_profiling_needs_less_scratch_space_than_its_exports(
     overview = jobs.profile_all_sources(spark, str(tmp_path), f"{tmp_path}/out")
     assert rows_of(overview.where("is_unique"), "column_name", "n_rows") == [("seller_id", 20_000)]
     assert scratch.size() - before < 0.75 * len(text)
+
+
+def test_ids_are_counted_once_for_the_report_and_the_overview(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "SPECS", {CUSTOMERS: jobs.SPECS[CUSTOMERS]})
+    records = [f"c{number},p{number // 2},1000,town,AA" for number in range(10)]
+    text = "\n".join([",".join(SOURCE_SCHEMAS[CUSTOMERS].names), *records])
+    (tmp_path / "customers.csv").write_text(text)
+
+    with mock.patch.object(profiling, "tally_values", wraps=profiling.tally_values) as tally:
+        overview = jobs.profile_all_sources(spark, str(tmp_path), f"{tmp_path}/out")
+    report = read_table(spark, f"{tmp_path}/out/{CUSTOMERS}/report")
+    assert rows_of(report.where("section = 'unique'")) == [
+        ("unique", "customer_id", "is_unique", 1, None),
+        ("unique", "customer_unique_id", "is_unique", 0, None),
+    ]
+    assert rows_of(overview.where("is_unique"), "column_name") == [("customer_id",)]
+    assert sum("customer_id" in call.args[1] for call in tally.call_args_list) <= 1

@@ -20,6 +20,7 @@ from tests.support import (
     assert_same_rows,
     final_plan,
     frame,
+    plan_metric,
     rows_of,
     supplied_data,
     write_tables,
@@ -137,6 +138,23 @@ def test_uniqueness_reads_nothing_until_it_is_asked_for(spark):
     assert profiling.uniqueness(unreadable, ["x"]).columns == ["column_name", "is_unique"]
 
 
+def test_columns_that_repeat_are_not_shuffled_whole(spark):
+    rows = spark.range(20_000, numPartitions=4).selectExpr(
+        "md5(string(id % 19500)) AS resent", "IF(id < 2, NULL, id) AS missing_twice"
+    )
+    verdicts = profiling.uniqueness(rows, rows.columns)
+    assert rows_of(verdicts) == [("missing_twice", False), ("resent", False)]
+    assert 0 < plan_metric(verdicts, "Exchange", "shuffleRecordsWritten") < 2_000
+
+
+def test_a_single_repeat_is_found_whatever_its_value(spark):
+    once = [f"IF(id = 1999, {n}, id) AS repeats_{n}" for n in range(40)]
+    others = ["id", "string(id) AS text", "array(id % 1999) AS nested", "nullif(id, 5) AS one_null"]
+    rows = spark.range(2000, numPartitions=4).selectExpr(*once, *others)
+    verdicts = dict(rows_of(profiling.uniqueness(rows, rows.columns)))
+    assert verdicts == {name: name in ("id", "text", "one_null") for name in rows.columns}
+
+
 @pytest.mark.parametrize("source", SPECS)
 def test_a_report_scans_its_source_three_times_at_most(spark, source):
     rows = RawTables.at(spark, supplied_data("sf0.001")).source_rows(source)
